@@ -27,6 +27,11 @@ def week_start(day: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def period_start(moment: Column | str, period: str) -> Column:
+    """The first day of the "day", "week" or "month" that holds a moment."""
+    return F.to_date(moment) if period == "day" else F.trunc(moment, period)
+
+
 def month_label(moment: Column | str) -> Column:
     return F.date_format(moment, "yyyy-MM")
 

@@ -1,6 +1,6 @@
 """Small numeric expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import add
 
@@ -22,6 +22,11 @@ def zero_if_null(column: Column | str) -> Column:
     return F.coalesce(column, F.lit(0))
 
 
+def literal_map(table: Mapping) -> Column:
+    """A small, non-empty Python mapping as a map column. Looking up a missing key gives null."""
+    return F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
+
+
 def at_percentile(value: str, reached: str, size: str, percent: int) -> Column:
     """Aggregate a histogram to the value at ascending position ceil(size * percent / 100).
 

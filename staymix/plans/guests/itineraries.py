@@ -22,48 +22,57 @@ def distinct_stays(bookings: DataFrame) -> DataFrame:
     return store(having(plausible_stays(bookings), "user_id").select(STAY).distinct(), "guest-stays")
 
 
-def _with_overlaps(rows: DataFrame, keys: list[str], *fields: str) -> DataFrame:
-    """Add `overlaps`: the `shared` nights and the `fields` of each row of the key that shares a night with this one.
+def _count_overlapping(rows: DataFrame, keys: list[str], stays: Column, name: str) -> DataFrame:
+    """Add, as `name`, the `stays` of all rows with the same keys that share a night with each row, itself included.
 
-    Rows must be unique in their keys and dates, so the array is bounded by the dates that fit around a stay.
+    Those are the stays that have begun by its check-out, less the ones that were over by its check-in.
     """
-    first, last = F.unix_date("check_in"), F.unix_date("check_out")
-    around = Window.partitionBy(*keys).orderBy(first).rangeBetween(1 - MAX_NIGHTS, MAX_NIGHTS - 1)
-    nearby = F.collect_list(F.struct(first.alias("first"), last.alias("last"), *fields)).over(around)
+    leaving = F.col("leaving")
+    in_order = Window.partitionBy(*keys).orderBy(F.expr("if(leaving, check_out, check_in)"), leaving.desc())
+    begun, over = (F.sum(F.when(end, stays).otherwise(0)).over(in_order) for end in (~leaving, leaving))
+    return (
+        rows.withColumn("leaving", F.explode(F.lit([False, True])))
+        .withColumn(name, F.when(leaving, begun).otherwise(-over))
+        .groupBy(rows.columns)
+        .agg(F.sum(name).alias(name))
+    )
+
+
+def _with_most_shared_nights(dates: DataFrame) -> DataFrame:
+    """Keep the dates that share a night with another hotel, and add the `most_shared_nights` with any one stay.
+
+    Of the stays that begin on one day, only the longest can share the most, or the runner-up if the longest is at
+    the same hotel. So each row is compared with at most two per day, and only over the weeks around it.
+    """
+    longest = dates.groupBy("user_id", "check_in", "only_hotel").agg(F.max("check_out").alias("check_out"))
+    pages = F.sequence(_page(F.date_sub("check_in", MAX_NIGHTS - 1)), _page(F.date_sub("check_out", 1)))
+    rivals = top_rows(longest, ["user_id", "check_in"], [F.desc("check_out"), "only_hotel"], 2).select(
+        "user_id", F.explode(pages).alias("page"), F.struct("check_in", "check_out", "only_hotel").alias("rival")
+    )
+    shared = F.datediff(F.least("check_out", "rival.check_out"), F.greatest("check_in", "rival.check_in"))
+    elsewhere = F.coalesce(F.col("only_hotel") != F.col("rival.only_hotel"), F.lit(True))
+    return (
+        dates.withColumn("page", _page(F.col("check_in")))
+        .join(rivals, ["user_id", "page"])
+        .filter((shared > 0) & elsewhere)
+        .groupBy(*dates.columns, "page")
+        .agg(F.max(shared).alias("most_shared_nights"))
+    )
 
-    def overlap(other: Column) -> Column:
-        shared = F.least(other["last"], last) - F.greatest(other["first"], first)
-        return F.struct(shared.alias("shared"), *(other[field].alias(field) for field in fields))
 
-    touching = F.filter("nearby", lambda other: (other["first"] < last) & (other["last"] > first))
-    return rows.withColumn("nearby", nearby).withColumn("overlaps", F.transform(touching, overlap)).drop("nearby")
+def _page(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / MAX_NIGHTS)
 
 
 def find_conflicts(stays: DataFrame) -> DataFrame:
     """The `distinct_stays` that share a night with one of the same guest at another hotel."""
     only_hotel = F.when(F.count("*") == 1, F.min("hotel_id"))
     dates = stays.groupBy(DATES).agg(F.count("*").alias("hotels"), only_hotel.alias("only_hotel"))
-
-    def elsewhere(other: Column) -> Column:
-        return F.coalesce(other["only_hotel"] != F.col("widest.only_hotel"), F.lit(True))
-
-    around_dates = (
-        _with_overlaps(dates, ["user_id"], "only_hotel", "hotels")
-        .withColumn("widest", F.array_max("overlaps"))
-        .select(
-            *DATES,
-            "widest",
-            F.array_max(F.filter("overlaps", elsewhere)["shared"]).alias("widest_elsewhere"),
-            F.aggregate("overlaps.hotels", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("at_any_hotel"),
-        )
-    )
-    contested = having(around_dates, "widest_elsewhere")
-    own = _with_overlaps(stays, ["user_id", "hotel_id"]).select(*STAY, F.size("overlaps").alias("at_own_hotel"))
-    most_shared = F.when(F.col("widest.only_hotel") == F.col("hotel_id"), F.col("widest_elsewhere"))
-    return lookup_join(own, contested, DATES).select(
-        *STAY,
-        (F.col("at_any_hotel") - F.col("at_own_hotel")).alias("conflicts"),
-        most_shared.otherwise(F.col("widest.shared")).alias("most_shared_nights"),
+    crowded = _count_overlapping(dates, ["user_id"], F.col("hotels"), "anywhere").filter("anywhere > 1")
+    contested = _with_most_shared_nights(store(crowded, "crowded-dates"))
+    counted = _count_overlapping(stays, ["user_id", "hotel_id"], F.lit(1), "at_own_hotel")
+    return lookup_join(counted, contested, DATES).selectExpr(
+        *STAY, "anywhere - at_own_hotel AS conflicts", "most_shared_nights"
     )
 
 

@@ -1,12 +1,14 @@
 """Predict a booking's stay class, or its cancellation, from what is known when it is made."""
 
+from collections import defaultdict
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymix.functions.numbers import literal_map, total, zero_if_null
 from staymix.functions.stay_classes import STAY_CLASSES
 from staymix.operators.bookings import having, is_family, is_history, lead_days, typed
 from staymix.operators.joins import lookup_join
@@ -16,8 +18,8 @@ from staymix.sources.tables import Tables
 
 
 def booking_traits() -> dict[str, Column]:
-    """The categories by which a typed booking is judged. None of them depends on its check-out."""
-    return {
+    """The categories, as integers, by which a typed booking is judged. None of them depends on its check-out."""
+    traits = {
         "lodging": F.col("srch_destination_type_id"),
         "package": F.col("is_package"),
         "channel": F.col("channel"),
@@ -25,7 +27,9 @@ def booking_traits() -> dict[str, Column]:
         "family": is_family(),
         "rooms": F.col("srch_rm_cnt") > 1,
         "lead": F.floor(2 * F.log2(lead_days() + 1)),
+        "any": F.lit(1),
     }
+    return {name: value.cast("int") for name, value in traits.items()}
 
 
 class TraitClassifier:
@@ -37,32 +41,41 @@ class TraitClassifier:
     Args:
         bookings: Typed bookings to learn from.
         label: Their class, numbered from 0.
+        max_values: The size of the model: only this many of the most widespread trait values get a weight.
     """
 
-    def __init__(self, bookings: DataFrame, label: Column, classes: int) -> None:
-        spark = bookings.sparkSession
-        traits = booking_traits()
+    def __init__(self, bookings: DataFrame, label: Column, classes: int, max_values: int = 1000) -> None:
+        spark, traits = bookings.sparkSession, booking_traits()
         counted = bookings.withColumns(traits).groupBy(*traits, label.cast("double").alias("label")).count()
-        # One booking without traits per class keeps every class possible, even with nothing to learn from.
-        prior = spark.range(classes).selectExpr("double(id) AS label", "1L AS count")
-        examples = self._with_tokens(counted.unionByName(prior, allowMissingColumns=True))
+        # One featureless booking per class keeps every class possible, even with nothing to learn from.
+        prior = spark.range(classes).selectExpr("double(id) AS label", "1 AS any", "1L AS count")
+        tokens = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in traits)))
+        examples = counted.unionByName(prior, allowMissingColumns=True).select(tokens.alias("tokens"), "label", "count")
         stages = [
-            CountVectorizer(inputCol="tokens", outputCol="features"),
-            LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4, maxIter=50),
+            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=max_values),
+            LogisticRegression(family="multinomial", weightCol="count", regParam=1e-4, tol=1e-4, maxIter=50),
         ]
-        with spooled(spark, examples.select("tokens", "label", "count").hint("rebalance")) as stored:
-            self._model = Pipeline(stages=stages).fit(stored)
-
-    @staticmethod
-    def _with_tokens(rows: DataFrame) -> DataFrame:
-        tokens = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in booking_traits())
-        return rows.withColumn("tokens", F.array_compact(F.array(F.lit("booking"), *tokens)))
+        with spooled(spark, examples.hint("rebalance")) as stored:
+            encoder, regression = Pipeline(stages=stages).fit(stored).stages
+        self._values = [token.split("=") for token in encoder.vocabulary]
+        self._weights = regression.coefficientMatrix.toArray().tolist()
+        self._intercepts = regression.interceptVector.toArray().tolist()
+
+    def _margin(self, weights: list[float], intercept: float) -> Column:
+        by_trait: dict[str, dict[int, float]] = defaultdict(dict)
+        for (trait, value), weight in zip(self._values, weights):
+            by_trait[trait][int(value)] = weight
+        terms = (zero_if_null(literal_map(table)[F.col(trait)]) for trait, table in by_trait.items())
+        return total(terms) + intercept
 
     def score(self, bookings: DataFrame) -> DataFrame:
-        """Add to typed bookings the `chances` of each class, and the likeliest class as `prediction`."""
-        scored = self._model.transform(self._with_tokens(bookings.withColumns(booking_traits())))
-        chances = vector_to_array(F.col("probability")).alias("chances")
-        return scored.select(*bookings.columns, chances, F.col("prediction").cast("int"))
+        """Add to typed bookings the `odds` of each class, as an array, and the likeliest class as `prediction`.
+
+        The weights are applied as plain expressions, which is many times faster than building a vector per row.
+        """
+        odds = F.array(*(F.exp(self._margin(*model)) for model in zip(self._weights, self._intercepts)))
+        scored = bookings.withColumns(booking_traits()).select(*bookings.columns, odds.alias("odds"))
+        return scored.withColumn("prediction", (F.array_position("odds", F.array_max("odds")) - 1).cast("int"))
 
 
 def predict_stay_classes(bookings: DataFrame) -> DataFrame:
@@ -81,7 +94,7 @@ def predict_cancellations(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     outcomes = lookup_join(typed(having(bookings, "id")), first_cancellations(changes), "id", "left")
     rows = outcomes.withColumn("cancelled", F.isnotnull("cancelled_at"))
     model = TraitClassifier(rows.filter(is_history()), F.col("cancelled"), classes=2)
-    return model.score(rows.filter(~is_history())).select("id", "cancelled", F.col("chances")[1].alias("risk"))
+    return model.score(rows.filter(~is_history())).selectExpr("id", "cancelled", "odds[1] / (odds[0] + odds[1]) AS risk")
 
 
 def stay_class_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymix.functions.numbers import literal_map
 from staymix.functions.stay_classes import STAY_CLASSES
 from staymix.operators.counts import booking_tallies, sums
+from staymix.session import shuffle_partitions
 from staymix.sources.scratch import store
 from staymix.sources.tables import Tables
 
@@ -32,6 +34,14 @@ def _without_rare_values(profiles: DataFrame, least_bookings: int) -> DataFrame:
     return profiles.groupBy(*kept).agg(*sums(STAY_CLASSES.class_counters))
 
 
+def _all_subsets(profiles: DataFrame) -> DataFrame:
+    """Each profile once for every subset of its traits, with the others blanked."""
+    subsets = profiles.repartition(shuffle_partitions(profiles.sparkSession), *TRAITS)
+    for trait in TRAITS:
+        subsets = subsets.withColumn(trait, F.explode(F.array_distinct(F.array(trait, F.lit(None)))))
+    return subsets
+
+
 def mine_rules(bookings: DataFrame, support_percent: int = 1, least_confidence: float = 0.5) -> DataFrame:
     """Every set of traits and stay class that at least `support_percent` of bookings show, if confident enough.
 
@@ -45,10 +55,10 @@ def mine_rules(bookings: DataFrame, support_percent: int = 1, least_confidence:
 
     traits = F.concat_ws(",", *(F.concat(F.lit(f"{trait}="), F.col(trait).cast("string")) for trait in TRAITS))
     by_class = F.inline(STAY_CLASSES.pairs()).alias("bookings", "stay_class")
-    in_class = F.map_from_arrays(F.lit(list(overall)), F.lit(list(overall.values())))[F.col("stay_class")]
+    in_class = literal_map(overall)[F.col("stay_class")]
     return (
-        _without_rare_values(profiles, least_bookings)
-        .cube(*TRAITS)
+        _all_subsets(_without_rare_values(profiles, least_bookings))
+        .groupBy(TRAITS)
         .agg(*counters)
         .select(traits.alias("traits"), STAY_CLASSES.stays().alias("with_traits"), by_class)
         .withColumn("confidence", F.col("bookings") / F.col("with_traits"))

@@ -1,9 +1,10 @@
 """Temperatures for bookings where the exact check-in day at the exact hotel is not enough."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymix.functions.geo import is_placed, place
+from staymix.functions.numbers import zero_if_null
 from staymix.functions.stay_classes import MAX_NIGHTS
 from staymix.operators.bookings import having, plausible_stays, typed
 from staymix.operators.joins import lookup_join
@@ -28,31 +29,49 @@ def latest_temperature(bookings: DataFrame, temperatures: DataFrame, max_age_day
     return joined.select("id", "hotel_id", "check_in", "weather_day", "avg_tmpr_c")
 
 
-def weather_during_stays(bookings: DataFrame, temperatures: DataFrame) -> DataFrame:
-    """Summarise the temperatures over the nights of each plausible stay.
+def _temperature_pages(temperatures: DataFrame) -> DataFrame:
+    """Pack each hotel's days into overlapping pages, twice as long as the longest stay.
 
-    A hotel's days are packed into overlapping pages, each twice as long as the longest stay. Any stay lies on the
-    page of its check-in, so a booking meets one row and is never multiplied by its nights.
+    A page has its known `degrees` in order of day, and one bit per day in `known` and in `freezing`.
     """
-    day = F.unix_date("day")
-    page = F.floor(day / MAX_NIGHTS)
-    pages = (
-        temperatures.withColumn("page", F.explode(F.array(page - 1, page)))
+    own_page = F.floor(F.unix_date("day") / MAX_NIGHTS)
+    bit = F.expr(f"shiftleft(1L, int(unix_date(day) - page * {MAX_NIGHTS}))")
+    return (
+        temperatures.withColumn("page", F.explode(F.array(own_page - 1, own_page)))
         .groupBy("hotel_id", "page")
-        .agg(F.sort_array(F.collect_list(F.struct(day.alias("day"), "avg_tmpr_c"))).alias("readings"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("day", "avg_tmpr_c")))["avg_tmpr_c"].alias("degrees"),
+            F.bit_or(bit).alias("known"),
+            F.bit_or(F.when(F.col("avg_tmpr_c") <= 0, bit)).alias("freezing"),
+        )
     )
+
+
+def weather_during_stays(bookings: DataFrame, temperatures: DataFrame) -> DataFrame:
+    """Summarise the temperatures over the nights of each plausible stay.
+
+    A whole stay lies on the page of its check-in, so a booking meets one row and is never multiplied by its nights.
+    """
+
+    def days_marked(bits: str, start: str, length: str) -> Column:
+        return zero_if_null(F.expr(f"bit_count(shiftright({bits}, {start}) & (shiftleft(1L, {length}) - 1))"))
+
     stays = plausible_stays(bookings).select("id", "hotel_id", "check_in", "nights")
-    first_day = F.unix_date("check_in")
-    during = F.filter("readings", lambda reading: reading["day"].between(first_day, first_day + F.col("nights") - 1))
-    joined = lookup_join(stays.withColumn("page", F.floor(first_day / MAX_NIGHTS)), pages, ["hotel_id", "page"], "left")
-    return joined.withColumn("known", F.coalesce(during["avg_tmpr_c"], F.array())).select(
-        *stays.columns,
-        F.size("known").alias("known_days"),
-        F.size(F.filter("known", lambda degrees: degrees <= 0)).alias("freezing_days"),
-        F.array_min("known").alias("min_c"),
-        F.array_max("known").alias("max_c"),
-        F.try_element_at("known", F.lit(1)).alias("first_c"),
-        F.try_element_at("known", F.lit(-1)).alias("last_c"),
+    paged = stays.withColumn("page", F.floor(F.unix_date("check_in") / MAX_NIGHTS))
+    return (
+        lookup_join(paged, _temperature_pages(temperatures), ["hotel_id", "page"], "left")
+        .withColumn("start", F.pmod(F.unix_date("check_in"), F.lit(MAX_NIGHTS)))
+        .withColumn("known_days", days_marked("known", "start", "nights"))
+        .withColumn("during", F.slice("degrees", days_marked("known", "0", "start") + 1, "known_days"))
+        .select(
+            *stays.columns,
+            "known_days",
+            days_marked("freezing", "start", "nights").alias("freezing_days"),
+            F.array_min("during").alias("min_c"),
+            F.array_max("during").alias("max_c"),
+            F.try_element_at("during", F.lit(1)).alias("first_c"),
+            F.try_element_at("during", F.lit(-1)).alias("last_c"),
+        )
     )
 
 

@@ -17,11 +17,6 @@ from staymix.sources.scratch import scratch_path
 from staymix.sources.tables import Tables
 
 
-def _settled(rows: DataFrame) -> DataFrame:
-    """Reduce readings and revisions, in any order, to each hotel-day's `avg_tmpr_c` and deciding `revision`."""
-    return rows.groupBy(*HOTEL_DAY).agg(F.max("avg_tmpr_c").alias("avg_tmpr_c"), F.max("revision").alias("revision"))
-
-
 class WeatherTable:
     """One temperature per hotel and day, divided by month.
 
@@ -30,7 +25,8 @@ class WeatherTable:
 
     def __init__(self, weather: DataFrame, path: str) -> None:
         schema = f"hotel_id bigint, day date, avg_tmpr_c double, revision {REVISION_TYPE}"
-        self._table = KeyedTable(weather.sparkSession, path, schema, F.trunc("day", "month"), _settled)
+        greatest = {"avg_tmpr_c": F.max, "revision": F.max}
+        self._table = KeyedTable(weather.sparkSession, path, schema, HOTEL_DAY, F.trunc("day", "month"), greatest)
         self._table.start_from(daily_temperatures(weather))
 
     def apply(self, batch_id: int, revisions: DataFrame) -> None:

@@ -5,10 +5,11 @@ A batch that failed half-way is therefore invisible and is written afresh, and o
 Batch ids come from a stream's checkpoint, so an output and its checkpoint must be kept or discarded together.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staymix.sources.filesystem import FileSystem
 
@@ -27,7 +28,7 @@ class _CommittedFolder:
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> None:
         self.path = path
         self._spark = spark
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
         self._format = file_format
         self._files = FileSystem(spark, path)
 
@@ -49,9 +50,9 @@ class _CommittedFolder:
 class AppendLog(_CommittedFolder):
     """A folder to which each micro-batch adds its rows once."""
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
+    def append(self, batch_id: int, rows: DataFrame, **write_options: str | int) -> None:
         if batch_id not in self.batches():
-            self._commit(batch_id, rows.write)
+            self._commit(batch_id, rows.write.options(**write_options))
 
     def read(self, batch_ids: list[int] | None = None) -> DataFrame:
         """The rows of some finished batches, by default of all."""
@@ -60,13 +61,14 @@ class AppendLog(_CommittedFolder):
 
 
 class KeyedTable(_CommittedFolder):
-    """A Parquet table into which each micro-batch is merged once, rewriting only the partitions it touches.
+    """A Parquet table with one row per key, into which each micro-batch is merged once.
+
+    A merge writes new versions of only the partitions it touches, and readers switch to them all at once.
 
     Args:
-        partition: An expression of the key with a modest number of values, such as a month or a hash bucket.
+        partition: An expression of the keys with a modest number of values, such as a month or a hash bucket.
             A partition is the unit of rewriting, not of parallelism: a large one is written by many tasks.
-        combine: Reduces stored rows and updates, given as one DataFrame, to the rows that replace them.
-            Every partition must keep a row, so deletions are stored as marked rows.
+        folds: The aggregate with which each other column combines stored rows and updates; by default their sum.
     """
 
     def __init__(
@@ -74,44 +76,60 @@ class KeyedTable(_CommittedFolder):
         spark: SparkSession,
         path: str,
         schema: str,
+        keys: Sequence[str],
         partition: Column,
-        combine: Callable[[DataFrame], DataFrame],
+        folds: Mapping[str, Callable[[str], Column]] | None = None,
     ) -> None:
         super().__init__(spark, path, schema)
-        self._partition = partition.cast("string")
-        self._combine = combine
-
-    def _current_folders(self) -> dict[str, str]:
-        """For each partition, its folder in the last finished batch that wrote it."""
-        finished = {folder: batch_id for batch_id, folder in self.batches().items()}
-        written = (folder.rpartition("/part=") for folder in self._files.find(self.path, "batch=*/part=*"))
-        versions = sorted((finished[batch], part, batch) for batch, _, part in written if batch in finished)
-        return {part: f"{batch}/part={part}" for _, part, batch in versions}
+        self._keys = list(keys)
+        self._partition = partition.cast("string").alias("part")
+        values = [name for name in self._schema.fieldNames() if name not in keys]
+        self._folds = [(folds or {}).get(name, F.sum)(name).alias(name) for name in values]
 
     def read(self) -> DataFrame:
-        return self._load(list(self._current_folders().values()))
+        return self._load(list(dict(self._versions()).values()))
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions in which `rows` fall."""
-        folders = self._current_folders()
-        touched = [part for (part,) in rows.select(self._partition).distinct().collect()] if folders else []
-        return self._load([folders[part] for part in touched if part in folders])
+        current = dict(self._versions())
+        touched = [part for (part,) in rows.select(self._partition).distinct().collect()] if current else []
+        return self._load([current[part] for part in touched if part in current])
+
+    def superseded_folders(self) -> list[str]:
+        """Old versions of partitions. They are kept for readers still using them, and left to a retention job."""
+        versions = self._versions()
+        current = dict(versions)
+        return [folder for part, folder in versions if folder != current[part]]
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the rows that precede every batch, unless an earlier run already did."""
-        if STARTING_BATCH not in self.batches():
-            self._replace_partitions(STARTING_BATCH, rows)
+        self.replace_partitions(STARTING_BATCH, self._folded(rows))
 
     def merge(self, batch_id: int, updates: DataFrame) -> None:
+        """Fold `updates` into the table. They may repeat keys and lack columns."""
         if batch_id in self.batches():
             return
-        updates.persist()
+        updates = self._folded(updates).persist()
         try:
-            together = self.read_beside(updates).unionByName(updates, allowMissingColumns=True)
-            self._replace_partitions(batch_id, self._combine(together))
+            self.replace_partitions(batch_id, self.read_beside(updates).unionByName(updates))
         finally:
             updates.unpersist()
 
-    def _replace_partitions(self, batch_id: int, rows: DataFrame) -> None:
-        balanced = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        self._commit(batch_id, balanced.write.partitionBy("part"))
+    def replace_partitions(self, batch_id: int, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the partitions in which they fall."""
+        if batch_id in self.batches():
+            return
+        # One shuffle by range both brings equal keys together and gives each task an even share of few partitions.
+        ranged = rows.select("*", self._partition).repartitionByRange("part", *self._keys)
+        self._commit(batch_id, ranged.groupBy("part", *self._keys).agg(*self._folds).write.partitionBy("part"))
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        complete = self._load([]).unionByName(rows, allowMissingColumns=True)
+        return complete.groupBy(self._keys).agg(*self._folds)
+
+    def _versions(self) -> list[tuple[str, str]]:
+        """Each partition and folder that a finished batch wrote, oldest first."""
+        finished = {folder: batch_id for batch_id, folder in self.batches().items()}
+        written = (folder.rpartition("/part=") for folder in self._files.find(self.path, "batch=*/part=*"))
+        versions = sorted((finished[batch], part, batch) for batch, _, part in written if batch in finished)
+        return [(part, f"{batch}/part={part}") for _, part, batch in versions]

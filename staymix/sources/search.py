@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from staymix.sources.committed import AppendLog
 
+# Each file is one gzip-encoded request, well below the 100 MB that a server accepts by default.
+_REQUEST_FILES = {"maxRecordsPerFile": 100_000, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 class SearchIndex(Protocol):
     def deliver(self, batch_id: int, documents: DataFrame) -> None:
@@ -29,8 +32,9 @@ class BulkFiles:
         target = F.struct(F.lit(self._index).alias("_index"), F.col("doc_id").alias("_id"))
         action = F.to_json(F.struct(target.alias("index")))
         source = F.to_json(F.struct("doc_id", *documents.drop("doc_id").columns), {"ignoreNullFields": "false"})
-        # One row holds both lines of a request, so that no file ends between them.
-        self.requests.append(batch_id, documents.select(F.concat_ws("\n", action, source).alias("value")))
+        # One row holds both lines of an entry, so that no file ends between them.
+        entries = documents.select(F.concat_ws("\n", action, source).alias("value"))
+        self.requests.append(batch_id, entries, **_REQUEST_FILES)
 
     def documents(self, batch_ids: list[int] | None = None) -> DataFrame:
         sources = self.requests.read(batch_ids).filter(F.col("value").startswith('{"doc_id":'))

@@ -5,49 +5,71 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymix.functions.dates import interval_text
+from staymix.functions.dates import interval_text, period_start
 from staymix.operators.bookings import having, is_family, typed
 from staymix.session import defaulting
 from staymix.settings import DEFAULTS
 from staymix.sources.avro import stream_avro
 from staymix.sources.committed import KeyedTable
-from staymix.sources.replay import Replay, deliveries, land, period_of
+from staymix.sources.replay import Replay, deliveries, land
 from staymix.sources.schemas import BOOKING
 from staymix.sources.scratch import scratch_path
 from staymix.sources.tables import Tables
 from staymix.streaming.runner import append_rows, appended_rows, for_each_result
 from staymix.streaming.windows import StreamClock
 
+HOUR, QUARTER = 3600, 900
+
 # Each task joins its own rows into sessions first, so a very busy account reaches its state as a few rows.
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-class SurgeWatch:
-    """The hours, starting at any quarter hour, in which a destination took at least `least_bookings` bookings."""
+def sliding_hours(bookings: DataFrame) -> DataFrame:
+    """Bookings per destination in every hour that starts at a quarter hour.
+
+    The four windows that start within one clock hour are counted in one row, which quarters a stream's state.
+    """
+    start = F.unix_seconds(F.window("event_time", f"{HOUR} seconds", f"{QUARTER} seconds")["start"])
+    windows = having(typed(bookings), "srch_destination_id").withColumn("start", start)
+    offset = F.pmod("start", F.lit(HOUR))
+    counts = (
+        F.struct(
+            F.lit(seconds).alias("offset"),
+            F.count_if(offset == seconds).alias("bookings"),
+            F.count_if((offset == seconds) & is_family()).alias("with_children"),
+        )
+        for seconds in range(0, HOUR, QUARTER)
+    )
+    return (
+        windows.groupBy("srch_destination_id", (F.col("start") - offset).alias("hour"))
+        .agg(F.array(*counts).alias("counts"))
+        .select("srch_destination_id", "hour", F.inline("counts"))
+        .withColumn("window_start", F.timestamp_seconds(F.col("hour") + F.col("offset")))
+        .withColumn("window_end", F.timestamp_seconds(F.col("hour") + F.col("offset") + HOUR))
+        .drop("hour", "offset")
+    )
+
 
-    KEY = ("srch_destination_id", "window_start", "window_end")
+class SurgeWatch:
+    """A table of the `sliding_hours` in which a destination took at least `least_bookings` bookings."""
 
     def __init__(self, spark: SparkSession, folder: str, partition_by: str, least_bookings: int = 10) -> None:
         self._least_bookings = least_bookings
         self._checkpoint = f"{folder}/checkpoint"
-        schema = """
+        self._table = KeyedTable(
+            spark,
+            f"{folder}/surges",
+            """
             srch_destination_id int, window_start timestamp, window_end timestamp, bookings bigint, with_children bigint
-        """
-        self._table = KeyedTable(spark, f"{folder}/surges", schema, period_of("window_start", partition_by), self._latest)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        """Counts only grow, so the largest is the latest."""
-        return rows.groupBy(*self.KEY).agg(*(F.max(count).alias(count) for count in ("bookings", "with_children")))
+            """,
+            keys=["srch_destination_id", "window_start", "window_end"],
+            partition=period_start("window_start", partition_by),
+            # Each update is a new total. Totals only grow, so the largest is the latest.
+            folds={"bookings": F.max, "with_children": F.max},
+        )
 
     def run(self, bookings: DataFrame) -> None:
-        surges = (
-            having(typed(bookings), "srch_destination_id")
-            .groupBy("srch_destination_id", F.window("event_time", "1 hour", "15 minutes"))
-            .agg(F.count("*").alias("bookings"), F.count_if(is_family()).alias("with_children"))
-            .filter(F.col("bookings") >= self._least_bookings)
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .drop("window")
-        )
+        surges = sliding_hours(bookings).filter(F.col("bookings") >= self._least_bookings)
         for_each_result(surges, self._checkpoint, "update", self._table.merge)
 
     def read(self) -> DataFrame:

@@ -32,9 +32,15 @@ class CurrentBookings:
 
     def __init__(self, bookings: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self._checkpoint = f"{folder}/checkpoint"
-        spark, partition = bookings.sparkSession, hash_bucket("id", buckets)
-        self._table = KeyedTable(spark, f"{folder}/bookings", VERSIONS_SCHEMA, partition, latest_versions)
-        self._table.start_from(latest_versions(record_versions(bookings)))
+        self._table = KeyedTable(
+            bookings.sparkSession,
+            f"{folder}/bookings",
+            VERSIONS_SCHEMA,
+            keys=["id"],
+            partition=hash_bucket("id", buckets),
+            folds={"record": F.max, "change": F.max},
+        )
+        self._table.start_from(record_versions(bookings))
 
     def run(self, changes: DataFrame) -> None:
         for_each_arrival(change_versions(changes), self._checkpoint, self._table.merge)
@@ -74,8 +80,8 @@ class NetCounts:
             spark,
             f"{folder}/counts",
             f"hotel_id bigint, {counter_fields(STAY_CLASSES.counters)}",
+            keys=["hotel_id"],
             partition=hash_bucket("hotel_id", buckets),
-            combine=lambda rows: add_up(rows, "hotel_id"),
         )
 
     def run(self, bookings: DataFrame, changes: DataFrame) -> None:

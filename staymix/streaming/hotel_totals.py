@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staymix.functions.dates import month_label
 from staymix.functions.stay_classes import StayScheme
 from staymix.operators.bookings import having
-from staymix.operators.counts import live_tallies, stay_mix, sums
+from staymix.operators.counts import live_tallies, stay_mix
 from staymix.operators.stays import count_stays, history_totals, live_warm_days
 from staymix.settings import DEFAULTS, Settings
 from staymix.sources.committed import DEFAULT_BUCKETS, AppendLog, KeyedTable, hash_bucket
@@ -35,13 +35,12 @@ class RunningTotals:
         self.settings = settings
         self.checkpoint = f"{folder}/checkpoint"
         self._warm_days = live_warm_days(weather, settings)
-        summed = ["live_stays", *settings.scheme.counters]
         self.table = KeyedTable(
             weather.sparkSession,
             f"{folder}/totals",
-            f"hotel_id bigint, {counter_fields(summed)}",
+            f"hotel_id bigint, live_stays bigint, {counter_fields(settings.scheme.counters)}",
+            keys=["hotel_id"],
             partition=hash_bucket("hotel_id", buckets),
-            combine=lambda rows: rows.groupBy("hotel_id").agg(*sums(summed)),
         )
         self.table.start_from(baseline.selectExpr("hotel_id", "0L AS live_stays", *settings.scheme.counters))
 

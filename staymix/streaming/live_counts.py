@@ -7,15 +7,15 @@ counted alone and added to the partitions it touches.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymix.functions.dates import month_label
+from staymix.functions.dates import month_label, period_start
 from staymix.functions.stay_classes import STAY_CLASSES
 from staymix.operators.bookings import having, in_windows, window_end
-from staymix.operators.counts import add_up, booking_tallies, live_tallies, stay_mix, sums
+from staymix.operators.counts import booking_tallies, live_tallies, stay_mix
 from staymix.operators.ordering import top_rows
 from staymix.operators.stays import WINDOW_KEY, count_stays, live_warm_days
 from staymix.settings import DEFAULTS, Settings
 from staymix.sources.committed import KeyedTable
-from staymix.sources.replay import Replay, deliveries, period_of
+from staymix.sources.replay import Replay, deliveries
 from staymix.sources.schemas import BOOKING, STAMPED_BOOKING, counter_fields
 from staymix.sources.scratch import scratch_path, spooled
 from staymix.sources.tables import Tables
@@ -37,8 +37,8 @@ class WindowCounts:
             weather.sparkSession,
             f"{folder}/counts",
             f"hotel_id bigint, name string, window_start timestamp, {counter_fields(settings.scheme.counters)}",
-            partition=period_of("window_start", partition_by),
-            combine=lambda rows: add_up(rows, *WINDOW_KEY),
+            keys=WINDOW_KEY,
+            partition=period_start("window_start", partition_by),
         )
 
     def run(self, bookings: DataFrame) -> None:
@@ -65,24 +65,15 @@ class CheckInCounts:
             hotel_id bigint, check_in date, {counter_fields(STAY_CLASSES.class_counters)},
             first_arrival timestamp, last_arrival timestamp
         """
-        self._table = KeyedTable(spark, f"{folder}/counts", schema, period_of("check_in", "month"), self._combined)
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.KEY).agg(
-            *sums(STAY_CLASSES.class_counters),
-            F.min("first_arrival").alias("first_arrival"),
-            F.max("last_arrival").alias("last_arrival"),
-        )
+        folds = {"first_arrival": F.min, "last_arrival": F.max}
+        self._table = KeyedTable(spark, f"{folder}/counts", schema, self.KEY, period_start("check_in", "month"), folds)
 
     def run(self, bookings: DataFrame) -> None:
         """`bookings` is a stream of records stamped with `arrived_at`."""
         tallies = having(booking_tallies(bookings), *self.KEY).selectExpr(
             *self.KEY, *STAY_CLASSES.class_counters, "arrived_at AS first_arrival", "arrived_at AS last_arrival"
         )
-        for_each_arrival(tallies, self._checkpoint, self._add)
-
-    def _add(self, batch_id: int, tallies: DataFrame) -> None:
-        self._table.merge(batch_id, self._combined(tallies))
+        for_each_arrival(tallies, self._checkpoint, self._table.merge)
 
     def read(self) -> DataFrame:
         return self._table.read().select(
@@ -104,19 +95,10 @@ class Leaderboard:
         self._settings = settings
         self._checkpoint = f"{folder}/checkpoint"
         self._warm_days = live_warm_days(weather, settings)
-        partition = period_of("day", partition_by)
-        schema = "day date, hotel_id bigint, cnt_stays bigint"
-        self._counts = KeyedTable(self._spark, f"{folder}/counts", schema, partition, self._added)
-        self._board = KeyedTable(self._spark, f"{folder}/board", f"{schema}, position int", partition, self._ranked)
-
-    @staticmethod
-    def _added(rows: DataFrame) -> DataFrame:
-        return add_up(rows, "day", "hotel_id")
-
-    def _ranked(self, contenders: DataFrame) -> DataFrame:
-        """Counts only grow, so the new leaders are among the old ones and the hotels that have just gained."""
-        current = contenders.groupBy("day", "hotel_id").agg(F.max("cnt_stays").alias("cnt_stays"))
-        return top_rows(current, ["day"], [F.desc("cnt_stays"), "hotel_id"], self._size)
+        schema, keys = "day date, hotel_id bigint, cnt_stays bigint", ["day", "hotel_id"]
+        partition = period_start("day", partition_by)
+        self._counts = KeyedTable(self._spark, f"{folder}/counts", schema, keys, partition)
+        self._board = KeyedTable(self._spark, f"{folder}/board", f"{schema}, position int", [*keys, "position"], partition)
 
     def run(self, bookings: DataFrame) -> None:
         timed = having(live_tallies(bookings, self._settings), "event_time")
@@ -126,7 +108,8 @@ class Leaderboard:
     def _add(self, batch_id: int, tallies: DataFrame) -> None:
         with spooled(self._spark, count_stays(tallies, self._warm_days, "day", "hotel_id")) as gains:
             self._counts.merge(batch_id, gains)
-            self._board.merge(batch_id, self._counts.read_beside(gains).join(gains, ["day", "hotel_id"], "semi"))
+            leaders = top_rows(self._counts.read_beside(gains), ["day"], [F.desc("cnt_stays"), "hotel_id"], self._size)
+            self._board.replace_partitions(batch_id, leaders)
 
     def read(self) -> DataFrame:
         return self._board.read().selectExpr("day", "position", "hotel_id", "cnt_stays AS stays")

@@ -33,11 +33,9 @@ class AwaitedWeatherCounts:
         self._counters = settings.scheme.class_counters
         self._checkpoint = f"{folder}/checkpoint"
         schema = f"hotel_id bigint, srch_ci string, {counter_fields(self._counters)}"
-        self._table = KeyedTable(spark, f"{folder}/counts", schema, hash_bucket("srch_ci", buckets), self._latest)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        """Counts only grow, so the largest is the latest."""
-        return rows.groupBy(*self.KEY).agg(*(F.max(counter).alias(counter) for counter in self._counters))
+        # Each update is a new total. Totals only grow, so the largest is the latest.
+        latest = dict.fromkeys(self._counters, F.max)
+        self._table = KeyedTable(spark, f"{folder}/counts", schema, self.KEY, hash_bucket("srch_ci", buckets), latest)
 
     def run(self, bookings: DataFrame, weather: DataFrame) -> None:
         booked = having(live_tallies(bookings, self._settings), "hotel_id").select(*self.KEY, *self._counters)

@@ -32,22 +32,27 @@ def live_stays(bookings: DataFrame, weather: DataFrame, settings: Settings = DEF
     )
 
 
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, however far apart its copies arrive. Null equals null, and NaN equals NaN.
+def _thinned(stream: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together in the input, without shuffling.
 
-    Unlike a batch `distinct`, Spark's streaming one sends every copy to the task that holds the row's state. Copies
-    that lie close together are therefore thinned out first, so that a record re-sent endlessly cannot swamp it.
+    Spark's streaming deduplication and joins have no map-side step, and send every copy of a row to the one task
+    that holds its state. This keeps a record that is re-sent without end from swamping that task.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distinct = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([])
             yield from distinct.cast(batch.schema).to_batches()
 
+    return stream.mapInArrow(distinct_per_batch, stream.schema)
+
+
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however far apart its copies arrive. Null equals null, and NaN NaN."""
     # State compares bits, so every NaN and both zeros must be spelled one way.
     doubles = [name for name, kind in stream.dtypes if kind == "double"]
     canonical = stream.withColumns({name: F.nanvl(name, F.lit(float("nan"))) + 0.0 for name in doubles})
-    return canonical.mapInArrow(thin_out, canonical.schema).dropDuplicates()
+    return _thinned(canonical).dropDuplicates()
 
 
 def quick_cancellations(bookings: DataFrame, changes: DataFrame, within_seconds: int = 3600) -> DataFrame:
@@ -61,7 +66,7 @@ def quick_cancellations(bookings: DataFrame, changes: DataFrame, within_seconds:
         return F.floor(F.unix_seconds(moment) / within_seconds)
 
     made = bookings.select(F.col("id").alias("booking_id"), "hotel_id", readable_time("date_time").alias("booked_at"))
-    made = first_copies(having(made, "booking_id", "booked_at")).withColumn("slot", slot("booked_at"))
+    made = _thinned(having(made, "booking_id", "booked_at")).withColumn("slot", slot("booked_at"))
     undone = first_copies(cancellations(changes).selectExpr("booking_id", "change_id", "changed_at AS cancelled_at"))
     undone = undone.withColumn("slot", F.explode(F.array(slot("cancelled_at") - 1, slot("cancelled_at"))))
     elapsed_micros = F.unix_micros("cancelled_at") - F.unix_micros("booked_at")
@@ -69,6 +74,7 @@ def quick_cancellations(bookings: DataFrame, changes: DataFrame, within_seconds:
         made.join(undone, ["booking_id", "slot"])
         .filter(elapsed_micros.between(0, within_seconds * 1_000_000))
         .select("booking_id", "hotel_id", "booked_at", "change_id", "cancelled_at")
+        .dropDuplicates()
     )
 
 
