@@ -1,133 +1,138 @@
-"""Every query by name. A query takes a session and a folder of tables, and returns a DataFrame."""
+"""Every query by subject and by name. A query takes a session and a folder of tables, and returns a DataFrame."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymix.plans.demand.flows import origin_destination_flows
-from staymix.plans.demand.lead_times import booking_pace, lead_time_percentiles
-from staymix.plans.demand.occupancy import demand_spikes, hotel_idle_days, nightly_occupancy
-from staymix.plans.estimates.guest_counts import approx_distinct_guests, approx_guest_overlap
-from staymix.plans.estimates.travel import approx_distance_quantiles, heavy_hitter_routes
-from staymix.plans.guests.anomalies import unusual_accounts
-from staymix.plans.guests.habits import guest_cohort_retention, guest_top_stay_class
-from staymix.plans.guests.itineraries import guest_trips, overlapping_stays
-from staymix.plans.history.facts import stay_facts
-from staymix.plans.history.fanout import merge_fanout_audit
-from staymix.plans.history.reports import batch_report, configured_report, history_baseline
-from staymix.plans.hotels.duplicates import duplicate_hotel_groups
-from staymix.plans.hotels.flow_rank import hotel_flow_rank
-from staymix.plans.hotels.rivals import co_booked_hotels, hotel_competitive_sets
-from staymix.plans.intake.compaction import booking_folder_compaction
-from staymix.plans.intake.dedup import booking_dedup
-from staymix.plans.intake.ingest import booking_ingest
-from staymix.plans.intake.quality import (
-    arrival_delay_profile,
-    booking_column_profile,
-    booking_loss_funnel,
-    erroneous_stay_causes,
+from staymix.plans.demand import flows, lead_times, occupancy
+from staymix.plans.estimates import guest_counts, travel
+from staymix.plans.guests import anomalies, habits, itineraries
+from staymix.plans.history import facts, fanout, reports, sensitivity
+from staymix.plans.hotels import duplicates, flow_rank, rivals
+from staymix.plans.intake import compaction, dedup, ingest, lateness, quality
+from staymix.plans.mix import breakdowns, custom_bands, leaders, moves, time_series
+from staymix.plans.models import classifiers, forecast, patterns, recommendations, regression, segments
+from staymix.plans.weather import lookups, losses, revisions, timelines
+from staymix.streaming import (
+    activity,
+    amendments,
+    closed_windows,
+    feeds,
+    full_run,
+    hotel_totals,
+    live_counts,
+    live_weather,
+    records,
 )
-from staymix.plans.mix.breakdowns import stay_mix_by_segment, stay_mix_by_temperature, stay_mix_rollup
-from staymix.plans.mix.custom_bands import custom_band_report
-from staymix.plans.mix.leaders import preference_shift, top_hotels_per_class
-from staymix.plans.mix.time_series import dashboard_time_series
-from staymix.plans.models.classifiers import cancellation_model, stay_class_model
-from staymix.plans.models.forecast import checkin_forecast
-from staymix.plans.models.patterns import booking_pattern_rules
-from staymix.plans.models.recommendations import hotel_recommendations
-from staymix.plans.models.regression import temperature_stay_regression
-from staymix.plans.models.segments import hotel_segments
-from staymix.plans.weather.lookups import nearest_hotel_weather, weather_asof_join, whole_stay_weather
-from staymix.plans.weather.revisions import weather_restatement, weather_upsert
-from staymix.plans.weather.timelines import cold_spells, hotel_name_history, weather_coverage_gaps, weather_gap_fill
-from staymix.streaming.activity import stream_demand_surges, stream_user_sessions
-from staymix.streaming.amendments import booking_changes_merge, stream_net_stay_counts
-from staymix.streaming.closed_windows import history_merge_totals, stream_late_data
-from staymix.streaming.feeds import stream_console_feed, stream_restart, stream_search_feed, stream_snapshot
-from staymix.streaming.full_run import full_run
-from staymix.streaming.hotel_totals import stream_leader_changes, stream_running_totals
-from staymix.streaming.live_counts import incremental_checkin_counts, stream_stay_counts, stream_top_hotels
-from staymix.streaming.live_weather import stream_await_weather, stream_weather_refresh
-from staymix.streaming.records import stream_dedup_bookings, stream_quick_cancellations, stream_stay_facts
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_ALL = (
-    batch_report,
-    configured_report,
-    history_baseline,
-    stay_facts,
-    merge_fanout_audit,
-    stream_snapshot,
-    stream_console_feed,
-    stream_search_feed,
-    stream_restart,
-    full_run,
-    stream_demand_surges,
-    stream_user_sessions,
-    booking_changes_merge,
-    stream_net_stay_counts,
-    stream_late_data,
-    history_merge_totals,
-    stream_running_totals,
-    stream_leader_changes,
-    stream_stay_counts,
-    incremental_checkin_counts,
-    stream_top_hotels,
-    stream_await_weather,
-    stream_weather_refresh,
-    stream_stay_facts,
-    stream_dedup_bookings,
-    stream_quick_cancellations,
-    booking_folder_compaction,
-    booking_dedup,
-    booking_ingest,
-    booking_loss_funnel,
-    erroneous_stay_causes,
-    booking_column_profile,
-    arrival_delay_profile,
-    weather_asof_join,
-    whole_stay_weather,
-    nearest_hotel_weather,
-    weather_upsert,
-    weather_restatement,
-    weather_coverage_gaps,
-    weather_gap_fill,
-    cold_spells,
-    hotel_name_history,
-    stay_mix_by_temperature,
-    stay_mix_rollup,
-    stay_mix_by_segment,
-    custom_band_report,
-    top_hotels_per_class,
-    preference_shift,
-    dashboard_time_series,
-    origin_destination_flows,
-    lead_time_percentiles,
-    booking_pace,
-    nightly_occupancy,
-    hotel_idle_days,
-    demand_spikes,
-    unusual_accounts,
-    guest_top_stay_class,
-    guest_cohort_retention,
-    overlapping_stays,
-    guest_trips,
-    duplicate_hotel_groups,
-    hotel_flow_rank,
-    co_booked_hotels,
-    hotel_competitive_sets,
-    approx_distinct_guests,
-    approx_guest_overlap,
-    approx_distance_quantiles,
-    heavy_hitter_routes,
-    stay_class_model,
-    cancellation_model,
-    checkin_forecast,
-    booking_pattern_rules,
-    hotel_recommendations,
-    temperature_stay_regression,
-    hotel_segments,
-)
+SUBJECTS: dict[str, tuple[Query, ...]] = {
+    "History": (
+        reports.batch_report,
+        reports.configured_report,
+        reports.history_baseline,
+        facts.stay_facts,
+        fanout.merge_fanout_audit,
+        sensitivity.temperature_floor_sensitivity,
+    ),
+    "Live feeds": (
+        feeds.stream_snapshot,
+        feeds.stream_console_feed,
+        feeds.stream_search_feed,
+        feeds.stream_restart,
+        full_run.full_run,
+        closed_windows.history_merge_totals,
+        closed_windows.stream_late_data,
+    ),
+    "Live tables": (
+        live_counts.stream_stay_counts,
+        live_counts.incremental_checkin_counts,
+        live_counts.stream_top_hotels,
+        hotel_totals.stream_running_totals,
+        amendments.booking_changes_merge,
+        amendments.stream_net_stay_counts,
+        live_weather.stream_await_weather,
+        live_weather.stream_weather_refresh,
+    ),
+    "Live events": (
+        records.stream_stay_facts,
+        records.stream_dedup_bookings,
+        records.stream_quick_cancellations,
+        hotel_totals.stream_leader_changes,
+        activity.stream_demand_surges,
+        activity.stream_user_sessions,
+    ),
+    "Intake": (
+        ingest.booking_ingest,
+        dedup.booking_dedup,
+        compaction.booking_folder_compaction,
+        quality.booking_loss_funnel,
+        quality.erroneous_stay_causes,
+        quality.booking_column_profile,
+        quality.arrival_delay_profile,
+        lateness.lateness_trade_off,
+    ),
+    "Weather": (
+        revisions.weather_upsert,
+        revisions.weather_restatement,
+        timelines.weather_coverage_gaps,
+        timelines.weather_gap_fill,
+        timelines.cold_spells,
+        timelines.hotel_name_history,
+        lookups.weather_asof_join,
+        lookups.whole_stay_weather,
+        lookups.nearest_hotel_weather,
+        losses.repeated_reading_audit,
+        losses.weather_recovery_options,
+    ),
+    "Stay mix": (
+        breakdowns.stay_mix_by_temperature,
+        breakdowns.stay_mix_rollup,
+        breakdowns.stay_mix_by_segment,
+        custom_bands.custom_band_report,
+        leaders.top_hotels_per_class,
+        leaders.preference_shift,
+        time_series.dashboard_time_series,
+        moves.amendment_class_moves,
+        moves.guest_class_transitions,
+    ),
+    "Demand": (
+        occupancy.nightly_occupancy,
+        occupancy.hotel_idle_days,
+        occupancy.demand_spikes,
+        lead_times.lead_time_percentiles,
+        lead_times.booking_pace,
+        flows.origin_destination_flows,
+    ),
+    "Guests": (
+        habits.guest_top_stay_class,
+        habits.guest_cohort_retention,
+        itineraries.overlapping_stays,
+        itineraries.guest_trips,
+        anomalies.unusual_accounts,
+    ),
+    "Hotels": (
+        duplicates.duplicate_hotel_groups,
+        rivals.co_booked_hotels,
+        rivals.hotel_competitive_sets,
+        flow_rank.hotel_flow_rank,
+    ),
+    "Estimates": (
+        guest_counts.approx_distinct_guests,
+        guest_counts.approx_guest_overlap,
+        travel.approx_distance_quantiles,
+        travel.heavy_hitter_routes,
+    ),
+    "Models": (
+        classifiers.stay_class_model,
+        classifiers.cancellation_model,
+        forecast.checkin_forecast,
+        patterns.booking_pattern_rules,
+        recommendations.hotel_recommendations,
+        regression.temperature_stay_regression,
+        segments.hotel_segments,
+    ),
+}
 
-QUERIES: dict[str, Query] = {query.__name__: query for query in _ALL}
+QUERIES: dict[str, Query] = {query.__name__: query for queries in SUBJECTS.values() for query in queries}

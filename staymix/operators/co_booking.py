@@ -94,9 +94,12 @@ def similar_hotels(visits: DataFrame, count: int, ordinary_limit: int = 500) ->
         pairs = pairs.unionByName(contenders).groupBy(PAIR).agg(F.sum("shared_guests").alias("shared_guests"))
         pairs = _with_broad_guests(store(pairs, "hotel-pairs"), broad)
 
-    kin = lookup_join(pairs.filter(F.col("shared_guests") >= LEAST_SHARED), sizes.toDF("target", "its_guests"), "target")
+    kin = pairs.filter(F.col("shared_guests") >= LEAST_SHARED)
+    kin = lookup_join(kin, sizes.toDF("target", "its_guests"), "target")
     kin = lookup_join(kin, sizes.toDF("source", "guests"), "source")
     similarity = F.col("shared_guests") / (F.col("guests") + F.col("its_guests") - F.col("shared_guests"))
     scored = both_ways(kin.select(*PAIR, "shared_guests", similarity.alias("similarity")))
     nearest = top_rows(scored, ["source"], [F.desc("similarity"), "target"], count)
-    return nearest.selectExpr("source AS hotel_id", "position", "target AS other_hotel_id", "shared_guests", "similarity")
+    return nearest.selectExpr(
+        "source AS hotel_id", "position", "target AS other_hotel_id", "shared_guests", "similarity"
+    )

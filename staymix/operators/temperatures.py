@@ -41,6 +41,11 @@ def ranked_revisions(revisions: DataFrame) -> DataFrame:
     return _by_hotel_day(revisions, revision.alias("revision"))
 
 
+def deciding_revisions(revisions: DataFrame) -> DataFrame:
+    """The `revision` that holds for each revised hotel-day."""
+    return ranked_revisions(revisions).groupBy(*HOTEL_DAY).agg(F.max("revision").alias("revision"))
+
+
 def revised_temperature() -> Column:
     """A hotel-day's temperature once its `revision`, if any, is applied. Null if that withdrew it."""
     return F.when(F.col("revision").isNull(), F.col("avg_tmpr_c")).otherwise(F.col("revision.avg_tmpr_c"))

@@ -31,6 +31,11 @@ def change_versions(changes: DataFrame) -> DataFrame:
     return effective.select(F.col("booking_id").alias("id"), change.alias("change"))
 
 
+def all_versions(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per record or change, with the other of the two null. Both inputs may be streams."""
+    return record_versions(bookings).unionByName(change_versions(changes), allowMissingColumns=True)
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Per `id`, the record and the change that hold."""
     return versions.groupBy("id").agg(*(F.max(kind).alias(kind) for kind in versions.columns if kind != "id"))

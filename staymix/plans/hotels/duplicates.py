@@ -55,7 +55,8 @@ def _alike_clusters(listings: DataFrame, radius_km: float, max_edits: int) -> Da
     others = others.withColumnsRenamed({"cluster": "other", "name": "other_name", "place": "other_place"})
     return (
         probes.join(others, ["cell", "gram"])
-        .filter((F.col("cluster") < F.col("other")) & (great_circle_km(F.col("place"), F.col("other_place")) <= reach_km))
+        .filter("cluster < other")
+        .filter(great_circle_km(F.col("place"), F.col("other_place")) <= reach_km)
         .filter(F.levenshtein("name", "other_name", max_edits) >= 0)
         .select("cluster", "other")
         .distinct()

@@ -24,7 +24,8 @@ def competitive_sets(bookings: DataFrame, neighbours: int = 10) -> DataFrame:
         each, `hotel_type` and `set_type`; and `mix_distance`, from 0 for the same mix to 1 for no class in common.
     """
     similar = similar_hotels(distinct_visits(bookings), neighbours)
-    labels = propagate_labels(similar.selectExpr("hotel_id AS source", "other_hotel_id AS target", "similarity AS weight"))
+    edges = similar.selectExpr("hotel_id AS source", "other_hotel_id AS target", "similarity AS weight")
+    labels = propagate_labels(edges)
     mixes = add_up(booking_tallies(having(bookings, "hotel_id")), "hotel_id")
     hotels = mixes.join(labels.withColumnRenamed("node", "hotel_id"), "hotel_id", "left")
     hotels = store(hotels.withColumn("label", F.coalesce("label", "hotel_id")), "hotel-sets")

@@ -28,7 +28,9 @@ def compare_mixes(bookings: DataFrame, weather: DataFrame) -> DataFrame:
     """Per hotel with family stays in history and live, each side's leading class and how far the mix has moved."""
     days = warm_days(weather).withColumn("in_history", is_history(day_text="wthr_date"))
     sides = count_stays(booking_tallies(bookings.filter(is_family())), days, "hotel_id", "in_history")
-    mix = F.struct(STAY_CLASSES.stays().alias("stays"), STAY_CLASSES.most_popular(), STAY_CLASSES.shares().alias("shares"))
+    mix = F.struct(
+        STAY_CLASSES.stays().alias("stays"), STAY_CLASSES.most_popular(), STAY_CLASSES.shares().alias("shares")
+    )
     hotels = sides.groupBy("hotel_id").agg(
         F.max(F.when(F.col("in_history"), mix)).alias("history"),
         F.max(F.when(~F.col("in_history"), mix)).alias("live"),

@@ -94,7 +94,8 @@ def predict_cancellations(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     outcomes = lookup_join(typed(having(bookings, "id")), first_cancellations(changes), "id", "left")
     rows = outcomes.withColumn("cancelled", F.isnotnull("cancelled_at"))
     model = TraitClassifier(rows.filter(is_history()), F.col("cancelled"), classes=2)
-    return model.score(rows.filter(~is_history())).selectExpr("id", "cancelled", "odds[1] / (odds[0] + odds[1]) AS risk")
+    scored = model.score(rows.filter(~is_history()))
+    return scored.selectExpr("id", "cancelled", "odds[1] / (odds[0] + odds[1]) AS risk")
 
 
 def stay_class_model(spark: SparkSession, data_dir: str) -> DataFrame:

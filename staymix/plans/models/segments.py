@@ -22,7 +22,8 @@ SHARES = {
 
 def segment_hotels(bookings: DataFrame, segments: int = 5, least_bookings: int = 20, seed: int = 0) -> DataFrame:
     """Cluster by k-means on their class shares those hotels that have enough bookings for shares to mean something."""
-    mixes = add_up(booking_tallies(having(bookings, "hotel_id")), "hotel_id").withColumn("bookings", STAY_CLASSES.stays())
+    mixes = add_up(booking_tallies(having(bookings, "hotel_id")), "hotel_id")
+    mixes = mixes.withColumn("bookings", STAY_CLASSES.stays())
     shares = ((F.col(counter) / F.col("bookings")).alias(share) for share, counter in SHARES.items())
     hotels = store(mixes.filter(F.col("bookings") >= least_bookings).select("hotel_id", "bookings", *shares), "mixes")
     if hotels.isEmpty():

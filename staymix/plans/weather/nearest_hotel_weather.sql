@@ -5,7 +5,8 @@ WITH placed AS (
 ),
 lacking AS (
     SELECT * FROM (
-        SELECT hotel_id, check_in AS day, count(*) AS check_ins FROM typed_bookings WHERE check_in IS NOT NULL GROUP BY ALL
+        SELECT hotel_id, check_in AS day, count(*) AS check_ins
+        FROM typed_bookings WHERE check_in IS NOT NULL GROUP BY ALL
     ) JOIN placed USING (hotel_id) ANTI JOIN temperatures USING (hotel_id, day)
 ),
 offers AS (

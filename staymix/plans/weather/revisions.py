@@ -9,6 +9,7 @@ from staymix.operators.temperatures import (
     HOTEL_DAY,
     REVISION_TYPE,
     daily_temperatures,
+    deciding_revisions,
     ranked_revisions,
     revised_temperature,
 )
@@ -45,11 +46,10 @@ def restate_counts(bookings: DataFrame, weather: DataFrame, revisions: DataFrame
     def warm(temperature: Column) -> Column:
         return F.coalesce(temperature > 0, F.lit(False))
 
-    deciding = ranked_revisions(revisions).groupBy(*HOTEL_DAY).agg(F.max("revision").alias("revision"))
     before, after = F.col("before"), F.col("after")
     days = (
         daily_temperatures(weather)
-        .join(deciding, HOTEL_DAY, "full")
+        .join(deciding_revisions(revisions), HOTEL_DAY, "full")
         .select(*HOTEL_DAY, warm(F.col("avg_tmpr_c")).alias("before"), warm(revised_temperature()).alias("after"))
         .filter(before | after)
     )

@@ -5,12 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Without Hadoop's native library, the default checkpoint writer forks a shell command for every file it touches.
-_LOCAL_DISK_CHECKPOINTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+# Fixed costs that a cluster never notices but that dominate short jobs on one machine.
+_QUICK_START = {
+    # Recording where each column expression was written takes several calls into the JVM apiece.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An isolated session loads generated code through a class loader of its own, which asks over the network first.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
@@ -19,9 +21,10 @@ def local_session(cores: int, options: Mapping[str, str] | None = None) -> Spark
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
-        **_LOCAL_DISK_CHECKPOINTS,
+        **_QUICK_START,
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("staymix")
     return builder.config(map={**defaults, **(options or {})}).getOrCreate()
@@ -32,6 +35,10 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -5,7 +5,8 @@ A batch that failed half-way is therefore invisible and is written afresh, and o
 Batch ids come from a stream's checkpoint, so an output and its checkpoint must be kept or discarded together.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ STARTING_BATCH = -1
 
 DEFAULT_BUCKETS = 8
 
+# A batch stores a partition of a keyed table either whole, as `whole=<name>`, or as updates only, `patch=<name>`.
+_WHOLE, _PATCH = "whole", "patch"
+
 
 def hash_bucket(column: str, buckets: int) -> Column:
     """A partition for tables whose keys have no useful order. A table must keep its number of buckets for life."""
@@ -31,28 +35,34 @@ class _CommittedFolder:
         self._schema = StructType.fromDDL(schema)
         self._format = file_format
         self._files = FileSystem(spark, path)
+        self._empty = spark.createDataFrame([], self._schema).limit(0)
 
     def batches(self) -> dict[int, str]:
         """The folder of every finished batch, in order of id."""
         folders = (marker.rpartition("/")[0] for marker in self._files.find(self.path, "batch=*/_SUCCESS"))
         return dict(sorted((int(folder.rpartition("=")[2]), folder) for folder in folders))
 
+    def has_finished(self, batch_id: int) -> bool:
+        return self._files.is_file(f"{self.path}/batch={batch_id}/_SUCCESS")
+
     def _commit(self, batch_id: int, writer: DataFrameWriter) -> None:
         marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
-        writer.save(f"{self.path}/batch={batch_id}", format=self._format, mode="overwrite", **marked)
+        writer.save(f"{self.path}/batch={batch_id}", mode="overwrite", **marked)
 
     def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.load(folders, format=self._format, schema=self._schema)
+        return self._spark.read.load(folders, self._format, self._schema, mode="FAILFAST") if folders else self._empty
 
 
 class AppendLog(_CommittedFolder):
     """A folder to which each micro-batch adds its rows once."""
 
-    def append(self, batch_id: int, rows: DataFrame, **write_options: str | int) -> None:
-        if batch_id not in self.batches():
-            self._commit(batch_id, rows.write.options(**write_options))
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        self.append_with(batch_id, rows.write.format(self._format))
+
+    def append_with(self, batch_id: int, writer: DataFrameWriter) -> None:
+        """Append through a writer that the caller has set up. Its files must be readable in the log's format."""
+        if not self.has_finished(batch_id):
+            self._commit(batch_id, writer)
 
     def read(self, batch_ids: list[int] | None = None) -> DataFrame:
         """The rows of some finished batches, by default of all."""
@@ -69,6 +79,8 @@ class KeyedTable(_CommittedFolder):
         partition: An expression of the keys with a modest number of values, such as a month or a hash bucket.
             A partition is the unit of rewriting, not of parallelism: a large one is written by many tasks.
         folds: The aggregate with which each other column combines stored rows and updates; by default their sum.
+        rewrite_every: Rewrite partitions only in every so many batches. The others store just their updates, which
+            readers fold in. This suits a large table whose few updates are scattered over all its partitions.
     """
 
     def __init__(
@@ -79,57 +91,87 @@ class KeyedTable(_CommittedFolder):
         keys: Sequence[str],
         partition: Column,
         folds: Mapping[str, Callable[[str], Column]] | None = None,
+        rewrite_every: int = 1,
     ) -> None:
         super().__init__(spark, path, schema)
         self._keys = list(keys)
-        self._partition = partition.cast("string").alias("part")
+        self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
+        self._rewrite_every = rewrite_every
         values = [name for name in self._schema.fieldNames() if name not in keys]
         self._folds = [(folds or {}).get(name, F.sum)(name).alias(name) for name in values]
 
     def read(self) -> DataFrame:
-        return self._load(list(dict(self._versions()).values()))
+        return self._resolved(list(self._layers().values()))
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions in which `rows` fall."""
-        current = dict(self._versions())
-        touched = [part for (part,) in rows.select(self._partition).distinct().collect()] if current else []
-        return self._load([current[part] for part in touched if part in current])
+        layers = self._layers()
+        return self._resolved([layers[part] for part in self._touched(rows, layers)])
 
     def superseded_folders(self) -> list[str]:
         """Old versions of partitions. They are kept for readers still using them, and left to a retention job."""
-        versions = self._versions()
-        current = dict(versions)
-        return [folder for part, folder in versions if folder != current[part]]
+        current = set(chain(*self._layers().values()))
+        return [folder for folder in self._versions() if folder not in current]
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the rows that precede every batch, unless an earlier run already did."""
-        self.replace_partitions(STARTING_BATCH, self._folded(rows))
+        if not self.has_finished(STARTING_BATCH):
+            self._write(STARTING_BATCH, self._folded(rows).withColumn(_WHOLE, self._partition), _WHOLE)
 
     def merge(self, batch_id: int, updates: DataFrame) -> None:
         """Fold `updates` into the table. They may repeat keys and lack columns."""
-        if batch_id in self.batches():
+        if self.has_finished(batch_id):
             return
-        updates = self._folded(updates).persist()
+        updates = self._folded(updates)
+        if (batch_id + 1) % self._rewrite_every:
+            self._write(batch_id, updates.withColumn(_PATCH, self._partition), _PATCH)
+            return
+        layers = self._layers()
+        patched = {part for part, folders in layers.items() if len(folders) > 1}
+        updates.persist()
         try:
-            self.replace_partitions(batch_id, self.read_beside(updates).unionByName(updates))
+            stale = [folder for part in patched | self._touched(updates, layers) for folder in layers[part]]
+            self.replace_partitions(batch_id, self._load(stale).unionByName(updates))
         finally:
             updates.unpersist()
 
     def replace_partitions(self, batch_id: int, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions in which they fall."""
-        if batch_id in self.batches():
+        if self.has_finished(batch_id):
             return
         # One shuffle by range both brings equal keys together and gives each task an even share of few partitions.
-        ranged = rows.select("*", self._partition).repartitionByRange("part", *self._keys)
-        self._commit(batch_id, ranged.groupBy("part", *self._keys).agg(*self._folds).write.partitionBy("part"))
+        ranged = rows.withColumn(_WHOLE, self._partition).repartitionByRange(_WHOLE, *self._keys)
+        self._write(batch_id, ranged.groupBy(_WHOLE, *self._keys).agg(*self._folds), _WHOLE)
+
+    def _write(self, batch_id: int, rows: DataFrame, kind: str) -> None:
+        self._commit(batch_id, rows.write.format(self._format).partitionBy(kind))
 
     def _folded(self, rows: DataFrame) -> DataFrame:
-        complete = self._load([]).unionByName(rows, allowMissingColumns=True)
+        complete = self._empty.unionByName(rows, allowMissingColumns=True)
         return complete.groupBy(self._keys).agg(*self._folds)
 
-    def _versions(self) -> list[tuple[str, str]]:
-        """Each partition and folder that a finished batch wrote, oldest first."""
+    def _touched(self, rows: DataFrame, stored: Collection[str]) -> set[str]:
+        """Those of the `stored` partitions in which `rows` fall. Only partition names leave the executors."""
+        if not stored:
+            return set()
+        return {part for (part,) in rows.select(self._partition).distinct().collect()}.intersection(stored)
+
+    def _resolved(self, partitions: list[list[str]]) -> DataFrame:
+        plain = self._load([folders[0] for folders in partitions if len(folders) == 1])
+        patched = [folder for folders in partitions if len(folders) > 1 for folder in folders]
+        return plain.unionByName(self._folded(self._load(patched))) if patched else plain
+
+    def _layers(self) -> dict[str, list[str]]:
+        """The folders that make up each partition: its last whole version and the patches since."""
+        layers: dict[str, list[str]] = {}
+        for folder in self._versions():
+            kind, _, part = folder.rpartition("/")[2].partition("=")
+            layers[part] = [*layers.get(part, []), folder] if kind == _PATCH else [folder]
+        return layers
+
+    def _versions(self) -> list[str]:
+        """The folder of every partition that a finished batch wrote, oldest first."""
         finished = {folder: batch_id for batch_id, folder in self.batches().items()}
-        written = (folder.rpartition("/part=") for folder in self._files.find(self.path, "batch=*/part=*"))
-        versions = sorted((finished[batch], part, batch) for batch, _, part in written if batch in finished)
-        return [(part, f"{batch}/part={part}") for _, part, batch in versions]
+        batch_of = {folder: folder.rpartition("/")[0] for folder in self._files.find(self.path, "batch=*/*=*")}
+        versions = sorted((finished[batch], folder) for folder, batch in batch_of.items() if batch in finished)
+        return [folder for _, folder in versions]

@@ -13,6 +13,12 @@ class FileSystem:
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
+    def is_local_disk(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
+    def is_file(self, path: str) -> bool:
+        return self._fs.isFile(self._path(path))
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths under `folder` that match a glob pattern, in order of name."""
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staymix.sources.avro import AVRO, stream_avro
+from staymix.sources.avro import AVRO
 from staymix.sources.filesystem import FileSystem
 from staymix.sources.scratch import scratch_path
 
@@ -31,16 +31,25 @@ def land(rows: DataFrame, delivery: Column | None = None) -> str:
 
 
 class Replay:
-    """A landing folder that starts empty and receives the rows of a table one delivery at a time."""
+    """A landing folder that starts empty and receives the rows of a table one delivery at a time.
 
-    def __init__(self, rows: DataFrame, schema: StructType, delivery: Column) -> None:
+    Args:
+        schema: The layout under which the folder is streamed. Other columns of `rows` are not written.
+        delivery: The name of each row's delivery.
+    """
+
+    def __init__(self, rows: DataFrame, schema: StructType, delivery: Column, file_format: str = "parquet") -> None:
         self._spark = rows.sparkSession
         self._schema = schema
+        self._format = file_format
         self.folder = scratch_path(self._spark, "landing")
         self._files = FileSystem(self._spark, self.folder)
         self._files.make_folder(self.folder)
-        parcels = self._files.find(land(rows, delivery), "delivery=*")
-        self.pending = {path.rpartition("=")[2]: path for path in parcels}
+
+        depot = scratch_path(self._spark, "deliveries")
+        named = rows.select(*schema.fieldNames(), delivery.alias("delivery"))
+        named.write.save(depot, format=file_format, partitionBy="delivery")
+        self.pending = {path.rpartition("=")[2]: path for path in self._files.find(depot, "delivery=*")}
 
     @classmethod
     def by_arrival(cls, rows: DataFrame, schema: StructType, period: str) -> "Replay":
@@ -53,7 +62,7 @@ class Replay:
             self._files.move(self.pending.pop(name), f"{self.folder}/delivery={name}")
 
     def stream(self) -> DataFrame:
-        return stream_avro(self._spark, self.folder, self._schema)
+        return self._spark.readStream.load(self.folder, self._format, self._schema, recursiveFileLookup=True)
 
 
 def deliveries(*replays: Replay) -> Iterator[str]:

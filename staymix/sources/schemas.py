@@ -45,6 +45,14 @@ BOOKING = _layout(
 # A booking record stamped with the time at which its file landed.
 STAMPED_BOOKING = StructType([*BOOKING, StructField("arrived_at", _TIMESTAMP)])
 
+# The part of a stamped record that live jobs count by: which booking, when, where to, and with how many children.
+BOOKING_CORE = StructType(
+    [
+        STAMPED_BOOKING[name]
+        for name in "id date_time srch_ci srch_co srch_children_cnt srch_destination_id hotel_id arrived_at".split()
+    ]
+)
+
 BOOKING_CHANGE = _layout(
     change_id=_BIGINT,
     booking_id=_BIGINT,

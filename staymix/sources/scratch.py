@@ -12,6 +12,7 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from staymix.session import on_one_machine
 from staymix.sources.filesystem import FileSystem
 
 _application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
@@ -22,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.startswith("local"):
+    if on_one_machine(spark):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can read and write")
 

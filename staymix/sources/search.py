@@ -24,9 +24,8 @@ class BulkFiles:
     """Bulk-API request files for a named index, for places from which the index itself cannot be reached."""
 
     def __init__(self, spark: SparkSession, folder: str, index: str, schema: str) -> None:
-        self.requests = AppendLog(spark, folder, "value string", file_format="text")
+        self.requests = AppendLog(spark, folder, schema, file_format="json")
         self._index = index
-        self._schema = schema
 
     def deliver(self, batch_id: int, documents: DataFrame) -> None:
         target = F.struct(F.lit(self._index).alias("_index"), F.col("doc_id").alias("_id"))
@@ -34,11 +33,11 @@ class BulkFiles:
         source = F.to_json(F.struct("doc_id", *documents.drop("doc_id").columns), {"ignoreNullFields": "false"})
         # One row holds both lines of an entry, so that no file ends between them.
         entries = documents.select(F.concat_ws("\n", action, source).alias("value"))
-        self.requests.append(batch_id, entries, **_REQUEST_FILES)
+        self.requests.append_with(batch_id, entries.write.format("text").options(**_REQUEST_FILES))
 
     def documents(self, batch_ids: list[int] | None = None) -> DataFrame:
-        sources = self.requests.read(batch_ids).filter(F.col("value").startswith('{"doc_id":'))
-        return sources.select(F.from_json("value", self._schema, {"mode": "FAILFAST"}).alias("doc")).select("doc.*")
+        """The documents of some batches, by default of all. The action lines between them have no `doc_id`."""
+        return self.requests.read(batch_ids).filter(F.isnotnull("doc_id"))
 
 
 class ElasticsearchIndex:

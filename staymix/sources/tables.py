@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.session import use_utc
+from staymix.sources.filesystem import FileSystem
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -16,6 +17,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return table.withColumns({name: F.col(name).cast("timestamp") for name in zoneless})
 
 
+def stream_table(spark: SparkSession, path: str) -> DataFrame:
+    """Stream a Parquet file or folder. Whatever it holds when the stream starts is one delivery."""
+    # Spark streams only folders and patterns, so a single file is given as a pattern that matches just itself.
+    source = f"{path[:-1]}[{path[-1]}]" if FileSystem(spark, path).is_file(path) else path
+    return spark.readStream.schema(read_table(spark, path).schema).parquet(source)
+
+
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Make `rows` the whole content of a Parquet folder, and return the folder's rows."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)

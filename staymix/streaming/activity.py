@@ -9,12 +9,11 @@ from staymix.functions.dates import interval_text, period_start
 from staymix.operators.bookings import having, is_family, typed
 from staymix.session import defaulting
 from staymix.settings import DEFAULTS
-from staymix.sources.avro import stream_avro
 from staymix.sources.committed import KeyedTable
-from staymix.sources.replay import Replay, deliveries, land
-from staymix.sources.schemas import BOOKING
+from staymix.sources.replay import Replay, deliveries
+from staymix.sources.schemas import BOOKING_CORE
 from staymix.sources.scratch import scratch_path
-from staymix.sources.tables import Tables
+from staymix.sources.tables import Tables, stream_table
 from staymix.streaming.runner import append_rows, appended_rows, for_each_result
 from staymix.streaming.windows import StreamClock
 
@@ -110,7 +109,7 @@ def log_sessions(
 
 def stream_demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sliding hour in which a destination took ten or more bookings, after streaming them all."""
-    replay = Replay.by_arrival(Tables(spark, data_dir).bookings, BOOKING, "quarter")
+    replay = Replay.by_arrival(Tables(spark, data_dir).bookings, BOOKING_CORE, "quarter")
     job = SurgeWatch(spark, scratch_path(spark, "surges"), partition_by="month")
     for _ in deliveries(replay):
         job.run(replay.stream())
@@ -119,5 +118,5 @@ def stream_demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's closed sessions of booking activity."""
-    bookings = stream_avro(spark, land(Tables(spark, data_dir).bookings), BOOKING)
+    bookings = stream_table(spark, Tables(spark, data_dir).path("bookings"))
     return log_sessions(bookings, scratch_path(spark, "sessions"))

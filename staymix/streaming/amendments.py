@@ -8,6 +8,7 @@ from staymix.operators.bookings import classified, having
 from staymix.operators.counts import add_up, stay_mix, tally
 from staymix.operators.versions import (
     VERSIONS_SCHEMA,
+    all_versions,
     change_versions,
     current_bookings,
     latest_versions,
@@ -15,7 +16,7 @@ from staymix.operators.versions import (
 )
 from staymix.sources.committed import DEFAULT_BUCKETS, AppendLog, KeyedTable, hash_bucket
 from staymix.sources.replay import Replay, deliveries
-from staymix.sources.schemas import BOOKING_CHANGE, STAMPED_BOOKING, counter_fields
+from staymix.sources.schemas import BOOKING_CHANGE, BOOKING_CORE, counter_fields
 from staymix.sources.scratch import scratch_path
 from staymix.sources.tables import Tables
 from staymix.streaming.runner import for_each_arrival
@@ -28,9 +29,13 @@ class CurrentBookings:
 
     Args:
         bookings: The records to start from. They are read only when the table is first made.
+        rewrite_every: A delivery changes few bookings but touches every bucket, so the table's files are rewritten
+            only once in this many deliveries. Readers see every delivery at once all the same.
     """
 
-    def __init__(self, bookings: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(
+        self, bookings: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS, rewrite_every: int = 12
+    ) -> None:
         self._checkpoint = f"{folder}/checkpoint"
         self._table = KeyedTable(
             bookings.sparkSession,
@@ -39,6 +44,7 @@ class CurrentBookings:
             keys=["id"],
             partition=hash_bucket("id", buckets),
             folds={"record": F.max, "change": F.max},
+            rewrite_every=rewrite_every,
         )
         self._table.start_from(record_versions(bookings))
 
@@ -86,8 +92,7 @@ class NetCounts:
 
     def run(self, bookings: DataFrame, changes: DataFrame) -> None:
         """`bookings` is a stream of records stamped with `arrived_at`."""
-        versions = record_versions(bookings).unionByName(change_versions(changes), allowMissingColumns=True)
-        for_each_arrival(versions, self._checkpoint, self._absorb)
+        for_each_arrival(all_versions(bookings, changes), self._checkpoint, self._absorb)
 
     def _absorb(self, batch_id: int, versions: DataFrame) -> None:
         self._journal.append(batch_id, latest_versions(versions))
@@ -102,7 +107,7 @@ def booking_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current bookings after every delivery of amendments and cancellations."""
     tables = Tables(spark, data_dir)
     changes = Replay.by_arrival(tables.booking_changes, BOOKING_CHANGE, "quarter")
-    job = CurrentBookings(tables.bookings, scratch_path(spark, "current-bookings"))
+    job = CurrentBookings(tables.bookings, scratch_path(spark, "current-bookings"), rewrite_every=3)
     for _ in deliveries(changes):
         job.run(changes.stream())
     return job.read()
@@ -111,7 +116,7 @@ def booking_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_net_stay_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stay counts per hotel, as amendments have moved bookings between classes and cancellations taken them out."""
     tables = Tables(spark, data_dir)
-    bookings = Replay.by_arrival(tables.bookings, STAMPED_BOOKING, "quarter")
+    bookings = Replay.by_arrival(tables.bookings, BOOKING_CORE, "quarter")
     changes = Replay.by_arrival(tables.booking_changes, BOOKING_CHANGE, "quarter")
     job = NetCounts(spark, scratch_path(spark, "net-counts"))
     for _ in deliveries(bookings, changes):

@@ -10,12 +10,11 @@ from staymix.operators.merge import merge_by_hotel
 from staymix.operators.stays import WINDOW_KEY, count_stays, live_warm_days
 from staymix.plans.history.reports import write_baseline
 from staymix.settings import DEFAULTS, Settings
-from staymix.sources.avro import stream_avro
 from staymix.sources.committed import AppendLog
-from staymix.sources.replay import Replay, deliveries, land
-from staymix.sources.schemas import BOOKING, counter_fields
+from staymix.sources.replay import Replay, deliveries
+from staymix.sources.schemas import BOOKING_CORE, counter_fields
 from staymix.sources.scratch import scratch_path
-from staymix.sources.tables import Tables
+from staymix.sources.tables import Tables, stream_table
 from staymix.streaming.runner import for_each_result
 from staymix.streaming.windows import live_window_tallies
 
@@ -35,8 +34,8 @@ class FinalCounts:
 
         def append(batch_id: int, tallies: DataFrame) -> None:
             closed = count_stays(tallies, self._warm_days, "hotel_id", "window_start")
-            stays = self._settings.scheme.stays().alias("stays")
-            self._log.append(batch_id, closed.select("hotel_id", "window_start", stays, F.lit(run_name).alias("closed_in")))
+            counted = closed.select("hotel_id", "window_start", self._settings.scheme.stays().alias("stays"))
+            self._log.append(batch_id, counted.withColumn("closed_in", F.lit(run_name)))
 
         for_each_result(live_window_tallies(bookings, self._settings), self._checkpoint, "append", append)
 
@@ -77,7 +76,7 @@ class TotalsFeed:
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final window counts from monthly deliveries under the watermark, with the delivery that closed each."""
     tables = Tables(spark, data_dir)
-    replay = Replay.by_arrival(tables.bookings, BOOKING, "month")
+    replay = Replay.by_arrival(tables.bookings, BOOKING_CORE, "month")
     job = FinalCounts(tables.hotel_weather, scratch_path(spark, "final-counts"))
     for month in deliveries(replay):
         job.run(replay.stream(), month)
@@ -89,5 +88,5 @@ def history_merge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     baseline = write_baseline(tables.bookings, tables.hotel_weather, scratch_path(spark, "baseline"))
     job = TotalsFeed(baseline, tables.hotel_weather, scratch_path(spark, "totals-feed"))
-    job.run(stream_avro(spark, land(tables.bookings), BOOKING))
+    job.run(stream_table(spark, tables.path("bookings")))
     return job.read()

@@ -12,7 +12,7 @@ from staymix.operators.counts import stay_mix
 from staymix.operators.merge import merge_by_window
 from staymix.operators.stays import WINDOW_KEY, count_stays, history_windows, live_warm_days
 from staymix.settings import DEFAULTS, Settings
-from staymix.sources.avro import read_avro, replace_avro, stream_avro
+from staymix.sources.avro import AVRO, read_avro, replace_avro, stream_avro
 from staymix.sources.committed import AppendLog
 from staymix.sources.filesystem import FileSystem
 from staymix.sources.replay import Replay, land
@@ -135,7 +135,7 @@ def stream_restart(spark: SparkSession, data_dir: str, stop_at: str = "2017-01-0
     """What the search feed delivers before and after it is stopped and resumed from its checkpoint."""
     tables = Tables(spark, data_dir)
     feeds = LiveFeeds.from_bookings(tables.bookings, tables.hotel_weather)
-    replay = Replay(tables.bookings, BOOKING, F.when(F.col("arrived_at") < stop_at, "1").otherwise("2"))
+    replay = Replay(tables.bookings, BOOKING, F.when(F.col("arrived_at") < stop_at, "1").otherwise("2"), AVRO)
     index = BulkFiles(spark, scratch_path(spark, "search"), DEFAULT_INDEX, document_schema())
     checkpoint = scratch_path(spark, "checkpoint")
 

@@ -11,7 +11,7 @@ from staymix.operators.stays import count_stays, history_totals, live_warm_days
 from staymix.settings import DEFAULTS, Settings
 from staymix.sources.committed import DEFAULT_BUCKETS, AppendLog, KeyedTable, hash_bucket
 from staymix.sources.replay import Replay, deliveries
-from staymix.sources.schemas import BOOKING, STAMPED_BOOKING, counter_fields
+from staymix.sources.schemas import BOOKING_CORE, counter_fields
 from staymix.sources.scratch import scratch_path, spooled
 from staymix.sources.tables import Tables
 from staymix.streaming.runner import for_each_arrival
@@ -114,7 +114,7 @@ def _totals_from_history(tables: Tables, folder: str) -> RunningTotals:
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hotel's history and live stays, after streaming every booking with a restart between deliveries."""
     tables = Tables(spark, data_dir)
-    replay = Replay.by_arrival(tables.bookings, BOOKING, "quarter")
+    replay = Replay.by_arrival(tables.bookings, BOOKING_CORE, "quarter")
     job = _totals_from_history(tables, scratch_path(spark, "running-totals"))
     for _ in deliveries(replay):
         job.run(replay.stream())
@@ -124,7 +124,7 @@ def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_leader_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One event for each monthly delivery that changed a hotel's most popular stay class."""
     tables = Tables(spark, data_dir)
-    replay = Replay.by_arrival(tables.bookings, STAMPED_BOOKING, "month")
+    replay = Replay.by_arrival(tables.bookings, BOOKING_CORE, "month")
     folder = scratch_path(spark, "leader-watch")
     job = LeaderWatch(spark, _totals_from_history(tables, folder), f"{folder}/events")
     for _ in deliveries(replay):

@@ -16,7 +16,7 @@ from staymix.operators.stays import WINDOW_KEY, count_stays, live_warm_days
 from staymix.settings import DEFAULTS, Settings
 from staymix.sources.committed import KeyedTable
 from staymix.sources.replay import Replay, deliveries
-from staymix.sources.schemas import BOOKING, STAMPED_BOOKING, counter_fields
+from staymix.sources.schemas import BOOKING_CORE, counter_fields
 from staymix.sources.scratch import scratch_path, spooled
 from staymix.sources.tables import Tables
 from staymix.streaming.runner import for_each_arrival
@@ -98,7 +98,8 @@ class Leaderboard:
         schema, keys = "day date, hotel_id bigint, cnt_stays bigint", ["day", "hotel_id"]
         partition = period_start("day", partition_by)
         self._counts = KeyedTable(self._spark, f"{folder}/counts", schema, keys, partition)
-        self._board = KeyedTable(self._spark, f"{folder}/board", f"{schema}, position int", [*keys, "position"], partition)
+        board_schema, board_keys = f"{schema}, position int", [*keys, "position"]
+        self._board = KeyedTable(self._spark, f"{folder}/board", board_schema, board_keys, partition)
 
     def run(self, bookings: DataFrame) -> None:
         timed = having(live_tallies(bookings, self._settings), "event_time")
@@ -118,7 +119,7 @@ class Leaderboard:
 def stream_stay_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of live counts per hotel and 10-second window, after streaming every booking."""
     tables = Tables(spark, data_dir)
-    replay = Replay.by_arrival(tables.bookings, BOOKING, "quarter")
+    replay = Replay.by_arrival(tables.bookings, BOOKING_CORE, "quarter")
     job = WindowCounts(tables.hotel_weather, scratch_path(spark, "window-counts"), partition_by="month")
     for _ in deliveries(replay):
         job.run(replay.stream())
@@ -127,7 +128,7 @@ def stream_stay_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_checkin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily stay counts per hotel, built up one monthly delivery at a time."""
-    replay = Replay.by_arrival(Tables(spark, data_dir).bookings, STAMPED_BOOKING, "month")
+    replay = Replay.by_arrival(Tables(spark, data_dir).bookings, BOOKING_CORE, "month")
     job = CheckInCounts(spark, scratch_path(spark, "check-in-counts"))
     for _ in deliveries(replay):
         job.run(replay.stream())
@@ -137,7 +138,7 @@ def incremental_checkin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily leaderboard of the hotels taking the most live stays, as last published."""
     tables = Tables(spark, data_dir)
-    replay = Replay.by_arrival(tables.bookings, BOOKING, "quarter")
+    replay = Replay.by_arrival(tables.bookings, BOOKING_CORE, "quarter")
     job = Leaderboard(tables.hotel_weather, scratch_path(spark, "leaderboard"), partition_by="month")
     for _ in deliveries(replay):
         job.run(replay.stream())

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymix.functions.dates import month_label, readable_day
+from staymix.functions.dates import month_label, period_start, readable_day
 from staymix.operators.bookings import having, is_history, is_live
 from staymix.operators.counts import live_tallies, sums
 from staymix.operators.stays import is_warm, readings
 from staymix.operators.temperatures import HOTEL_DAY, daily_temperatures, ranked_revisions, revised_temperature
 from staymix.settings import DEFAULTS, Settings
-from staymix.sources.committed import DEFAULT_BUCKETS, AppendLog, KeyedTable, hash_bucket
+from staymix.sources.committed import AppendLog, KeyedTable
 from staymix.sources.replay import Replay, deliveries, period_of
-from staymix.sources.schemas import BOOKING, STAMPED_BOOKING, WEATHER_READING, counter_fields
+from staymix.sources.schemas import BOOKING_CORE, WEATHER_READING, counter_fields
 from staymix.sources.scratch import scratch_path, store
 from staymix.sources.tables import Tables, read_table
 from staymix.streaming.runner import for_each_arrival, for_each_result
@@ -26,16 +26,15 @@ class AwaitedWeatherCounts:
 
     KEY = ("hotel_id", "srch_ci")
 
-    def __init__(
-        self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS, settings: Settings = DEFAULTS
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self._settings = settings
         self._counters = settings.scheme.class_counters
         self._checkpoint = f"{folder}/checkpoint"
         schema = f"hotel_id bigint, srch_ci string, {counter_fields(self._counters)}"
         # Each update is a new total. Totals only grow, so the largest is the latest.
         latest = dict.fromkeys(self._counters, F.max)
-        self._table = KeyedTable(spark, f"{folder}/counts", schema, self.KEY, hash_bucket("srch_ci", buckets), latest)
+        check_in_month = period_start(readable_day("srch_ci"), "month")
+        self._table = KeyedTable(spark, f"{folder}/counts", schema, self.KEY, check_in_month, latest)
 
     def run(self, bookings: DataFrame, weather: DataFrame) -> None:
         booked = having(live_tallies(bookings, self._settings), "hotel_id").select(*self.KEY, *self._counters)
@@ -106,7 +105,7 @@ class RefreshedWeatherCounts:
 def stream_await_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live stay counts per hotel and check-in day, with each reading arriving only in the quarter of its day."""
     tables = Tables(spark, data_dir)
-    bookings = Replay.by_arrival(tables.bookings, BOOKING, "quarter")
+    bookings = Replay.by_arrival(tables.bookings, BOOKING_CORE, "quarter")
     weather = Replay(tables.hotel_weather, WEATHER_READING, period_of(readable_day("wthr_date"), "quarter"))
     job = AwaitedWeatherCounts(spark, scratch_path(spark, "awaited-weather"))
     for _ in deliveries(bookings, weather):
@@ -117,7 +116,7 @@ def stream_await_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weather_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly delivery and hotel, the live bookings that had weather, and warm weather, as known at the time."""
     tables = Tables(spark, data_dir)
-    replay = Replay.by_arrival(tables.bookings, STAMPED_BOOKING, "month")
+    replay = Replay.by_arrival(tables.bookings, BOOKING_CORE, "month")
     folder = scratch_path(spark, "refreshed-weather")
     job = RefreshedWeatherCounts(tables.hotel_weather, tables.path("weather_revisions"), folder)
     for _ in deliveries(replay):

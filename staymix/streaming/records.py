@@ -12,7 +12,7 @@ from staymix.operators.versions import cancellations
 from staymix.plans.history.facts import describe_stays
 from staymix.settings import DEFAULTS, Settings
 from staymix.sources.replay import Replay, deliveries
-from staymix.sources.schemas import BOOKING, BOOKING_CHANGE
+from staymix.sources.schemas import BOOKING, BOOKING_CHANGE, BOOKING_CORE
 from staymix.sources.scratch import scratch_path
 from staymix.sources.tables import Tables
 from staymix.streaming.runner import append_rows, appended_rows
@@ -47,12 +47,20 @@ def _thinned(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(distinct_per_batch, stream.schema)
 
 
+def _fingerprint(rows: DataFrame) -> Column:
+    """The SHA-256 digest of a whole row, with times to the microsecond and with -0.0 taken for 0.0."""
+    values = ((F.col(name) + 0.0).alias(name) if kind == "double" else name for name, kind in rows.dtypes)
+    text = F.to_json(F.struct(*values), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})
+    return F.unhex(F.sha2(text, 256))
+
+
 def first_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, however far apart its copies arrive. Null equals null, and NaN NaN."""
-    # State compares bits, so every NaN and both zeros must be spelled one way.
-    doubles = [name for name, kind in stream.dtypes if kind == "double"]
-    canonical = stream.withColumns({name: F.nanvl(name, F.lit(float("nan"))) + 0.0 for name in doubles})
-    return _thinned(canonical).dropDuplicates()
+    """Each distinct row of a stream once, however far apart its copies arrive. Null equals null, and NaN NaN.
+
+    Nothing can ever be forgotten, so the state holds a 32-byte digest of each row instead of the row.
+    """
+    marked = _thinned(stream).withColumn("fingerprint", _fingerprint(stream))
+    return marked.dropDuplicates(["fingerprint"]).drop("fingerprint")
 
 
 def quick_cancellations(bookings: DataFrame, changes: DataFrame, within_seconds: int = 3600) -> DataFrame:
@@ -89,7 +97,7 @@ def _replayed(job: Callable[..., DataFrame], folder: str, *replays: Replay) -> D
 def stream_stay_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact folder of live stays, enriched and classified as their bookings arrived."""
     tables = Tables(spark, data_dir)
-    replay = Replay.by_arrival(tables.bookings, BOOKING, "quarter")
+    replay = Replay.by_arrival(tables.bookings, BOOKING_CORE, "quarter")
     return _replayed(lambda stream: live_stays(stream, tables.hotel_weather), scratch_path(spark, "live-stays"), replay)
 
 
@@ -103,6 +111,6 @@ def stream_dedup_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings cancelled within an hour of being made, found by joining the booking and change streams."""
     tables = Tables(spark, data_dir)
-    bookings = Replay.by_arrival(tables.bookings, BOOKING, "quarter")
+    bookings = Replay.by_arrival(tables.bookings, BOOKING_CORE, "quarter")
     changes = Replay.by_arrival(tables.booking_changes, BOOKING_CHANGE, "quarter")
     return _replayed(quick_cancellations, scratch_path(spark, "quick-cancellations"), bookings, changes)

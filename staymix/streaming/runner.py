@@ -2,10 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from staymix.session import defaulting
+from staymix.session import defaulting, on_one_machine
 from staymix.sources.filesystem import FileSystem
 from staymix.sources.scratch import spooled
 
@@ -20,10 +20,29 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk the default writer forks a shell command per file, and Hadoop keeps checksums of its own.
+_LOCAL_DISK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+
+def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """The options that a stream starts with, unless the session has its own."""
+    options = dict(_STATE_ON_DISK)
+    if FileSystem(spark, checkpoint).is_local_disk():
+        options |= _LOCAL_DISK_CHECKPOINTS
+    if on_one_machine(spark):
+        # Each shuffle partition is a state store of its own, and adaptive execution cannot merge them.
+        options["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return options
+
 
 def _drain(stream: DataFrame, checkpoint: str, sink: Callable[[DataStreamWriter], DataStreamWriter]) -> None:
     writer = sink(stream.writeStream).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    with defaulting(stream.sparkSession, _STATE_ON_DISK):
+    with defaulting(stream.sparkSession, _stream_defaults(stream.sparkSession, checkpoint)):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -1,15 +1,88 @@
 """Helpers shared by the tests."""
 
+from collections import Counter
+from collections.abc import Iterable
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from staymix.definitions import with_terms
+from staymix.sources.avro import AVRO, stream_avro
+from staymix.sources.schemas import STAMPED_BOOKING, WEATHER_READING
 
 TABLE_NAMES = ("bookings", "booking_changes", "hotel_weather", "weather_revisions", "hotels", "stay_bands")
 
+# A live family booking for one night at hotel 1. Tests override the fields that they are about.
+PLAIN_BOOKING = {
+    "id": 1,
+    "hotel_id": 1,
+    "date_time": "2017-01-01 00:00:00",
+    "srch_ci": "2017-01-05",
+    "srch_co": "2017-01-06",
+    "srch_children_cnt": 1,
+}
+IN_HISTORY = {"srch_ci": "2016-10-06", "srch_co": "2016-10-09"}
+
+
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | tuple]) -> DataFrame:
+    """A DataFrame of tuples, or of dictionaries whose missing fields are null."""
+    layout = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    records = [row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, layout))
+
+
+def bookings_of(spark: SparkSession, *overrides: dict) -> DataFrame:
+    return frame(spark, STAMPED_BOOKING, (PLAIN_BOOKING | fields for fields in overrides))
+
+
+def mild_weather(spark: SparkSession) -> DataFrame:
+    """One warm reading for hotels 1 to 3 on the check-in days of `PLAIN_BOOKING` and `IN_HISTORY`."""
+    days = (PLAIN_BOOKING["srch_ci"], IN_HISTORY["srch_ci"])
+    return frame(spark, WEATHER_READING, ((hotel, f"Inn {hotel}", day, 9.5) for hotel in (1, 2, 3) for day in days))
+
+
+def bag(rows: DataFrame, *expressions: str) -> Counter:
+    """How often each tuple of the given expressions, by default of all columns, occurs."""
+    return Counter(map(tuple, rows.selectExpr(*(expressions or ["*"])).collect()))
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution settled on."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+class Landing:
+    """An Avro folder into which a test drops one file at a time."""
+
+    def __init__(self, spark: SparkSession, folder: Path, schema: StructType = STAMPED_BOOKING) -> None:
+        folder.mkdir()
+        self.folder = str(folder)
+        self._spark = spark
+        self._schema = schema
+
+    def receive(self, rows: DataFrame) -> DataFrame:
+        """Land `rows`, and return the folder's stream."""
+        rows.coalesce(1).write.save(self.folder, format=AVRO, mode="append")
+        return self.stream()
+
+    def stream(self) -> DataFrame:
+        return stream_avro(self._spark, self.folder, self._schema)
+
+
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a checkpoint as if the job had died after writing its last batch but before recording that."""
+    commits = checkpoint / "commits"
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
 
 def connect(data_dir: str):
     """A DuckDB connection in which each table of the folder is a view."""
@@ -26,7 +99,8 @@ def sql_rows(data_dir: str, select: str) -> list[tuple]:
 
 def _canonical(table: pa.Table) -> pa.Table:
     """The table without time zones or constraints, sorted by its exact columns and then by its rounded doubles."""
-    kinds = {field.name: pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type for field in table.schema}
+    kinds = {field.name: field.type for field in table.schema}
+    kinds |= {name: pa.timestamp("us") for name, kind in kinds.items() if pa.types.is_timestamp(kind)}
     table = table.cast(pa.schema(kinds.items()))
     keys = {name: table[name] for name, kind in kinds.items() if not pa.types.is_floating(kind)}
     keys |= {name: pc.round(table[name], 6) for name in kinds if name not in keys}
