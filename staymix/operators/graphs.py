@@ -121,3 +121,33 @@ def propagate_labels(edges: DataFrame, max_iterations: int = 20, settled_share:
         if labels.select(zero_if_null(F.avg((~F.col("kept")).cast("int")))).first()[0] <= settled_share:
             break
     return labels.select("node", "label")
+
+
+def find_communities(edges: DataFrame) -> DataFrame:
+    """The `label` of each `node`, such that every community is tied more strongly to itself than to any other.
+
+    Label propagation alone can settle with one close-knit group cut in two. So every community that fails this
+    test is then joined to the one that outweighs it, and the graph is contracted, until all of them pass.
+    """
+    edges = store(edges, "edges")
+    labels = propagate_labels(edges)
+    ties = _contracted(both_ways(edges), labels)
+    while True:
+        strongest = F.max(F.struct("weight", F.col("source") == F.col("target"), "target"))["target"]
+        outweighed = ties.groupBy("source").agg(strongest.alias("target")).filter("source != target")
+        if outweighed.isEmpty():
+            return labels
+        joined = connected_components(outweighed)
+        labels, ties = _renamed(labels, "label", joined), _contracted(ties, joined)
+
+
+def _renamed(rows: DataFrame, column: str, new_names: DataFrame) -> DataFrame:
+    """Replace those values of a column that have a row (old, new) in `new_names`."""
+    matched = rows.join(new_names.toDF(column, "_new"), column, "left")
+    return matched.withColumn(column, F.coalesce("_new", column)).select(rows.columns)
+
+
+def _contracted(edges: DataFrame, new_names: DataFrame) -> DataFrame:
+    """The graph in which nodes that get the same name are one node. Edges within it become a loop."""
+    renamed = _renamed(_renamed(edges, "source", new_names), "target", new_names)
+    return store(renamed.groupBy("source", "target").agg(F.sum("weight").alias("weight")), "edges")

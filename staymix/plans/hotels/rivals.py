@@ -7,7 +7,7 @@ from staymix.functions.stay_classes import MOST_POPULAR, STAY_CLASSES, mix_dista
 from staymix.operators.bookings import having
 from staymix.operators.co_booking import distinct_visits, similar_hotels
 from staymix.operators.counts import add_up, booking_tallies, sums
-from staymix.operators.graphs import propagate_labels
+from staymix.operators.graphs import find_communities
 from staymix.operators.joins import lookup_join
 from staymix.sources.scratch import store
 from staymix.sources.tables import Tables
@@ -25,7 +25,7 @@ def competitive_sets(bookings: DataFrame, neighbours: int = 10) -> DataFrame:
     """
     similar = similar_hotels(distinct_visits(bookings), neighbours)
     edges = similar.selectExpr("hotel_id AS source", "other_hotel_id AS target", "similarity AS weight")
-    labels = propagate_labels(edges)
+    labels = find_communities(edges)
     mixes = add_up(booking_tallies(having(bookings, "hotel_id")), "hotel_id")
     hotels = mixes.join(labels.withColumnRenamed("node", "hotel_id"), "hotel_id", "left")
     hotels = store(hotels.withColumn("label", F.coalesce("label", "hotel_id")), "hotel-sets")

@@ -19,9 +19,9 @@ def _source_file() -> Column:
 
 
 def _inventory(landed: DataFrame) -> DataFrame:
-    """One row per landing file and month of arrival that it holds rows of."""
-    by_file = landed.groupBy("month", "file")
-    return by_file.agg(F.count("*").alias("rows"), F.min("arrived_at").alias("landed_at"))
+    """One row per landing file and month of arrival that it holds rows of. Unstamped files count as equally old."""
+    landed_at = F.coalesce(F.min("arrived_at"), F.timestamp_seconds(F.lit(0)))
+    return landed.groupBy("month", "file").agg(F.count("*").alias("rows"), landed_at.alias("landed_at"))
 
 
 def _archived_bytes_per_row(landed: DataFrame, trial_rows: int = 100_000) -> float:
@@ -47,6 +47,7 @@ def compact(spark: SparkSession, landing: str, archive: str, file_bytes: int = D
 
     The landing folder is only read. Its files are packed whole, so a month never gains files and stays in order
     of arrival; each archive file is written by a task of its own, however large its month is.
+    Records without `arrived_at` are archived under the month `undated`.
     """
     records = read_avro(spark, landing, STAMPED_BOOKING)
     landed = records.select("*", period_of("arrived_at", "month").alias("month"), _source_file())
