@@ -48,17 +48,17 @@ def nearest_within(
     Args:
         seekers: Has the columns named by `seeker` and `group`, which together are unique, and a `place`.
         targets: Has the column named by `group`, a `place`, and a `target` of which the least wins a tie.
+            It is read more than once, so pass a stored table.
 
     Returns:
         The `seeker` and `group` columns, `distance_km` and `target`, for the seekers that have a target in reach.
     """
     side_km = side_covering(radius_km)
     probes = seekers.select(seeker, group, "place", F.explode(cells_around(F.col("place"), side_km)).alias("area"))
-    spots = targets.groupBy(group, "place").agg(F.min("target").alias("target"))
-    spots = spots.withColumn("area", cell_of(F.col("place"), side_km))
+    spots = targets.withColumn("area", cell_of(F.col("place"), side_km))
     candidates = []
     while True:
-        spots = store(spots.withColumn("cell", cell_of(F.col("place"), side_km)), "spots")
+        spots = spots.withColumn("cell", cell_of(F.col("place"), side_km))
         reached = store(_promising_cells(probes, spots, seeker, group, radius_km), "reached-cells")
         crowded = (F.col("spots") > cell_limit) & F.lit(side_km > SLACK_KM)
         members = spots.select(group, "cell", F.col("place").alias("target_place"), "target")
@@ -69,6 +69,8 @@ def nearest_within(
             break
         split_areas = probes.select(group, "area").distinct()
         spots = lookup_join(spots.withColumn("area", F.col("cell")), split_areas, [group, "area"], "semi")
+        # No split can part targets at the very same place, but of those only one can win.
+        spots = store(spots.groupBy(group, "area", "place").agg(F.min("target").alias("target")), "spots")
         side_km /= _SPLITS_PER_SIDE
 
     return (

@@ -36,7 +36,7 @@ def _without_rare_values(profiles: DataFrame, least_bookings: int) -> DataFrame:
 
 def _all_subsets(profiles: DataFrame) -> DataFrame:
     """Each profile once for every subset of its traits, with the others blanked."""
-    subsets = profiles.repartition(shuffle_partitions(profiles.sparkSession), *TRAITS)
+    subsets = profiles.repartition(shuffle_partitions(profiles.sparkSession), F.xxhash64(*TRAITS))
     for trait in TRAITS:
         subsets = subsets.withColumn(trait, F.explode(F.array_distinct(F.array(trait, F.lit(None)))))
     return subsets

@@ -5,6 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark judges a table by its size on disk, where a weather reading takes about two bytes. Left to that, it would
+# broadcast millions of rows as "small" and scan them in a single task.
+_PLANNING = {
+    "spark.sql.sources.fileCompressionFactor": "10",
+    "spark.sql.files.openCostInBytes": "512k",
+    # Split a hot join key even where that costs the next step a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 # Fixed costs that a cluster never notices but that dominate short jobs on one machine.
 _QUICK_START = {
     # Recording where each column expression was written takes several calls into the JVM apiece.
@@ -12,7 +21,6 @@ _QUICK_START = {
     # An isolated session loads generated code through a class loader of its own, which asks over the network first.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
@@ -30,9 +38,10 @@ def local_session(cores: int, options: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**defaults, **(options or {})}).getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Read and print times in UTC, the zone of every input, wherever the job happens to run."""
+def prepare(spark: SparkSession) -> None:
+    """Set the time zone to UTC, that of every input, and fill in the planner options that the session has left open."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    _set_where_unset(spark, _PLANNING)
 
 
 def on_one_machine(spark: SparkSession) -> bool:
@@ -46,11 +55,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def defaulting(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of `options` that the session has not set itself."""
-    unset = [key for key in options if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, options[key])
+    applied = _set_where_unset(spark, options)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
+
+
+def _set_where_unset(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
+    unset = [key for key in options if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, options[key])
+    return unset

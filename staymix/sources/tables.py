@@ -5,13 +5,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymix.session import use_utc
+from staymix.session import prepare
 from staymix.sources.filesystem import FileSystem
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file or folder. Times stored without a zone are taken as UTC."""
-    use_utc(spark)
+    prepare(spark)
     table = spark.read.parquet(path)
     zoneless = [name for name, kind in table.dtypes if kind == "timestamp_ntz"]
     return table.withColumns({name: F.col(name).cast("timestamp") for name in zoneless})
