@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from staymix.catalog import QUERIES, SUBJECTS
 from staymix.functions.stay_classes import MOST_POPULAR
-from staymix.plans.history.reports import backfill_year
+from staymix.plans.history.reports import backfill_year, write_baseline
 from staymix.plans.intake.compaction import DEFAULT_FILE_BYTES, compact
 from staymix.plans.intake.ingest import ACCEPTED, ingest
 from staymix.session import local_session
 from staymix.settings import DEFAULTS, Settings
-from staymix.sources.avro import read_avro
+from staymix.sources.avro import read_avro, stream_avro
 from staymix.sources.schemas import BOOKING
 from staymix.sources.tables import read_table, replace_table
+from staymix.streaming.closed_windows import TotalsFeed
 from staymix.streaming.feeds import DEFAULT_INDEX
 from staymix.streaming.full_run import Locations, run_all
+from staymix.streaming.hotel_totals import RunningTotals
+from staymix.streaming.live_counts import Leaderboard, WindowCounts
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -33,6 +36,10 @@ _FOLDERS = {
     "checkpoints": "folder for the streams' progress; pass it again, with the same output, to resume",
 }
 
+# The live jobs that `follow` can run: those that add to a stored baseline, and those that count by day.
+_BASELINE_JOBS = {"running-totals": RunningTotals, "totals-feed": TotalsFeed}
+_DAILY_JOBS = {"window-counts": WindowCounts, "leaderboard": Leaderboard}
+
 
 def _settings(given: Namespace) -> Settings:
     return Settings(
@@ -56,6 +63,25 @@ def _backfill(spark: SparkSession, given: Namespace) -> DataFrame:
     return backfill_year(bookings, weather, given.output, _settings(given)).groupBy(MOST_POPULAR).count()
 
 
+def _baseline(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Replace the table of history counters per hotel that live jobs start from."""
+    bookings, weather = read_avro(spark, given.bookings, BOOKING), read_table(spark, given.weather)
+    return write_baseline(bookings, weather, given.output, _settings(given))
+
+
+def _follow(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Bring one live job up to date with the files that have landed since its last run on the same output."""
+    weather, settings = read_table(spark, given.weather), _settings(given)
+    if given.job in _DAILY_JOBS:
+        job = _DAILY_JOBS[given.job](weather, given.output, partition_by="day", settings=settings)
+    elif given.baseline:
+        job = _BASELINE_JOBS[given.job](read_table(spark, given.baseline), weather, given.output, settings=settings)
+    else:
+        raise SystemExit(f"{given.job} needs --baseline")
+    job.run(stream_avro(spark, given.bookings, BOOKING, given.max_batch_bytes))
+    return job.read()
+
+
 def _ingest(spark: SparkSession, given: Namespace) -> DataFrame:
     """Load Avro bookings into a typed table, and quarantine the invalid ones."""
     raw, hotels = read_avro(spark, given.bookings), read_table(spark, given.hotels)
@@ -105,6 +131,12 @@ def _parser() -> ArgumentParser:
     run.add_argument("--search-nodes", help="Elasticsearch host:port; without it, bulk request files are written")
     _add_settings(run)
     _add_settings(add("backfill", _backfill, "bookings", "weather", "output"))
+    _add_settings(add("baseline", _baseline, "bookings", "weather", "output"))
+    follow = add("follow", _follow, "bookings", "weather", "output")
+    follow.add_argument("job", choices=[*_BASELINE_JOBS, *_DAILY_JOBS])
+    follow.add_argument("--baseline", help="output of the baseline command, for the jobs that add history")
+    follow.add_argument("--max-batch-bytes", type=int, help="work off a backlog in micro-batches of this size")
+    _add_settings(follow)
     add("ingest", _ingest, "bookings", "hotels", "output", "quarantine")
     archive = add("compact", _compact, "bookings", "output")
     archive.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="size to aim for per file")

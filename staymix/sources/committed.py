@@ -6,6 +6,7 @@ Batch ids come from a stream's checkpoint, so an output and its checkpoint must
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,20 +15,15 @@ from pyspark.sql.types import StructType
 
 from staymix.sources.filesystem import FileSystem
 
+Folds = Mapping[str, Callable[[str], Column]]
+
 # The id under which a table's starting rows are stored, ahead of a stream's batch 0.
 STARTING_BATCH = -1
 
-DEFAULT_BUCKETS = 8
-
 # A batch stores a partition of a keyed table either whole, as `whole=<name>`, or as updates only, `patch=<name>`.
 _WHOLE, _PATCH = "whole", "patch"
 
 
-def hash_bucket(column: str, buckets: int) -> Column:
-    """A partition for tables whose keys have no useful order. A table must keep its number of buckets for life."""
-    return F.pmod(F.xxhash64(column), F.lit(buckets))
-
-
 class _CommittedFolder:
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> None:
         self.path = path
@@ -90,7 +86,7 @@ class KeyedTable(_CommittedFolder):
         schema: str,
         keys: Sequence[str],
         partition: Column,
-        folds: Mapping[str, Callable[[str], Column]] | None = None,
+        folds: Folds | None = None,
         rewrite_every: int = 1,
     ) -> None:
         super().__init__(spark, path, schema)
@@ -175,3 +171,23 @@ class KeyedTable(_CommittedFolder):
         batch_of = {folder: folder.rpartition("/")[0] for folder in self._files.find(self.path, "batch=*/*=*")}
         versions = sorted((finished[batch], folder) for folder, batch in batch_of.items() if batch in finished)
         return [folder for _, folder in versions]
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """How to divide a keyed table whose key has no useful order, so that every batch touches every partition.
+
+    Attributes:
+        count: The number of hash buckets. A table must keep it for life.
+        rewrite_every: As for `KeyedTable`. Raise it where batches are frequent and small beside the table.
+    """
+
+    count: int = 8
+    rewrite_every: int = 3
+
+    def table(self, spark: SparkSession, path: str, schema: str, key: str, folds: Folds | None = None) -> KeyedTable:
+        bucket = F.pmod(F.xxhash64(key), F.lit(self.count))
+        return KeyedTable(spark, path, schema, [key], bucket, folds, self.rewrite_every)
+
+
+DEFAULT_BUCKETS = Buckets()

@@ -52,9 +52,9 @@ class Replay:
         self.pending = {path.rpartition("=")[2]: path for path in self._files.find(depot, "delivery=*")}
 
     @classmethod
-    def by_arrival(cls, rows: DataFrame, schema: StructType, period: str) -> "Replay":
+    def by_arrival(cls, rows: DataFrame, schema: StructType, period: str, file_format: str = "parquet") -> "Replay":
         """One delivery per calendar period of `arrived_at`."""
-        return cls(rows, schema, period_of("arrived_at", period))
+        return cls(rows, schema, period_of("arrived_at", period), file_format)
 
     def deliver(self, name: str) -> None:
         """Land the delivery of that name, if there is one."""

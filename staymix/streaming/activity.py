@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.functions.dates import interval_text, period_start
@@ -23,37 +23,47 @@ HOUR, QUARTER = 3600, 900
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-def sliding_hours(bookings: DataFrame) -> DataFrame:
+def sliding_hours(bookings: DataFrame, lateness: timedelta | None = None) -> DataFrame:
     """Bookings per destination in every hour that starts at a quarter hour.
 
     The four windows that start within one clock hour are counted in one row, which quarters a stream's state.
+    With `lateness`, a row leaves the state that long after its last window. Without, no booking is ever too late.
     """
-    start = F.unix_seconds(F.window("event_time", f"{HOUR} seconds", f"{QUARTER} seconds")["start"])
-    windows = having(typed(bookings), "srch_destination_id").withColumn("start", start)
-    offset = F.pmod("start", F.lit(HOUR))
-    counts = (
-        F.struct(
-            F.lit(seconds).alias("offset"),
-            F.count_if(offset == seconds).alias("bookings"),
-            F.count_if((offset == seconds) & is_family()).alias("with_children"),
+    rows = having(typed(bookings), "srch_destination_id")
+    if lateness is not None:
+        rows = rows.withWatermark("event_time", interval_text(lateness))
+    span_start = F.unix_seconds("span.start")
+
+    def window_at(offset: int) -> Column:
+        inside = (F.unix_seconds("event_time") - span_start).between(offset, offset + HOUR - 1)
+        return F.struct(
+            F.timestamp_seconds(span_start + offset).alias("window_start"),
+            F.timestamp_seconds(span_start + offset + HOUR).alias("window_end"),
+            F.count_if(inside).alias("bookings"),
+            F.count_if(inside & is_family()).alias("with_children"),
         )
-        for seconds in range(0, HOUR, QUARTER)
-    )
+
     return (
-        windows.groupBy("srch_destination_id", (F.col("start") - offset).alias("hour"))
-        .agg(F.array(*counts).alias("counts"))
-        .select("srch_destination_id", "hour", F.inline("counts"))
-        .withColumn("window_start", F.timestamp_seconds(F.col("hour") + F.col("offset")))
-        .withColumn("window_end", F.timestamp_seconds(F.col("hour") + F.col("offset") + HOUR))
-        .drop("hour", "offset")
+        rows.withColumn("span", F.window("event_time", f"{2 * HOUR - QUARTER} seconds", f"{HOUR} seconds"))
+        .groupBy("srch_destination_id", "span")
+        .agg(F.array(*map(window_at, range(0, HOUR, QUARTER))).alias("windows"))
+        .select("srch_destination_id", F.inline("windows"))
     )
 
 
 class SurgeWatch:
     """A table of the `sliding_hours` in which a destination took at least `least_bookings` bookings."""
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: str, least_bookings: int = 10) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition_by: str,
+        least_bookings: int = 10,
+        lateness: timedelta | None = None,
+    ) -> None:
         self._least_bookings = least_bookings
+        self._lateness = lateness
         self._checkpoint = f"{folder}/checkpoint"
         self._table = KeyedTable(
             spark,
@@ -68,7 +78,7 @@ class SurgeWatch:
         )
 
     def run(self, bookings: DataFrame) -> None:
-        surges = sliding_hours(bookings).filter(F.col("bookings") >= self._least_bookings)
+        surges = sliding_hours(bookings, self._lateness).filter(F.col("bookings") >= self._least_bookings)
         for_each_result(surges, self._checkpoint, "update", self._table.merge)
 
     def read(self) -> DataFrame:

@@ -14,7 +14,7 @@ from staymix.operators.versions import (
     latest_versions,
     record_versions,
 )
-from staymix.sources.committed import DEFAULT_BUCKETS, AppendLog, KeyedTable, hash_bucket
+from staymix.sources.committed import DEFAULT_BUCKETS, AppendLog, Buckets
 from staymix.sources.replay import Replay, deliveries
 from staymix.sources.schemas import BOOKING_CHANGE, BOOKING_CORE, counter_fields
 from staymix.sources.scratch import scratch_path
@@ -29,23 +29,12 @@ class CurrentBookings:
 
     Args:
         bookings: The records to start from. They are read only when the table is first made.
-        rewrite_every: A delivery changes few bookings but touches every bucket, so the table's files are rewritten
-            only once in this many deliveries. Readers see every delivery at once all the same.
     """
 
-    def __init__(
-        self, bookings: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS, rewrite_every: int = 12
-    ) -> None:
+    def __init__(self, bookings: DataFrame, folder: str, buckets: Buckets = DEFAULT_BUCKETS) -> None:
         self._checkpoint = f"{folder}/checkpoint"
-        self._table = KeyedTable(
-            bookings.sparkSession,
-            f"{folder}/bookings",
-            VERSIONS_SCHEMA,
-            keys=["id"],
-            partition=hash_bucket("id", buckets),
-            folds={"record": F.max, "change": F.max},
-            rewrite_every=rewrite_every,
-        )
+        deciding = {"record": F.max, "change": F.max}
+        self._table = buckets.table(bookings.sparkSession, f"{folder}/bookings", VERSIONS_SCHEMA, "id", deciding)
         self._table.start_from(record_versions(bookings))
 
     def run(self, changes: DataFrame) -> None:
@@ -79,16 +68,11 @@ class NetCounts:
     A journal holds what each micro-batch said about each booking; a change that precedes its booking waits there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: Buckets = DEFAULT_BUCKETS) -> None:
         self._checkpoint = f"{folder}/checkpoint"
         self._journal = AppendLog(spark, f"{folder}/journal", VERSIONS_SCHEMA)
-        self._table = KeyedTable(
-            spark,
-            f"{folder}/counts",
-            f"hotel_id bigint, {counter_fields(STAY_CLASSES.counters)}",
-            keys=["hotel_id"],
-            partition=hash_bucket("hotel_id", buckets),
-        )
+        schema = f"hotel_id bigint, {counter_fields(STAY_CLASSES.counters)}"
+        self._table = buckets.table(spark, f"{folder}/counts", schema, "hotel_id")
 
     def run(self, bookings: DataFrame, changes: DataFrame) -> None:
         """`bookings` is a stream of records stamped with `arrived_at`."""
@@ -107,7 +91,7 @@ def booking_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current bookings after every delivery of amendments and cancellations."""
     tables = Tables(spark, data_dir)
     changes = Replay.by_arrival(tables.booking_changes, BOOKING_CHANGE, "quarter")
-    job = CurrentBookings(tables.bookings, scratch_path(spark, "current-bookings"), rewrite_every=3)
+    job = CurrentBookings(tables.bookings, scratch_path(spark, "current-bookings"))
     for _ in deliveries(changes):
         job.run(changes.stream())
     return job.read()

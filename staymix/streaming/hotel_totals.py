@@ -9,7 +9,7 @@ from staymix.operators.bookings import having
 from staymix.operators.counts import live_tallies, stay_mix
 from staymix.operators.stays import count_stays, history_totals, live_warm_days
 from staymix.settings import DEFAULTS, Settings
-from staymix.sources.committed import DEFAULT_BUCKETS, AppendLog, KeyedTable, hash_bucket
+from staymix.sources.committed import DEFAULT_BUCKETS, AppendLog, Buckets
 from staymix.sources.replay import Replay, deliveries
 from staymix.sources.schemas import BOOKING_CORE, counter_fields
 from staymix.sources.scratch import scratch_path, spooled
@@ -29,19 +29,14 @@ class RunningTotals:
         baseline: DataFrame,
         weather: DataFrame,
         folder: str,
-        buckets: int = DEFAULT_BUCKETS,
+        buckets: Buckets = DEFAULT_BUCKETS,
         settings: Settings = DEFAULTS,
     ) -> None:
         self.settings = settings
         self.checkpoint = f"{folder}/checkpoint"
         self._warm_days = live_warm_days(weather, settings)
-        self.table = KeyedTable(
-            weather.sparkSession,
-            f"{folder}/totals",
-            f"hotel_id bigint, live_stays bigint, {counter_fields(settings.scheme.counters)}",
-            keys=["hotel_id"],
-            partition=hash_bucket("hotel_id", buckets),
-        )
+        schema = f"hotel_id bigint, live_stays bigint, {counter_fields(settings.scheme.counters)}"
+        self.table = buckets.table(weather.sparkSession, f"{folder}/totals", schema, "hotel_id")
         self.table.start_from(baseline.selectExpr("hotel_id", "0L AS live_stays", *settings.scheme.counters))
 
     def tallies(self, bookings: DataFrame, *kept: str) -> DataFrame:

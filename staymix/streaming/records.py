@@ -1,16 +1,18 @@
 """Streams that pass records on one by one: enriched, deduplicated, or matched with another stream."""
 
 from collections.abc import Callable, Iterator
+from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymix.functions.dates import readable_time
+from staymix.functions.dates import interval_text, microseconds, readable_time
 from staymix.operators.bookings import having, is_live
 from staymix.operators.versions import cancellations
 from staymix.plans.history.facts import describe_stays
 from staymix.settings import DEFAULTS, Settings
+from staymix.sources.avro import AVRO
 from staymix.sources.replay import Replay, deliveries
 from staymix.sources.schemas import BOOKING, BOOKING_CHANGE, BOOKING_CORE
 from staymix.sources.scratch import scratch_path
@@ -63,25 +65,44 @@ def first_copies(stream: DataFrame) -> DataFrame:
     return marked.dropDuplicates(["fingerprint"]).drop("fingerprint")
 
 
-def quick_cancellations(bookings: DataFrame, changes: DataFrame, within_seconds: int = 3600) -> DataFrame:
+def first_copies_within(stream: DataFrame, horizon: timedelta) -> DataFrame:
+    """Like `first_copies`, with bounded state: a copy may pass again if it arrives more than `horizon` later.
+
+    `stream` must be stamped with `arrived_at`, in which copies may differ.
+    """
+    records = stream.drop("arrived_at")
+    marked = _thinned(stream).withColumn("fingerprint", _fingerprint(records))
+    recent = marked.withWatermark("arrived_at", interval_text(horizon))
+    return recent.dropDuplicatesWithinWatermark(["fingerprint"]).select(records.columns)
+
+
+def quick_cancellations(
+    bookings: DataFrame, changes: DataFrame, within: timedelta = timedelta(hours=1), lateness: timedelta | None = None
+) -> DataFrame:
     """Join two streams to the bookings that were cancelled soon after being made. Either side may arrive first.
 
-    Time is cut into slots of `within_seconds`, which are part of the join key: a cancellation meets only the
+    Time is cut into slots as long as `within`, which are part of the join key: a cancellation meets only the
     records of its own slot and the one before, even where one id is used for very many.
+
+    With `lateness`, rows that come later than that are dropped and old ones leave the state. Without, all stay.
     """
 
-    def slot(moment: str) -> Column:
-        return F.floor(F.unix_seconds(moment) / within_seconds)
+    def timed(rows: DataFrame, moment: str) -> DataFrame:
+        thinned = _thinned(having(rows, "booking_id", moment))
+        slotted = thinned.withColumn("slot", F.floor(F.unix_micros(moment) / microseconds(within)))
+        return slotted if lateness is None else slotted.withWatermark(moment, interval_text(lateness))
 
     made = bookings.select(F.col("id").alias("booking_id"), "hotel_id", readable_time("date_time").alias("booked_at"))
-    made = _thinned(having(made, "booking_id", "booked_at")).withColumn("slot", slot("booked_at"))
-    undone = first_copies(cancellations(changes).selectExpr("booking_id", "change_id", "changed_at AS cancelled_at"))
-    undone = undone.withColumn("slot", F.explode(F.array(slot("cancelled_at") - 1, slot("cancelled_at"))))
-    elapsed_micros = F.unix_micros("cancelled_at") - F.unix_micros("booked_at")
+    undone = cancellations(changes).selectExpr("booking_id", "change_id", "changed_at AS cancelled_at")
+    own_and_previous = F.explode(F.array("slot", F.col("slot") - 1))
+    probes = timed(undone, "cancelled_at").dropDuplicates().withColumn("slot", own_and_previous)
+    # The last step accepts only one watermarked column, so the other is recomputed to shed its mark.
+    cancelled_at = F.timestamp_micros(F.unix_micros("cancelled_at")).alias("cancelled_at")
     return (
-        made.join(undone, ["booking_id", "slot"])
-        .filter(elapsed_micros.between(0, within_seconds * 1_000_000))
-        .select("booking_id", "hotel_id", "booked_at", "change_id", "cancelled_at")
+        timed(made, "booked_at")
+        .join(probes, ["booking_id", "slot"])
+        .filter(F.col("cancelled_at").between(F.col("booked_at"), F.col("booked_at") + F.lit(within)))
+        .select("booking_id", "hotel_id", "booked_at", "change_id", cancelled_at)
         .dropDuplicates()
     )
 
@@ -103,7 +124,7 @@ def stream_stay_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every booking record, passed on once, so that re-sent records do not inflate the counts."""
-    replay = Replay.by_arrival(Tables(spark, data_dir).bookings, BOOKING, "quarter")
+    replay = Replay.by_arrival(Tables(spark, data_dir).bookings, BOOKING, "quarter", AVRO)
     records = _replayed(first_copies, scratch_path(spark, "distinct-bookings"), replay)
     return records.select("id", "date_time", "hotel_id", "srch_ci", "srch_co", "srch_children_cnt")
 

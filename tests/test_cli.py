@@ -66,3 +66,15 @@ def test_batch_commands_write_their_output(spark, landing, tmp_path, command, fo
     spark.range(3).write.parquet(str(tmp_path / "hotels"))
     main([command, *options(tmp_path, "bookings", "output", *folders)])
     assert not spark.read.parquet(str(tmp_path / "output" / written)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "shown"),
+    [("running-totals", "|1|1|1|0|1|1|0|0|2|Shortstay|"), ("leaderboard", "|2017-01-01|1|1|1|")],
+)
+def test_a_live_job_follows_the_landing_folder(spark, landing, tmp_path, capsys, job, shown):
+    inputs = options(tmp_path, "bookings", "weather")
+    main(["baseline", *inputs, f"--output={tmp_path / 'baseline'}"])
+    landing.receive(bookings_of(spark, {}))
+    main(["follow", job, *inputs, *options(tmp_path, "baseline", "output")])
+    assert shown in capsys.readouterr().out.replace(" ", "")

@@ -12,14 +12,14 @@ from staymix.operators.stays import history_totals
 from staymix.plans.weather.revisions import WeatherTable
 from staymix.sources.schemas import BOOKING_CHANGE, WEATHER_READING
 from staymix.sources.search import BulkFiles
-from staymix.streaming.activity import log_sessions
+from staymix.streaming.activity import SurgeWatch, log_sessions
 from staymix.streaming.amendments import NetCounts
 from staymix.streaming.closed_windows import FinalCounts
 from staymix.streaming.feeds import LiveFeeds, document_schema
 from staymix.streaming.hotel_totals import LeaderWatch, RunningTotals
 from staymix.streaming.live_counts import CheckInCounts, Leaderboard, WindowCounts
 from staymix.streaming.live_weather import AwaitedWeatherCounts, RefreshedWeatherCounts
-from staymix.streaming.records import first_copies
+from staymix.streaming.records import first_copies, first_copies_within, quick_cancellations
 from staymix.streaming.runner import append_rows, appended_rows
 from tests.support import (
     IN_HISTORY,
@@ -52,6 +52,10 @@ def made_at(spark, *times):
     return bookings_of(spark, *({"date_time": f"2017-01-01 {time}", "user_id": 1} for time in times))
 
 
+def state_rows(spark, folder, **which):
+    return spark.read.load(str(folder / "checkpoint"), format="statestore", **which).count()
+
+
 def running_totals(spark, folder):
     baseline = history_totals(bookings_of(spark, IN_HISTORY), mild_weather(spark))
     return RunningTotals(baseline, mild_weather(spark), folder)
@@ -223,3 +227,30 @@ def test_a_pause_of_exactly_the_gap_continues_a_session_whose_state_is_on_disk(s
     assert bag(sessions, "date_format(session_end, 'HH:mm:ss')", "bookings") == {("01:00:00", 2): 1, ("01:30:01", 1): 1}
     recorded = json.loads((tmp_path / "checkpoint" / "offsets" / "0").read_text().splitlines()[1])
     assert "RocksDB" in recorded["conf"]["spark.sql.streaming.stateStore.providerClass"]
+
+
+def test_a_horizon_lets_deduplication_forget(spark, landing, tmp_path):
+    for booking, days in [(1, 0), (1, 1), (2, 30), (1, 31)]:
+        arrivals = landing.receive(bookings_of(spark, {"id": booking, "arrived_at": JANUARY + timedelta(days)}))
+        stream = first_copies_within(arrivals, timedelta(days=7))
+        append_rows(stream, str(tmp_path))
+    assert bag(appended_rows(stream, str(tmp_path)), "id") == {(1,): 2, (2,): 1}
+
+
+def test_lateness_lets_the_cancellation_join_forget(spark, landing, tmp_path):
+    changes = Landing(spark, tmp_path / "changes", BOOKING_CHANGE)
+    for booking, made in enumerate([JANUARY, FEBRUARY]):
+        landing.receive(bookings_of(spark, *[{"id": booking, "date_time": str(made)}] * 2))
+        changes.receive(frame(spark, BOOKING_CHANGE, [(booking, booking, "cancel", made + timedelta(hours=1))]))
+        stream = quick_cancellations(landing.stream(), changes.stream(), lateness=timedelta(days=1))
+        append_rows(stream, str(tmp_path))
+    assert bag(appended_rows(stream, str(tmp_path)), "booking_id") == {(0,): 1, (1,): 1}
+    assert state_rows(spark, tmp_path, operatorId=1, joinSide="left") == 1
+
+
+def test_lateness_lets_the_surge_watch_forget(spark, landing, tmp_path):
+    job = SurgeWatch(spark, str(tmp_path), "day", least_bookings=2, lateness=timedelta(days=1))
+    for times in ([JANUARY, JANUARY, FEBRUARY], [JANUARY] * 3):
+        job.run(landing.receive(bookings_of(spark, *({"srch_destination_id": 1, "date_time": str(t)} for t in times))))
+    assert bag(job.read(), "bookings") == {(2,): 4}
+    assert state_rows(spark, tmp_path) == 2
