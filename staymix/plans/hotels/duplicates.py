@@ -11,21 +11,28 @@ from staymix.operators.graphs import connected_components
 from staymix.operators.joins import lookup_join
 from staymix.operators.nearest import nearest_within
 from staymix.operators.ordering import top_rows
+from staymix.session import shuffle_partitions
 from staymix.sources.scratch import store
 from staymix.sources.tables import Tables
 
 GRAM_LENGTH = 4
 
+# The longest name that is indexed by its variants, whose number grows with the square of the length.
+SHORT_NAME = 60
+
+# Two clusters are compared only if they meet in a grid cell under a token: a substring or a variant of their names.
+MEETING = ["cell", "token"]
+
 
 def _clustered(hotels: DataFrame, radius_km: float) -> DataFrame:
-    """Each usable listing with its tidied `name`, its `place` and its `cluster`, named by its least id.
+    """Each usable listing with its tidied `name`, its `place`, and the `size` and least id of its `cluster`.
 
     A cluster is the listings of one name in a cube too small to hold two unlinked ones, so they need no comparing.
     """
     name = F.regexp_replace(F.trim(F.lower("name")), " +", " ")
     usable = having(hotels, "name").filter(is_placed()).select("id", name.alias("name"), place().alias("place"))
     cubed = usable.withColumn("cube", cell_of(F.col("place"), 0.99 * radius_km / sqrt(3)))
-    clusters = cubed.groupBy("name", "cube").agg(F.min("id").alias("cluster"))
+    clusters = cubed.groupBy("name", "cube").agg(F.min("id").alias("cluster"), F.count("*").alias("size"))
     return store(lookup_join(cubed, clusters, ["name", "cube"]).drop("cube"), "listings")
 
 
@@ -41,32 +48,65 @@ def _rarest_grams(heads: DataFrame, max_edits: int) -> DataFrame:
     padded = heads.withColumn("padded", F.concat(padding, "name", padding))
     grams = padded.select("cluster", F.explode(F.array_union(substrings, F.lit([""]))).alias("gram"))
     counted = lookup_join(grams, grams.groupBy("gram").count(), "gram")
-    return top_rows(counted, ["cluster"], ["count", "gram"], max_edits * GRAM_LENGTH + 1).select("cluster", "gram")
+    rarest = top_rows(counted, ["cluster"], ["count", "gram"], max_edits * GRAM_LENGTH + 1)
+    return rarest.selectExpr("cluster", "gram AS token")
+
+
+def _variants(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Enter each cluster under every text that deleting up to `max_edits` characters leaves of its name.
+
+    Names within `max_edits` of each other share such a text, and names that share one are at most twice as far apart.
+    """
+    variants = entries.withColumn("token", F.col("name")).distinct()
+    for _ in range(max_edits):
+        spread = variants.repartition(shuffle_partitions(entries.sparkSession), F.xxhash64("cluster", "token"))
+        # The position past the end deletes nothing.
+        cut = spread.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("token") + 1)))
+        variants = cut.withColumn("token", F.overlay("token", F.lit(""), "at", 1)).drop("at").distinct()
+    return variants
 
 
-def _alike_clusters(listings: DataFrame, radius_km: float, max_edits: int) -> DataFrame:
-    """The pairs `cluster` < `other` whose names match and which lie close enough that two members might."""
+def _alike_clusters(listings: DataFrame, radius_km: float, max_edits: int, crowd_limit: int) -> DataFrame:
+    """Each `cluster` and larger `other` whose names match and which lie close enough that two members might.
+
+    Clusters meet under rare substrings. Where even those draw more than `crowd_limit` together, as with numbered
+    flats in one tower, short names meet under their variants instead, which cost more but tell them apart.
+    """
     reach_km = 3 * radius_km
     side_km = side_covering(reach_km)
     heads = listings.filter("id = cluster").drop("id")
     keyed = store(heads.join(_rarest_grams(heads, max_edits), "cluster"), "name-grams")
     probes = keyed.withColumn("cell", F.explode(cells_around(F.col("place"), side_km)))
-    others = keyed.withColumn("cell", cell_of(F.col("place"), side_km))
-    others = others.withColumnsRenamed({"cluster": "other", "name": "other_name", "place": "other_place"})
+    index = keyed.withColumn("cell", cell_of(F.col("place"), side_km))
+
+    is_short = F.length("name") <= SHORT_NAME
+    crowds = index.filter(is_short).groupBy(MEETING).count().filter(F.col("count") > crowd_limit)
+    if not crowds.isEmpty():
+        short, nearly_short = index.filter(is_short), probes.filter(F.length("name") <= SHORT_NAME + max_edits)
+        uncrowded = index.filter(~is_short).unionByName(lookup_join(short, crowds, MEETING, "anti"))
+        index = uncrowded.unionByName(_variants(lookup_join(short, crowds, MEETING, "semi"), max_edits))
+        probes = probes.unionByName(_variants(lookup_join(nearly_short, crowds, MEETING, "semi"), max_edits))
+
+    others = index.select(*MEETING, F.struct(*heads.columns).alias("other"))
     return (
-        probes.join(others, ["cell", "gram"])
-        .filter("cluster < other")
-        .filter(great_circle_km(F.col("place"), F.col("other_place")) <= reach_km)
-        .filter(F.levenshtein("name", "other_name", max_edits) >= 0)
-        .select("cluster", "other")
+        probes.join(others, MEETING)
+        .filter("size < other.size OR (size = other.size AND cluster < other.cluster)")
+        .filter(great_circle_km(F.col("place"), F.col("other.place")) <= reach_km)
+        .filter(F.levenshtein("name", "other.name", max_edits) >= 0)
+        .selectExpr("cluster", "other.cluster AS other")
         .distinct()
     )
 
 
-def group_duplicates(hotels: DataFrame, radius_km: float = 0.25, max_edits: int = 2) -> DataFrame:
-    """Every listing with the least id and the size of its group. Unlinked and unusable listings stand alone."""
+def group_duplicates(
+    hotels: DataFrame, radius_km: float = 0.25, max_edits: int = 2, crowd_limit: int = 500
+) -> DataFrame:
+    """Every listing with the least id and the size of its group. Unlinked and unusable listings stand alone.
+
+    `crowd_limit` decides how candidates are found, not the result.
+    """
     listings = _clustered(hotels, radius_km)
-    seekers = lookup_join(listings, _alike_clusters(listings, radius_km, max_edits), "cluster")
+    seekers = lookup_join(listings, _alike_clusters(listings, radius_km, max_edits, crowd_limit), "cluster")
     members = listings.selectExpr("cluster AS other", "place", "id AS target")
     between = nearest_within(seekers, members, "id", "other", radius_km).selectExpr("id AS source", "other AS target")
     within = listings.selectExpr("id AS source", "cluster AS target")

@@ -47,20 +47,22 @@ def test_duplicate_groups_match_comparing_all_pairs(results, folders, tables):
     assert found == groups_by_comparing_all(listings)
 
 
-def test_duplicate_groups_among_crowded_misspelled_names(spark):
+@pytest.mark.parametrize("crowd_limit", [3, 500])
+def test_duplicate_groups_among_crowded_misspelled_names(spark, crowd_limit):
     random = Random(4)
+    names = ["ab", "aaaaaaaa", "Grand Hôtel du Nord", "\U0001f3e8 Inn", "lodges" * 10, "lodge " * 60]
 
     def misspelled():
         """A made-up name with up to three deliberate typing errors."""
-        letters = list(random.choice(["ab", "aaaaaaaa", "Grand Hôtel du Nord", "\U0001f3e8 Inn", "lodge " * 60]))
+        letters = list(random.choice(names))
         for _ in range(random.randrange(4)):
             at = random.randrange(len(letters) + 1)
             letters[at : at + random.randrange(2)] = random.choice(["", "x", "Y", " ", "\t"])
         return "".join(letters)
 
     listings = [(n, misspelled(), 50 + random.random() / 150, 8 + random.random() / 100) for n in range(150)]
-    found = group_duplicates(frame(spark, "id bigint, name string, latitude double, longitude double", listings))
-    assert bag(found) == groups_by_comparing_all(listings)
+    hotels = frame(spark, "id bigint, name string, latitude double, longitude double", listings)
+    assert bag(group_duplicates(hotels, crowd_limit=crowd_limit)) == groups_by_comparing_all(listings)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
