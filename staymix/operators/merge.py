@@ -1,7 +1,6 @@
 """The two ways of adding history to live windows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staymix.functions.numbers import zero_if_null
 from staymix.operators.counts import counters_in
@@ -13,7 +12,7 @@ def _prefixed(history: DataFrame) -> DataFrame:
 
 
 def _added(merged: DataFrame) -> DataFrame:
-    added = {counter: F.col(counter) + zero_if_null(f"history_{counter}") for counter in counters_in(merged)}
+    added = {counter: zero_if_null(counter) + zero_if_null(f"history_{counter}") for counter in counters_in(merged)}
     return merged.withColumns(added).drop(*(f"history_{counter}" for counter in added))
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staymix.operators.joins import lookup_join
 from staymix.operators.ordering import running_totals
 from staymix.sources.avro import read_avro
 from staymix.sources.replay import land, period_of
@@ -13,6 +12,8 @@ from staymix.sources.tables import Tables, replace_table
 
 DEFAULT_FILE_BYTES = 128 << 20
 
+_TRIAL_FILES, _TRIAL_ROWS = 32, 100_000
+
 
 def _source_file() -> Column:
     return F.col("_metadata.file_path").alias("file")
@@ -24,37 +25,47 @@ def _inventory(landed: DataFrame) -> DataFrame:
     return landed.groupBy("month", "file").agg(F.count("*").alias("rows"), landed_at.alias("landed_at"))
 
 
-def _archived_bytes_per_row(landed: DataFrame, trial_rows: int = 100_000) -> float:
-    """How large rows turn out in Parquet, measured on one trial file."""
-    with spooled(landed.sparkSession, landed.drop("month", "file").limit(trial_rows)) as trial:
+def _archived_bytes_per_row(landed: DataFrame, inventory: DataFrame) -> float:
+    """How large rows turn out in Parquet, measured on one trial file made from a few of the fullest landing files."""
+    fullest = [row.file for row in inventory.orderBy(F.desc("rows"), "file").take(_TRIAL_FILES)]
+    rows = landed.filter(F.col("file").isin(fullest)).drop("month", "file").limit(_TRIAL_ROWS)
+    with spooled(landed.sparkSession, rows) as trial:
         return trial.select(F.try_divide(F.max("_metadata.file_size"), F.count("*"))).first()[0] or 1.0
 
 
-def _assign_archive_files(inventory: DataFrame, rows_per_file: float) -> DataFrame:
-    """Number the archive files from 0, and give each a run of whole landing files of one month, in order of arrival."""
-    packed = running_totals(inventory, ["month"], ["landed_at", "file"], F.to_date("landed_at"), "rows")
-    wanted = F.greatest(F.round(F.col("group_total") / rows_per_file), F.lit(1)).cast("int")
-    months = packed.select("month", wanted.alias("files")).distinct()
-    first_number = F.sum("files").over(Window.orderBy("month")) - F.col("files")
-    midpoint = (F.col("running_total") - F.col("rows") / 2) / F.col("group_total")
-    number = F.col("first_number") + F.floor(midpoint * F.col("files"))
-    numbered = packed.join(months.withColumn("first_number", first_number), "month")
-    return numbered.select("month", "file", number.cast("int").alias("archive_file"))
+def _lay_out(inventory: DataFrame, rows_per_file: float) -> DataFrame:
+    """Line up each month's landing files in order of arrival, and cut the line into equal archive files.
+
+    Archive files are numbered from 0 across all months. Each landing file gets the stretch of those numbers that
+    it covers, as `start` and `length`, and the `last` number of its month.
+    """
+    wanted = F.greatest(F.round(F.sum("rows") / rows_per_file), F.lit(1))
+    months = inventory.groupBy("month").agg(F.least(wanted, F.count("*")).cast("int").alias("files"))
+    months = months.withColumn("through", F.sum("files").over(Window.orderBy("month")))
+    lined_up = running_totals(inventory, ["month"], ["landed_at", "file"], F.to_date("landed_at"), "rows")
+    return lined_up.join(months, "month").selectExpr(
+        "month",
+        "file",
+        "through - files + files * (running_total - rows) / group_total AS start",
+        "files * rows / group_total AS length",
+        "int(through - 1) AS last",
+    )
 
 
 def compact(spark: SparkSession, landing: str, archive: str, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
     """Replace `archive` with the rows of `landing`, in files of about `file_bytes`, and account for each month.
 
-    The landing folder is only read. Its files are packed whole, so a month never gains files and stays in order
-    of arrival; each archive file is written by a task of its own, however large its month is.
-    Records without `arrived_at` are archived under the month `undated`.
+    The landing folder is only read, and a month never gains files. Each archive file is written by a task of its
+    own, however large its month or any one landing file is. Records without `arrived_at` go to the month `undated`.
     """
     records = read_avro(spark, landing, STAMPED_BOOKING)
     landed = records.select("*", period_of("arrived_at", "month").alias("month"), _source_file())
     inventory = store(_inventory(landed), "landing-files")
-    plan = store(_assign_archive_files(inventory, file_bytes / _archived_bytes_per_row(landed)), "archive-plan")
-    tasks = (plan.select(F.max("archive_file")).first()[0] or 0) + 1
-    packed = lookup_join(landed, plan, ["month", "file"]).repartitionById(tasks, "archive_file")
+    layout = store(_lay_out(inventory, file_bytes / _archived_bytes_per_row(landed, inventory)), "archive-layout")
+    tasks = (layout.select(F.max("last")).first()[0] or 0) + 1
+    along_stretch = F.hash(*records.columns) / 2**32 + 0.5
+    number = F.least((F.col("start") + along_stretch * F.col("length")).cast("int"), "last")
+    packed = landed.join(layout, ["month", "file"]).repartitionById(tasks, number)
     archived = replace_table(packed.select(*records.columns, "month"), archive, "month")
 
     content = archived.groupBy("month").agg(

@@ -83,7 +83,8 @@ class RefreshedWeatherCounts:
         self._settings = settings
         self._revisions_path = revisions_path
         self._checkpoint = f"{folder}/checkpoint"
-        self._temperatures = store(daily_temperatures(weather), "temperatures")
+        outside_history = daily_temperatures(weather).filter(F.year("day") != int(settings.history_year))
+        self._temperatures = store(outside_history, "temperatures")
         schema = "delivery string, hotel_id bigint, bookings bigint, with_weather bigint, warm bigint"
         self._log = AppendLog(self._spark, f"{folder}/deliveries", schema)
 

@@ -59,6 +59,16 @@ def test_compaction_keeps_every_row_in_files_near_the_wanted_size(spark, folders
     assert all(wanted_bytes / 2 < size < wanted_bytes * 2 for size in sizes)
 
 
+def test_compaction_splits_a_landing_file_that_dwarfs_the_others(spark, tmp_path):
+    landing = Landing(spark, tmp_path / "in")
+    for rows in (3000, 1, 1):
+        landing.receive(bookings_of(spark, *({"id": number} for number in range(rows))))
+    accounts = compact(spark, landing.folder, str(tmp_path / "archive"), file_bytes=1)
+    assert bag(accounts, "bookings", "files_before", "files_after") == {(3002, 3, 3): 1}
+    files = spark.read.parquet(str(tmp_path / "archive")).groupBy("_metadata.file_path").count()
+    assert all(900 < row["count"] < 1100 for row in files.collect())
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_compaction_accounts_for_every_month(results, folders, tables):
     months = results.rows("booking_folder_compaction", tables)
