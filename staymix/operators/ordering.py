@@ -18,6 +18,7 @@ def running_totals(rows: DataFrame, keys: list[str], order: list[Column | str],
 
     `block` cuts each group into stretches and must not decrease along `order`. Rows are summed within their block;
     only one row per block takes part in the sum across the group. Keys and blocks must not be null.
+    `rows` is read twice, so store it if it is costly to compute.
     """
     blocked = rows.withColumn("_block", block)
     group = Window.partitionBy(*keys)

@@ -5,22 +5,18 @@ from pyspark.sql import functions as F
 
 from staymix.operators.bookings import having
 from staymix.operators.versions import AMENDABLE, RECORD_PRECEDENCE
-from staymix.sources.scratch import scratch_path
+from staymix.sources.scratch import scratch_path, store
 from staymix.sources.tables import Tables, replace_table
 
 VERSION_FIELDS = ["hotel_id", *AMENDABLE]
 
 
-def latest_records(bookings: DataFrame) -> DataFrame:
-    """The whole record that holds for each id, with the id's number of `copies` and of different `versions`.
-
-    Fields without precedence break the remaining ties, so the order of rows never matters.
-    """
-    fields = [name for name in bookings.columns if name != "id"]
+def _resolved(records: DataFrame) -> DataFrame:
+    """Choose among each id's records. Fields without precedence break ties, so the order of rows never matters."""
+    fields = [name for name in records.columns if name != "id"]
     record = F.struct(*RECORD_PRECEDENCE, *(name for name in fields if name not in RECORD_PRECEDENCE))
     return (
-        having(bookings, "id")
-        .groupBy("id", *VERSION_FIELDS)
+        records.groupBy("id", *VERSION_FIELDS)
         .agg(F.max(record).alias("record"), F.count("*").alias("copies"))
         .groupBy("id")
         .agg(F.max("record").alias("record"), F.sum("copies").alias("copies"), F.count("*").alias("versions"))
@@ -28,6 +24,17 @@ def latest_records(bookings: DataFrame) -> DataFrame:
     )
 
 
+def latest_records(bookings: DataFrame) -> DataFrame:
+    """The whole record that holds for each id, with the id's number of `copies` and of different `versions`.
+
+    Most ids occur once. A pass over the ids alone finds the others, and only their records are compared.
+    """
+    identified = having(bookings, "id")
+    repeated = store(identified.groupBy("id").count().filter("count > 1").select("id"), "repeated-ids")
+    single = identified.join(repeated, "id", "anti").selectExpr("*", "1L AS copies", "1L AS versions")
+    return single.unionByName(_resolved(identified.join(repeated, "id", "semi")))
+
+
 def booking_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of the latest record per booking id."""
     table = replace_table(latest_records(Tables(spark, data_dir).bookings), scratch_path(spark, "latest-bookings"))

@@ -15,6 +15,7 @@ from staymix.operators.stays import READING_KEY, is_warm, keyed_like, readings
 from staymix.settings import DEFAULTS, Settings
 from staymix.sources.avro import read_avro
 from staymix.sources.schemas import BOOKING
+from staymix.sources.scratch import store
 from staymix.sources.tables import Tables
 
 SECONDS_PER_HOUR = 3600
@@ -97,7 +98,7 @@ def arrival_delays(bookings: DataFrame) -> DataFrame:
     timed = having(typed(bookings), "event_time")
     histogram = timed.groupBy(F.to_date("arrived_at").alias("arrival_day"), delay.alias("delay")).count()
     hour = F.floor(F.col("delay") / SECONDS_PER_HOUR)
-    ranked = running_totals(histogram, ["arrival_day"], ["delay"], hour, "count")
+    ranked = running_totals(store(histogram, "delays"), ["arrival_day"], ["delay"], hour, "count")
     return ranked.groupBy("arrival_day").agg(
         F.sum("count").alias("bookings"),
         *(at_percentile("delay", "running_total", "group_total", p).alias(f"p{p}_seconds") for p in (50, 95, 99)),
@@ -139,5 +140,5 @@ def booking_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late bookings arrive each day, to judge whether the live jobs wait long enough."""
+    """How late bookings arrive each day, to tell whether the live jobs wait long enough."""
     return arrival_delays(Tables(spark, data_dir).bookings)

@@ -19,7 +19,7 @@ BOOKINGS = 1500
 HOT_HOTEL = 2**40
 HOTELS = [HOT_HOTEL, -5, *range(14)]
 DAYS = [date(2016, 12, 20) + timedelta(days) for days in range(50)]
-NAMES = ["Sea View", "sea  view ", "Sea Vew", 'The "Old"\nMill\t\\', "Café", "Café", "\U0001f3e8", "", None]
+NAMES = ["Sea View", "sea  view ", "Sea Vew", 'The "Old"\nMill\t\\', "Café", "Cafe\u0301", "\U0001f3e8", "", None]
 UNREADABLE = [None, "", "n/a", "2016-02-30", "05/01/2017", "2017-13-01", "12:30:00", "some day in 2016, or so " * 40]
 TEMPERATURES = [-7.5, -5.0, -0.1, -0.0, 0.0, 0.1, 5.0, 10.0, 10.5, 22.25, nan, inf, -inf, None]
 NIGHTS = [-2, 0, 1, 1, 1, 2, 3, 7, 8, 14, 15, 29, 30, 400]
