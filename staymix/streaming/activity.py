@@ -35,7 +35,7 @@ def sliding_hours(bookings: DataFrame, lateness: timedelta | None = None) -> Dat
     span_start = F.unix_seconds("span.start")
 
     def window_at(offset: int) -> Column:
-        inside = (F.unix_seconds("event_time") - span_start).between(offset, offset + HOUR - 1)
+        inside = F.col("into_span").between(offset, offset + HOUR - 1)
         return F.struct(
             F.timestamp_seconds(span_start + offset).alias("window_start"),
             F.timestamp_seconds(span_start + offset + HOUR).alias("window_end"),
@@ -45,6 +45,7 @@ def sliding_hours(bookings: DataFrame, lateness: timedelta | None = None) -> Dat
 
     return (
         rows.withColumn("span", F.window("event_time", f"{2 * HOUR - QUARTER} seconds", f"{HOUR} seconds"))
+        .withColumn("into_span", F.unix_seconds("event_time") - span_start)
         .groupBy("srch_destination_id", "span")
         .agg(F.array(*map(window_at, range(0, HOUR, QUARTER))).alias("windows"))
         .select("srch_destination_id", F.inline("windows"))

@@ -12,6 +12,7 @@ from staymix.operators.stays import history_windows
 from staymix.plans.history.reports import write_report
 from staymix.settings import DEFAULTS, Settings
 from staymix.sources.avro import read_avro, stream_avro
+from staymix.sources.filesystem import FileSystem
 from staymix.sources.replay import land
 from staymix.sources.schemas import BOOKING
 from staymix.sources.scratch import scratch_path, store
@@ -47,8 +48,17 @@ def _search_index(spark: SparkSession, where: Locations, settings: Settings) ->
     return BulkFiles(spark, f"{where.output}/search", where.index, document_schema(settings))
 
 
+def _require_progress(spark: SparkSession, where: Locations) -> None:
+    """Refuse to start a feed afresh on an output that it has written to: its batches would pass for done."""
+    outputs, checkpoints = FileSystem(spark, where.output), FileSystem(spark, where.checkpoints)
+    for feed in ("console", "search"):
+        if outputs.find(where.output, f"{feed}/*") and not checkpoints.find(where.checkpoints, f"{feed}/*"):
+            raise ValueError(f"{where.output}/{feed} was written under other checkpoints than {where.checkpoints}")
+
+
 def run_all(spark: SparkSession, where: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the four jobs in turn, and total the rows and counters of each one's output by most popular class."""
+    _require_progress(spark, where)
     weather = read_table(spark, where.weather)
     history = store(history_windows(read_avro(spark, where.bookings), weather, settings), "history")
     report = write_report(history, f"{where.output}/report", settings)

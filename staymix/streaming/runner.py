@@ -11,12 +11,12 @@ from staymix.sources.scratch import spooled
 
 BatchHandler = Callable[[int, DataFrame], None]
 
-# State lives on the executors' disks instead of their heaps, and only its changes go to the checkpoint.
+# State lives on the executors' disks instead of their heaps. Changelog checkpointing stays off: a short run ends
+# before its snapshot is taken, so every restart would replay all earlier changes.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 

@@ -52,6 +52,8 @@ def test_a_second_run_takes_up_where_the_first_stopped(spark, landing, tmp_path)
     assert bag(index.documents(), "end", "cnt_short_stay") == {("2017-01-01T00:01:00.000+0000", 2): 1}
     assert read_avro(spark, str(tmp_path / "output" / "snapshot")).count() == 2
     assert spark.read.parquet(str(tmp_path / "output" / "report")).count() == 1
+    with pytest.raises(ValueError, match="other checkpoints"):
+        main([*command, f"--checkpoints={tmp_path / 'elsewhere'}"])
 
 
 @pytest.mark.parametrize(
