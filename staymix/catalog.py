@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staymix.plans.demand import flows, lead_times, occupancy
 from staymix.plans.estimates import guest_counts, travel
 from staymix.plans.guests import anomalies, habits, itineraries
-from staymix.plans.history import facts, fanout, reports, sensitivity
+from staymix.plans.history import cleaned, facts, fanout, reports, sensitivity
 from staymix.plans.hotels import duplicates, flow_rank, rivals
 from staymix.plans.intake import compaction, dedup, ingest, lateness, quality
 from staymix.plans.mix import breakdowns, custom_bands, leaders, moves, time_series
@@ -35,6 +35,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         facts.stay_facts,
         fanout.merge_fanout_audit,
         sensitivity.temperature_floor_sensitivity,
+        cleaned.cleaned_history_comparison,
     ),
     "Live feeds": (
         feeds.stream_snapshot,
@@ -44,6 +45,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         full_run.full_run,
         closed_windows.history_merge_totals,
         closed_windows.stream_late_data,
+        closed_windows.closed_window_corrections,
     ),
     "Live tables": (
         live_counts.stream_stay_counts,

@@ -46,6 +46,11 @@ def deciding_revisions(revisions: DataFrame) -> DataFrame:
     return ranked_revisions(revisions).groupBy(*HOTEL_DAY).agg(F.max("revision").alias("revision"))
 
 
+def with_revisions(weather: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every hotel-day that has a daily `avg_tmpr_c`, a deciding `revision` or both."""
+    return daily_temperatures(weather).join(deciding_revisions(revisions), HOTEL_DAY, "full")
+
+
 def revised_temperature() -> Column:
     """A hotel-day's temperature once its `revision`, if any, is applied. Null if that withdrew it."""
     return F.when(F.col("revision").isNull(), F.col("avg_tmpr_c")).otherwise(F.col("revision.avg_tmpr_c"))

@@ -9,9 +9,9 @@ from staymix.operators.temperatures import (
     HOTEL_DAY,
     REVISION_TYPE,
     daily_temperatures,
-    deciding_revisions,
     ranked_revisions,
     revised_temperature,
+    with_revisions,
 )
 from staymix.sources.committed import KeyedTable
 from staymix.sources.scratch import scratch_path
@@ -48,8 +48,7 @@ def restate_counts(bookings: DataFrame, weather: DataFrame, revisions: DataFrame
 
     before, after = F.col("before"), F.col("after")
     days = (
-        daily_temperatures(weather)
-        .join(deciding_revisions(revisions), HOTEL_DAY, "full")
+        with_revisions(weather, revisions)
         .select(*HOTEL_DAY, warm(F.col("avg_tmpr_c")).alias("before"), warm(revised_temperature()).alias("after"))
         .filter(before | after)
     )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.functions.stay_classes import MOST_POPULAR
-from staymix.operators.bookings import window_end
-from staymix.operators.counts import stay_mix
+from staymix.operators.bookings import having, in_windows, window_end
+from staymix.operators.counts import live_tallies, stay_mix
 from staymix.operators.merge import merge_by_hotel
 from staymix.operators.stays import WINDOW_KEY, count_stays, live_warm_days
 from staymix.plans.history.reports import write_baseline
@@ -22,6 +22,8 @@ from staymix.streaming.windows import live_window_tallies
 class FinalCounts:
     """The live stays of each hotel and window. A booking that comes after its window has closed is dropped."""
 
+    KEY = ("hotel_id", "window_start")
+
     def __init__(self, weather: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
         self._settings = settings
         self._checkpoint = f"{folder}/checkpoint"
@@ -33,8 +35,8 @@ class FinalCounts:
         """Windows that close during this call are marked with `run_name`."""
 
         def append(batch_id: int, tallies: DataFrame) -> None:
-            closed = count_stays(tallies, self._warm_days, "hotel_id", "window_start")
-            counted = closed.select("hotel_id", "window_start", self._settings.scheme.stays().alias("stays"))
+            closed = count_stays(tallies, self._warm_days, *self.KEY)
+            counted = closed.select(*self.KEY, self._settings.scheme.stays().alias("stays"))
             self._log.append(batch_id, counted.withColumn("closed_in", F.lit(run_name)))
 
         for_each_result(live_window_tallies(bookings, self._settings), self._checkpoint, "append", append)
@@ -42,6 +44,15 @@ class FinalCounts:
     def read(self) -> DataFrame:
         return self._log.read()
 
+    def corrections(self, bookings: DataFrame) -> DataFrame:
+        """The closed windows whose published count differs from a recount of `bookings`, all that were streamed."""
+        tallies = in_windows(having(live_tallies(bookings, self._settings), "hotel_id"), self._settings)
+        watermark = tallies.select(F.max("event_time") - F.lit(self._settings.lateness)).scalar()
+        recount = count_stays(tallies, self._warm_days, *self.KEY).filter(window_end(self._settings) <= watermark)
+        actual = recount.select(*self.KEY, self._settings.scheme.stays().alias("actual_stays"))
+        published = self.read().selectExpr(*self.KEY, "stays AS published_stays")
+        return published.join(actual, list(self.KEY), "full").fillna(0).filter("published_stays != actual_stays")
+
 
 class TotalsFeed:
     """Each closed live window with its hotel's whole history added: one row per window, however long the history.
@@ -73,14 +84,23 @@ class TotalsFeed:
         return self._log.read()
 
 
-def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final window counts from monthly deliveries under the watermark, with the delivery that closed each."""
-    tables = Tables(spark, data_dir)
+def _replayed_monthly(spark: SparkSession, tables: Tables) -> FinalCounts:
     replay = Replay.by_arrival(tables.bookings, BOOKING_CORE, "month")
     job = FinalCounts(tables.hotel_weather, scratch_path(spark, "final-counts"))
     for month in deliveries(replay):
         job.run(replay.stream(), month)
-    return job.read()
+    return job
+
+
+def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final window counts from monthly deliveries under the watermark, with the delivery that closed each."""
+    return _replayed_monthly(spark, Tables(spark, data_dir)).read()
+
+
+def closed_window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed windows that late bookings left too low or unpublished, with the counts that they should have."""
+    tables = Tables(spark, data_dir)
+    return _replayed_monthly(spark, tables).corrections(tables.bookings)
 
 
 def history_merge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
