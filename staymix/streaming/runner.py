@@ -18,6 +18,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Clean up and close each store within its task, since a run may end before background maintenance comes by.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 # On a local disk the default writer forks a shell command per file, and Hadoop keeps checksums of its own.
