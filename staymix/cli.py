@@ -4,6 +4,7 @@ import inspect
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from staymix.plans.intake.ingest import ACCEPTED, ingest
 from staymix.session import local_session
 from staymix.settings import DEFAULTS, Settings
 from staymix.sources.avro import read_avro, stream_avro
+from staymix.sources.filesystem import FileSystem
 from staymix.sources.schemas import BOOKING
 from staymix.sources.tables import read_table, replace_table
 from staymix.streaming.closed_windows import TotalsFeed
@@ -146,6 +148,16 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _protect_inputs(spark: SparkSession, given: Namespace) -> None:
+    """Outputs are replaced, so refuse one that is, or holds, another of the command's folders."""
+    names = [name for name in (*_FOLDERS, "baseline") if name != "checkpoints"]
+    paths = {name: path for name in names if (path := getattr(given, name, None))}
+    folders = {name: FileSystem(spark, path).absolute(path).rstrip("/") + "/" for name, path in paths.items()}
+    for outer, inner in permutations(folders, 2):
+        if outer in ("output", "quarantine") and folders[inner].startswith(folders[outer]):
+            raise SystemExit(f"--{outer} must not hold --{inner}")
+
+
 def _print_queries() -> None:
     for subject, queries in SUBJECTS.items():
         print(subject)
@@ -162,4 +174,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         spark = local_session(given.cores, {"spark.driver.memory": given.memory})
     else:
         spark = SparkSession.builder.getOrCreate()
+    _protect_inputs(spark, given)
     given.command(spark, given).show(given.show, truncate=False)

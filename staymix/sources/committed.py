@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staymix.sources.filesystem import FileSystem
+from staymix.sources.scratch import spooled
 
 Folds = Mapping[str, Callable[[str], Column]]
 
@@ -124,12 +125,9 @@ class KeyedTable(_CommittedFolder):
             return
         layers = self._layers()
         patched = {part for part, folders in layers.items() if len(folders) > 1}
-        updates.persist()
-        try:
-            stale = [folder for part in patched | self._touched(updates, layers) for folder in layers[part]]
-            self.replace_partitions(batch_id, self._load(stale).unionByName(updates))
-        finally:
-            updates.unpersist()
+        with spooled(self._spark, updates) as news:
+            stale = [folder for part in patched | self._touched(news, layers) for folder in layers[part]]
+            self.replace_partitions(batch_id, self._load(stale).unionByName(news))
 
     def replace_partitions(self, batch_id: int, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions in which they fall."""

@@ -16,6 +16,9 @@ class FileSystem:
     def is_local_disk(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 
+    def absolute(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 

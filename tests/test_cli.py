@@ -36,6 +36,13 @@ def test_an_unknown_query_is_refused(capsys):
     assert "invalid choice" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("output", ["bookings", "bookings/.."])
+def test_an_output_that_would_replace_an_input_is_refused(spark, landing, tmp_path, output):
+    with pytest.raises(SystemExit, match="must not hold --bookings"):
+        main(["compact", f"--bookings={landing.folder}", f"--output={tmp_path / output}"])
+    assert read_avro(spark, landing.folder).count() == 2
+
+
 def test_a_query_writes_its_whole_result(spark, folders, results, tmp_path):
     main(["query", "hotel_idle_days", "--tables", folders["awkward"], "--show=1", *options(tmp_path, "output")])
     assert spark.read.parquet(str(tmp_path / "output")).count() == results.table("hotel_idle_days", "awkward").num_rows
