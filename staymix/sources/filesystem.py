@@ -32,6 +32,14 @@ class FileSystem:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")
 
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file. It must not exist yet."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move(self, source: str, target: str) -> None:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")

@@ -5,16 +5,19 @@ Everything lives in one folder that this module makes for the Spark application
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from staymix.session import on_one_machine
+from staymix.session import defaulting, on_one_machine
 from staymix.sources.filesystem import FileSystem
 
+# Shuffle files otherwise stay on the executors' disks until Spark's main process happens to collect its garbage.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
@@ -40,16 +43,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[context]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into a working table.
+def store(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute `rows` once into a working table, written with the given Parquet options.
 
     This cuts lineage in a way that survives the loss of executors, and tells Spark the true size for later joins.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_and_release(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Like `store`, and have Spark free the shuffles behind `rows` as soon as the table is written."""
+    with defaulting(rows.sparkSession, _RELEASE_SHUFFLES):
+        return store(rows, label, options)
+
+
 @contextmanager
 def spooled(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `store`, but the working table is read through `spark` and lasts only as long as the block."""
