@@ -21,6 +21,20 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def as_objects(strings: pa.Array) -> list:
+    """What `to_pylist` returns, several times faster."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    encoded = as_objects(strings.cast(pa.large_binary()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """An order-sensitive 64-bit hash of every `width` consecutive hashes."""
     count = max(len(hashes) - width + 1, 0)
@@ -49,8 +63,12 @@ class Words:
     def folded(cls, texts: pa.Array, word_characters: str = r"\pL\pM\pN") -> "Words":
         """The lower-cased runs of `word_characters`, which by default are the letters and digits of any script."""
         raw = cls.between_spaces(texts)
-        parts = cls._from_lists(pc.split_pattern_regex(pc.utf8_lower(raw.vocabulary), f"[^{word_characters}]+"))
-        return cls(parts.vocabulary, *raw.expand(parts.codes, parts.bounds))
+        return raw.resplit(pc.split_pattern_regex(pc.utf8_lower(raw.vocabulary), f"[^{word_characters}]+"))
+
+    def resplit(self, replacements: pa.Array) -> "Words":
+        """The same texts with each vocabulary entry replaced by a list of words. Empty ones are left out."""
+        parts = self._from_lists(replacements)
+        return Words(parts.vocabulary, *self.expand(parts.codes, parts.bounds))
 
     @classmethod
     def _from_lists(cls, lists: pa.Array) -> "Words":
@@ -71,11 +89,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
-
-    def spellings(self) -> list[str]:
-        return self.vocabulary.to_numpy(zero_copy_only=False).tolist()
+        return string_hashes(self.vocabulary)[self.codes]
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """The sum over each text's words of an integer that is given per vocabulary entry."""
