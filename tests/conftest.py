@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from staymix.catalog import QUERIES
 from staymix.session import local_session
 from tests.awkward_tables import awkward_tables, write_tables
+from tests.support import sample_folder
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -51,16 +52,22 @@ def cramped_spark(spark: SparkSession) -> SparkSession:
     return _session_with(spark, options | NO_BROADCASTS)
 
 
+class _Folders(dict):
+    """Looks for the sample tables only when a test asks for them."""
+
+    def __missing__(self, name: str) -> str:
+        return sample_folder({"sample": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Three folders of input tables: the realistic `sample`, the hostile `awkward` and the `empty` one."""
     awkward = awkward_tables()
     empty = {name: table.slice(0, 0) for name, table in awkward.items()}
-    return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "awkward": write_tables(awkward, tmp_path_factory.mktemp("awkward")),
-        "empty": write_tables(empty, tmp_path_factory.mktemp("empty")),
-    }
+    return _Folders(
+        awkward=write_tables(awkward, tmp_path_factory.mktemp("awkward")),
+        empty=write_tables(empty, tmp_path_factory.mktemp("empty")),
+    )
 
 
 class Results:

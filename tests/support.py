@@ -1,5 +1,6 @@
 """Helpers shared by the tests."""
 
+import os
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -8,6 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,6 +32,13 @@ PLAIN_BOOKING = {
 IN_HISTORY = {"srch_ci": "2016-10-06", "srch_co": "2016-10-09"}
 
 
+def sample_folder(scale: str) -> str:
+    """The folder of sample tables at a scale. A test that needs one is skipped where `TEST_DATA_DIR` is not set."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | tuple]) -> DataFrame:
     """A DataFrame of tuples, or of dictionaries whose missing fields are null."""
     layout = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
