@@ -21,9 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staymix.llm.corpus import tokenizer_file
-from staymix.llm.tasks import ship_library
 from staymix.llm.token_counts import PieceCounter, read_word_pieces
 from staymix.sources.scratch import store_and_release
+from staymix.sources.shipping import ship_library
 
 PART = "type string, text string, uri string, width int, height int, seconds double, pages int"
 EXAMPLE = (

@@ -1,42 +1,18 @@
 """Running this package's array code inside Spark tasks, on slices of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymix.sources.filesystem import FileSystem
-from staymix.sources.scratch import scratch_path
+from staymix.sources.shipping import ship_library
 
 # A task's arrays take some tens of bytes per byte of text. One text is never cut, so a longer one is a slice by itself.
 SLICE_BYTES = 4 << 20
 
-_PACKAGE = Path(__file__).parents[1]
-_shipped_to: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let tasks import the library where it is not installed. One that was submitted as an archive is there already."""
-    if spark.sparkContext in _shipped_to or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_path(spark, 'library')}.zip"
-    files = FileSystem(spark, path)
-    files.write(path, content.getvalue())
-    spark.sparkContext.addPyFile(files.absolute(path))
-    _shipped_to.add(spark.sparkContext)
-
 
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)

@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from staymix.llm import stream_vbyte
 from staymix.llm.corpus import corpus_table, tokenizer_file
-from staymix.llm.tasks import map_slices, ship_library
+from staymix.llm.tasks import map_slices
 from staymix.llm.tokenizing import BatchTokenizer, task_tokenizer
 from staymix.llm.words import as_lists, bounds_of
 from staymix.session import shuffle_partitions
 from staymix.sources.scratch import scratch_path, store_and_release
+from staymix.sources.shipping import ship_library
 
 _BLOCK = "start long, doc_ids array<long>, lengths array<long>, control binary, data binary"
 _DRAFT = (

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.llm.corpus import corpus_table
-from staymix.llm.tasks import flat, ship_library
+from staymix.llm.tasks import flat
 from staymix.operators.ordering import top_rows
 from staymix.session import shuffle_partitions
 from staymix.sources.scratch import store
+from staymix.sources.shipping import ship_library
 
 _MATCH = "query_id long, vec_id long, score long"
 # More than rounding can change a distance on the unit sphere.
