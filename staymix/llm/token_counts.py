@@ -20,9 +20,10 @@ from staymix.llm.corpus import corpus_table, tokenizer_file
 from staymix.llm.tasks import per_text
 from staymix.llm.words import Words, as_objects
 
-# The mark of a piece that continues a word, and the characters that are words by themselves.
+# The mark of a piece that continues a word, the characters that are words by themselves, and white space beyond ASCII.
 CONTINUES = "##"
 _PUNCTUATION = r"([\pP[:punct:]])"
+_SPACES = r"[\pZ\x85]+"
 
 _WORD_START, _PIECE_START, _NOWHERE = 0, 1, -1
 
@@ -98,7 +99,7 @@ class PieceCounter:
         """The `n_words`, `n_tokens` and `n_unknown` of each text."""
         chunks = Words.between_spaces(texts)
         spaced = pc.replace_substring_regex(chunks.vocabulary, _PUNCTUATION, r" \1 ")
-        words = chunks.resplit(pc.utf8_split_whitespace(spaced))
+        words = chunks.resplit(pc.split_pattern_regex(spaced, _SPACES))
         pieces = np.fromiter(map(self.count, as_objects(words.vocabulary)), np.int64)
         counts = [words.lengths, words.totals(np.maximum(pieces, 1)), words.totals(pieces == 0)]
         return pa.StructArray.from_arrays(counts, ["n_words", "n_tokens", "n_unknown"])
