@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 # How the live feeds print window bounds: ISO 8601 with milliseconds and offset.
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSZZ"
 
+# The shapes of readable texts. Spark's casts alone would also take years of any length or sign, named time zones, and
+# a bare time of day, which they place on the day the job runs.
+_DAY_AND = r"^\s*\d{4}(?:-\d\d?(?:-\d\d?(?:[ T]%s)?)?)?\s*\z"
+_DAY_SHAPE = _DAY_AND % "(?s:.*)"
+_TIME_SHAPE = _DAY_AND % r"\d\d?:\d\d?(?::\d\d?(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?"
+_MINUTES_BEFORE_A_ZONE = r"[ T]\d\d?:\d\d?(?=[Z+-])"
+
 
 def readable_day(column: str) -> Column:
-    """The day that a year-month-day text names, or null if it names none."""
-    return F.col(column).try_cast("date")
+    """The day that a year-month-day text names, or null if it names none. What follows the day is ignored."""
+    return F.when(F.col(column).rlike(_DAY_SHAPE), F.col(column).try_cast("date"))
 
 
 def readable_time(column: str) -> Column:
-    """The instant that a text names, or null if it names none.
-
-    The text must start with a day: a plain cast would place a bare time of day on the day the job runs.
-    """
-    return F.when(readable_day(column).isNotNull(), F.col(column).try_cast("timestamp"))
+    """The instant that a text names, or null if it names none: a day, perhaps with a time and `Z` or an offset."""
+    with_seconds = F.regexp_replace(column, _MINUTES_BEFORE_A_ZONE, "$0:00")
+    instant = F.coalesce(F.col(column).try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+    return F.when(F.col(column).rlike(_TIME_SHAPE), instant)
 
 
 def week_start(day: Column | str) -> Column:
@@ -47,3 +53,8 @@ def microseconds(duration: timedelta) -> int:
 def interval_text(duration: timedelta) -> str:
     """A duration in the form that Spark's windows and watermarks take."""
     return f"{microseconds(duration)} microseconds"
+
+
+def slot_of(moment: str, length: timedelta) -> Column:
+    """The number of the stretch of time of that length in which a moment lies."""
+    return F.floor(F.unix_micros(moment) / microseconds(length))

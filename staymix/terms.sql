@@ -28,12 +28,12 @@ instants AS (
     SELECT text, CASE
         WHEN regexp_full_match(bare, '[\d-]+') THEN day::TIMESTAMP
         ELSE day + try_cast(part.clock AS TIME) - to_minutes(coalesce(
-            try_cast(part.sign || part.hours AS INT) * 60 + try_cast(part.sign || part.minutes AS INT), 0))
+            try_cast(part.sign || part.hours AS INT) * 60 + try_cast(part.sign || '0' || part.minutes AS INT), 0))
     END AS instant
     FROM (
         SELECT *, regexp_extract(
             bare,
-            '^[\d-]+[ T]((?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d(?:\.\d+)?)?)(?:Z|([+-])(\d\d):(\d\d))?$',
+            '^[\d-]+[ T]((?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d(?:\.\d+)?)?)(?:Z|([+-])(\d\d)(?::?(\d\d))?)?$',
             ['clock', 'sign', 'hours', 'minutes']) AS part
         FROM days
     )

@@ -21,6 +21,9 @@ HOTELS = [HOT_HOTEL, -5, *range(14)]
 DAYS = [date(2016, 12, 20) + timedelta(days) for days in range(50)]
 NAMES = ["Sea View", "sea  view ", "Sea Vew", 'The "Old"\nMill\t\\', "Café", "Cafe\u0301", "\U0001f3e8", "", None]
 UNREADABLE = [None, "", "n/a", "2016-02-30", "05/01/2017", "2017-13-01", "12:30:00", "some day in 2016, or so " * 40]
+# Texts that Spark's casts would read: years of other lengths or with a sign, and named time zones.
+UNREADABLE += ["170105", "2017015", "-2017-01-05"]
+BAD_TIMES = ["2017-01-01 25:00:00", "2017-01-05 08:00:10 PST", "2017-01-05 08:00:10 Europe/Paris"]
 TEMPERATURES = [-7.5, -5.0, -0.1, -0.0, 0.0, 0.1, 5.0, 10.0, 10.5, 22.25, nan, inf, -inf, None]
 NIGHTS = [-2, 0, 1, 1, 1, 2, 3, 7, 8, 14, 15, 29, 30, 400]
 ARRIVALS = [datetime(2016, 11, 30, 23, 55), datetime(2016, 12, 1), datetime(2017, 1, 1), datetime(2017, 1, 1, 0, 5)]
@@ -53,7 +56,7 @@ def _moment(random: Random, arrival: datetime) -> datetime:
 def _time_text(random: Random, moment: datetime) -> str | None:
     others = [f"{moment.isoformat()}Z", f"{moment + timedelta(hours=2)}+02:00", f" {moment} ", str(moment.date())]
     ancient = ["1970-01-01 00:00:00", "1969-12-31 23:00:01"]
-    return random.choice([str(moment)] * 20 + others + ancient + [random.choice([*UNREADABLE, "2017-01-01 25:00:00"])])
+    return random.choice([str(moment)] * 20 + others + ancient + [random.choice(UNREADABLE + BAD_TIMES)])
 
 
 def _stay(random: Random) -> dict:

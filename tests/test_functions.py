@@ -26,7 +26,7 @@ def assert_maps(spark, kind, expression, expected):
 def test_days_are_read_in_any_spelling_and_never_raise(spark):
     readable = dict.fromkeys(["2017-01-05", "2017-1-5", " 2017-01-05\t", "2017-01-05Tlate"], "2017-01-05")
     partial = {"2017": "2017-01-01", "2017-02": "2017-02-01"}
-    unreadable = dict.fromkeys([None, "", "n/a", "2016-02-30", "05/01/2017"])
+    unreadable = dict.fromkeys([None, "", "n/a", "2016-02-30", "05/01/2017", "170105", "2017015", "-2017-01-05"])
     assert_maps(spark, "string", readable_day("x").cast("string"), readable | partial | unreadable)
 
 
@@ -38,6 +38,10 @@ def test_times_apply_their_offset_and_need_a_day(spark):
         "2017-01-05": "2017-01-05T00:00:00.000+0000",
         "2017-01-05 25:00:00": None,
         "08:00:10": None,
+        "2017-1-5 8:00-0130": "2017-01-05T09:30:00.000+0000",
+        "2017-01-05 08:00:10 PST": None,
+        "2017-01-05 08:00:10 Europe/Paris": None,
+        "2017015": None,
     }
     assert_maps(spark, "string", instant_label(readable_time("x")), expected)
 
