@@ -7,13 +7,11 @@ from staymix.operators.ordering import running_totals
 from staymix.sources.avro import read_avro
 from staymix.sources.replay import land, period_of
 from staymix.sources.schemas import STAMPED_BOOKING
-from staymix.sources.scratch import scratch_path, spooled, store
+from staymix.sources.scratch import scratch_path, store
 from staymix.sources.tables import Tables, replace_table
 
 DEFAULT_FILE_BYTES = 128 << 20
 
-_TRIAL_FILES, _TRIAL_ROWS = 32, 100_000
-
 
 def _source_file() -> Column:
     return F.col("_metadata.file_path").alias("file")
@@ -25,12 +23,10 @@ def _inventory(landed: DataFrame) -> DataFrame:
     return landed.groupBy("month", "file").agg(F.count("*").alias("rows"), landed_at.alias("landed_at"))
 
 
-def _archived_bytes_per_row(landed: DataFrame, inventory: DataFrame) -> float:
-    """How large rows turn out in Parquet, measured on one trial file made from a few of the fullest landing files."""
-    fullest = [row.file for row in inventory.orderBy(F.desc("rows"), "file").take(_TRIAL_FILES)]
-    rows = landed.filter(F.col("file").isin(fullest)).drop("month", "file").limit(_TRIAL_ROWS)
-    with spooled(landed.sparkSession, rows) as trial:
-        return trial.select(F.try_divide(F.max("_metadata.file_size"), F.count("*"))).first()[0] or 1.0
+def _bytes_per_row(stored: DataFrame) -> float:
+    """The mean size of a row over all files of a Parquet table."""
+    files = stored.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    return files.select(F.try_divide(F.sum("file_size"), F.sum("count"))).first()[0] or 1.0
 
 
 def _lay_out(inventory: DataFrame, rows_per_file: float) -> DataFrame:
@@ -55,13 +51,14 @@ def _lay_out(inventory: DataFrame, rows_per_file: float) -> DataFrame:
 def compact(spark: SparkSession, landing: str, archive: str, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
     """Replace `archive` with the rows of `landing`, in files of about `file_bytes`, and account for each month.
 
-    The landing folder is only read, and a month never gains files. Each archive file is written by a task of its
-    own, however large its month or any one landing file is. Records without `arrived_at` go to the month `undated`.
+    The landing folder is read once, into a working table that also shows how large its rows turn out in Parquet. A
+    month never gains files. Each archive file is written by a task of its own, however large its month or any one
+    landing file is. Records without `arrived_at` go to the month `undated`.
     """
     records = read_avro(spark, landing, STAMPED_BOOKING)
-    landed = records.select("*", period_of("arrived_at", "month").alias("month"), _source_file())
+    landed = store(records.select("*", period_of("arrived_at", "month").alias("month"), _source_file()), "landed")
     inventory = store(_inventory(landed), "landing-files")
-    layout = store(_lay_out(inventory, file_bytes / _archived_bytes_per_row(landed, inventory)), "archive-layout")
+    layout = store(_lay_out(inventory, file_bytes / _bytes_per_row(landed)), "archive-layout")
     tasks = (layout.select(F.max("last")).first()[0] or 0) + 1
     along_stretch = F.hash(*records.columns) / 2**32 + 0.5
     number = F.least((F.col("start") + along_stretch * F.col("length")).cast("int"), "last")

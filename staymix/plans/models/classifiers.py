@@ -41,22 +41,23 @@ class TraitClassifier:
     Args:
         bookings: Typed bookings to learn from.
         label: Their class, numbered from 0.
-        max_values: The size of the model: only this many of the most widespread trait values get a weight.
+        max_iterations: The solver runs until it converges, and it is an error if that takes longer.
     """
 
-    def __init__(self, bookings: DataFrame, label: Column, classes: int, max_values: int = 1000) -> None:
+    def __init__(self, bookings: DataFrame, label: Column, classes: int, max_iterations: int = 1000) -> None:
         spark, traits = bookings.sparkSession, booking_traits()
         counted = bookings.withColumns(traits).groupBy(*traits, label.cast("double").alias("label")).count()
         # One featureless booking per class keeps every class possible, even with nothing to learn from.
         prior = spark.range(classes).selectExpr("double(id) AS label", "1 AS any", "1L AS count")
         tokens = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in traits)))
         examples = counted.unionByName(prior, allowMissingColumns=True).select(tokens.alias("tokens"), "label", "count")
-        stages = [
-            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=max_values),
-            LogisticRegression(family="multinomial", weightCol="count", regParam=1e-4, tol=1e-4, maxIter=50),
-        ]
+        solver = LogisticRegression(family="multinomial", weightCol="count", regParam=1e-4, tol=1e-4)
         with spooled(spark, examples.hint("rebalance")) as stored:
-            encoder, regression = Pipeline(stages=stages).fit(stored).stages
+            values = stored.select(F.explode("tokens")).distinct().count()
+            vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=values)
+            encoder, regression = Pipeline(stages=[vectorizer, solver.setMaxIter(max_iterations)]).fit(stored).stages
+        if regression.summary.totalIterations >= max_iterations:
+            raise RuntimeError(f"the regression did not converge in {max_iterations} iterations")
         self._values = [token.split("=") for token in encoder.vocabulary]
         self._weights = regression.coefficientMatrix.toArray().tolist()
         self._intercepts = regression.interceptVector.toArray().tolist()

@@ -2,47 +2,50 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staymix.functions.numbers import zero_if_null
+from staymix.functions.numbers import total, zero_if_null
 from staymix.plans.demand.occupancy import TRAILING_DAYS, daily_check_ins
 from staymix.sources.scratch import store
 from staymix.sources.tables import Tables
 
 
-def _check_ins_on(days: Column) -> Column:
-    return zero_if_null(F.sum(F.when(days, F.col("check_ins"))))
+def _check_ins_on(days: Column, weight: Column | int = 1) -> Column:
+    return zero_if_null(F.sum(F.when(days, F.col("check_ins") * weight)))
 
 
-def _median(values: Column) -> Column:
-    ordered, middle = F.array_sort(values), (F.size(values) - 1) / 2
-    return (F.get(ordered, F.floor(middle).cast("int")) + F.get(ordered, F.ceil(middle).cast("int"))) / 2
+def _weekly_levels(past: DataFrame, decay: float) -> DataFrame:
+    """Each destination's `level`: the weighted median of its totals in all weeks since its first, empty ones too."""
+    destination, weight = Window.partitionBy("srch_destination_id"), F.pow(F.lit(decay), F.col("weeks_ago") - 1)
+    all_weight = (1 - F.pow(F.lit(decay), F.max("weeks_ago").over(destination))) / (1 - decay)
+    at_least_so_high = F.sum(weight).over(destination.orderBy(F.desc("total")))
+    weekly = past.groupBy("srch_destination_id", "weeks_ago").agg(F.sum("check_ins").alias("total"))
+    reaching = weekly.withColumn("total", F.when(2 * at_least_so_high >= all_weight, F.col("total")).otherwise(0))
+    return reaching.groupBy("srch_destination_id").agg(F.max("total").alias("level"))
 
 
-def forecast_check_ins(daily: DataFrame, start: date, days: int = 14, weeks: int = 12) -> DataFrame:
-    """Forecast `days` days from `start` out of the `daily_check_ins` before it, beside the actual figures.
+def forecast_check_ins(daily: DataFrame, start: date, days: int = 14, decay: float = 0.85) -> DataFrame:
+    """Forecast `days` days from `start` out of all `daily_check_ins` before it, beside the actual figures.
 
-    A destination's level is the median of its last `weeks` weekly totals, or of as many as it has existed for, which
-    holidays and one-off events do not move. It is spread over the week in the proportions of all destinations
-    together, since most are too small to show a pattern of their own. `baseline` is the trailing daily mean.
+    A destination's level is the median of its weekly totals, which holidays and one-off events do not move; each week
+    weighs `decay` times as much as the one after it. The level is spread over the week in the proportions of all
+    destinations together, since most are too small to show a pattern. `baseline` is the trailing daily mean.
     """
     offset = F.col("offset")
     daily = store(daily.withColumn("offset", F.datediff("day", F.lit(start))).filter(offset < days), "daily-check-ins")
-    weekday_totals = (_check_ins_on(F.pmod(offset, F.lit(7)) == weekday) for weekday in range(7))
-    shares = F.array(*((total + 1) / (zero_if_null(F.sum("check_ins")) + 7) for total in weekday_totals))
-    weekday_shares = daily.filter(offset.between(-7 * weeks, -1)).select(shares).scalar()
+    past = daily.filter(offset < 0).withColumn("weeks_ago", F.ceil(-offset / 7))
+    weight = F.pow(F.lit(decay), F.col("weeks_ago") - 1)
+    weekdays = [_check_ins_on(F.pmod(offset, F.lit(7)) == weekday, weight) + 1 for weekday in range(7)]
+    weekday_shares = past.select(F.array(*(weekday / total(weekdays) for weekday in weekdays))).scalar()
 
     destinations = daily.groupBy("srch_destination_id").agg(
-        F.ceil(-F.min(offset) / 7).cast("int").alias("weeks_known"),
-        F.array(*(_check_ins_on(F.ceil(-offset / 7) == ago) for ago in range(1, weeks + 1))).alias("weekly"),
         (_check_ins_on(offset.between(-TRAILING_DAYS, -1)) / TRAILING_DAYS).alias("baseline"),
         F.array(*(_check_ins_on(offset == ahead) for ahead in range(days))).alias("actuals"),
     )
-    level = _median(F.slice("weekly", 1, "weeks_known")).alias("level")
     return (
-        destinations.filter("weeks_known > 0")
-        .select("srch_destination_id", "baseline", level, F.posexplode("actuals").alias("offset", "actual"))
+        destinations.join(_weekly_levels(past, decay), "srch_destination_id")
+        .select("srch_destination_id", "baseline", "level", F.posexplode("actuals").alias("offset", "actual"))
         .select(
             "srch_destination_id",
             F.date_add(F.lit(start), offset).alias("day"),

@@ -19,6 +19,8 @@ SHARES = {
     "share_erroneous": "cnt_erroneous_data",
 }
 
+_MOST_ITERATIONS = 1000
+
 
 def segment_hotels(bookings: DataFrame, segments: int = 5, least_bookings: int = 20, seed: int = 0) -> DataFrame:
     """Cluster by k-means on their class shares those hotels that have enough bookings for shares to mean something."""
@@ -29,7 +31,9 @@ def segment_hotels(bookings: DataFrame, segments: int = 5, least_bookings: int =
     if hotels.isEmpty():
         return hotels.withColumn("segment", F.lit(0))
     points = hotels.withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = KMeans(k=segments, seed=seed, initSteps=4, maxIter=100, predictionCol="segment").fit(points)
+    model = KMeans(k=segments, seed=seed, initSteps=4, maxIter=_MOST_ITERATIONS, predictionCol="segment").fit(points)
+    if model.summary.numIter >= _MOST_ITERATIONS:
+        raise RuntimeError(f"the segments did not settle in {_MOST_ITERATIONS} iterations")
     return model.transform(points).drop("features")
 
 
