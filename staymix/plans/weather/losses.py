@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from staymix.functions.dates import readable_day
 from staymix.functions.numbers import zero_if_null
-from staymix.operators.bookings import having
+from staymix.operators.bookings import having, is_history, is_live, typed
+from staymix.operators.counts import sums
 from staymix.operators.stays import READING_KEY, is_warm, keyed_like, readings
 from staymix.operators.temperatures import HOTEL_DAY, daily_temperatures, deciding_revisions
 from staymix.plans.weather.timelines import fill_gaps
@@ -50,28 +51,41 @@ def audit_repeats(bookings: DataFrame, weather: DataFrame, settings: Settings =
     )
 
 
-def recovery_options(bookings: DataFrame, weather: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Per hotel, the bookings that match no reading, by the first remedy that would give them a temperature.
+def recovery_options(
+    bookings: DataFrame, weather: DataFrame, revisions: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per hotel, the `bookings` that the reports lose for lack of a reading, by the first remedy that gives them one.
 
     The remedies are to `respell` the day, which has a temperature under another spelling; to `revise` the table with
-    a late reading; and to `interpolate` across a short gap. For the remaining bookings there is `none`.
+    a late reading; and to `interpolate` across a short gap. For the remaining bookings there is `none`. A booking is
+    `won_back` if its day then is warm and it has a readable time; where the day is `too_cold`, it stays out.
     """
     temperatures = daily_temperatures(weather)
     remedies = {
         "respell": temperatures,
-        "revise": having(deciding_revisions(revisions), "revision.avg_tmpr_c"),
+        "revise": having(deciding_revisions(revisions).select(*HOTEL_DAY, "revision.avg_tmpr_c"), "avg_tmpr_c"),
         "interpolate": fill_gaps(temperatures),
     }
-    offers = (days.select(*HOTEL_DAY, F.lit(rank).alias("rank")) for rank, days in enumerate(remedies.values()))
-    unmatched = _check_ins(bookings, weather).join(readings(weather), READING_KEY, "anti")
-    needs = unmatched.select("hotel_id", readable_day("wthr_date").alias("day"), "bookings")
+    offers = (
+        days.select(*HOTEL_DAY, F.struct(F.lit(rank).alias("rank"), is_warm(settings).alias("warm")).alias("offer"))
+        for rank, days in enumerate(remedies.values())
+    )
+    wanted = keyed_like(typed(bookings.filter(is_history(settings) | is_live(settings))), weather)
+    counted = wanted.groupBy(READING_KEY).agg(F.count("*").alias("bookings"), F.count("event_time").alias("timed"))
+    unmatched = counted.join(readings(weather), READING_KEY, "anti")
+    needs = unmatched.select("hotel_id", readable_day("wthr_date").alias("day"), "bookings", "timed")
     days = (
         needs.unionByName(reduce(DataFrame.unionByName, offers), allowMissingColumns=True)
         .groupBy(HOTEL_DAY)
-        .agg(F.sum("bookings").alias("bookings"), F.min("rank").alias("rank"))
+        .agg(*sums(["bookings", "timed"]), F.min("offer").alias("offer"))
+    )
+    remedy, warm = F.coalesce(F.get(F.lit(list(remedies)), "offer.rank"), F.lit("none")), F.col("offer.warm")
+    by_remedy = having(days, "bookings").groupBy("hotel_id", remedy.alias("remedy"))
+    return by_remedy.agg(
+        F.sum("bookings").alias("bookings"),
+        F.sum(F.when(warm, F.col("timed")).otherwise(0)).alias("won_back"),
+        F.sum(F.when(~warm, F.col("bookings")).otherwise(0)).alias("too_cold"),
     )
-    remedy = F.coalesce(F.get(F.lit(list(remedies)), "rank"), F.lit("none")).alias("remedy")
-    return having(days, "bookings").groupBy("hotel_id", remedy).agg(F.sum("bookings").alias("bookings"))
 
 
 def repeated_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +95,6 @@ def repeated_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_recovery_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hotel, the bookings lost for lack of weather, by the remedy that would win them back."""
+    """Per hotel, the bookings lost for lack of weather, by remedy, and how many each would win back."""
     tables = Tables(spark, data_dir)
     return recovery_options(tables.bookings, tables.hotel_weather, tables.weather_revisions)
