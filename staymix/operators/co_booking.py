@@ -5,21 +5,28 @@ Only *ordinary* guests, who have a bounded number of hotels, are therefore turne
 rest, still count in full: they are counted afterwards, on just the pairs that can make a hotel's list.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymix.functions.numbers import zero_if_null
 from staymix.operators.bookings import having
-from staymix.operators.graphs import both_ways
+from staymix.operators.graphs import both_ways, find_communities
 from staymix.operators.joins import lookup_join, tiled_join
 from staymix.operators.ordering import top_rows
+from staymix.session import shuffle_partitions
 from staymix.sources.scratch import store
+from staymix.sources.shipping import ship_library
 
 PAIR = ["source", "target"]
 
 # One guest in common is as likely chance as kinship.
 LEAST_SHARED = 2
 
+_BLOCK_HOTELS = 1024
+
 
 def distinct_visits(bookings: DataFrame) -> DataFrame:
     """Each `user_id` and `hotel_id` that occur together, once, with the user's number of `hotels`."""
@@ -41,41 +48,93 @@ def _ordinary_pairs(visits: DataFrame) -> DataFrame:
     )
 
 
-def _broad_only_contenders(broad: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    """The pairs that could make a hotel's list through broad guests alone. Two facts rule out all others.
+def _scored(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The pairs that share enough guests, with their `similarity`."""
+    kin = pairs.filter(F.col("shared_guests") >= LEAST_SHARED)
+    kin = lookup_join(kin, sizes.toDF("target", "its_guests"), "target")
+    kin = lookup_join(kin, sizes.toDF("source", "guests"), "source")
+    similarity = F.col("shared_guests") / (F.col("guests") + F.col("its_guests") - F.col("shared_guests"))
+    return kin.select(*PAIR, "shared_guests", similarity.alias("similarity"))
+
+
+def _nearest(pairs: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
+    """Each `source` with its `count` most similar targets among the pairs."""
+    return top_rows(both_ways(_scored(pairs, sizes)), ["source"], [F.desc("similarity"), "target"], count)
+
+
+def _incidence(hotels: pa.Table, guests: np.ndarray) -> np.ndarray:
+    """A matrix that says which of the sorted `guests` are among each hotel's broad ones."""
+    rows, own = pc.list_parent_indices(hotels["broad"]).to_numpy(), pc.list_flatten(hotels["broad"]).to_numpy()
+    matrix, listed = np.zeros((len(hotels), len(guests)), np.float32), np.isin(own, guests)
+    matrix[rows[listed], np.searchsorted(guests, own[listed])] = 1
+    return matrix
+
+
+def _best_in_tile(seekers: pa.Table, partners: pa.Table, count: int) -> pa.Table:
+    """Pair each seeker with the `count` partners that broad guests alone make most similar to it."""
+    partners = partners.sort_by("hotel_id")
+    common = np.intersect1d(*(pc.list_flatten(side["broad"]).to_numpy() for side in (seekers, partners)))
+    shared = np.zeros((len(seekers), len(partners)))
+    for guests in np.array_split(common, len(common) // _BLOCK_HOTELS + 1):
+        shared += _incidence(seekers, guests) @ _incidence(partners, guests).T
+    own, other = seekers["hotel_id"].to_numpy(), partners["hotel_id"].to_numpy()
+    shared[(shared < LEAST_SHARED) | (own[:, None] == other)] = 0
+    similarity = shared / (seekers["guests"].to_numpy()[:, None] + partners["guests"].to_numpy() - shared)
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, :count]
+    rows, ranks = np.nonzero(np.take_along_axis(shared, best, axis=1))
+    return pa.table(dict(zip(PAIR, np.sort([own[rows], other[best[rows, ranks]]], axis=0))))
+
+
+def _in_blocks(hotels: DataFrame, name: str) -> DataFrame:
+    """Hotels with the same broadest guest, in blocks of bounded size."""
+    lanes = hotels.groupBy("broadest").agg(F.ceil(F.count("*") / _BLOCK_HOTELS).alias("lanes"))
+    block = F.xxhash64("broadest", F.pmod(F.xxhash64("hotel_id"), "lanes")).alias(name)
+    return store(lookup_join(hotels, lanes, "broadest").select(block, "hotel_id", "guests", "broad", "broadest"), name)
+
+
+def _broad_only_contenders(profiles: DataFrame, floors: DataFrame, count: int) -> DataFrame:
+    """The pairs that could make a hotel's list through broad guests alone. Three facts rule out most others.
+
+    A hotel need not seek where its broad guests' share of its guests is below the `floor` that its list has already.
 
     Hotels with the very same broad guests differ, as such partners, only in size, and the smaller is the more
     similar. So just the `count` smallest of them, and one to spare for a hotel meeting itself, can be chosen.
 
     Two hotels need two guests in common, so they also meet through a guest who is the broadest of neither.
+
+    Those that are left meet in blocks. Two blocks are compared once, by a matrix product, and only each seeker's best
+    `count` become rows.
     """
-    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "user_id")) for seed in ("low", "high"))
-    profiles = broad.groupBy("hotel_id").agg(
-        F.struct(*digests).alias("clientele"), F.max(F.struct("hotels", "user_id"))["user_id"].alias("broadest")
-    )
-    smallest = top_rows(profiles.join(sizes, "hotel_id"), ["clientele"], ["guests", "hotel_id"], count + 1)
-    eligible = smallest.select("hotel_id", F.lit(True).alias("eligible"))
-    links = lookup_join(broad, profiles.join(eligible, "hotel_id", "left"), "hotel_id").filter("user_id != broadest")
-    links = store(links.select("user_id", "hotel_id", "eligible"), "broad-links")
-    partners = links.filter("eligible").selectExpr("user_id", "hotel_id AS partner")
-    met = tiled_join(links.drop("eligible"), partners, "user_id").filter("hotel_id != partner")
-    return met.selectExpr("least(hotel_id, partner) AS source", "greatest(hotel_id, partner) AS target")
-
-
-def _with_broad_guests(pairs: DataFrame, broad: DataFrame) -> DataFrame:
-    """Add to each pair's `shared_guests` the broad ones, by checking those of the hotel that has fewer."""
-    counts = broad.groupBy("hotel_id").count()
-    sized = lookup_join(pairs, counts.toDF("source", "source_count"), "source")
-    sized = lookup_join(sized, counts.toDF("target", "target_count"), "target")
-    checks = sized.selectExpr(
-        *PAIR,
-        "if(source_count <= target_count, source, target) AS hotel_id",
-        "if(source_count <= target_count, target, source) AS other",
+    spark = profiles.sparkSession
+    ship_library(spark)
+    hopeful = profiles.filter(F.size("broad") >= LEAST_SHARED)
+    seeking = F.size("broad") / F.col("guests") >= zero_if_null("floor")
+    sides = {
+        "seekers": hopeful.join(floors, "hotel_id", "left").filter(seeking),
+        "partners": top_rows(hopeful, ["broad"], ["guests", "hotel_id"], count + 1),
+    }
+    sides = {name: _in_blocks(hotels, name) for name, hotels in sides.items()}
+    narrower = F.explode(F.array_remove("broad", F.col("broadest"))).alias("user_id")
+    reached = (hotels.select(name, narrower).distinct() for name, hotels in sides.items())
+    tiles = store(tiled_join(*reached, "user_id").select(*sides).distinct(), "tiles")
+    seekers, partners = (
+        hotels.join(tiles, name).repartition(shuffle_partitions(spark), *sides).groupBy(*sides)
+        for name, hotels in sides.items()
     )
-    guests = broad.select("hotel_id", "user_id")
-    common = checks.join(guests, "hotel_id").join(guests.toDF("other", "user_id"), ["other", "user_id"], "semi")
-    counted = pairs.join(common.groupBy(PAIR).count(), PAIR, "left")
-    return counted.select(*PAIR, (F.col("shared_guests") + zero_if_null("count")).alias("shared_guests"))
+    tiled = seekers.cogroup(partners)
+    return tiled.applyInArrow(lambda left, right: _best_in_tile(left, right, count), "source bigint, target bigint")
+
+
+def _with_broad_guests(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add to each pair's `shared_guests` the broad ones."""
+    for end in PAIR:
+        pairs = lookup_join(pairs, profiles.selectExpr(f"hotel_id AS {end}", f"broad AS of_{end}"), end, "left")
+    common = zero_if_null(F.array_size(F.array_intersect("of_source", "of_target")))
+    return pairs.select(*PAIR, (F.col("shared_guests") + common).alias("shared_guests"))
+
+
+def _guests_per_hotel(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("hotel_id").agg(F.count("*").alias("guests"))
 
 
 def similar_hotels(visits: DataFrame, count: int, ordinary_limit: int = 500) -> DataFrame:
@@ -86,20 +145,34 @@ def similar_hotels(visits: DataFrame, count: int, ordinary_limit: int = 500) ->
     Returns:
         `hotel_id`, `position`, `other_hotel_id`, `shared_guests` and `similarity`.
     """
-    sizes = visits.groupBy("hotel_id").agg(F.count("*").alias("guests"))
+    sizes = _guests_per_hotel(visits)
     pairs = _ordinary_pairs(visits.filter(F.col("hotels").between(2, ordinary_limit)))
     broad = visits.filter(F.col("hotels") > ordinary_limit)
     if not broad.isEmpty():
-        contenders = _broad_only_contenders(broad, sizes, count).withColumn("shared_guests", F.lit(0))
-        pairs = pairs.unionByName(contenders).groupBy(PAIR).agg(F.sum("shared_guests").alias("shared_guests"))
-        pairs = _with_broad_guests(store(pairs, "hotel-pairs"), broad)
-
-    kin = pairs.filter(F.col("shared_guests") >= LEAST_SHARED)
-    kin = lookup_join(kin, sizes.toDF("target", "its_guests"), "target")
-    kin = lookup_join(kin, sizes.toDF("source", "guests"), "source")
-    similarity = F.col("shared_guests") / (F.col("guests") + F.col("its_guests") - F.col("shared_guests"))
-    scored = both_ways(kin.select(*PAIR, "shared_guests", similarity.alias("similarity")))
-    nearest = top_rows(scored, ["source"], [F.desc("similarity"), "target"], count)
-    return nearest.selectExpr(
+        broadest = F.max(F.struct("hotels", "user_id"))["user_id"].alias("broadest")
+        profiles = broad.groupBy("hotel_id").agg(F.sort_array(F.collect_list("user_id")).alias("broad"), broadest)
+        pairs, profiles = store(pairs, "hotel-pairs"), store(profiles.join(sizes, "hotel_id"), "broad-guests")
+        lasts = _nearest(pairs, sizes, count).filter(F.col("position") == count)
+        floors = lasts.selectExpr("source AS hotel_id", "similarity AS floor")
+        contenders = store(_broad_only_contenders(profiles, floors, count), "contenders")
+        pairs = pairs.unionByName(contenders.withColumn("shared_guests", F.lit(0)))
+        pairs = _with_broad_guests(pairs.groupBy(PAIR).agg(F.sum("shared_guests").alias("shared_guests")), profiles)
+    return _nearest(pairs, sizes, count).selectExpr(
         "source AS hotel_id", "position", "target AS other_hotel_id", "shared_guests", "similarity"
     )
+
+
+def hotel_markets(visits: DataFrame, party_hotels: int = 64) -> DataFrame:
+    """Each hotel of `distinct_visits` with its `guests` and its `market`: a community of hotels that share guests.
+
+    Every visit counts, and a hotel keeps all its neighbours. An account with very many hotels books for many parties,
+    so it counts as several guests of about `party_hotels` each, which keeps the links in proportion to the visits.
+    Links weigh by the square of their similarity: neither a hotel that everyone books nor a mass of weak links can
+    then pull separate markets together.
+    """
+    sizes = _guests_per_hotel(visits)
+    party = F.pmod(F.xxhash64("user_id", "hotel_id"), F.ceil(F.col("hotels") / party_hotels))
+    pairs = _ordinary_pairs(visits.withColumn("user_id", F.struct("user_id", party)))
+    edges = _scored(pairs, sizes).select(*PAIR, F.pow("similarity", 2).alias("weight"))
+    labelled = sizes.join(find_communities(edges).toDF("hotel_id", "market"), "hotel_id", "left")
+    return labelled.withColumn("market", F.coalesce("market", "hotel_id"))

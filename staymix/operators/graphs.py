@@ -6,11 +6,12 @@ Every iteration ends in a working table, so plans stay short and a lost executor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymix.functions.numbers import zero_if_null
 from staymix.operators.joins import lookup_join
 from staymix.session import shuffle_partitions
 from staymix.sources.scratch import store
 
+_ITERATIONS_IN_STEP = 8
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge followed by its reverse."""
@@ -99,28 +100,32 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, lan
     return nodes.join(scores.drop("lanes"), "node").drop("lanes")
 
 
-def propagate_labels(edges: DataFrame, max_iterations: int = 20, settled_share: float = 0.001) -> DataFrame:
+def propagate_labels(edges: DataFrame, max_iterations: int = 300) -> DataFrame:
     """Find communities in an undirected graph: the `label` of each `node`, which is the id of some node.
 
-    Every node takes the label that weighs most among its neighbours, the least on ties, until at most
-    `settled_share` of them still change. A node also votes for its own label with the weight of its strongest edge,
-    which keeps two nodes from swapping labels for ever.
+    Every node takes the label that weighs most among its neighbours, the least on ties, until none wants to change.
+    It is an error if that takes `max_iterations`. A node also votes for its own label with the weight of its strongest
+    edge, and after the first iterations a changing third of the nodes waits. Both keep neighbours from swapping labels
+    for ever.
     """
     undirected = both_ways(edges).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
     own_votes = undirected.groupBy("source").agg(F.max("weight").alias("weight")).withColumn("target", F.col("source"))
     votes = store(undirected.unionByName(own_votes), "votes")
     labels = votes.filter("source = target").selectExpr("source AS node", "source AS label")
-    for _ in range(max_iterations):
+    for iteration in range(max_iterations):
         support = (
             votes.join(labels, F.col("source") == F.col("node"))
             .groupBy("target", "label")
             .agg((-F.sum("weight")).alias("against"), F.bool_or(F.col("source") == F.col("target")).alias("kept"))
         )
-        winners = support.groupBy("target").agg(F.min(F.struct("against", "label", "kept")).alias("winner"))
-        labels = store(winners.selectExpr("target AS node", "winner.label", "winner.kept"), "labels")
-        if labels.select(zero_if_null(F.avg((~F.col("kept")).cast("int")))).first()[0] <= settled_share:
-            break
-    return labels.select("node", "label")
+        winners = support.groupBy(F.col("target").alias("node")).agg(
+            F.min(F.struct("against", "label", "kept")).alias("winner"), F.max_by("label", "kept").alias("own")
+        )
+        waits = f"{iteration >= _ITERATIONS_IN_STEP} AND pmod(xxhash64(node, {iteration}), 3) = 0"
+        labels = store(winners.selectExpr("node", f"if({waits}, own, winner.label) AS label", "winner.kept"), "labels")
+        if labels.filter("NOT kept").isEmpty():
+            return labels.select("node", "label")
+    raise RuntimeError(f"labels still change after {max_iterations} iterations")
 
 
 def find_communities(edges: DataFrame) -> DataFrame:

@@ -5,29 +5,25 @@ from pyspark.sql import functions as F
 
 from staymix.functions.stay_classes import MOST_POPULAR, STAY_CLASSES, mix_distance
 from staymix.operators.bookings import having
-from staymix.operators.co_booking import distinct_visits, similar_hotels
+from staymix.operators.co_booking import distinct_visits, hotel_markets, similar_hotels
 from staymix.operators.counts import add_up, booking_tallies, sums
-from staymix.operators.graphs import find_communities
 from staymix.operators.joins import lookup_join
 from staymix.sources.scratch import store
 from staymix.sources.tables import Tables
 
 
-def competitive_sets(bookings: DataFrame, neighbours: int = 10) -> DataFrame:
+def competitive_sets(bookings: DataFrame) -> DataFrame:
     """Divide all booked hotels into communities, and compare each hotel's stay mix with that of its community.
 
-    Communities are found among each hotel's most similar neighbours. Similarity is relative to size, so a hotel
-    that everyone books does not pull all others into one set. A hotel that shares too few guests stands alone.
+    The communities are the `hotel_markets`. A hotel that shares no guest stands alone.
 
     Returns:
         `hotel_id`; `set_id`, the set's least hotel id; `set_size`; the hotel's `bookings`; the most popular class of
         each, `hotel_type` and `set_type`; and `mix_distance`, from 0 for the same mix to 1 for no class in common.
     """
-    similar = similar_hotels(distinct_visits(bookings), neighbours)
-    edges = similar.selectExpr("hotel_id AS source", "other_hotel_id AS target", "similarity AS weight")
-    labels = find_communities(edges)
+    labels = hotel_markets(distinct_visits(bookings)).selectExpr("hotel_id", "market AS label")
     mixes = add_up(booking_tallies(having(bookings, "hotel_id")), "hotel_id")
-    hotels = mixes.join(labels.withColumnRenamed("node", "hotel_id"), "hotel_id", "left")
+    hotels = mixes.join(labels, "hotel_id", "left")
     hotels = store(hotels.withColumn("label", F.coalesce("label", "hotel_id")), "hotel-sets")
     sets = (
         hotels.groupBy("label")

@@ -4,54 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.operators.bookings import is_history
-from staymix.operators.co_booking import distinct_visits, similar_hotels
+from staymix.operators.co_booking import distinct_visits, hotel_markets
 from staymix.operators.joins import lookup_join
 from staymix.operators.ordering import running_totals, top_rows
 from staymix.sources.scratch import store
 from staymix.sources.tables import Tables
 
-# Added to a hotel's guests before taking shares of them, so that two guests of three do not outweigh 200 of 400.
-DOUBT = 10
-
 _TIE_GROUPS = 256
 
 
-def _popularity_ranks(visits: DataFrame) -> DataFrame:
-    """Each hotel's `guests` and its `rank` by them, from 1. Ties are spread by hash, as most hotels are small."""
-    sizes = visits.groupBy("hotel_id").agg(F.count("*").alias("guests")).withColumn("one", F.lit(1))
-    tier = F.pmod(F.hash("hotel_id"), F.lit(_TIE_GROUPS)) - F.col("guests") * _TIE_GROUPS
-    ranked = running_totals(sizes, [], ["hotel_id"], tier, "one")
-    return store(ranked.selectExpr("hotel_id", "guests", "running_total AS rank"), "hotel-ranks")
-
-
-def _popular_offers(visits: DataFrame, ranks: DataFrame, count: int) -> DataFrame:
-    """For each user, hotels that include the `count` most popular ones they have not booked.
+def _charts(visits: DataFrame) -> DataFrame:
+    """Each hotel's `rank` by guests, from 1, and its `share` of the visits, in its market's chart and the world's.
 
-    Each of those lies within `count` ranks after the top of the list or after a hotel that the user did book.
+    The world's `chart` is the empty array. Ties are spread by hash, as most hotels are small.
     """
-    near_top = F.when(F.col("rank") < F.col("hotels") + count, F.col("rank")).otherwise(0)
-    starts = visits.join(ranks, "hotel_id").select("user_id", F.explode(F.array(F.lit(0), near_top)).alias("start"))
-    following = F.explode(F.sequence(F.col("start") + 1, F.col("start") + count)).alias("rank")
-    offers = starts.distinct().select("user_id", following).distinct().join(ranks, "rank")
-    users = visits.select(F.count_distinct("user_id")).scalar()
-    return offers.select("user_id", "hotel_id", (F.col("guests") / users).alias("score"))
+    charts = F.explode(F.array(F.array("market"), F.array())).alias("chart")
+    hotels = store(hotel_markets(visits).select("hotel_id", "guests", charts, F.lit(1).alias("one")), "hotel-markets")
+    tier = F.pmod(F.hash("hotel_id"), F.lit(_TIE_GROUPS)) - F.col("guests") * _TIE_GROUPS
+    totals = hotels.groupBy("chart").agg(F.sum("guests").alias("visits"))
+    ranked = lookup_join(running_totals(hotels, ["chart"], ["hotel_id"], tier, "one"), totals, "chart")
+    return store(ranked.selectExpr("chart", "hotel_id", "running_total AS rank", "guests / visits AS share"), "charts")
 
 
-def recommend(bookings: DataFrame, count: int = 5, neighbours: int = 15) -> DataFrame:
+def recommend(bookings: DataFrame, count: int = 5) -> DataFrame:
     """For each user of `bookings`, the `count` best hotels among those that others booked and they did not.
 
-    Each booked hotel votes for its nearest neighbours with the share of its guests who also went there, and the
-    most popular hotels get the share of all guests who went there, so that nobody is left with a short list.
+    A guest is taken to return to each of the `hotel_markets` as often as they have been there, to go anywhere in the
+    world once, and either way to choose a hotel by its share of the visits. The best hotels that they have not booked
+    lie within `count` ranks after the top of a chart or after one that they did book, so only those are scored.
     """
     visits = distinct_visits(bookings)
-    ranks = _popularity_ranks(visits)
-    share = (F.col("shared_guests") / (F.col("guests") + DOUBT)).alias("score")
-    votes = similar_hotels(visits, neighbours).join(ranks, "hotel_id").select("hotel_id", "other_hotel_id", share)
-    related = lookup_join(visits, votes, "hotel_id").selectExpr("user_id", "other_hotel_id AS hotel_id", "score")
-    vetoes = visits.select("user_id", "hotel_id", F.lit(float("-inf")).alias("score"))
-    offers = related.unionByName(_popular_offers(visits, ranks, count)).unionByName(vetoes)
-    scored = offers.groupBy("user_id", "hotel_id").agg(F.sum("score").alias("score")).filter("score > 0")
-    return top_rows(scored, ["user_id"], [F.desc("score"), "hotel_id"], count).select("user_id", "position", "hotel_id")
+    charts = _charts(visits)
+    been = lookup_join(visits, charts, "hotel_id")
+    pull = F.when(F.size("chart") == 0, 1).otherwise(F.count("*")).alias("pull")
+    near_top = F.when(F.col("rank") < F.col("hotels") + count, F.col("rank")).otherwise(0)
+    starts = been.select("user_id", "chart", F.explode(F.array(F.lit(0), near_top)).alias("start")).distinct()
+    starts = lookup_join(starts, been.groupBy("user_id", "chart").agg(pull), ["user_id", "chart"])
+    following = starts.withColumn("rank", F.explode(F.sequence(F.col("start") + 1, F.col("start") + count)))
+    offers = lookup_join(following, charts, ["chart", "rank"])
+    offers = offers.selectExpr("user_id", "hotel_id", "pull * share AS score")
+    vetoes = visits.select("user_id", "hotel_id", F.lit(float("inf")).alias("score"))
+    scored = offers.unionByName(vetoes).groupBy("user_id", "hotel_id").agg(F.max("score").alias("score"))
+    best = top_rows(scored.filter(F.col("score") < float("inf")), ["user_id"], [F.desc("score"), "hotel_id"], count)
+    return best.select("user_id", "position", "hotel_id")
 
 
 def hotel_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staymix.functions.geo import place
+from staymix.operators import co_booking
 from staymix.operators.co_booking import distinct_visits, similar_hotels
 from staymix.operators.graphs import connected_components, page_rank, propagate_labels
 from staymix.operators.joins import tiled_join
@@ -70,6 +71,20 @@ def test_similar_hotels_do_not_depend_on_who_counts_as_an_agency(spark, ordinary
     assert bag(found) == Counter(brute_force.most_similar(guests + agencies, 3))
 
 
+def test_overlapping_agencies_make_few_candidates(spark, monkeypatch):
+    random, stored, store = Random(3), {}, co_booking.store
+    monkeypatch.setattr(co_booking, "store", lambda rows, label: stored.setdefault(label, store(rows, label)))
+    visits = [(agency, hotel) for agency in range(30) for hotel in random.sample(range(600), 300)]
+    found = similar_hotels(distinct_visits(frame(spark, "user_id int, hotel_id bigint", visits)), 5, ordinary_limit=100)
+    assert bag(found.drop("similarity")) == Counter(brute_force.most_similar(visits, 5))
+    assert stored["contenders"].count() < 4 * len(visits)
+
+
+def test_labels_that_have_not_settled_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="still change"):
+        propagate_labels(frame(spark, EDGES, [(n, n + 1, 1) for n in range(9)]), max_iterations=1)
+
+
 @pytest.mark.parametrize("centre", [(48.85, 2.35), (-17.0, 180.0), (89.8, 0.0)])
 def test_nearest_target_in_a_crowded_place(spark, centre):
     random = Random(3)
