@@ -17,9 +17,6 @@ from staymix.sources.tables import Tables
 
 GRAM_LENGTH = 4
 
-# The longest name that is indexed by its variants, whose number grows with the square of the length.
-SHORT_NAME = 60
-
 # Two clusters are compared only if they meet in a grid cell under a token: a substring or a variant of their names.
 MEETING = ["cell", "token"]
 
@@ -52,25 +49,48 @@ def _rarest_grams(heads: DataFrame, max_edits: int) -> DataFrame:
     return rarest.selectExpr("cluster", "gram AS token")
 
 
-def _variants(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Enter each cluster under every text that deleting up to `max_edits` characters leaves of its name.
+def _forks(names: DataFrame) -> DataFrame:
+    """For each name, the `cuts`: positions at which it parts from any other, read from the start or from the end.
+
+    The first edit between two names lies where they part from the start, and the last where they part from the end, or
+    right after the first. A name has few such places however long it is, as each sets some of the others aside.
+    """
+    texts = names.select("name", F.posexplode(F.array("name", F.reverse("name"))).alias("backwards", "text"))
+    letters = texts.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("text") + 1))).selectExpr(
+        "xxhash64(name) AS name_id",
+        "xxhash64(backwards, left(text, at - 1)) AS prefix",
+        "ascii(substr(text, at, 1)) - int(at > length(text)) AS letter",
+        "if(backwards = 1, array(length(text) + 1 - at), array(at, at + 1)) AS cuts",
+    )
+    forks = letters.groupBy("prefix").agg((F.min("letter") < F.max("letter")).alias("forks")).filter("forks")
+    cuts = lookup_join(letters, forks, "prefix", "semi").select("name_id", F.explode("cuts").alias("cut"))
+    cuts = cuts.groupBy("name_id").agg(F.collect_set("cut").alias("cuts"))
+    return names.join(cuts, F.xxhash64("name") == F.col("name_id"), "left").drop("name_id")
+
+
+def name_variants(names: DataFrame, max_edits: int) -> DataFrame:
+    """For each of the distinct names, a `token` for texts that deleting up to `max_edits` characters leaves of it.
 
-    Names within `max_edits` of each other share such a text, and names that share one are at most twice as far apart.
+    Any two of the names within `max_edits` of each other share a token, and names that share one are at most twice as
+    far apart. With two edits at most, only the characters at a name's forks need deleting.
     """
-    variants = entries.withColumn("token", F.col("name")).distinct()
+    anywhere = F.sequence(F.lit(0), F.length("name"))
+    variants = _forks(names) if max_edits <= 2 else names.withColumn("cuts", anywhere)
+    variants = variants.selectExpr("name", "name AS token", "nvl(cuts, array()) AS cuts", "length(name) + 1 AS at")
     for _ in range(max_edits):
-        spread = variants.repartition(shuffle_partitions(entries.sparkSession), F.xxhash64("cluster", "token"))
-        # The position past the end deletes nothing.
-        cut = spread.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("token") + 1)))
-        variants = cut.withColumn("token", F.overlay("token", F.lit(""), "at", 1)).drop("at").distinct()
-    return variants
+        # Characters are deleted from right to left, so that positions stay valid. Position 0 deletes nothing more.
+        further = F.array_append(F.filter("cuts", lambda cut: cut.between(1, F.col("at") - 1)), 0)
+        variants = variants.repartition(shuffle_partitions(names.sparkSession), "token", "at")
+        variants = variants.withColumn("at", F.explode(further))
+        variants = variants.withColumn("token", F.expr("if(at = 0, token, overlay(token, '', at, 1))"))
+    return variants.select("name", F.hex(F.xxhash64("token")).alias("token")).distinct()
 
 
 def _alike_clusters(listings: DataFrame, radius_km: float, max_edits: int, crowd_limit: int) -> DataFrame:
     """Each `cluster` and larger `other` whose names match and which lie close enough that two members might.
 
     Clusters meet under rare substrings. Where even those draw more than `crowd_limit` together, as with numbered
-    flats in one tower, short names meet under their variants instead, which cost more but tell them apart.
+    flats in one tower, they meet under their variants instead, which cost more but tell them apart.
     """
     reach_km = 3 * radius_km
     side_km = side_covering(reach_km)
@@ -79,13 +99,15 @@ def _alike_clusters(listings: DataFrame, radius_km: float, max_edits: int, crowd
     probes = keyed.withColumn("cell", F.explode(cells_around(F.col("place"), side_km)))
     index = keyed.withColumn("cell", cell_of(F.col("place"), side_km))
 
-    is_short = F.length("name") <= SHORT_NAME
-    crowds = index.filter(is_short).groupBy(MEETING).count().filter(F.col("count") > crowd_limit)
+    crowds = index.groupBy(MEETING).count().filter(F.col("count") > crowd_limit)
     if not crowds.isEmpty():
-        short, nearly_short = index.filter(is_short), probes.filter(F.length("name") <= SHORT_NAME + max_edits)
-        uncrowded = index.filter(~is_short).unionByName(lookup_join(short, crowds, MEETING, "anti"))
-        index = uncrowded.unionByName(_variants(lookup_join(short, crowds, MEETING, "semi"), max_edits))
-        probes = probes.unionByName(_variants(lookup_join(nearly_short, crowds, MEETING, "semi"), max_edits))
+
+        def in_crowds(entries: DataFrame) -> DataFrame:
+            return lookup_join(entries, crowds, MEETING, "semi").drop("token").distinct()
+
+        variants = store(name_variants(in_crowds(probes).select("name").distinct(), max_edits), "name-variants")
+        index = lookup_join(index, crowds, MEETING, "anti").unionByName(in_crowds(index).join(variants, "name"))
+        probes = probes.unionByName(in_crowds(probes).join(variants, "name"))
 
     others = index.select(*MEETING, F.struct(*heads.columns).alias("other"))
     return (

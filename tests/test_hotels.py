@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from staymix.plans.hotels.duplicates import group_duplicates
+from staymix.plans.hotels.duplicates import group_duplicates, name_variants
 from staymix.plans.hotels.rivals import competitive_sets
 from tests import brute_force
 from tests.support import bag, bookings_of, frame, sql_rows
@@ -65,6 +65,25 @@ def test_duplicate_groups_among_crowded_misspelled_names(spark, crowd_limit):
     assert bag(group_duplicates(hotels, crowd_limit=crowd_limit)) == groups_by_comparing_all(listings)
 
 
+@pytest.mark.parametrize("max_edits", [1, 2, 3])
+def test_names_within_the_edits_always_share_a_variant(spark, max_edits):
+    random = Random(max_edits)
+    stems = ["".join(random.choices("ab", k=random.randrange(8))) for _ in range(500)]
+    families = [[f"{n}<{stem}>{n}" for stem in stems[n : n + 2]] for n in range(0, 460, 2)] + [stems[460:]]
+    tokens = {name: set() for family in families for name in family}
+    for name, token in name_variants(frame(spark, "name string", zip(tokens)), max_edits).collect():
+        tokens[name].add(token)
+    for one, other in (pair for family in families for pair in combinations(family, 2)):
+        assert tokens[one] & tokens[other] or not brute_force.within_edits(one, other, max_edits)
+
+
+def test_long_numbered_names_meet_in_small_groups(spark):
+    name = "concat('the grand riverside residence and serviced apartments, flat ', id, ' north wing') AS name"
+    sizes = bag(name_variants(spark.range(3000).selectExpr(name), 2), "token").values()
+    assert sum(sizes) < 40 * 3000
+    assert max(sizes) < 3000 / 8
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_flow_rank_matches_plain_iteration(results, folders, tables):
     edges = sql_rows(folders[tables], MOVES)
