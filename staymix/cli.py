@@ -14,7 +14,7 @@ from staymix.functions.stay_classes import MOST_POPULAR
 from staymix.plans.history.reports import backfill_year, write_baseline
 from staymix.plans.intake.compaction import DEFAULT_FILE_BYTES, compact
 from staymix.plans.intake.ingest import ACCEPTED, ingest
-from staymix.session import local_session
+from staymix.session import local_session, prepare
 from staymix.settings import DEFAULTS, Settings
 from staymix.sources.avro import read_avro, stream_avro
 from staymix.sources.filesystem import FileSystem
@@ -174,5 +174,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         spark = local_session(given.cores, {"spark.driver.memory": given.memory})
     else:
         spark = SparkSession.builder.getOrCreate()
+    prepare(spark)
     _protect_inputs(spark, given)
     given.command(spark, given).show(given.show, truncate=False)

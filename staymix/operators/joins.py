@@ -17,18 +17,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how:
     return rows.join(lookup.coalesce(_MORE_THAN_ANY_TABLE_HAS), keys, how)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 500) -> DataFrame:
+def strips_of(rows: DataFrame, key: str, tile_rows: int = 500) -> DataFrame:
+    """For each key, into how many `strips` of about `tile_rows` its rows are cut."""
+    return rows.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias("strips"))
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, tile_rows: int = 500, right_strips: DataFrame | None = None
+) -> DataFrame:
     """Inner join for keys with many distinct rows on both sides.
 
     The output of such a key can be vast while its input is too small for Spark to see as skewed. Each key's pairs
     are therefore cut into tiles of about `tile_rows` by `tile_rows`, and the tiles are dealt out to tasks.
-    Rows are copied only for keys that need several tiles. Both sides are read twice, so pass stored tables.
+    Rows are copied only for keys that need several tiles. Both sides are read twice, so pass stored tables. A right
+    side that is joined again and again can come with its `strips_of`, and is then not counted anew.
     """
-
-    def strips(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias(name))
-
-    grid = strips(left, "_row").join(strips(right, "_column"), key)
+    right_strips = strips_of(right, key, tile_rows) if right_strips is None else right_strips
+    grid = strips_of(left, key, tile_rows).toDF(key, "_row").join(right_strips.toDF(key, "_column"), key)
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
         return (

@@ -16,13 +16,14 @@ def _added(merged: DataFrame) -> DataFrame:
     return merged.withColumns(added).drop(*(f"history_{counter}" for counter in added))
 
 
-def merge_by_window(live: DataFrame, history: DataFrame) -> DataFrame:
+def merge_by_window(live: DataFrame, history: DataFrame, history_strips: DataFrame | None = None) -> DataFrame:
     """One row per live window and history window of the same hotel, with their counters added.
 
     A hotel seen on one side only has no row. Other history columns are kept with the prefix `history_`.
     The result grows with the product of a hotel's windows; `merge_by_hotel` is the form that grows linearly.
+    For `history_strips`, see `tiled_join`.
     """
-    return _added(tiled_join(live, _prefixed(history), "hotel_id"))
+    return _added(tiled_join(live, _prefixed(history), "hotel_id", right_strips=history_strips))
 
 
 def merge_by_hotel(live: DataFrame, totals: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ deduplicated: a hotel-day that was reported twice makes two stays of each bookin
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from staymix.functions.dates import readable_day
 from staymix.operators.bookings import having, in_windows, is_history
 from staymix.operators.counts import add_up, counters_in, history_tallies
 from staymix.operators.joins import lookup_join
 from staymix.settings import DEFAULTS, Settings
-from staymix.sources.scratch import store
+from staymix.sources.dated import DatedTable
 
 READING_KEY = ["hotel_id", "wthr_date"]
 WINDOW_KEY = ["hotel_id", "name", "window_start"]
@@ -30,7 +32,8 @@ def readings(weather: DataFrame) -> DataFrame:
 
 def keyed_like(bookings: DataFrame, weather: DataFrame) -> DataFrame:
     """Add the `wthr_date` that a booking must match: as exact text, or as a day if the weather holds dates."""
-    return bookings.withColumn("wthr_date", F.col("srch_ci").try_cast(weather.schema["wthr_date"].dataType))
+    kind = weather.schema["wthr_date"].dataType
+    return bookings.withColumn("wthr_date", F.col("srch_ci") if kind == StringType() else readable_day("srch_ci"))
 
 
 def join_weather(bookings: DataFrame, weather: DataFrame) -> DataFrame:
@@ -44,11 +47,6 @@ def warm_days(weather: DataFrame, settings: Settings = DEFAULTS, by_name: bool =
     return readings(weather).filter(is_warm(settings)).groupBy(*keys).agg(F.count("*").alias("readings"))
 
 
-def live_warm_days(weather: DataFrame, settings: Settings = DEFAULTS, by_name: bool = False) -> DataFrame:
-    """The `warm_days` that live bookings can match, as a working table that micro-batches need not recompute."""
-    return store(warm_days(weather.filter(~is_history(settings, "wthr_date")), settings, by_name), "warm-days")
-
-
 def on_warm_days(bookings: DataFrame, days: DataFrame) -> DataFrame:
     """The bookings that check in on one of `warm_days`. Each stands for as many stays as it has `readings`."""
     return lookup_join(keyed_like(bookings, days), days, READING_KEY)
@@ -68,6 +66,17 @@ def count_stays(tallies: DataFrame, days: DataFrame, *keys: str) -> DataFrame:
     return add_up(stays.withColumns(weighted), *keys)
 
 
+class LiveWarmDays:
+    """The `warm_days` that live bookings can match, stored once so that a micro-batch reads only its own dates."""
+
+    def __init__(self, weather: DataFrame, settings: Settings = DEFAULTS, by_name: bool = False) -> None:
+        days = warm_days(weather.filter(~is_history(settings, "wthr_date")), settings, by_name)
+        self._days = DatedTable(days, readable_day("wthr_date"), "warm-days")
+
+    def count_stays(self, tallies: DataFrame, *keys: str) -> DataFrame:
+        return count_stays(tallies, self._days.beside(tallies, readable_day("srch_ci")), *keys)
+
+
 def history_windows(bookings: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The counters of history stays per hotel, name and window."""
     tallies = in_windows(history_tallies(bookings, settings), settings)

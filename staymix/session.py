@@ -32,6 +32,7 @@ def local_session(cores: int, options: Mapping[str, str] | None = None) -> Spark
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
+        **_PLANNING,
         **_QUICK_START,
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("staymix")
@@ -39,7 +40,10 @@ def local_session(cores: int, options: Mapping[str, str] | None = None) -> Spark
 
 
 def prepare(spark: SparkSession) -> None:
-    """Set the time zone to UTC, that of every input, and fill in the planner options that the session has left open."""
+    """Set the time zone to UTC, that of every input, and fill in the planner options that the session has left open.
+
+    Only entry points call this: the command line, and a query when it opens its folder of tables.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     _set_where_unset(spark, _PLANNING)
 

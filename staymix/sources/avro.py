@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from staymix.session import prepare
+from staymix.sources.tables import file_stream
 
 # The short name "avro" needs an extra package on the class path; the class itself ships with Spark.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -15,17 +15,10 @@ def read_avro(spark: SparkSession, folder: str, schema: StructType | str | None
     Without `schema`, the layout embedded in the files applies. With it, files of any layout can lie side by side:
     fields match by name, missing ones are null and extra ones are ignored.
     """
-    prepare(spark)
     return spark.read.load(folder, format=AVRO, schema=schema, recursiveFileLookup=True)
 
 
 def stream_avro(spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = None) -> DataFrame:
     """Stream the Avro files that land under a folder. `max_batch_bytes` splits a backlog into micro-batches."""
-    prepare(spark)
     limits = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
-    return spark.readStream.load(folder, format=AVRO, schema=schema, recursiveFileLookup=True, **limits)
-
-
-def replace_avro(rows: DataFrame, folder: str) -> None:
-    """Make `rows` the whole content of an Avro folder."""
-    rows.write.save(folder, format=AVRO, mode="overwrite")
+    return file_stream(spark).load(folder, format=AVRO, schema=schema, recursiveFileLookup=True, **limits)

@@ -1,29 +1,27 @@
 """Outputs that a micro-batch changes exactly once, however often it is retried.
 
-Each batch writes its own `batch=<id>` folder, which counts only once Spark has left its success marker there.
+Each batch writes its own `batch=<id>` folder, which counts only once a success marker has been left there.
 A batch that failed half-way is therefore invisible and is written afresh, and one that finished is not repeated.
-Batch ids come from a stream's checkpoint, so an output and its checkpoint must be kept or discarded together.
+Batch ids come from a stream's checkpoint, so an output remembers its stream and refuses the batches of any other.
 """
 
+import json
+from collections import deque
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staymix.sources.filesystem import FileSystem
-from staymix.sources.scratch import spooled
 
 Folds = Mapping[str, Callable[[str], Column]]
 
 # The id under which a table's starting rows are stored, ahead of a stream's batch 0.
 STARTING_BATCH = -1
 
-# A batch stores a partition of a keyed table either whole, as `whole=<name>`, or as updates only, `patch=<name>`.
-_WHOLE, _PATCH = "whole", "patch"
-
 
 class _CommittedFolder:
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> None:
@@ -33,21 +31,36 @@ class _CommittedFolder:
         self._format = file_format
         self._files = FileSystem(spark, path)
         self._empty = spark.createDataFrame([], self._schema).limit(0)
+        self._written_here: set[int] = set()
 
-    def batches(self) -> dict[int, str]:
-        """The folder of every finished batch, in order of id."""
-        folders = (marker.rpartition("/")[0] for marker in self._files.find(self.path, "batch=*/_SUCCESS"))
-        return dict(sorted((int(folder.rpartition("=")[2]), folder) for folder in folders))
+    def batches(self) -> list[int]:
+        """The id of every finished batch, in order."""
+        markers = self._files.find(self.path, "batch=*/_SUCCESS")
+        return sorted(int(marker.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers)
 
     def has_finished(self, batch_id: int) -> bool:
-        return self._files.is_file(f"{self.path}/batch={batch_id}/_SUCCESS")
+        return self._files.is_file(f"{self._folder(batch_id)}/_SUCCESS")
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id}"
+
+    def _is_new(self, batch_id: int) -> bool:
+        """Whether a batch is still to be written. A stream that lost its checkpoint would take its batches for done."""
+        stream = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if stream and not self._files.is_file(f"{self.path}/_stream-{stream}"):
+            if self._files.find(self.path, "_stream-*"):
+                raise ValueError(f"{self.path} was written under another checkpoint")
+            self._files.write(f"{self.path}/_stream-{stream}", b"")
+        return not self.has_finished(batch_id)
 
-    def _commit(self, batch_id: int, writer: DataFrameWriter) -> None:
-        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
-        writer.save(f"{self.path}/batch={batch_id}", mode="overwrite", **marked)
+    def _save(self, batch_id: int, writer: DataFrameWriter, marked: bool = True) -> None:
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": marked, "partitionOverwriteMode": "static"}
+        writer.save(self._folder(batch_id), mode="overwrite", **options)
+        self._written_here.add(batch_id)
 
     def _load(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.load(folders, self._format, self._schema, mode="FAILFAST") if folders else self._empty
+        options = {"mode": "FAILFAST", "recursiveFileLookup": True}
+        return self._spark.read.load(folders, self._format, self._schema, **options) if folders else self._empty
 
 
 class AppendLog(_CommittedFolder):
@@ -58,26 +71,50 @@ class AppendLog(_CommittedFolder):
 
     def append_with(self, batch_id: int, writer: DataFrameWriter) -> None:
         """Append through a writer that the caller has set up. Its files must be readable in the log's format."""
-        if not self.has_finished(batch_id):
-            self._commit(batch_id, writer)
+        if self._is_new(batch_id):
+            self._save(batch_id, writer)
 
     def read(self, batch_ids: list[int] | None = None) -> DataFrame:
         """The rows of some finished batches, by default of all."""
-        batches = self.batches()
-        return self._load([batches[batch_id] for batch_id in (batches if batch_ids is None else batch_ids)])
+        return self._load([self._folder(batch_id) for batch_id in (self.batches() if batch_ids is None else batch_ids)])
+
+
+class CarriedRows(_CommittedFolder):
+    """The state that each micro-batch hands on to the next, as rows that joins and aggregates can work on."""
+
+    def before(self, batch_id: int) -> DataFrame:
+        return self._load([self._folder(batch_id - 1)] if batch_id else [])
+
+    def hand_on(self, batch_id: int, rows: DataFrame) -> None:
+        if self._is_new(batch_id):
+            self._save(batch_id, rows.write.format(self._format))
+        if batch_id - 2 in self._written_here:
+            self._written_here.remove(batch_id - 2)
+            self._files.remove(self._folder(batch_id - 2))
+
+
+class _Layer(NamedTuple):
+    """What one batch wrote of one partition."""
+
+    part: str
+    batch_id: int
+    size: int
 
 
 class KeyedTable(_CommittedFolder):
     """A Parquet table with one row per key, into which each micro-batch is merged once.
 
-    A merge writes new versions of only the partitions it touches, and readers switch to them all at once.
+    A merge adds its updates as a new layer of the partitions that they fall in, and readers fold the layers. An older
+    layer is rewritten only when the newer ones have grown as large as it is. So a row is rewritten, and a partition
+    has layers, only by the logarithm of the table's size. Each batch records the layers, so a merge lists no others.
 
     Args:
         partition: An expression of the keys with a modest number of values, such as a month or a hash bucket.
-            A partition is the unit of rewriting, not of parallelism: a large one is written by many tasks.
+            A partition is the unit of lookup, not of parallelism: a large one is written by many tasks.
         folds: The aggregate with which each other column combines stored rows and updates; by default their sum.
-        rewrite_every: Rewrite partitions only in every so many batches. The others store just their updates, which
-            readers fold in. This suits a large table whose few updates are scattered over all its partitions.
+        fan_in: The least number of layers that are worth rewriting as one.
+        grace_batches: How long a rewritten layer stays for those still reading it. It is then removed if this
+            object wrote it, and otherwise left to `superseded_folders`.
     """
 
     def __init__(
@@ -88,104 +125,126 @@ class KeyedTable(_CommittedFolder):
         keys: Sequence[str],
         partition: Column,
         folds: Folds | None = None,
-        rewrite_every: int = 1,
+        fan_in: int = 6,
+        grace_batches: int = 12,
     ) -> None:
         super().__init__(spark, path, schema)
         self._keys = list(keys)
         self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
-        self._rewrite_every = rewrite_every
+        self._fan_in, self._grace_batches = fan_in, grace_batches
+        self._retiring: deque[set[_Layer]] = deque()
         values = [name for name in self._schema.fieldNames() if name not in keys]
         self._folds = [(folds or {}).get(name, F.sum)(name).alias(name) for name in values]
 
     def read(self) -> DataFrame:
-        return self._resolved(list(self._layers().values()))
+        layers = self._layers(max(self.batches(), default=STARTING_BATCH) + 1)
+        rows = self._rows(layers)
+        return self.folded(rows) if len(layers) > len({layer.part for layer in layers}) else rows
 
-    def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions in which `rows` fall."""
-        layers = self._layers()
-        return self._resolved([layers[part] for part in self._touched(rows, layers)])
+    def read_beside(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """All rows of the partitions in which `rows` fall, as they stood before a batch."""
+        return self.folded(self._rows(self._touched(rows, self._layers(batch_id))))
+
+    def read_matching(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that have the keys of `rows`, as they stood before a batch. Only their partitions are read."""
+        stored = self._rows(self._touched(rows, self._layers(batch_id)))
+        return self.folded(stored.join(rows.select(self._keys), self._keys, "semi"))
+
+    def folded(self, rows: DataFrame) -> DataFrame:
+        """One row per key, combined as the table would. `rows` may repeat keys and lack columns."""
+        complete = self._empty.unionByName(rows, allowMissingColumns=True)
+        return complete.groupBy(self._keys).agg(*self._folds)
 
     def superseded_folders(self) -> list[str]:
-        """Old versions of partitions. They are kept for readers still using them, and left to a retention job."""
-        current = set(chain(*self._layers().values()))
-        return [folder for folder in self._versions() if folder not in current]
+        """Layers that the table no longer consists of. Those that earlier runs wrote are left to a retention job."""
+        batches = self.batches()
+        current = self._layers(max(batches, default=STARTING_BATCH) + 1)
+        written = (layer for batch_id in batches for layer in self._written_by(batch_id))
+        return [self._place(layer) for layer in written if layer not in current]
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the rows that precede every batch, unless an earlier run already did."""
-        if not self.has_finished(STARTING_BATCH):
-            self._write(STARTING_BATCH, self._folded(rows).withColumn(_WHOLE, self._partition), _WHOLE)
+        self.merge(STARTING_BATCH, rows)
 
     def merge(self, batch_id: int, updates: DataFrame) -> None:
         """Fold `updates` into the table. They may repeat keys and lack columns."""
-        if self.has_finished(batch_id):
-            return
-        updates = self._folded(updates)
-        if (batch_id + 1) % self._rewrite_every:
-            self._write(batch_id, updates.withColumn(_PATCH, self._partition), _PATCH)
-            return
-        layers = self._layers()
-        patched = {part for part, folders in layers.items() if len(folders) > 1}
-        with spooled(self._spark, updates) as news:
-            stale = [folder for part in patched | self._touched(news, layers) for folder in layers[part]]
-            self.replace_partitions(batch_id, self._load(stale).unionByName(news))
+        if self._is_new(batch_id):
+            layers = self._layers(batch_id)
+            due = self._touched(updates, self._outgrown(layers))
+            added = self._write(batch_id, self._rows(due).unionByName(updates, allowMissingColumns=True))
+            self._switch(batch_id, layers, due, added)
 
     def replace_partitions(self, batch_id: int, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions in which they fall."""
-        if self.has_finished(batch_id):
-            return
-        # One shuffle by range both brings equal keys together and gives each task an even share of few partitions.
-        ranged = rows.withColumn(_WHOLE, self._partition).repartitionByRange(_WHOLE, *self._keys)
-        self._write(batch_id, ranged.groupBy(_WHOLE, *self._keys).agg(*self._folds), _WHOLE)
-
-    def _write(self, batch_id: int, rows: DataFrame, kind: str) -> None:
-        self._commit(batch_id, rows.write.format(self._format).partitionBy(kind))
-
-    def _folded(self, rows: DataFrame) -> DataFrame:
-        complete = self._empty.unionByName(rows, allowMissingColumns=True)
-        return complete.groupBy(self._keys).agg(*self._folds)
-
-    def _touched(self, rows: DataFrame, stored: Collection[str]) -> set[str]:
-        """Those of the `stored` partitions in which `rows` fall. Only partition names leave the executors."""
-        if not stored:
-            return set()
-        return {part for (part,) in rows.select(self._partition).distinct().collect()}.intersection(stored)
-
-    def _resolved(self, partitions: list[list[str]]) -> DataFrame:
-        plain = self._load([folders[0] for folders in partitions if len(folders) == 1])
-        patched = [folder for folders in partitions if len(folders) > 1 for folder in folders]
-        return plain.unionByName(self._folded(self._load(patched))) if patched else plain
-
-    def _layers(self) -> dict[str, list[str]]:
-        """The folders that make up each partition: its last whole version and the patches since."""
-        layers: dict[str, list[str]] = {}
-        for folder in self._versions():
-            kind, _, part = folder.rpartition("/")[2].partition("=")
-            layers[part] = [*layers.get(part, []), folder] if kind == _PATCH else [folder]
-        return layers
-
-    def _versions(self) -> list[str]:
-        """The folder of every partition that a finished batch wrote, oldest first."""
-        finished = {folder: batch_id for batch_id, folder in self.batches().items()}
-        batch_of = {folder: folder.rpartition("/")[0] for folder in self._files.find(self.path, "batch=*/*=*")}
-        versions = sorted((finished[batch], folder) for folder, batch in batch_of.items() if batch in finished)
-        return [folder for _, folder in versions]
+        if self._is_new(batch_id):
+            layers, added = self._layers(batch_id), self._write(batch_id, rows)
+            replaced = {layer.part for layer in added}
+            self._switch(batch_id, layers, [layer for layer in layers if layer.part in replaced], added)
+
+    def _layers(self, batch_id: int) -> list[_Layer]:
+        """The layers that made up the table before a batch, oldest first."""
+        latest = next(filter(self.has_finished, range(batch_id - 1, STARTING_BATCH - 1, -1)), None)
+        recorded = [] if latest is None else json.loads(self._files.read(f"{self._folder(latest)}/_layers.json"))
+        return [_Layer(*layer) for layer in recorded]
+
+    def _outgrown(self, layers: list[_Layer]) -> list[_Layer]:
+        """Of each partition, the layers from the oldest one that is no larger than all the newer ones together."""
+        by_part: dict[str, list[_Layer]] = {}
+        for layer in layers:
+            by_part.setdefault(layer.part, []).append(layer)
+        for stack in by_part.values():
+            while stack and stack[0].size > sum(layer.size for layer in stack[1:]):
+                del stack[0]
+        return [layer for stack in by_part.values() if len(stack) >= self._fan_in for layer in stack]
+
+    def _touched(self, rows: DataFrame, layers: list[_Layer]) -> list[_Layer]:
+        """Those of the layers in whose partitions `rows` fall. Only partition names leave the executors."""
+        parts = {part for (part,) in rows.select(self._partition).distinct().collect()} if layers else set()
+        return [layer for layer in layers if layer.part in parts]
+
+    def _place(self, layer: _Layer) -> str:
+        return f"{self._folder(layer.batch_id)}/part={layer.part}"
+
+    def _rows(self, layers: list[_Layer]) -> DataFrame:
+        return self._load([self._place(layer) for layer in layers])
+
+    def _written_by(self, batch_id: int) -> list[_Layer]:
+        folders = self._files.find(self._folder(batch_id), "part=*")
+        return [_Layer(folder.rpartition("=")[2], batch_id, self._files.size(folder)) for folder in folders]
+
+    def _write(self, batch_id: int, rows: DataFrame) -> list[_Layer]:
+        parted = self.folded(rows).withColumn("part", self._partition).hint("rebalance", "part")
+        self._save(batch_id, parted.write.format(self._format).partitionBy("part"), marked=False)
+        return self._written_by(batch_id)
+
+    def _switch(self, batch_id: int, layers: list[_Layer], dropped: Collection[_Layer], added: list[_Layer]) -> None:
+        dropped = set(dropped)
+        current = [layer for layer in layers if layer not in dropped] + added
+        self._files.write(f"{self._folder(batch_id)}/_layers.json", json.dumps(current).encode())
+        self._files.write(f"{self._folder(batch_id)}/_SUCCESS", b"")
+        self._retiring.append({layer for layer in dropped if layer.batch_id in self._written_here})
+        for layer in self._retiring.popleft() if len(self._retiring) > self._grace_batches else ():
+            self._files.remove(self._place(layer))
+            if not self._files.find(self._folder(layer.batch_id), "part=*"):
+                self._written_here.remove(layer.batch_id)
+                self._files.remove(self._folder(layer.batch_id))
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """How to divide a keyed table whose key has no useful order, so that every batch touches every partition.
+    """How to divide a table that is keyed by an id. A table must keep these for life.
 
-    Attributes:
-        count: The number of hash buckets. A table must keep it for life.
-        rewrite_every: As for `KeyedTable`. Raise it where batches are frequent and small beside the table.
+    Runs of `span` consecutive ids take turns among `count` partitions. Where ids are issued in order, a batch then
+    falls in few of them, however long the table has been growing.
     """
 
     count: int = 8
-    rewrite_every: int = 3
+    span: int = 1 << 24
 
     def table(self, spark: SparkSession, path: str, schema: str, key: str, folds: Folds | None = None) -> KeyedTable:
-        bucket = F.pmod(F.xxhash64(key), F.lit(self.count))
-        return KeyedTable(spark, path, schema, [key], bucket, folds, self.rewrite_every)
+        bucket = F.pmod(F.expr(f"{key} div {self.span}"), F.lit(self.count))
+        return KeyedTable(spark, path, schema, [key], bucket, folds)
 
 
-DEFAULT_BUCKETS = Buckets()
+HOTEL_BUCKETS = Buckets()
+BOOKING_BUCKETS = Buckets(count=1024)

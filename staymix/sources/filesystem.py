@@ -5,6 +5,11 @@ import re
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path as a glob pattern that matches only itself."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class FileSystem:
     """Hadoop's file system for a location, so that HDFS, object stores and local disks behave alike."""
 
@@ -24,14 +29,25 @@ class FileSystem:
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths under `folder` that match a glob pattern, in order of name."""
-        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-        matches = self._fs.globStatus(self._path(f"{literal}/{pattern}")) or []
+        matches = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
         return sorted(match.getPath().toString() for match in matches)
 
     def make_folder(self, path: str) -> None:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write(self, path: str, content: bytes) -> None:
         """Create a small file. It must not exist yet."""
         stream = self._fs.create(self._path(path), False)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from staymix.sources.avro import AVRO
 from staymix.sources.filesystem import FileSystem
 from staymix.sources.scratch import scratch_path
+from staymix.sources.tables import file_stream
 
 # How a delivery of each length is named. Names sort in order of time.
 PERIOD_FORMATS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "quarter": "yyyy-QQQ"}
@@ -62,7 +63,7 @@ class Replay:
             self._files.move(self.pending.pop(name), f"{self.folder}/delivery={name}")
 
     def stream(self) -> DataFrame:
-        return self._spark.readStream.load(self.folder, self._format, self._schema, recursiveFileLookup=True)
+        return file_stream(self._spark).load(self.folder, self._format, self._schema, recursiveFileLookup=True)
 
 
 def deliveries(*replays: Replay) -> Iterator[str]:

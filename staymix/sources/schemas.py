@@ -65,6 +65,8 @@ BOOKING_CHANGE = _layout(
 
 WEATHER_READING = _layout(id=_BIGINT, name=_STRING, wthr_date=_STRING, avg_tmpr_c=_DOUBLE)
 
+WEATHER_REVISION = StructType([*_layout(revision_id=_BIGINT), *WEATHER_READING, *_layout(revised_at=_TIMESTAMP)])
+
 
 class SchemaMismatch(ValueError):
     """An input lacks an expected field, or holds it with another type."""

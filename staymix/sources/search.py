@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.sources.committed import AppendLog
@@ -20,6 +20,17 @@ class SearchIndex(Protocol):
         """Everything delivered so far."""
 
 
+def _action_line(operation: str, index: str) -> Column:
+    target = F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id"))
+    return F.to_json(F.struct(target.alias(operation)))
+
+
+def _index_entry(documents: DataFrame, index: str) -> Column:
+    """Both lines that index a document, as one text, so that no file ends between them."""
+    source = F.to_json(F.struct("doc_id", *documents.drop("doc_id").columns), {"ignoreNullFields": "false"})
+    return F.concat_ws("\n", _action_line("index", index), source)
+
+
 class BulkFiles:
     """Bulk-API request files for a named index, for places from which the index itself cannot be reached."""
 
@@ -28,11 +39,7 @@ class BulkFiles:
         self._index = index
 
     def deliver(self, batch_id: int, documents: DataFrame) -> None:
-        target = F.struct(F.lit(self._index).alias("_index"), F.col("doc_id").alias("_id"))
-        action = F.to_json(F.struct(target.alias("index")))
-        source = F.to_json(F.struct("doc_id", *documents.drop("doc_id").columns), {"ignoreNullFields": "false"})
-        # One row holds both lines of an entry, so that no file ends between them.
-        entries = documents.select(F.concat_ws("\n", action, source).alias("value"))
+        entries = documents.select(_index_entry(documents, self._index).alias("value"))
         self.requests.append_with(batch_id, entries.write.format("text").options(**_REQUEST_FILES))
 
     def documents(self, batch_ids: list[int] | None = None) -> DataFrame:
@@ -40,6 +47,29 @@ class BulkFiles:
         return self.requests.read(batch_ids).filter(F.isnotnull("doc_id"))
 
 
+class BulkChanges:
+    """Bulk-API request files that create, update and delete documents of a named index. Send them in order of batch."""
+
+    def __init__(self, spark: SparkSession, folder: str, index: str, schema: str) -> None:
+        lines = f"doc_id string, action string, {schema}, delete struct<_id: string>"
+        self._requests = AppendLog(spark, folder, lines, file_format="json")
+        self._index = index
+
+    def deliver(self, batch_id: int, changes: DataFrame, delivery: str) -> None:
+        """Each row has a `doc_id`, an `action` and the document. Applying a batch twice does no harm."""
+        deletion = _action_line("delete", self._index)
+        entry = F.when(F.col("action") == "delete", deletion).otherwise(_index_entry(changes, self._index))
+        writer = changes.select(entry.alias("value"), F.lit(delivery).alias("delivery")).write.partitionBy("delivery")
+        self._requests.append_with(batch_id, writer.format("text").options(**_REQUEST_FILES))
+
+    def actions(self) -> DataFrame:
+        """Everything delivered so far, with the name of its `delivery`. A deletion has only its `doc_id`."""
+        delivery = F.url_decode(F.url_decode(F.regexp_extract(F.input_file_name(), "delivery=([^/]*)/[^/]*$", 1)))
+        deleted = {"action": F.coalesce("action", F.lit("delete")), "doc_id": F.coalesce("doc_id", "delete._id")}
+        lines = self._requests.read().withColumn("delivery", delivery).withColumns(deleted)
+        return lines.filter(F.isnotnull("doc_id")).drop("delete")
+
+
 class ElasticsearchIndex:
     """A live index, reached from the executors through the elasticsearch-spark connector on the class path."""
 

@@ -4,14 +4,23 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from staymix.session import prepare
 from staymix.sources.filesystem import FileSystem
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader for which no file is too old.
+
+    By default Spark skips, without a word, a file that was modified a week before the newest one it has seen. A file
+    that is moved or restored into a landing folder often was.
+    """
+    return spark.readStream.option("maxFileAge", "1000000d")
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file or folder. Times stored without a zone are taken as UTC."""
-    prepare(spark)
+    """Read a Parquet file or folder. Times stored without a zone are taken in the session's, which should be UTC."""
     table = spark.read.parquet(path)
     zoneless = [name for name, kind in table.dtypes if kind == "timestamp_ntz"]
     return table.withColumns({name: F.col(name).cast("timestamp") for name in zoneless})
@@ -21,7 +30,7 @@ def stream_table(spark: SparkSession, path: str) -> DataFrame:
     """Stream a Parquet file or folder. Whatever it holds when the stream starts is one delivery."""
     # Spark streams only folders and patterns, so a single file is given as a pattern that matches just itself.
     source = f"{path[:-1]}[{path[-1]}]" if FileSystem(spark, path).is_file(path) else path
-    return spark.readStream.schema(read_table(spark, path).schema).parquet(source)
+    return file_stream(spark).schema(read_table(spark, path).schema).parquet(source)
 
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -31,9 +40,10 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 class Tables:
-    """The input tables of a folder that holds each of them as `<name>.parquet`."""
+    """The input tables of a folder that holds each of them as `<name>.parquet`. Every query starts here."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        prepare(spark)
         self._spark = spark
         self._folder = folder
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymix.functions.dates import interval_text, period_start
+from staymix.functions.dates import interval_text, microseconds, period_start
 from staymix.operators.bookings import having, is_family, typed
 from staymix.session import defaulting
 from staymix.settings import DEFAULTS
@@ -19,6 +19,8 @@ from staymix.streaming.windows import StreamClock
 
 HOUR, QUARTER = 3600, 900
 
+_WATERMARK_STEP = timedelta(milliseconds=1)
+
 # Each task joins its own rows into sessions first, so a very busy account reaches its state as a few rows.
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
@@ -93,11 +95,14 @@ def log_sessions(
 
     A session ends once its user has been quiet for longer than `gap`. Until then it holds its counts and the ids of
     its distinct hotels, not its bookings.
+
+    Spark cuts its watermark to whole milliseconds, which would withhold a session that closed within the last one. So
+    the watermark runs a millisecond ahead, and what is returned is held to the exact time of the latest booking.
     """
     clock = StreamClock()
     activity = having(typed(bookings), "user_id").select("user_id", "hotel_id", "srch_children_cnt", "event_time")
     sessions = (
-        clock.watermarked(activity, lateness)
+        clock.watermarked(activity, max(lateness - _WATERMARK_STEP, timedelta(0)))
         .groupBy("user_id", F.session_window("clock", interval_text(gap)))
         .agg(
             F.count("*").alias("bookings"),
@@ -115,7 +120,12 @@ def log_sessions(
     )
     with defaulting(bookings.sparkSession, _MERGE_BEFORE_SHUFFLE):
         append_rows(sessions, folder)
-    return appended_rows(sessions, folder)
+    logged = appended_rows(sessions, folder)
+    if logged.isEmpty():
+        return logged
+    still_open = bookings.sparkSession.read.load(f"{folder}/checkpoint", format="statestore")
+    last_end = still_open.select(F.unix_micros(F.max(clock.event_time("value.session_window.end")))).first()[0]
+    return logged.filter(F.unix_micros("session_end") <= last_end - microseconds(gap + lateness))
 
 
 def stream_demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Amendments and cancellations, which arrive late, repeated and out of order."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +17,15 @@ from staymix.operators.versions import (
     latest_versions,
     record_versions,
 )
-from staymix.sources.committed import DEFAULT_BUCKETS, AppendLog, Buckets
+from staymix.sources.committed import BOOKING_BUCKETS, HOTEL_BUCKETS, Buckets
 from staymix.sources.replay import Replay, deliveries
 from staymix.sources.schemas import BOOKING_CHANGE, BOOKING_CORE, counter_fields
-from staymix.sources.scratch import scratch_path
+from staymix.sources.scratch import scratch_path, spooled
 from staymix.sources.tables import Tables
 from staymix.streaming.runner import for_each_arrival
 
+_DECIDING = {"record": F.max, "change": F.max}
+
 
 class CurrentBookings:
     """A table of bookings as they stand, into which changes are merged.
@@ -31,10 +36,9 @@ class CurrentBookings:
         bookings: The records to start from. They are read only when the table is first made.
     """
 
-    def __init__(self, bookings: DataFrame, folder: str, buckets: Buckets = DEFAULT_BUCKETS) -> None:
+    def __init__(self, bookings: DataFrame, folder: str, buckets: Buckets = BOOKING_BUCKETS) -> None:
         self._checkpoint = f"{folder}/checkpoint"
-        deciding = {"record": F.max, "change": F.max}
-        self._table = buckets.table(bookings.sparkSession, f"{folder}/bookings", VERSIONS_SCHEMA, "id", deciding)
+        self._table = buckets.table(bookings.sparkSession, f"{folder}/bookings", VERSIONS_SCHEMA, "id", _DECIDING)
         self._table.start_from(record_versions(bookings))
 
     def run(self, changes: DataFrame) -> None:
@@ -44,12 +48,12 @@ class CurrentBookings:
         return current_bookings(self._table.read())
 
 
-def net_effect(earlier: DataFrame, news: DataFrame) -> DataFrame:
-    """How each hotel's counters move when the versions in `news`, one row per booking, join the `earlier` ones.
+def net_effect(earlier: DataFrame, news: DataFrame, *keys: str) -> DataFrame:
+    """How the counters per key move when the versions in `news` join the `earlier` ones. Both have one row per booking.
 
     Every booking concerned is taken out as it stood and put back as it now stands.
     """
-    stood = latest_versions(earlier.join(news.select("id"), "id", "semi")).toDF("id", "old_record", "old_change")
+    stood = earlier.toDF("id", "old_record", "old_change")
 
     def entry(sign: int, record: Column, change: Column) -> Column:
         return F.struct(F.lit(sign).alias("sign"), record.alias("record"), change.alias("change"))
@@ -57,31 +61,42 @@ def net_effect(earlier: DataFrame, news: DataFrame) -> DataFrame:
     out = entry(-1, F.col("old_record"), F.col("old_change"))
     back = entry(1, F.greatest("record", "old_record"), F.greatest("change", "old_change"))
     entries = current_bookings(news.join(stood, "id", "left").select("id", F.inline(F.array(out, back))), "sign")
-    counted = tally(classified(having(entries, "hotel_id").filter("status != 'cancelled'")))
+    counted = tally(having(classified(entries.filter("status != 'cancelled'")), *keys))
     signed = counted.withColumns({counter: F.col(counter) * F.col("sign") for counter in STAY_CLASSES.counters})
-    return add_up(signed, "hotel_id")
+    return add_up(signed, *keys)
 
 
-class NetCounts:
-    """Per hotel, the counters of the bookings that stand, kept current from the booking and change streams.
+class BookingJournal:
+    """The deciding record and change of each booking. A change that precedes its booking waits here."""
 
-    A journal holds what each micro-batch said about each booking; a change that precedes its booking waits there.
-    """
+    def __init__(self, spark: SparkSession, path: str, buckets: Buckets = BOOKING_BUCKETS) -> None:
+        self._spark = spark
+        self._table = buckets.table(spark, path, VERSIONS_SCHEMA, "id", _DECIDING)
+
+    @contextmanager
+    def absorbing(self, batch_id: int, versions: DataFrame, *keys: str) -> Iterator[DataFrame]:
+        """Take in a micro-batch, and give its `net_effect`. Only the id ranges that the batch names are read."""
+        with spooled(self._spark, latest_versions(versions)) as news:
+            yield net_effect(self._table.read_matching(news, batch_id), news, *keys)
+            self._table.merge(batch_id, news)
+
+
+class NetCounts:
+    """Per hotel, the counters of the bookings that stand, kept current from the booking and change streams."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: Buckets = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: Buckets = BOOKING_BUCKETS) -> None:
         self._checkpoint = f"{folder}/checkpoint"
-        self._journal = AppendLog(spark, f"{folder}/journal", VERSIONS_SCHEMA)
+        self._journal = BookingJournal(spark, f"{folder}/journal", buckets)
         schema = f"hotel_id bigint, {counter_fields(STAY_CLASSES.counters)}"
-        self._table = buckets.table(spark, f"{folder}/counts", schema, "hotel_id")
+        self._table = HOTEL_BUCKETS.table(spark, f"{folder}/counts", schema, "hotel_id")
 
     def run(self, bookings: DataFrame, changes: DataFrame) -> None:
         """`bookings` is a stream of records stamped with `arrived_at`."""
         for_each_arrival(all_versions(bookings, changes), self._checkpoint, self._absorb)
 
     def _absorb(self, batch_id: int, versions: DataFrame) -> None:
-        self._journal.append(batch_id, latest_versions(versions))
-        earlier = self._journal.read([other for other in self._journal.batches() if other < batch_id])
-        self._table.merge(batch_id, net_effect(earlier, self._journal.read([batch_id])))
+        with self._journal.absorbing(batch_id, versions, "hotel_id") as effect:
+            self._table.merge(batch_id, effect)
 
     def read(self) -> DataFrame:
         return self._table.read().filter(STAY_CLASSES.stays() > 0).select("hotel_id", *stay_mix())

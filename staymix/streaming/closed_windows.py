@@ -7,7 +7,7 @@ from staymix.functions.stay_classes import MOST_POPULAR
 from staymix.operators.bookings import having, in_windows, window_end
 from staymix.operators.counts import live_tallies, stay_mix
 from staymix.operators.merge import merge_by_hotel
-from staymix.operators.stays import WINDOW_KEY, count_stays, live_warm_days
+from staymix.operators.stays import WINDOW_KEY, LiveWarmDays
 from staymix.plans.history.reports import write_baseline
 from staymix.settings import DEFAULTS, Settings
 from staymix.sources.committed import AppendLog
@@ -27,7 +27,7 @@ class FinalCounts:
     def __init__(self, weather: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
         self._settings = settings
         self._checkpoint = f"{folder}/checkpoint"
-        self._warm_days = live_warm_days(weather, settings)
+        self._warm_days = LiveWarmDays(weather, settings)
         schema = "hotel_id bigint, window_start timestamp, stays bigint, closed_in string"
         self._log = AppendLog(weather.sparkSession, f"{folder}/windows", schema)
 
@@ -35,7 +35,7 @@ class FinalCounts:
         """Windows that close during this call are marked with `run_name`."""
 
         def append(batch_id: int, tallies: DataFrame) -> None:
-            closed = count_stays(tallies, self._warm_days, *self.KEY)
+            closed = self._warm_days.count_stays(tallies, *self.KEY)
             counted = closed.select(*self.KEY, self._settings.scheme.stays().alias("stays"))
             self._log.append(batch_id, counted.withColumn("closed_in", F.lit(run_name)))
 
@@ -48,7 +48,7 @@ class FinalCounts:
         """The closed windows whose published count differs from a recount of `bookings`, all that were streamed."""
         tallies = in_windows(having(live_tallies(bookings, self._settings), "hotel_id"), self._settings)
         watermark = tallies.select(F.max("event_time") - F.lit(self._settings.lateness)).scalar()
-        recount = count_stays(tallies, self._warm_days, *self.KEY).filter(window_end(self._settings) <= watermark)
+        recount = self._warm_days.count_stays(tallies, *self.KEY).filter(window_end(self._settings) <= watermark)
         actual = recount.select(*self.KEY, self._settings.scheme.stays().alias("actual_stays"))
         published = self.read().selectExpr(*self.KEY, "stays AS published_stays")
         return published.join(actual, list(self.KEY), "full").fillna(0).filter("published_stays != actual_stays")
@@ -65,7 +65,7 @@ class TotalsFeed:
         self._settings = settings
         self._checkpoint = f"{folder}/checkpoint"
         self._baseline = baseline.select("hotel_id", *settings.scheme.counters)
-        self._warm_days = live_warm_days(weather, settings, by_name=True)
+        self._warm_days = LiveWarmDays(weather, settings, by_name=True)
         schema = f"""
             hotel_id bigint, name string, window_start timestamp, window_end timestamp,
             {counter_fields(settings.scheme.counters)}, {MOST_POPULAR} string
@@ -76,7 +76,7 @@ class TotalsFeed:
         for_each_result(live_window_tallies(bookings, self._settings), self._checkpoint, "append", self._append)
 
     def _append(self, batch_id: int, tallies: DataFrame) -> None:
-        merged = merge_by_hotel(count_stays(tallies, self._warm_days, *WINDOW_KEY), self._baseline)
+        merged = merge_by_hotel(self._warm_days.count_stays(tallies, *WINDOW_KEY), self._baseline)
         shown = merged.select(*WINDOW_KEY, window_end(self._settings), *stay_mix(self._settings.scheme))
         self._log.append(batch_id, shown)
 

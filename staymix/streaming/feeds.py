@@ -9,16 +9,17 @@ from staymix.functions.dates import instant_label
 from staymix.functions.stay_classes import MOST_POPULAR
 from staymix.operators.bookings import window_end
 from staymix.operators.counts import stay_mix
+from staymix.operators.joins import strips_of
 from staymix.operators.merge import merge_by_window
-from staymix.operators.stays import WINDOW_KEY, count_stays, history_windows, live_warm_days
+from staymix.operators.stays import WINDOW_KEY, LiveWarmDays, history_windows
 from staymix.settings import DEFAULTS, Settings
-from staymix.sources.avro import AVRO, read_avro, replace_avro, stream_avro
+from staymix.sources.avro import AVRO, read_avro, stream_avro
 from staymix.sources.committed import AppendLog
-from staymix.sources.filesystem import FileSystem
 from staymix.sources.replay import Replay, land
 from staymix.sources.schemas import BOOKING, counter_fields
 from staymix.sources.scratch import scratch_path, spooled, store
 from staymix.sources.search import BulkFiles, SearchIndex
+from staymix.sources.switched import SwitchedFolder
 from staymix.sources.tables import Tables
 from staymix.streaming.runner import for_each_result
 from staymix.streaming.windows import live_window_tallies
@@ -51,7 +52,8 @@ class LiveFeeds:
         self._spark = history.sparkSession
         self._settings = settings
         self._history = history.select("hotel_id", _window_tag(), *settings.scheme.counters)
-        self._warm_days = live_warm_days(weather, settings, by_name=True)
+        self._history_strips = store(strips_of(history, "hotel_id"), "history-strips")
+        self._warm_days = LiveWarmDays(weather, settings, by_name=True)
 
     @classmethod
     def from_bookings(cls, bookings: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS) -> "LiveFeeds":
@@ -61,10 +63,11 @@ class LiveFeeds:
         """Replace an Avro folder with all windows, open or closed, after each micro-batch. Returns its rows.
 
         No booking is too late and no window is ever forgotten, which suits backfills rather than endless streams.
+        The last snapshot stays readable until the next is complete.
         """
-        FileSystem(self._spark, folder).make_folder(folder)
-        self._run(bookings, checkpoint, "complete", lambda _, rows: replace_avro(rows.drop("doc_id"), folder))
-        return read_avro(self._spark, folder, feed_schema(self._settings))
+        snapshot = SwitchedFolder(self._spark, folder, feed_schema(self._settings), AVRO)
+        self._run(bookings, checkpoint, "complete", lambda _, rows: snapshot.replace(rows.drop("doc_id")))
+        return snapshot.read()
 
     def run_console(self, bookings: DataFrame, checkpoint: str, folder: str, shown: int = 20) -> DataFrame:
         """Print the first rows of each batch of closed windows, and log all of them. Returns the log's rows."""
@@ -85,7 +88,7 @@ class LiveFeeds:
 
     def _run(self, bookings: DataFrame, checkpoint: str, mode: str, publish: Callable[[int, DataFrame], None]) -> None:
         def merge_and_publish(batch_id: int, tallies: DataFrame) -> None:
-            with spooled(self._spark, count_stays(tallies, self._warm_days, *WINDOW_KEY)) as live:
+            with spooled(self._spark, self._warm_days.count_stays(tallies, *WINDOW_KEY)) as live:
                 publish(batch_id, self._documents(live))
 
         for_each_result(live_window_tallies(bookings, self._settings), checkpoint, mode, merge_and_publish)
@@ -101,7 +104,8 @@ class LiveFeeds:
             *self._settings.scheme.counters,
         )
         doc_id = F.concat_ws(":", "hotel_id", "tag", "history_tag").alias("doc_id")
-        merged = merge_by_window(labelled, self._history)
+        concerned = self._history.join(live.select("hotel_id").distinct(), "hotel_id", "semi")
+        merged = merge_by_window(labelled, concerned, self._history_strips)
         return merged.select(doc_id, "name", *stay_mix(self._settings.scheme, "int"), "start", "end")
 
 

@@ -7,9 +7,9 @@ from staymix.functions.dates import month_label
 from staymix.functions.stay_classes import StayScheme
 from staymix.operators.bookings import having
 from staymix.operators.counts import live_tallies, stay_mix
-from staymix.operators.stays import count_stays, history_totals, live_warm_days
+from staymix.operators.stays import LiveWarmDays, history_totals
 from staymix.settings import DEFAULTS, Settings
-from staymix.sources.committed import DEFAULT_BUCKETS, AppendLog, Buckets
+from staymix.sources.committed import HOTEL_BUCKETS, AppendLog, Buckets
 from staymix.sources.replay import Replay, deliveries
 from staymix.sources.schemas import BOOKING_CORE, counter_fields
 from staymix.sources.scratch import scratch_path, spooled
@@ -29,12 +29,12 @@ class RunningTotals:
         baseline: DataFrame,
         weather: DataFrame,
         folder: str,
-        buckets: Buckets = DEFAULT_BUCKETS,
+        buckets: Buckets = HOTEL_BUCKETS,
         settings: Settings = DEFAULTS,
     ) -> None:
         self.settings = settings
         self.checkpoint = f"{folder}/checkpoint"
-        self._warm_days = live_warm_days(weather, settings)
+        self._warm_days = LiveWarmDays(weather, settings)
         schema = f"hotel_id bigint, live_stays bigint, {counter_fields(settings.scheme.counters)}"
         self.table = buckets.table(weather.sparkSession, f"{folder}/totals", schema, "hotel_id")
         self.table.start_from(baseline.selectExpr("hotel_id", "0L AS live_stays", *settings.scheme.counters))
@@ -46,7 +46,7 @@ class RunningTotals:
 
     def gains(self, tallies: DataFrame, *keys: str) -> DataFrame:
         """What a micro-batch of `tallies` adds to each hotel."""
-        counted = count_stays(tallies, self._warm_days, "hotel_id", *keys)
+        counted = self._warm_days.count_stays(tallies, "hotel_id", *keys)
         return counted.withColumn("live_stays", self.settings.scheme.stays())
 
     def run(self, bookings: DataFrame) -> None:
@@ -94,8 +94,8 @@ class LeaderWatch:
     def _compare_and_add(self, batch_id: int, tallies: DataFrame) -> None:
         table = self._totals.table
         with spooled(self._spark, self._totals.gains(tallies, "delivery")) as gains:
-            # Events go first: once the totals have moved on, a retry could no longer tell what changed.
-            self._events.append(batch_id, leader_changes(table.read_beside(gains), gains, self._totals.settings.scheme))
+            before = table.read_matching(gains, batch_id)
+            self._events.append(batch_id, leader_changes(before, gains, self._totals.settings.scheme))
             table.merge(batch_id, gains)
 
     def read(self) -> DataFrame:

@@ -12,7 +12,7 @@ from staymix.functions.stay_classes import STAY_CLASSES
 from staymix.operators.bookings import having, in_windows, window_end
 from staymix.operators.counts import booking_tallies, live_tallies, stay_mix
 from staymix.operators.ordering import top_rows
-from staymix.operators.stays import WINDOW_KEY, count_stays, live_warm_days
+from staymix.operators.stays import WINDOW_KEY, LiveWarmDays
 from staymix.settings import DEFAULTS, Settings
 from staymix.sources.committed import KeyedTable
 from staymix.sources.replay import Replay, deliveries
@@ -26,13 +26,13 @@ class WindowCounts:
     """Live stay counts per hotel, name and window, current after every micro-batch.
 
     Args:
-        partition_by: "day" or "month": the stretch of event time that a change causes to be rewritten.
+        partition_by: "day" or "month": the stretch of event time that one partition of the table holds.
     """
 
     def __init__(self, weather: DataFrame, folder: str, partition_by: str, settings: Settings = DEFAULTS) -> None:
         self._settings = settings
         self._checkpoint = f"{folder}/checkpoint"
-        self._warm_days = live_warm_days(weather, settings, by_name=True)
+        self._warm_days = LiveWarmDays(weather, settings, by_name=True)
         self._table = KeyedTable(
             weather.sparkSession,
             f"{folder}/counts",
@@ -47,7 +47,7 @@ class WindowCounts:
         for_each_arrival(narrow, self._checkpoint, self._add)
 
     def _add(self, batch_id: int, tallies: DataFrame) -> None:
-        self._table.merge(batch_id, count_stays(tallies, self._warm_days, *WINDOW_KEY))
+        self._table.merge(batch_id, self._warm_days.count_stays(tallies, *WINDOW_KEY))
 
     def read(self) -> DataFrame:
         mix = stay_mix(self._settings.scheme, "int")
@@ -55,7 +55,7 @@ class WindowCounts:
 
 
 class CheckInCounts:
-    """Bookings per hotel, check-in day and class. A run reads only new files and rewrites only their months."""
+    """Bookings per hotel, check-in day and class. A run reads only new files and writes only to their months."""
 
     KEY = ("hotel_id", "check_in")
 
@@ -94,12 +94,12 @@ class Leaderboard:
         self._size = size
         self._settings = settings
         self._checkpoint = f"{folder}/checkpoint"
-        self._warm_days = live_warm_days(weather, settings)
+        self._warm_days = LiveWarmDays(weather, settings)
         schema, keys = "day date, hotel_id bigint, cnt_stays bigint", ["day", "hotel_id"]
         partition = period_start("day", partition_by)
         self._counts = KeyedTable(self._spark, f"{folder}/counts", schema, keys, partition)
-        board_schema, board_keys = f"{schema}, position int", [*keys, "position"]
-        self._board = KeyedTable(self._spark, f"{folder}/board", board_schema, board_keys, partition)
+        greatest = {"cnt_stays": F.max, "position": F.max}
+        self._board = KeyedTable(self._spark, f"{folder}/board", f"{schema}, position int", keys, partition, greatest)
 
     def run(self, bookings: DataFrame) -> None:
         timed = having(live_tallies(bookings, self._settings), "event_time")
@@ -107,9 +107,12 @@ class Leaderboard:
         for_each_arrival(tallies, self._checkpoint, self._add)
 
     def _add(self, batch_id: int, tallies: DataFrame) -> None:
-        with spooled(self._spark, count_stays(tallies, self._warm_days, "day", "hotel_id")) as gains:
+        with spooled(self._spark, self._warm_days.count_stays(tallies, "day", "hotel_id")) as gains:
             self._counts.merge(batch_id, gains)
-            leaders = top_rows(self._counts.read_beside(gains), ["day"], [F.desc("cnt_stays"), "hotel_id"], self._size)
+            # Counts only grow, so a new leader either led before or has just gained.
+            risen = self._counts.read_matching(gains, batch_id + 1)
+            contenders = self._board.folded(risen.union(self._board.read_beside(gains, batch_id).drop("position")))
+            leaders = top_rows(contenders, ["day"], [F.desc("cnt_stays"), "hotel_id"], self._size)
             self._board.replace_partitions(batch_id, leaders)
 
     def read(self) -> DataFrame:

@@ -10,9 +10,10 @@ from staymix.operators.stays import is_warm, readings
 from staymix.operators.temperatures import HOTEL_DAY, daily_temperatures, ranked_revisions, revised_temperature
 from staymix.settings import DEFAULTS, Settings
 from staymix.sources.committed import AppendLog, KeyedTable
+from staymix.sources.dated import DatedTable
 from staymix.sources.replay import Replay, deliveries, period_of
 from staymix.sources.schemas import BOOKING_CORE, WEATHER_READING, counter_fields
-from staymix.sources.scratch import scratch_path, store
+from staymix.sources.scratch import scratch_path
 from staymix.sources.tables import Tables, read_table
 from staymix.streaming.runner import for_each_arrival, for_each_result
 
@@ -51,15 +52,15 @@ class AwaitedWeatherCounts:
 
 def judge_deliveries(check_ins: DataFrame, temperatures: DataFrame, revisions: DataFrame, floor_c: float) -> DataFrame:
     """Per `month` of delivery and hotel, count check-ins by their temperature as revised up to that month."""
+    counted = check_ins.groupBy("month", *HOTEL_DAY).count()
     deciding = (
         ranked_revisions(revisions)
+        .join(counted, HOTEL_DAY, "semi")
         .groupBy(*HOTEL_DAY, F.trunc("revision.revised_at", "month").alias("issued"))
         .agg(F.max("revision").alias("revision"))
     )
     judged = (
-        check_ins.groupBy("month", *HOTEL_DAY)
-        .count()
-        .join(temperatures, HOTEL_DAY, "left")
+        counted.join(temperatures, HOTEL_DAY, "left")
         .join(deciding, HOTEL_DAY, "left")
         .groupBy("month", *HOTEL_DAY, "count", "avg_tmpr_c")
         .agg(F.max(F.when(F.col("issued") <= F.col("month"), F.col("revision"))).alias("revision"))
@@ -84,7 +85,7 @@ class RefreshedWeatherCounts:
         self._revisions_path = revisions_path
         self._checkpoint = f"{folder}/checkpoint"
         outside_history = daily_temperatures(weather).filter(F.year("day") != int(settings.history_year))
-        self._temperatures = store(outside_history, "temperatures")
+        self._temperatures = DatedTable(outside_history, F.col("day"), "temperatures")
         schema = "delivery string, hotel_id bigint, bookings bigint, with_weather bigint, warm bigint"
         self._log = AppendLog(self._spark, f"{folder}/deliveries", schema)
 
@@ -97,7 +98,8 @@ class RefreshedWeatherCounts:
 
     def _judge(self, batch_id: int, check_ins: DataFrame) -> None:
         revisions = read_table(self._spark, self._revisions_path)
-        self._log.append(batch_id, judge_deliveries(check_ins, self._temperatures, revisions, self._settings.floor_c))
+        temperatures = self._temperatures.beside(check_ins, F.col("day"))
+        self._log.append(batch_id, judge_deliveries(check_ins, temperatures, revisions, self._settings.floor_c))
 
     def read(self) -> DataFrame:
         return self._log.read()

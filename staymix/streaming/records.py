@@ -7,21 +7,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymix.functions.dates import interval_text, microseconds, readable_time
-from staymix.operators.bookings import having, is_live
+from staymix.functions.dates import interval_text, readable_day, readable_time, slot_of
+from staymix.operators.bookings import having, is_history, is_live
+from staymix.operators.stays import is_warm
 from staymix.operators.versions import cancellations
 from staymix.plans.history.facts import describe_stays
 from staymix.settings import DEFAULTS, Settings
 from staymix.sources.avro import AVRO
+from staymix.sources.committed import AppendLog
+from staymix.sources.dated import DatedTable
 from staymix.sources.replay import Replay, deliveries
-from staymix.sources.schemas import BOOKING, BOOKING_CHANGE, BOOKING_CORE
+from staymix.sources.schemas import BOOKING, BOOKING_CHANGE, BOOKING_CORE, WEATHER_READING
 from staymix.sources.scratch import scratch_path
 from staymix.sources.tables import Tables
-from staymix.streaming.runner import append_rows, appended_rows
+from staymix.streaming.runner import append_rows, appended_rows, for_each_arrival
 
 
 def live_stays(bookings: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each live booking of a stream with its check-in weather, length and class. This keeps no state."""
+    """Each live booking with its check-in weather, length and class. `bookings` may be a stream; no state is kept."""
     return describe_stays(bookings.filter(is_live(settings)), weather, settings).select(
         "e_id",
         "hotel_id",
@@ -34,6 +37,33 @@ def live_stays(bookings: DataFrame, weather: DataFrame, settings: Settings = DEF
     )
 
 
+class LiveFacts:
+    """A folder of `live_stays`. Each micro-batch meets only the weather of its own check-in dates."""
+
+    def __init__(self, weather: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
+        self._settings = settings
+        self._checkpoint = f"{folder}/checkpoint"
+        matchable = weather.filter(is_warm(settings) & ~is_history(settings, "wthr_date"))
+        self._weather = DatedTable(matchable.select(WEATHER_READING.names), readable_day("wthr_date"), "warm-readings")
+        schema = """
+            e_id bigint, hotel_id bigint, name string, avg_tmpr_c double, with_children int, event_time timestamp,
+            stay_duration int, customer_preferences string
+        """
+        self._log = AppendLog(weather.sparkSession, f"{folder}/stays", schema)
+
+    def run(self, bookings: DataFrame) -> None:
+        live = bookings.filter(is_live(self._settings))
+        narrow = live.select("id", "hotel_id", "date_time", "srch_ci", "srch_co", "srch_children_cnt")
+        for_each_arrival(narrow, self._checkpoint, self._append)
+
+    def _append(self, batch_id: int, bookings: DataFrame) -> None:
+        weather = self._weather.beside(bookings, readable_day("srch_ci"))
+        self._log.append(batch_id, live_stays(bookings, weather, self._settings))
+
+    def read(self) -> DataFrame:
+        return self._log.read()
+
+
 def _thinned(stream: DataFrame) -> DataFrame:
     """Drop the copies that lie close together in the input, without shuffling.
 
@@ -89,7 +119,7 @@ def quick_cancellations(
 
     def timed(rows: DataFrame, moment: str) -> DataFrame:
         thinned = _thinned(having(rows, "booking_id", moment))
-        slotted = thinned.withColumn("slot", F.floor(F.unix_micros(moment) / microseconds(within)))
+        slotted = thinned.withColumn("slot", slot_of(moment, within))
         return slotted if lateness is None else slotted.withWatermark(moment, interval_text(lateness))
 
     made = bookings.select(F.col("id").alias("booking_id"), "hotel_id", readable_time("date_time").alias("booked_at"))
@@ -119,7 +149,10 @@ def stream_stay_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact folder of live stays, enriched and classified as their bookings arrived."""
     tables = Tables(spark, data_dir)
     replay = Replay.by_arrival(tables.bookings, BOOKING_CORE, "quarter")
-    return _replayed(lambda stream: live_stays(stream, tables.hotel_weather), scratch_path(spark, "live-stays"), replay)
+    job = LiveFacts(tables.hotel_weather, scratch_path(spark, "live-stays"))
+    for _ in deliveries(replay):
+        job.run(replay.stream())
+    return job.read()
 
 
 def stream_dedup_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

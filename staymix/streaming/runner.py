@@ -54,6 +54,9 @@ def _drain(stream: DataFrame, checkpoint: str, sink: Callable[[DataStreamWriter]
 
 def append_rows(stream: DataFrame, folder: str) -> None:
     """Append a stream's rows, each exactly once, to the Parquet table of the job that works in `folder`."""
+    files = FileSystem(stream.sparkSession, folder)
+    if not files.is_file(f"{folder}/checkpoint/metadata") and files.find(folder, "rows/_spark_metadata/*"):
+        raise ValueError(f"{folder}/rows was written under another checkpoint")
     _drain(stream, f"{folder}/checkpoint", lambda writer: writer.format("parquet").option("path", f"{folder}/rows"))
 
 

@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from staymix.operators.counts import live_tallies
 from staymix.operators.joins import lookup_join, tiled_join
 from staymix.operators.ordering import top_rows
-from staymix.operators.stays import history_windows
+from staymix.operators.stays import LiveWarmDays, history_windows
 from staymix.plans.history.facts import describe_stays
 from staymix.sources.scratch import store
 from staymix.sources.tables import Tables
-from tests.support import executed_plan, mild_weather
+from tests.support import bookings_of, executed_plan, mild_weather
 
 
 def test_the_history_job_prunes_and_filters_at_the_scans_and_stays_in_the_jvm(spark, folders):
@@ -58,3 +59,12 @@ def test_the_pairs_of_one_key_are_spread_over_many_tasks(cramped_spark):
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(1000, numPartitions=4).withColumn("k", F.col("id") % 2)
     assert re.search(r"WindowGroupLimit .* 3, Partial", executed_plan(top_rows(rows, ["k"], ["id"], 3)))
+
+
+def test_a_micro_batch_opens_only_the_weather_of_its_own_dates(cramped_spark):
+    weather = cramped_spark.range(100).selectExpr(
+        "1L AS id", "'Inn' AS name", "string(date'2017-01-01' + int(id)) AS wthr_date", "5D AS avg_tmpr_c"
+    )
+    stays = LiveWarmDays(weather).count_stays(live_tallies(bookings_of(cramped_spark, {})), "hotel_id")
+    assert re.search(r"PartitionFilters: \[.*week#\d+L = 2453", executed_plan(stays))
+    assert stays.first().cnt_short_stay == 1

@@ -2,22 +2,27 @@
 
 import gzip
 import json
+import os
+import time
 from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from staymix.session import defaulting
-from staymix.sources.avro import read_avro, replace_avro, stream_avro
+from staymix.sources import switched
+from staymix.sources.avro import AVRO, read_avro, stream_avro
 from staymix.sources.committed import AppendLog, KeyedTable
 from staymix.sources.filesystem import FileSystem
 from staymix.sources.replay import Replay, deliveries, land
 from staymix.sources.schemas import BOOKING, STAMPED_BOOKING, SchemaMismatch, require_fields
 from staymix.sources.scratch import scratch_path, shared_root, spooled
 from staymix.sources.search import BulkFiles, ElasticsearchIndex
-from staymix.sources.tables import Tables, stream_table
+from staymix.sources.tables import Tables, read_table, stream_table
 from staymix.streaming.runner import append_rows, appended_rows, for_each_arrival
 from tests.support import Landing, assert_same_rows, bag, bookings_of, frame
 
@@ -40,9 +45,61 @@ def test_avro_keeps_every_value(spark, folders):
 
 
 def test_replacing_an_avro_folder_leaves_nothing_of_the_old_rows(spark, tmp_path):
-    replace_avro(spark.range(5), str(tmp_path))
-    replace_avro(spark.range(1), str(tmp_path))
+    folder = switched.SwitchedFolder(spark, str(tmp_path), "id bigint", AVRO)
+    assert folder.read().isEmpty()
+    folder.replace(spark.range(5))
+    folder.replace(spark.range(1))
     assert bag(read_avro(spark, str(tmp_path))) == {(0,): 1}
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_a_failed_replacement_leaves_the_last_content_readable(spark, tmp_path):
+    folder = switched.SwitchedFolder(spark, str(tmp_path), "id bigint", AVRO)
+    folder.replace(spark.range(1))
+    with pytest.raises(SparkRuntimeException, match="disk full"):
+        folder.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('disk full')) AS id"))
+    assert bag(folder.read()) == bag(read_avro(spark, str(tmp_path))) == {(0,): 1}
+
+
+def test_content_from_an_earlier_run_is_hidden_but_not_removed(spark, tmp_path, monkeypatch):
+    folder = switched.SwitchedFolder(spark, str(tmp_path), "id bigint", AVRO)
+    folder.replace(spark.range(5))
+    monkeypatch.setattr(switched, "_written_by_this_process", set())
+    folder.replace(spark.range(1))
+    assert bag(read_avro(spark, str(tmp_path))) == {(0,): 1}
+    assert len(folder.superseded_folders()) == 1
+
+
+def test_a_file_that_lands_with_an_old_modification_time_is_streamed(spark, tmp_path):
+    landing = Landing(spark, tmp_path / "in")
+    assert batch_sizes(landing.receive(bookings_of(spark, {})), tmp_path / "job") == [1]
+    seen = set(tmp_path.glob("in/*.avro"))
+    landing.receive(bookings_of(spark, {}, {}))
+    a_month_ago = time.time() - 30 * 86_400
+    for file in set(tmp_path.glob("in/*.avro")) - seen:
+        os.utime(file, (a_month_ago, a_month_ago))
+    assert batch_sizes(landing.stream(), tmp_path / "job") == [2]
+
+
+def test_reading_leaves_the_session_alone(spark, folders):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    read_table(session, f"{folders['awkward']}/bookings.parquet")
+    assert session.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
+def test_outputs_refuse_a_stream_that_has_lost_its_checkpoint(spark, tmp_path):
+    stream = Landing(spark, tmp_path / "in").receive(bookings_of(spark, {})).selectExpr("1 AS k", "id AS n")
+    log, table = AppendLog(spark, str(tmp_path / "log"), COUNTS), counts_table(spark, tmp_path / "table")
+    for name, write in {"log": log.append, "table": table.merge}.items():
+        for_each_arrival(stream, str(tmp_path / f"{name}-checkpoint"), write)
+        with pytest.raises(StreamingQueryException, match="another checkpoint"):
+            for_each_arrival(stream, str(tmp_path / f"{name}-afresh"), write)
+
+    append_rows(stream, str(tmp_path / "job"))
+    (tmp_path / "job" / "checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        append_rows(stream, str(tmp_path / "job"))
 
 
 def test_files_of_other_layouts_are_matched_by_field_name(spark, tmp_path):
@@ -121,9 +178,9 @@ def test_a_log_takes_each_batch_once_and_hides_unfinished_ones(spark, tmp_path):
     assert bag(log.read(), "k") == {(1,): 1, (4,): 1}
 
 
-@pytest.mark.parametrize("rewrite_every", [1, 3])
-def test_a_keyed_table_is_current_after_every_merge_and_ignores_replays(spark, tmp_path, rewrite_every):
-    table = counts_table(spark, tmp_path, rewrite_every=rewrite_every)
+@pytest.mark.parametrize("fan_in", [2, 6])
+def test_a_keyed_table_is_current_after_every_merge_and_ignores_replays(spark, tmp_path, fan_in):
+    table = counts_table(spark, tmp_path, fan_in=fan_in)
     expected = Counter({1: 100, 11: 100})
     table.start_from(frame(spark, COUNTS, expected.items()))
     for batch_id, keys in zip([0, 1, 2, 10], [[1, 1, 2, None], [21, None], [11], [1, 21]]):
@@ -136,12 +193,29 @@ def test_a_keyed_table_is_current_after_every_merge_and_ignores_replays(spark, t
     assert bag(reopened.read()) == Counter(expected.items())
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    table = counts_table(spark, tmp_path)
+def test_a_merge_writes_only_its_own_rows_and_rewrites_only_partitions_it_touches(spark, tmp_path):
+    table = counts_table(spark, tmp_path, fan_in=3)
     table.start_from(frame(spark, COUNTS, [(1, 1), (11, 1), (21, 1)]))
-    table.merge(0, frame(spark, COUNTS, [(12, 1)]))
-    assert [folder.name for folder in tmp_path.glob("batch=0/*=*")] == ["whole=1"]
-    assert [Path(folder).parts[-2:] for folder in table.superseded_folders()] == [("batch=-1", "whole=1")]
+    for batch_id, keys in enumerate([[2, 12], [3, 13], [14]]):
+        counts_table(spark, tmp_path, fan_in=3).merge(batch_id, frame(spark, COUNTS, [(key, 1) for key in keys]))
+    assert bag(spark.read.parquet(str(tmp_path / "batch=1")), "k") == Counter(zip([3, 13]))
+    assert bag(spark.read.parquet(str(tmp_path / "batch=2")), "k") == Counter(zip([11, 12, 13, 14]))
+    superseded = [Path(folder).parts[-2:] for folder in table.superseded_folders()]
+    assert superseded == [(f"batch={batch_id}", "part=1") for batch_id in (-1, 0, 1)]
+
+
+def test_small_merges_cost_the_same_however_large_and_old_the_table_is(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["k"], F.lit(0), fan_in=3, grace_batches=2)
+    table.start_from(spark.range(200_000).selectExpr("int(id) AS k", "1L AS n"))
+    listed, written, find = [], [], FileSystem.find
+    monkeypatch.setattr(FileSystem, "find", lambda *given: listed.append(found := find(*given)) or found)
+    for batch_id in range(30):
+        table.merge(batch_id, frame(spark, COUNTS, [(batch_id * 1000 + key, 1) for key in range(5)]))
+        written.append(sum(pq.read_metadata(file).num_rows for file in tmp_path.glob(f"batch={batch_id}/*/*.parquet")))
+    assert max(written) <= 30 * 5
+    assert max(map(len, listed)) == 1
+    assert len(list(tmp_path.glob("batch=*"))) < 10
+    assert tuple(table.read().selectExpr("count(*)", "sum(n)").first()) == (200_000, 200_150)
 
 
 def test_an_interrupted_merge_is_invisible_and_counts_once_when_repeated(spark, tmp_path):
