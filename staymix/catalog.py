@@ -5,21 +5,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from staymix.plans.demand import flows, lead_times, occupancy
-from staymix.plans.estimates import guest_counts, travel
-from staymix.plans.guests import anomalies, habits, itineraries
+from staymix.plans.estimates import confidence, guest_counts, travel
+from staymix.plans.guests import anomalies, habits, itineraries, retention
 from staymix.plans.history import cleaned, facts, fanout, reports, sensitivity
 from staymix.plans.hotels import duplicates, flow_rank, rivals
 from staymix.plans.intake import compaction, dedup, ingest, lateness, quality
 from staymix.plans.mix import breakdowns, custom_bands, leaders, moves, time_series
 from staymix.plans.models import classifiers, forecast, patterns, recommendations, regression, segments
-from staymix.plans.weather import lookups, losses, revisions, timelines
+from staymix.plans.weather import lookups, losses, outliers, revisions, timelines
 from staymix.streaming import (
     activity,
     amendments,
     closed_windows,
     feeds,
     full_run,
+    horizons,
     hotel_totals,
+    index_sync,
     live_counts,
     live_weather,
     records,
@@ -46,6 +48,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         closed_windows.history_merge_totals,
         closed_windows.stream_late_data,
         closed_windows.closed_window_corrections,
+        index_sync.search_index_sync,
     ),
     "Live tables": (
         live_counts.stream_stay_counts,
@@ -60,7 +63,9 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
     "Live events": (
         records.stream_stay_facts,
         records.stream_dedup_bookings,
+        horizons.stream_dedup_within_horizon,
         records.stream_quick_cancellations,
+        horizons.stream_quick_cancellations_bounded,
         hotel_totals.stream_leader_changes,
         activity.stream_demand_surges,
         activity.stream_user_sessions,
@@ -87,6 +92,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         lookups.nearest_hotel_weather,
         losses.repeated_reading_audit,
         losses.weather_recovery_options,
+        outliers.suspect_weather_readings,
     ),
     "Stay mix": (
         breakdowns.stay_mix_by_temperature,
@@ -113,6 +119,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         itineraries.overlapping_stays,
         itineraries.guest_trips,
         anomalies.unusual_accounts,
+        retention.guest_data_expiry,
     ),
     "Hotels": (
         duplicates.duplicate_hotel_groups,
@@ -125,6 +132,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         guest_counts.approx_guest_overlap,
         travel.approx_distance_quantiles,
         travel.heavy_hitter_routes,
+        confidence.popular_class_confidence,
     ),
     "Models": (
         classifiers.stay_class_model,

@@ -1,13 +1,18 @@
 """What loading and archiving leave on disk."""
 
+import os
 from collections import Counter
+from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
+from staymix.plans.guests.retention import RetainedBookings
 from staymix.plans.intake.compaction import compact
 from staymix.plans.intake.dedup import latest_records
 from staymix.plans.intake.ingest import ingest
 from staymix.plans.intake.quality import channel_coverage
+from staymix.plans.intake.recovery import LandingLoader, verdict_on
 from staymix.sources.avro import read_avro
 from staymix.sources.replay import land, period_of
 from staymix.sources.schemas import SchemaMismatch
@@ -76,3 +81,43 @@ def test_compaction_accounts_for_every_month(results, folders, tables):
     found = [(row["month"], row["bookings"], row["booking_ids"], row["hotels"]) for row in months]
     assert sorted(found) == sorted(sql_rows(folders[tables], select))
     assert all(1 <= row["files_after"] <= row["files_before"] for row in months)
+
+
+def test_damaged_files_wait_in_quarantine_and_load_once_when_repaired(spark, tmp_path):
+    landing = Landing(spark, tmp_path / "in bound")
+    for booking in range(4):
+        landing.receive(bookings_of(spark, {"id": booking}))
+    sound = {file: file.read_bytes() for file in sorted(tmp_path.glob("in bound/*.avro"))[1:]}
+    # The damage is made up for the test.
+    for (file, content), end in zip(sound.items(), (0, -20, None)):
+        file.with_name(f".{file.name}.crc").unlink()
+        file.write_bytes(bytes(4) + content[4:] if end is None else content[:end])
+    loader = LandingLoader(spark, landing.folder, str(tmp_path))
+    loader.run()
+    assert bag(loader.quarantined(), "status") == Counter(zip(["empty", "truncated", "not_avro"]))
+    assert loader.bookings.read().count() == 1
+
+    for file, content in sound.items():
+        file.write_bytes(content)
+        os.utime(file, (0, 0))
+    loader.run()
+    (tmp_path / "bookings" / "batch=1" / "_SUCCESS").unlink()
+    loader.run()
+    assert bag(loader.bookings.read(), "id") == Counter(zip(range(4)))
+    assert loader.quarantined().isEmpty()
+    cut_anywhere = Counter(verdict_on(content[:end]) for end in range(1, len(content)))
+    assert cut_anywhere == {"truncated": len(content) - 2, "sound": 1}
+
+
+def test_expiry_erases_inactive_guests_from_every_file_and_is_harmless_to_repeat(spark, tmp_path):
+    old, today = datetime(2016, 12, 31, 23), datetime(2017, 4, 1)
+    rows = [(1, old, None), (2, old, None), (2, today, None), (3, old, "2017-01-06"), (4, old, "2017-03-01")]
+    rows += [(5, datetime(2017, 1, 1), None), (None, old, None)]
+    fields = ("user_id", "arrived_at", "srch_co")
+    table = RetainedBookings(spark, str(tmp_path))
+    table.start_from(bookings_of(spark, *(dict(zip(fields, row), user_location_city=n) for n, row in enumerate(rows))))
+    for _ in range(2):
+        assert table.expire(retention_days=90) == []
+        assert bag(table.read(), "user_id", "expired") == {(None, True): 3, (2, False): 2, (3, False): 1, (5, False): 1}
+    on_disk = [row for file in tmp_path.rglob("*.parquet") for row in pq.read_table(file).to_pylist()]
+    assert {row["user_location_city"] for row in on_disk} == {None, 1, 2, 3, 5}

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from staymix import STAY_CLASSES
+from staymix.functions.stay_classes import counter_of
 from staymix.plans.guests.anomalies import score_accounts
 from staymix.plans.models.classifiers import predict_stay_classes
 from staymix.plans.models.forecast import forecast_check_ins
@@ -172,3 +173,25 @@ def test_an_agency_and_a_script_stand_out_from_ordinary_guests(spark):
     assert len(scores) == 503
     assert np.isfinite(scores.score).all()
     assert scores[scores.is_unusual].main_reason.to_dict() == {1000: "volume", 2000: "burst"}
+
+
+def test_old_weeks_still_count_in_the_forecast(spark):
+    start = date(2017, 2, 1)
+    rows = [(1, start - timedelta(ago), 1 if ago <= 7 * 12 else 10) for ago in range(1, 7 * 40 + 1)]
+    daily = frame(spark, "srch_destination_id int, day date, check_ins bigint", rows)
+    assert bag(forecast_check_ins(daily, start, decay=0.99), "round(forecast, 6)") == {(10,): 14}
+
+
+@on_both_folders
+def test_lead_chances_match_a_much_longer_bootstrap(results, tables):
+    found = {(row["hotel_id"], row["stay_class"]): row for row in results.rows("popular_class_confidence", tables)}
+    errors = []
+    for hotel in results.rows("history_baseline", tables):
+        counts = np.array([hotel[counter_of(label)] for label in STAY_CLASSES.labels])
+        leaders = np.random.default_rng(1).multinomial(counts.sum(), counts / counts.sum(), 30_000).argmax(axis=1)
+        for place in np.flatnonzero(counts):
+            row = found.pop((hotel["hotel_id"], STAY_CLASSES.labels[place]))
+            assert (row["stays"], row["is_most_popular"]) == (counts[place], place == counts.argmax())
+            errors.append(abs(row["lead_chance"] - np.mean(leaders == place)))
+    assert not found
+    assert max(errors) < 0.04 and np.quantile(errors, 0.95) < 0.02

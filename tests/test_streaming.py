@@ -1,5 +1,6 @@
 """What live jobs do between deliveries: when they emit, what they drop, and how they recover."""
 
+import gzip
 import json
 from collections import Counter
 from datetime import datetime, timedelta
@@ -10,16 +11,19 @@ from pyspark.errors import StreamingQueryException
 from staymix import Settings
 from staymix.operators.stays import history_totals
 from staymix.plans.weather.revisions import WeatherTable
-from staymix.sources.schemas import BOOKING_CHANGE, WEATHER_READING
-from staymix.sources.search import BulkFiles
+from staymix.sources.committed import Buckets, KeyedTable
+from staymix.sources.schemas import BOOKING_CHANGE, WEATHER_READING, WEATHER_REVISION
+from staymix.sources.search import BulkChanges, BulkFiles
 from staymix.streaming.activity import SurgeWatch, log_sessions
-from staymix.streaming.amendments import NetCounts
-from staymix.streaming.closed_windows import FinalCounts
+from staymix.streaming.amendments import CurrentBookings, NetCounts
+from staymix.streaming.closed_windows import FinalCounts, TotalsFeed
 from staymix.streaming.feeds import LiveFeeds, document_schema
+from staymix.streaming.horizons import CancellationWatch, RecentCopyFilter
 from staymix.streaming.hotel_totals import LeaderWatch, RunningTotals
+from staymix.streaming.index_sync import DOCUMENT, IndexSync
 from staymix.streaming.live_counts import CheckInCounts, Leaderboard, WindowCounts
 from staymix.streaming.live_weather import AwaitedWeatherCounts, RefreshedWeatherCounts
-from staymix.streaming.records import first_copies, first_copies_within, quick_cancellations
+from staymix.streaming.records import LiveFacts, first_copies, first_copies_within, live_stays, quick_cancellations
 from staymix.streaming.runner import append_rows, appended_rows
 from tests.support import (
     IN_HISTORY,
@@ -254,3 +258,96 @@ def test_lateness_lets_the_surge_watch_forget(spark, landing, tmp_path):
         job.run(landing.receive(bookings_of(spark, *({"srch_destination_id": 1, "date_time": str(t)} for t in times))))
     assert bag(job.read(), "bookings") == {(2,): 4}
     assert state_rows(spark, tmp_path) == 2
+
+
+@pytest.mark.parametrize(("latest", "closed"), [("01:30:00.000500", 1), ("01:30:00.000300", 1), ("01:30:00.000299", 0)])
+def test_a_session_closes_to_the_microsecond(spark, landing, tmp_path, latest, closed):
+    rows = ({"user_id": user, "date_time": f"2017-01-01 {at}"} for user, at in enumerate(["00:00:00.000300", latest]))
+    assert log_sessions(landing.receive(bookings_of(spark, *rows)), str(tmp_path)).count() == closed
+
+
+def test_merging_a_delivery_of_changes_again_changes_nothing(spark, tmp_path):
+    changes, bookings = Landing(spark, tmp_path / "changes", BOOKING_CHANGE), bookings_of(spark, {}, {"id": 2})
+    delivery = [(7, 1, "amend", JANUARY, "2017-01-07", None, 0), (8, 9, "cancel", JANUARY)]
+    expected = [(1, 1, "amended", "2017-01-07", None, 0, 7), (2, 1, "booked", "2017-01-05", "2017-01-06", 1, None)]
+    for _ in range(2):
+        job = CurrentBookings(bookings, str(tmp_path))
+        job.run(changes.receive(frame(spark, BOOKING_CHANGE, delivery)))
+        assert bag(job.read()) == Counter(expected)
+        forget_last_commit(tmp_path / "checkpoint")
+
+
+def test_the_totals_feed_appends_each_closed_window_once(spark, landing, tmp_path):
+    baseline = history_totals(bookings_of(spark, IN_HISTORY), mild_weather(spark))
+    for times in (["00:00:01", "09:00:00"], ["09:00:01", "12:00:00"]):
+        job = TotalsFeed(baseline, mild_weather(spark), str(tmp_path))
+        job.run(landing.receive(made_at(spark, *times)))
+        forget_last_commit(tmp_path / "checkpoint")
+    assert bag(job.read(), "hour(window_start)", "cnt_short_stay", "cnt_standard_stay") == {(0, 1, 1): 1, (9, 2, 1): 1}
+
+
+def test_live_facts_survive_a_replay_and_equal_the_plain_stream_join(spark, landing, tmp_path):
+    for booking in (1, 2):
+        job = LiveFacts(mild_weather(spark), str(tmp_path))
+        job.run(landing.receive(bookings_of(spark, {"id": booking}, IN_HISTORY, {"hotel_id": 9})))
+        forget_last_commit(tmp_path / "checkpoint")
+    assert bag(job.read(), "e_id", "name", "stay_duration") == {(1, "Inn 1", 1): 1, (2, "Inn 1", 1): 1}
+    joined = live_stays(landing.stream(), mild_weather(spark))
+    append_rows(joined, str(tmp_path / "plain"))
+    assert_same_rows(appended_rows(joined, str(tmp_path / "plain")), job.read())
+
+
+def test_net_counts_read_only_the_id_ranges_that_a_batch_names(spark, landing, tmp_path, monkeypatch):
+    changes = Landing(spark, tmp_path / "changes", BOOKING_CHANGE)
+    job, opened, read = NetCounts(spark, str(tmp_path), Buckets(count=64, span=10)), [], KeyedTable.read_matching
+    job.run(landing.receive(bookings_of(spark, *({"id": number} for number in range(200)))), changes.stream())
+    monkeypatch.setattr(KeyedTable, "read_matching", lambda *given: opened.append(rows := read(*given)) or rows)
+    job.run(landing.stream(), changes.receive(frame(spark, BOOKING_CHANGE, [(1, 195, "cancel", JANUARY)])))
+    assert [file.split("/")[-2] for rows in opened for file in rows.inputFiles() if "/journal/" in file] == ["part=19"]
+    assert bag(job.read(), "cnt_short_stay") == {(199,): 1}
+
+
+def test_copies_chain_within_the_horizon_across_restarts_and_are_then_forgotten(spark, landing, tmp_path):
+    hour, instant = timedelta(hours=1), timedelta(microseconds=1)
+    at_first = [(booking, timedelta(0)) for booking in (1, 1, 2)]
+    for delivery in (at_first, [(1, hour)], [(1, 2 * hour), (1, 3 * hour + instant)]):
+        job = RecentCopyFilter(spark, str(tmp_path))
+        job.run(landing.receive(bookings_of(spark, *({"id": n, "arrived_at": JANUARY + wait} for n, wait in delivery))))
+        forget_last_commit(tmp_path / "checkpoint")
+    assert bag(job.read(), "id", "hour(arrived_at)") == Counter([(1, 0), (2, 0), (1, 3)])
+    assert bag(spark.read.parquet(str(tmp_path / "recent" / "batch=2")), "id") == {(1,): 1}
+
+
+def test_the_cancellation_watch_matches_once_drops_late_rows_and_forgets(spark, landing, tmp_path):
+    changes, job = Landing(spark, tmp_path / "changes", BOOKING_CHANGE), CancellationWatch(spark, str(tmp_path))
+
+    def at(hours):
+        return JANUARY + timedelta(hours=hours)
+
+    def deliver(name, made, undone):
+        landing.receive(bookings_of(spark, *({"id": n, "date_time": str(at(h))} for n, h in made)))
+        changes.receive(frame(spark, BOOKING_CHANGE, [(n, n, "cancel", at(h)) for n, h in undone]))
+        job.run(landing.stream(), changes.stream(), name)
+
+    deliver("first", [(1, 0), (1, 0), (2, 10)], [(1, 1), (3, 10), (4, 10)])
+    deliver("second", [(1, 0), (3, 9.5), (4, 9)], [(2, 10.5)])
+    deliver("third", [(2, 10), (5, 50)], [(2, 10.5), (6, 50)])
+    assert bag(job.read(), "booking_id", "matched_in") == Counter([(1, "first"), (2, "second"), (3, "second")])
+    assert bag(spark.read.parquet(str(tmp_path / "open" / "batch=2")), "booking_id") == {(5,): 1, (6,): 1}
+
+
+def test_the_index_gets_each_creation_update_and_deletion_once(spark, landing, tmp_path):
+    changes = Landing(spark, tmp_path / "changes", BOOKING_CHANGE)
+    revisions = Landing(spark, tmp_path / "revisions", WEATHER_REVISION)
+    index = BulkChanges(spark, str(tmp_path / "requests"), "stays", DOCUMENT)
+    job = IndexSync(mild_weather(spark), str(tmp_path), index)
+    early_change = frame(spark, BOOKING_CHANGE, [(1, 2, "amend", JANUARY, "2017-1-5", "2017-01-08", 0)])
+    job.run(landing.receive(bookings_of(spark, {})), changes.receive(early_change), revisions.stream(), "a")
+    forget_last_commit(tmp_path / "checkpoint")
+    job.run(landing.receive(bookings_of(spark, {}, {"id": 2})), changes.stream(), revisions.stream(), "b")
+    frost = frame(spark, WEATHER_REVISION, [(1, 1, "Inn 1", "2017-01-05", -2.0, FEBRUARY)])
+    job.run(landing.stream(), changes.stream(), revisions.receive(frost), "c")
+    found = bag(job.read(), "delivery", "hotel_id", "action", "cnt_short_stay", "cnt_standard_stay")
+    assert found == Counter([("a", 1, "create", 1, 0), ("b", 1, "update", 1, 1), ("c", 1, "delete", None, None)])
+    (request,) = tmp_path.glob("requests/*/delivery=c/*.gz")
+    assert json.loads(gzip.decompress(request.read_bytes())) == {"delete": {"_index": "stays", "_id": "1:2017-01-05"}}
