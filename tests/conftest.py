@@ -13,6 +13,7 @@ from staymix.catalog import QUERIES
 from staymix.session import local_session
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import sample_folder
+from tests.worked_tables import worked_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -61,11 +62,12 @@ class _Folders(dict):
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Three folders of input tables: the realistic `sample`, the hostile `awkward` and the `empty` one."""
+    """Folders of input tables: the realistic `sample`, the hostile `awkward`, the tiny `worked` and the `empty` one."""
     awkward = awkward_tables()
     empty = {name: table.slice(0, 0) for name, table in awkward.items()}
     return _Folders(
         awkward=write_tables(awkward, tmp_path_factory.mktemp("awkward")),
+        worked=write_tables(worked_tables(empty), tmp_path_factory.mktemp("worked")),
         empty=write_tables(empty, tmp_path_factory.mktemp("empty")),
     )
 
