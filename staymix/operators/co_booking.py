@@ -167,12 +167,11 @@ def hotel_markets(visits: DataFrame, party_hotels: int = 64) -> DataFrame:
 
     Every visit counts, and a hotel keeps all its neighbours. An account with very many hotels books for many parties,
     so it counts as several guests of about `party_hotels` each, which keeps the links in proportion to the visits.
-    Links weigh by the square of their similarity: neither a hotel that everyone books nor a mass of weak links can
-    then pull separate markets together.
+    Links weigh by similarity, which is relative to size, so a hotel that everyone books does not pull markets together.
     """
     sizes = _guests_per_hotel(visits)
     party = F.pmod(F.xxhash64("user_id", "hotel_id"), F.ceil(F.col("hotels") / party_hotels))
     pairs = _ordinary_pairs(visits.withColumn("user_id", F.struct("user_id", party)))
-    edges = _scored(pairs, sizes).select(*PAIR, F.pow("similarity", 2).alias("weight"))
+    edges = _scored(pairs, sizes).select(*PAIR, F.col("similarity").alias("weight"))
     labelled = sizes.join(find_communities(edges).toDF("hotel_id", "market"), "hotel_id", "left")
     return labelled.withColumn("market", F.coalesce("market", "hotel_id"))
