@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.session import shuffle_partitions
+from staymix.sources.scratch import store_and_release
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -35,3 +36,13 @@ def partitions_for(spark: SparkSession, amount: float, per_partition: int) -> in
 
 def total_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(record_size())).first()[0] or 0
+
+
+def id_list(ids: DataFrame, broadcast_ids: int = 2_000_000) -> DataFrame:
+    """The distinct values of one integer column, ready to pick out wide rows with a semi or anti join.
+
+    They are counted first. Up to `broadcast_ids`, by default 16 MB of numbers, they are broadcast and the wide rows
+    stay where they are. A longer list is joined by a shuffle.
+    """
+    stored = store_and_release(ids.distinct(), "ids")
+    return F.broadcast(stored) if stored.count() <= broadcast_ids else stored

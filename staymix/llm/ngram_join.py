@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymix.llm.corpus import corpus_table, partitions_for, total_bytes
+from staymix.llm.corpus import corpus_table, id_list, partitions_for, total_bytes
 from staymix.llm.tasks import flat, map_slices
 from staymix.llm.words import Words, as_lists, bounds_of, ranges, run_hashes
 from staymix.operators.graphs import connected_components
@@ -163,8 +163,8 @@ class NgramJoin:
         tallies, common = _surveyed(texts, width, fragment_bytes)
 
         may_link = (F.col("size") > 0) & (F.col("shared") * ratio.denominator >= F.col("size") * ratio.numerator)
-        suspects = texts.join(tallies.filter(may_link | (F.col("texts") > 1)), "doc_id", "semi")
-        suspects = suspects.groupBy("doc_id").agg(F.max("text").alias("text"))
+        suspects = id_list(tallies.filter(may_link | (F.col("texts") > 1)).select("doc_id"))
+        suspects = texts.join(suspects, "doc_id", "semi").groupBy("doc_id").agg(F.max("text").alias("text"))
         layout = "doc_id long, size long, digest binary, grams array<long>, cuts array<int>"
         sets = map_slices(suspects, lambda batches: _sets(batches, width, pair_fragments), layout)
         sets = store_and_release(sets, "gram-sets")
@@ -175,7 +175,8 @@ class NgramJoin:
             "doc_id", F.coalesce("own_size", "size").alias("n_shingles"), F.coalesce("set_id", "doc_id").alias("set_id")
         )
         members = store_and_release(members, "set-members")
-        distinct = sets.join(members.filter("doc_id != set_id"), "doc_id", "anti").withColumnRenamed("doc_id", "set_id")
+        later_copies = id_list(members.filter("doc_id != set_id").select("doc_id"))
+        distinct = sets.join(later_copies, "doc_id", "anti").withColumnRenamed("doc_id", "set_id")
         prefixes = store_and_release(_prefixes(distinct, common, ratio), "prefixes")
         return cls(ratio, members, sets.selectExpr("doc_id AS set_id", "size", "grams", "cuts"), prefixes)
 
@@ -231,9 +232,11 @@ class NgramJoin:
         pieces = F.expr("transform(slice(cuts, 2, size(cuts)), (stop, f) -> slice(grams, cuts[f] + 1, stop - cuts[f]))")
         segment = F.posexplode(pieces).alias("fragment", "segment")
         pairs = store_and_release(pairs.distinct(), "candidates")
-        sources = lookup_join(pairs, self.segments.withColumnRenamed("set_id", "source"), "source")
-        sources = sources.select("source", "target", "size", segment)
-        targets = self.segments.withColumnRenamed("set_id", "target").join(pairs.select("target").distinct(), "target")
+        sources, targets = (
+            self.segments.withColumnRenamed("set_id", end).join(id_list(pairs.select(end)), end, "semi")
+            for end in ("source", "target")
+        )
+        sources = lookup_join(pairs, sources, "source").select("source", "target", "size", segment)
         targets = targets.select("target", "size", segment).toDF("target", "other_size", "fragment", "other_segment")
         sums = (
             lookup_join(sources, targets, ["target", "fragment"])
@@ -294,7 +297,7 @@ def without_near_copies(documents: DataFrame, **options: float) -> DataFrame:
     Rows that are equal in id and text are kept once. Rows without an id or without words link with nothing, and stay.
     """
     copies = NgramJoin.over(documents, **options).components().filter("doc_id != component_id").select("doc_id")
-    copies = store_and_release(copies, "near-copies")
+    copies = id_list(copies)
     return documents.join(copies, documents["doc_id"] == copies["doc_id"], "anti").dropDuplicates(["doc_id", "text"])
 
 
