@@ -1,8 +1,8 @@
 """Toxicity by compression distance.
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a document is compressed
-with both, and is a hit if the toxic dictionary makes it shorter by a calibrated number of bytes. The hits give the
-document's probability, so that one foul passage in a long text is found.
+with both, and scores a hit for each time that the toxic dictionary makes it shorter by a calibrated number of bytes.
+The hits give the document's probability, so that one foul passage in a long text is found.
 
 Two things make this work where a few words in a hundred tell the classes apart. Texts are respelled as eight bytes
 for each word and for each word's stem, so that a short word saves as much as a long one and no match starts inside a
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymix.llm.corpus import corpus_table, is_held_out
@@ -40,7 +40,8 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words.folded(texts)
     has_stem = pc.utf8_length(words.vocabulary).to_numpy() > _STEM_LETTERS
     stems = pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS).dictionary_encode()
-    terms = np.column_stack([string_hashes(words.vocabulary), ~string_hashes(stems.dictionary)[stems.indices.to_numpy()]])
+    stem_terms = ~string_hashes(stems.dictionary)[stems.indices.to_numpy()]
+    terms = np.column_stack([string_hashes(words.vocabulary), stem_terms])
     used = np.column_stack([np.ones_like(has_stem), has_stem])
     return words.expand(terms[used].view(np.int64), bounds_of(1 + has_stem))
 
@@ -63,7 +64,7 @@ class Dictionaries:
     ordinary: bytes
 
     def profile(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of windows, and how many of them are hits under each possible threshold."""
+        """Each text's number of windows, and its hits under each possible threshold."""
         terms, bounds = _terms(texts)
         counts = -(-np.diff(bounds) // _WINDOW_TERMS)
         firsts = bounds_of(counts)
@@ -71,7 +72,8 @@ class Dictionaries:
         windows[ranges(firsts[:-1] * _WINDOW_TERMS, np.diff(bounds))] = terms
         windows = np.pad(windows.reshape(-1, _WINDOW_TERMS), ((0, 0), (0, _PADDING_TERMS)))
         saved = _compressed_lengths(windows, self.ordinary) - _compressed_lengths(windows, self.toxic)
-        return counts, np.column_stack([np.diff(bounds_of(saved >= least)[firsts]) for least in _THRESHOLDS])
+        hits = (np.diff(bounds_of(np.maximum(saved, 0) // threshold)[firsts]) for threshold in _THRESHOLDS)
+        return counts, np.column_stack(list(hits))
 
 
 def _features(windows: np.ndarray, hits: np.ndarray) -> np.ndarray:
@@ -86,7 +88,7 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The dictionaries, the bytes that a window must save to be a hit, and the weights that turn hits into odds."""
+    """The dictionaries, the bytes that a window must save for a hit, and the weights that turn hits into odds."""
 
     dictionaries: Dictionaries
     threshold: int
@@ -107,6 +109,7 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     drawn = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(most)
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     distinct = texts.groupBy(F.xxhash64("text").alias("example")).agg(F.max("text"), F.max("toxic"))
     examples = distinct.toDF("example", "text", "toxic").withColumn("fold", F.pmod("example", F.lit(_FOLDS)))
     return store_and_release(examples, "toxicity-examples")
@@ -116,8 +119,8 @@ def _train_dictionaries(examples: DataFrame, size: int, least_lift: float, least
     """A pair of dictionaries learned without each fold, and last the pair learned from all.
 
     A term marks a class if it is in `least_lift` times the share of that class's texts as of the other's, with a
-    log-likelihood ratio of `least_evidence`. Each text contributes only its few strongest marks, which keeps out the
-    harmless words of a toxic text that has many near copies.
+    log-likelihood ratio of `least_evidence`. One text of the other class is forgiven, as labels err. Each text
+    contributes only its strongest marks, which keeps out the harmless words of a toxic text with many near copies.
     """
     terms = per_text(examples.sparkSession, lambda texts: as_lists(*_terms(texts)), "array<long>")
     held = store_and_release(examples.withColumn("text", F.array_distinct(terms)), "example-terms")
@@ -132,7 +135,8 @@ def _train_dictionaries(examples: DataFrame, size: int, least_lift: float, least
     own, expected = F.when(toxic, foul).otherwise(texts - foul), F.when(toxic, toxic_share).otherwise(1 - toxic_share)
     own_rate, other_rate = own / texts / expected, (texts - own) / texts / (1 - expected)
     evidence = own * F.log(own_rate) + F.coalesce((texts - own) * F.log(other_rate), F.lit(0.0))
-    marks = counts.filter((own_rate >= least_lift * other_rate) & (evidence >= least_evidence))
+    stands_out = own / expected >= least_lift * (texts - own - 1) / (1 - expected)
+    marks = counts.filter(stands_out & (evidence >= least_evidence))
     marks = marks.select("without", toxic.alias("toxic"), "term", evidence.alias("evidence"))
 
     def strongest(rows: DataFrame, keys: list[str], count: int) -> DataFrame:
@@ -140,7 +144,10 @@ def _train_dictionaries(examples: DataFrame, size: int, least_lift: float, least
 
     shortlist = strongest(marks, ["without", "toxic"], 4 * size)
     met = held.join(F.broadcast(shortlist), ["term", "toxic"]).filter("fold != without")
-    nominated = strongest(met, ["without", "example"], _TERMS_PER_EXAMPLE).distinct()
+    in_text = Window.partitionBy("without", "example").orderBy(F.desc("evidence"), "term")
+    near_best = 2 * F.col("evidence") >= F.first("evidence").over(in_text)
+    met = met.withColumn("nominated", near_best | (F.row_number().over(in_text) <= _TERMS_PER_EXAMPLE))
+    nominated = met.filter("nominated").select(marks.columns).distinct()
     chosen = strongest(nominated, ["without", "toxic"], size).toArrow().sort_by("term")
 
     def content(fold: int, of_toxic: bool) -> bytes:
@@ -191,8 +198,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks as `toxic` or not, at most `max_examples` of them.
 
-    Null labels and ids are ignored, equal texts count once, and a text that is labelled both ways is toxic. Without
-    toxic examples, the model rejects nothing.
+    Null labels and ids are ignored, equal texts count once, and a text that is labelled both ways is toxic. An id
+    that repeats stands for the greatest of its texts. Without toxic examples, the model rejects nothing.
     """
     examples = _examples(documents, labels, max_examples)
     *without_fold, from_all = _train_dictionaries(examples, dictionary_terms, least_lift, least_evidence)
