@@ -46,3 +46,34 @@ def id_list(ids: DataFrame, broadcast_ids: int = 2_000_000) -> DataFrame:
     """
     stored = store_and_release(ids.distinct(), "ids")
     return F.broadcast(stored) if stored.count() <= broadcast_ids else stored
+
+
+def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose `doc_id` is in an `id_list`. Here the null id is an id like any other."""
+    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), "semi")
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), "anti")
+
+
+def repeated_ids(documents: DataFrame) -> DataFrame:
+    """The `id_list` of the ids that several rows have. In a sound corpus it is empty."""
+    return id_list(documents.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+
+
+def with_random_keys(documents: DataFrame, seed: int) -> DataFrame:
+    """Each row as a `record`, beside a seeded hash as its `key` that is the same whenever a task is retried.
+
+    A row with an id of its own is keyed by that alone. Rows that share an id are numbered as they come and stored, so
+    that each gets a key of its own and even a flood of equal rows scatters evenly.
+    """
+
+    def keyed(rows: DataFrame, *serial: Column) -> DataFrame:
+        return rows.select(F.struct("*").alias("record"), F.xxhash64(F.lit(seed), "doc_id", *serial).alias("key"))
+
+    repeated = repeated_ids(documents)
+    if repeated.isEmpty():
+        return keyed(documents)
+    numbered = store_and_release(keyed(with_ids(documents, repeated), F.monotonically_increasing_id()), "repeated-rows")
+    return keyed(without_ids(documents, repeated)).union(numbered)

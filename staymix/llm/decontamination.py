@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymix.llm.corpus import corpus_table
+from staymix.llm.corpus import corpus_table, id_list, without_ids
 from staymix.llm.simhash import HammingIndex, window_fingerprints
 from staymix.llm.tasks import map_slices, per_text
 from staymix.llm.words import Words, as_lists, bounds_of, run_hashes
@@ -72,8 +72,8 @@ class _Watchlist:
             rows = np.searchsorted(words.bounds, places, "right") - 1
             inside = places + self._size[entries] < words.bounds[rows + 1]
             for row, place, entry in set(zip(rows[inside].tolist(), places[inside].tolist(), entries[inside].tolist())):
-                start = place - self._offset[entry]
-                codes = words.codes[max(start, words.bounds[row]) : min(start + self._length[entry], words.bounds[row + 1])]
+                start, (first, last) = place - self._offset[entry], words.bounds[row : row + 2]
+                codes = words.codes[max(start, first) : min(start + self._length[entry], last)]
                 passages[row, self._item[entry], codes.tobytes()] = codes
         spelled = words.vocabulary.take(np.concatenate([words.codes[:0], *passages.values()]))
         columns = {
@@ -98,13 +98,14 @@ def _shingle_weights(items: DataFrame, width: int) -> DataFrame:
     """Per item, the `weights` of its shingles: one over the number of items that have the shingle."""
     held = items.select("item", F.explode(_shingles(width)).alias("shingle"))
     weighted = lookup_join(held, held.groupBy("shingle").agg((1 / F.count("*")).alias("weight")), "shingle")
-    return weighted.groupBy("item").agg(F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"))
+    weights = F.map_from_entries(F.collect_list(F.struct("shingle", "weight")))
+    return weighted.groupBy("item").agg(weights.alias("weights"))
 
 
 def _similarity(width: int) -> Column:
     """The weight of the shingles in both `words` and the item, over that of those in either. A foreign one weighs 1."""
     found = F.map_from_entries(F.transform(_shingles(width), lambda shingle: F.struct(shingle, F.lit(1.0))))
-    pairs = F.map_zip_with("weights", found, lambda _, weight, one: F.array(F.zeroifnull(weight * one), F.nvl(weight, one)))
+    pairs = F.map_zip_with("weights", found, lambda _, own, one: F.array(F.zeroifnull(own * one), F.nvl(own, one)))
     return F.aggregate(
         F.map_values(pairs),
         F.array(F.lit(0.0), F.lit(0.0)),
@@ -150,7 +151,8 @@ def find_leaks(
         share = entries.filter(F.pmod("item", F.lit(scans)) == number).toArrow()
         watchlist = spark.sparkContext.broadcast(_Watchlist(share, radius))
         layout = "doc_id long, item long, words array<string>"
-        passages = store(map_slices(texts, lambda batches: map(watchlist.value.candidates, batches), layout), "passages")
+        passages = map_slices(texts, lambda batches: map(watchlist.value.candidates, batches), layout)
+        passages = store(passages, "passages")
         watchlist.destroy()
         return passages
 
@@ -173,8 +175,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, **options: float)
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """The rows, with all their columns, of the documents in which `find_leaks` finds nothing."""
-    leaking = store(find_leaks(documents, benchmark, **options).select("doc_id").distinct(), "leaking-documents")
-    return documents.join(leaking, documents["doc_id"].eqNullSafe(leaking["doc_id"]), "anti")
+    return without_ids(documents, id_list(find_leaks(documents, benchmark, **options).select("doc_id")))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

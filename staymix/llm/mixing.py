@@ -11,14 +11,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staymix.llm.corpus import corpus_table, partitions_for, record_size
+from staymix.llm.corpus import corpus_table, partitions_for, record_size, with_random_keys
 from staymix.operators.joins import lookup_join
 from staymix.sources.scratch import store
 
 
-def _source_key() -> Column:
+def _origin(source: str) -> Column:
     """The source in a form that joins even when it is null."""
-    return F.array(F.col("source").cast("string")).alias("key")
+    return F.array(F.col(source).cast("string")).alias("origin")
 
 
 def _uniform(hashed: Column) -> Column:
@@ -68,16 +68,16 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
     rate, count = F.col("rate"), F.col("count")
     reach = 9 * F.sqrt(rate)
     counts = F.sequence(F.greatest(F.floor(rate - reach), F.lit(0)), F.ceil(rate + reach) + 12)
-    whole = Window.partitionBy("key")
+    whole = Window.partitionBy("origin")
     so_far = whole.orderBy(count)
     table = (
         rates.filter(rate > 0)
-        .select(_source_key(), rate, F.explode(counts).alias("count"))
+        .select(_origin("source"), rate, F.explode(counts).alias("count"))
         .withColumn("mass", F.exp(F.sum(F.when(count > 0, F.log(rate / count)).otherwise(0.0)).over(so_far)))
         .withColumn("below", F.sum("mass").over(so_far) / F.sum("mass").over(whole))
     )
     columns = F.min(count).alias("least"), F.sort_array(F.collect_list("below")).alias("cumulative")
-    return store(table.groupBy("key").agg(*columns), "poisson-tables")
+    return store(table.groupBy("origin").agg(*columns), "poisson-tables")
 
 
 def replicate(
@@ -91,8 +91,8 @@ def replicate(
     """Each document as many times as it draws at its source's rate, in one random order over all partitions.
 
     `rates` comes from `repetition_rates`. Rows keep their columns. If `numbered`, they get `copy`, counted from 0, and
-    `shuffle_key`, which rises along the whole result, in place of any columns of those names. Rows that share an id
-    draw alike, and rows without one draw by their text.
+    `shuffle_key`, which rises along the whole result, in place of any columns of those names. Every row draws for
+    itself, also one that repeats an id or lacks one, and a null text counts as empty.
 
     Where a rate exceeds `run_copies`, runs of that many copies are dealt out to tasks before they are made, so that one
     document of a tiny source does not keep one task busy.
@@ -100,20 +100,19 @@ def replicate(
     size, top_rate = rates.agg(F.sum(F.col("bytes") * F.col("rate")), F.max("rate")).first()
     partitions = partitions_for(documents.sparkSession, size or 0, partition_bytes)
 
-    identity = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).alias("identity")
     added = ("copy", "shuffle_key") if numbered else ()
-    keyed = documents.drop(*added).select(F.struct("*").alias("record"), identity, _source_key())
-    draw = _uniform(F.col("identity"))
+    keyed = with_random_keys(documents.drop(*added), seed).select("*", _origin("record.source"))
+    draw = _uniform(F.col("key"))
     copies = F.col("least") + F.size(F.filter("cumulative", lambda below: below < draw))
-    counted = lookup_join(keyed, _poisson_tables(rates), "key").select("record", "identity", copies.alias("copies"))
+    counted = lookup_join(keyed, _poisson_tables(rates), "origin").select("record", "key", copies.alias("copies"))
 
     firsts = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1, F.lit(run_copies)))
     runs = counted.withColumn("first", F.explode(firsts))
     if (top_rate or 0) > run_copies:
-        runs = runs.repartition(partitions, "identity", "first")
+        runs = runs.repartition(partitions, "key", "first")
     numbers = F.sequence("first", F.least(F.col("first") + run_copies, "copies") - 1)
-    copied = runs.select("record", "identity", F.explode(numbers).alias("copy"))
-    copied = copied.select("record", "copy", F.xxhash64("identity", "copy").alias("shuffle_key"))
+    copied = runs.select("record", "key", F.explode(numbers).alias("copy"))
+    copied = copied.select("record", "copy", F.xxhash64("key", "copy").alias("shuffle_key"))
     # The keys are uniform, so equal ranges of them need no sampling pass.
     stretch = F.least((_uniform(F.col("shuffle_key")) * partitions).cast("int"), F.lit(partitions - 1))
     shuffled = copied.repartitionById(partitions, stretch).sortWithinPartitions("shuffle_key")

@@ -20,10 +20,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from staymix.llm.corpus import corpus_table, id_list, partitions_for, total_bytes
+from staymix.llm.corpus import corpus_table, id_list, partitions_for, repeated_ids, total_bytes, with_ids, without_ids
 from staymix.llm.tasks import flat, map_slices
 from staymix.llm.words import Words, as_lists, bounds_of, ranges, run_hashes
 from staymix.operators.graphs import connected_components
@@ -85,10 +85,10 @@ def _scatter(batches: Iterator[pa.RecordBatch], width: int, fragments: int) -> I
         yield _parcels(_home_of(doc_ids, fragments), doc_ids=doc_ids, sizes=sizes, shared=shared)
 
 
-def _survey(parcels: pa.Table, fragments: int) -> pa.Table:
+def _count_holders(parcels: pa.Table, fragments: int) -> pa.Table:
     """One fragment's common n-grams, and for each document those that turn out to be shared with other batches."""
     is_posting = parcels["grams"].is_valid()
-    doc_ids, grams, holders = flat(parcels["doc_ids"].filter(is_posting)), flat(parcels["grams"]), flat(parcels["holders"])
+    doc_ids, grams, holders = map(flat, (parcels["doc_ids"].filter(is_posting), parcels["grams"], parcels["holders"]))
     order = np.argsort(grams)
     repeats = np.flatnonzero(np.diff(grams[order]) == 0)
     repeated = holders > 1
@@ -160,7 +160,7 @@ class NgramJoin:
         if width < 1 or not 0 < ratio <= 1:
             raise ValueError("the width must be positive, and the threshold above 0 and at most 1")
         texts = documents.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
-        tallies, common = _surveyed(texts, width, fragment_bytes)
+        tallies, common = _shared_counts(texts, width, fragment_bytes)
 
         may_link = (F.col("size") > 0) & (F.col("shared") * ratio.denominator >= F.col("size") * ratio.numerator)
         suspects = id_list(tallies.filter(may_link | (F.col("texts") > 1)).select("doc_id"))
@@ -248,17 +248,17 @@ class NgramJoin:
         return linked.select("source", "target", overlap, (overlap / union).alias("similarity"))
 
 
-def _surveyed(texts: DataFrame, width: int, fragment_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """Per `doc_id` its set's `size`, its `shared` n-grams and its number of `texts`; per common `gram` its `holders`."""
+def _shared_counts(texts: DataFrame, width: int, fragment_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Per `doc_id` its set's `size`, `shared` n-grams and number of `texts`; per common `gram` its `holders`."""
     spark = texts.sparkSession
     fragments = partitions_for(spark, total_bytes(texts), fragment_bytes)
     layout = f"fragment int, {_TALLIES}, {_GRAMS}"
 
-    def by_fragment(parcels: DataFrame):
+    def by_fragment(parcels: DataFrame) -> GroupedData:
         return parcels.repartitionById(shuffle_partitions(spark), "fragment").groupBy("fragment")
 
     parcels = map_slices(texts, lambda batches: _scatter(batches, width, fragments), layout)
-    findings = by_fragment(parcels).applyInArrow(lambda table: _survey(table, fragments), layout)
+    findings = by_fragment(parcels).applyInArrow(lambda table: _count_holders(table, fragments), layout)
     findings = store_and_release(findings, "fragment-findings")
     tallies = by_fragment(findings.filter("sizes IS NOT NULL").drop("grams", "holders"))
     tallies = tallies.applyInArrow(_add_up, "doc_id long, size long, shared long, texts long")
@@ -285,7 +285,7 @@ def _prefixes(sets: DataFrame, common: DataFrame, threshold: Fraction) -> DataFr
 
 def _meetings(prefixes: DataFrame, others: DataFrame) -> DataFrame:
     """The `source` and `target` sets that have an n-gram in both prefixes and lie within each other's reach."""
-    renamed: list[Column] = [F.col(name).alias(f"other_{name}") for name in others.drop("gram").columns]
+    renamed = [F.col(name).alias(f"other_{name}") for name in others.drop("gram").columns]
     met = tiled_join(prefixes, others.select("gram", *renamed), "gram")
     met = met.filter("size <= other_reach AND other_size <= reach")
     return met.withColumnsRenamed({"set_id": "source", "other_set_id": "target"})
@@ -297,8 +297,10 @@ def without_near_copies(documents: DataFrame, **options: float) -> DataFrame:
     Rows that are equal in id and text are kept once. Rows without an id or without words link with nothing, and stay.
     """
     copies = NgramJoin.over(documents, **options).components().filter("doc_id != component_id").select("doc_id")
-    copies = id_list(copies)
-    return documents.join(copies, documents["doc_id"] == copies["doc_id"], "anti").dropDuplicates(["doc_id", "text"])
+    kept, repeated = without_ids(documents, id_list(copies)), repeated_ids(documents)
+    if repeated.isEmpty():
+        return kept
+    return without_ids(kept, repeated).union(with_ids(kept, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:

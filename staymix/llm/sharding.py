@@ -8,7 +8,7 @@ Fisher-Yates shuffle. The buckets, one after another, are a uniformly random ord
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staymix.llm.corpus import corpus_table, partitions_for, record_size
+from staymix.llm.corpus import corpus_table, partitions_for, record_size, with_random_keys
 from staymix.operators.ordering import running_totals
 from staymix.sources.scratch import scratch_path, store
 
@@ -57,8 +57,8 @@ def shuffle_into_shards(
     ids, the seed and the number of buckets, not on how the input is partitioned. There are enough buckets for
     `bucket_bytes` of text and `bucket_rows` rows each, and at least one per shuffle partition.
 
-    Every row is kept with all its columns, but for any named `shard` or `slot`. Rows that share an id share a bucket,
-    and rows without one are scattered by their text.
+    Every row is kept with all its columns, but for any named `shard` or `slot`. A null text counts as empty. Rows
+    that repeat an id or lack one are scattered like the others, though their places depend on their order of input.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -66,8 +66,7 @@ def shuffle_into_shards(
     total, size = documents.agg(F.count("*"), F.sum(record_size())).first()
     buckets = max(partitions_for(spark, size or 0, bucket_bytes), partitions_for(spark, total, bucket_rows))
 
-    key = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    scattered = documents.drop("shard", "slot").select(F.struct("*").alias("record"), key.alias("key"))
+    scattered = with_random_keys(documents.drop("shard", "slot"), seed)
     scattered = scattered.withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int"))
 
     sizes = store(scattered.groupBy("bucket").agg(F.count("*").alias("rows")), "bucket-sizes")
@@ -75,7 +74,7 @@ def shuffle_into_shards(
     starts = ends.selectExpr("bucket", "running_total - rows AS start").repartitionById(buckets, "bucket")
     plans = fisher_yates(sizes.repartitionById(buckets, "bucket"), seed).join(starts.hint("merge"), "bucket")
 
-    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("key", "record.text")) - 1
+    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("key")) - 1
     numbered = scattered.repartitionById(buckets, "bucket").withColumn("arrival", arrival)
     placed = numbered.join(plans.hint("merge"), "bucket").selectExpr("record", "start + places[arrival] AS position")
     return (

@@ -71,27 +71,35 @@ def _drafted_ids(packed: bytes) -> np.ndarray:
     return np.stack(planes, axis=1).view("<u4").ravel()
 
 
+def _in_order(documents: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The ids and texts, sorted over all partitions. Even a flood of equal rows is split, by where each came from."""
+    keys = [*order, F.xxhash64("text"), F.spark_partition_id()]
+    rows = documents.select(F.col("doc_id").cast("long"), "text", F.struct(*keys).alias("place"))
+    if order:
+        rows = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), "place").sortWithinPartitions("place")
+    return rows.drop("place")
+
+
 def write_token_files(
     documents: DataFrame,
     path: str,
     tokenizer_path: str,
     end_id: int,
-    order: Sequence[Column | str] = ("doc_id", "text"),
+    order: Sequence[Column | str] = ("doc_id",),
     by_word: bool = False,
     block_ids: int = 1 << 18,
 ) -> None:
     """Encode every text, follow it with `end_id`, and write all ids to a new token folder.
 
-    Documents are sorted by `order`, nulls first. An empty `order` takes them as they come, without a shuffle. Each text
-    is tokenised once. For `by_word`, see `BatchTokenizer`. A null or empty text gives the end id alone, and repeated
-    rows are written again. Spark's main process holds one number per vocabulary entry and one per task.
+    Documents are sorted by `order`, with nulls first and ties by a hash of the text. An empty `order` takes them as
+    they come, without a shuffle. Each text is tokenised once; for `by_word`, see `BatchTokenizer`. A null or empty text
+    gives the end id alone, repeated rows are written again, and other columns are ignored. Spark's main process holds
+    one number per vocabulary entry and one per task.
     """
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    if order:
-        documents = documents.repartitionByRange(shuffle_partitions(spark), order[0]).sortWithinPartitions(*order)
     drafts = map_slices(
-        documents.select(F.col("doc_id").cast("long"), "text"),
+        _in_order(documents, order),
         lambda batches: _drafts(batches, task_tokenizer(definition.value, by_word), end_id, block_ids),
         _DRAFT,
         slice_bytes=10 << 20,
@@ -101,7 +109,8 @@ def write_token_files(
     counted = drafts.select(F.inline(F.arrays_zip("token_ids", "occurrences"))).toDF("token_id", "occurrences")
     ranks = counted.groupBy("token_id").agg(F.sum("occurrences").alias("occurrences")).toArrow()
     ranks = ranks.sort_by([("occurrences", "descending"), ("token_id", "ascending")])
-    spark.createDataFrame(ranks.add_column(0, "rank", [np.arange(len(ranks))])).coalesce(1).write.parquet(f"{path}/ranks")
+    ranks = ranks.add_column(0, "rank", [np.arange(len(ranks))])
+    spark.createDataFrame(ranks).coalesce(1).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(ranks["token_id"].to_numpy().max(initial=0) + 1, np.uint32)
     rank_of[ranks["token_id"].to_numpy()] = np.arange(len(ranks))
 

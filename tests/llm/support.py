@@ -28,7 +28,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING = "record key bucket position size item fold gram first copies counts found count a.b".split()
+CLASHING = "record key bucket position size item fold gram first copies kept added origin count a.b".split()
 
 
 def prose(random: Random, words: int, letters: str = "abcdefghij") -> str:

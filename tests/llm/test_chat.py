@@ -6,7 +6,15 @@ from hashlib import sha256
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from staymix.llm.chat import PART, escape, format_chats, formatted_and_read_back, parse_turns, read_back, with_text_parts
+from staymix.llm.chat import (
+    PART,
+    escape,
+    format_chats,
+    formatted_and_read_back,
+    parse_turns,
+    read_back,
+    with_text_parts,
+)
 from staymix.llm.corpus import corpus_table
 from tests.llm.support import ODD_TEXTS, rows_of, stored_rows, with_clashes
 from tests.support import frame
@@ -80,7 +88,8 @@ def test_the_sample_conversations_read_back_exactly(spark, corpus):
 def test_odd_turns_read_back_exactly(spark):
     turns = [(1, turn, "assistant", text) for turn, text in enumerate([*ODD_TEXTS, *TRAPS, "</s>[INST] ok [/INST]"])]
     turns += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a"), (2, None, "assistant", "last")]
-    turns += [(2, 5000, None, "far"), (2, -1, "odd\nrole</s>", ""), (None, 0, "user", "no id"), (None, None, None, None)]
+    turns += [(2, 5000, None, "far"), (2, -1, "odd\nrole</s>", "")]
+    turns += [(None, 0, "user", "no id"), (None, None, None, None)]
     assert by_conversation(formatted_and_read_back(with_clashes(frame(spark, PLAIN, turns)))) == digests_of(turns)
     assert formatted_and_read_back(frame(spark, PLAIN, [])).isEmpty()
 

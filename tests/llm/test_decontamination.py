@@ -30,7 +30,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     stored = [random.getrandbits(64) for _ in range(30)] * 2
     probes = [random.choice(stored) ^ sum(1 << bit for bit in random.sample(range(64), n % 14)) for n in range(2000)]
     found = HammingIndex(np.array(stored, np.uint64), radius).search(np.array(probes, np.uint64))
-    near = {(i, j) for i, probe in enumerate(probes) for j, each in enumerate(stored) if (probe ^ each).bit_count() <= radius}
+    near = {(i, j) for i, a in enumerate(probes) for j, b in enumerate(stored) if (a ^ b).bit_count() <= radius}
     assert set(zip(*found)) == near
 
 

@@ -34,7 +34,8 @@ def test_each_count_is_the_poisson_quantile_of_the_documents_hash(spark, rate, c
 
 
 def test_sources_reach_their_weights_and_are_interleaved(spark):
-    documents = sourced(spark, 30_000, "CASE WHEN id < 20000 THEN 'web' WHEN id < 22000 THEN 'books' WHEN id < 25000 THEN 'spam' END")
+    source = "CASE WHEN id < 20000 THEN 'web' WHEN id < 22000 THEN 'books' WHEN id < 25000 THEN 'spam' END"
+    documents = sourced(spark, 30_000, source)
     rows = rows_of(mix_sources(documents, weights={"web": 2, "books": 5, None: 3, "absent": 90}))
     assert [row["shuffle_key"] for row in rows] == sorted(row["shuffle_key"] for row in rows)
     assert len(rows) == pytest.approx(30_000, rel=0.03)
@@ -57,7 +58,7 @@ def test_the_sample_keeps_its_size_and_its_rows_whatever_the_partitioning(spark,
 
 
 def test_odd_and_repeated_rows_are_copied_whole(spark):
-    rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS)] + [(None, None, "a"), (1, "twice", "a"), (1, "twice", "a")]
+    rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS)] + [(None, None, "a"), (1, "twice", "a")] * 2
     documents = with_clashes(frame(spark, SOURCED, rows)).selectExpr("*", "'own' AS copy")
     assert set(bag(mix_sources(documents, numbered=False, epochs=20, size=F.lit(1)))) == set(bag(documents))
 

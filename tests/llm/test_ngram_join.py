@@ -73,7 +73,8 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     exactly_four_fifths, just_under = " ".join(words[:12]), " ".join(words[3:])
     kept = [(1, " ".join(words)), (3, just_under), (4, None), (5, ""), (None, "a b"), (6, "a b"), (9, "p"), (9, "q")]
     dropped = [(2, exactly_four_fifths), (6, "a b"), (7, "A \n B"), (10, "q")]
-    documents, expected = (with_clashes(frame(spark, "doc_id long, text string", rows)) for rows in (kept + dropped, kept))
+    layout = "doc_id long, text string"
+    documents, expected = (with_clashes(frame(spark, layout, rows)) for rows in (kept + dropped, kept))
     assert bag(without_near_copies(documents)) == bag(expected)
 
 

@@ -29,7 +29,11 @@ def write_corpus(spark, folder, texts, items):
 def handed_over(monkeypatch):
     """The table that each stage passes to the next, by the stage's name."""
     tables, store = {}, corpus_pipeline.store_and_release
-    monkeypatch.setattr(corpus_pipeline, "store_and_release", lambda rows, name: tables.setdefault(name, store(rows, name)))
+
+    def remembering_store(rows, name):
+        return tables.setdefault(name, store(rows, name))
+
+    monkeypatch.setattr(corpus_pipeline, "store_and_release", remembering_store)
     return tables
 
 

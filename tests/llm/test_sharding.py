@@ -63,6 +63,11 @@ def test_odd_and_repeated_rows_are_written_whole_and_in_order(spark, tmp_path):
         assert slots == list(range(len(slots)))
 
 
+def test_a_flood_of_equal_rows_is_scattered_evenly(spark):
+    documents = spark.range(8000).selectExpr("if(id % 2 = 0, id, null) AS doc_id", "'same' AS text")
+    assert max(bag(shuffle_into_shards(documents, 3), "spark_partition_id()").values()) < 1200
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_fewer_rows_than_shards(spark, tmp_path, count):
     documents = documents_of(spark, ["a"] * count)

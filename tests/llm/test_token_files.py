@@ -83,7 +83,7 @@ def test_the_sample_corpus_reads_back_in_order_of_id(spark, corpus):
 
 @pytest.mark.parametrize(("name", "by_word"), [(WORD_BPE, True), (BYTE_BPE, False)])
 def test_odd_and_repeated_rows_round_trip_through_frequency_ranks(spark, tmp_path, name, by_word):
-    rows = [(None, "no id"), (-(2**63), "least"), *enumerate(ODD_TEXTS), (50, "again"), (50, "again"), (50, "other")]
+    rows = [(None, "no id"), (-(2**63), "least"), *enumerate(ODD_TEXTS), (50, "again"), (50, "again"), (51, "other")]
     documents = with_clashes(frame(spark, "doc_id long, text string", rows[::-1]))
     write_token_files(documents, str(tmp_path), tokenizer_file(name), end_id=2, by_word=by_word, block_ids=8)
     found, lists = rows_of(read_token_files(spark, str(tmp_path)), "start"), plainly_encoded(name, [t for _, t in rows])
@@ -93,7 +93,7 @@ def test_odd_and_repeated_rows_round_trip_through_frequency_ranks(spark, tmp_pat
     counts = Counter(token for ids in lists for token in ids)
     ranks = pq.read_table(tmp_path / "ranks").sort_by("rank")
     assert ranks["token_id"].to_pylist() == sorted(counts, key=lambda token: (-counts[token], token))
-    blocks = [block for file in sorted(tmp_path.glob("blocks/*/*.parquet")) for block in pq.read_table(file).to_pylist()]
+    blocks = [row for file in sorted(tmp_path.glob("blocks/*/*.parquet")) for row in pq.read_table(file).to_pylist()]
     assert [doc_id for block in blocks for doc_id in block["doc_ids"]] == [doc_id for doc_id, _ in rows]
     assert sum(len(block["data"]) for block in blocks) == counts.total()
 
@@ -103,3 +103,10 @@ def test_without_an_order_documents_stay_as_they_come(spark, tmp_path, count):
     documents = documents_of(spark, ["a"] * count).orderBy("doc_id", ascending=False)
     write_token_files(documents, str(tmp_path), tokenizer_file(WORD_BPE), end_id=2, order=())
     assert [row["doc_id"] for row in rows_of(read_token_files(spark, str(tmp_path)), "start")] == [*range(count)][::-1]
+
+
+def test_a_flood_of_equal_rows_is_written_by_several_tasks(spark, tmp_path):
+    documents = spark.range(800, numPartitions=8).selectExpr("int(id < 0) AS doc_id", "'a' AS text")
+    write_token_files(documents, str(tmp_path), tokenizer_file(WORD_BPE), end_id=2)
+    assert [row["start"] for row in rows_of(read_token_files(spark, str(tmp_path)), "start")] == [*range(0, 1600, 2)]
+    assert len(list(tmp_path.glob("blocks/part=*"))) > 4

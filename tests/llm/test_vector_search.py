@@ -29,7 +29,8 @@ def searched(spark, queries, rows, k, **tiling):
 
 def clustered(count):
     random = np.random.default_rng(1)
-    return list(enumerate((1000 * np.eye(8, dtype=int)[np.arange(count) % 8] + random.integers(-9, 9, (count, 8))).tolist()))
+    centres = 1000 * np.eye(8, dtype=int)[np.arange(count) % 8]
+    return list(enumerate((centres + random.integers(-9, 9, (count, 8))).tolist()))
 
 
 def test_the_sample_matches_its_definition(spark, corpus):
@@ -65,4 +66,5 @@ def test_nothing_to_find(spark, queries, rows):
 
 def test_only_wholly_finite_embeddings_are_quantised(spark):
     rows = enumerate([[0.5, -0.001], None, [1.0, None], [nan], [inf], [-inf]])
-    assert bag(quantised(frame(spark, "vec_id long, embedding array<float>", rows)), "string(vector)") == {("[128, -1]",): 1}
+    embeddings = frame(spark, "vec_id long, embedding array<float>", rows)
+    assert bag(quantised(embeddings), "string(vector)") == {("[128, -1]",): 1}
