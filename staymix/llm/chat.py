@@ -213,11 +213,11 @@ def format_chats(
     rows = turns.select(F.col("conv_id").cast("long"), "turn", "role", "parts")
     # Unnumbered turns join their conversation's last stretch, which is found without moving any text.
     last = rows.filter("turn IS NOT NULL").groupBy(F.col("conv_id").alias("of")).agg(F.max(stretch).alias("stretch"))
-    unnumbered = rows.filter("turn IS NULL").join(last, F.expr("conv_id <=> of"), "left").drop("of").fillna(0, "stretch")
+    unnumbered = rows.filter("turn IS NULL").join(last, F.expr("conv_id <=> of"), "left").drop("of")
     return (
         rows.filter("turn IS NOT NULL")
         .withColumn("stretch", stretch)
-        .unionByName(unnumbered)
+        .unionByName(unnumbered.fillna(0, "stretch"))
         .repartition("conv_id", "stretch")
         .sortWithinPartitions("conv_id", "stretch", F.asc_nulls_last("turn"), F.asc_nulls_last("role"), "parts")
         .mapInArrow(flatten, EXAMPLE)
@@ -254,6 +254,6 @@ def read_back(examples: DataFrame) -> DataFrame:
 
 
 def formatted_and_read_back(conversations: DataFrame) -> DataFrame:
-    """Format plain-text conversations with the production vocabulary, store the examples, and `read_back` from there."""
+    """Format plain-text conversations with the production vocabulary, store the examples and `read_back` these."""
     examples = format_chats(with_text_parts(conversations), read_word_pieces(tokenizer_file("piece_bpe_32k.model")))
     return read_back(store_and_release(examples, "chat-examples"))

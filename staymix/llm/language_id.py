@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.llm.corpus import corpus_table, is_held_out
-from staymix.llm.tasks import SLICE_BYTES, map_slices, per_text
+from staymix.llm.tasks import SLICE_BYTES, map_slices, per_text, with_fields
 from staymix.llm.words import Words, as_lists, as_objects, bounds_of, ranges
 from staymix.sources.scratch import store
 
@@ -55,7 +55,8 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals[lang] += np.bincount(buckets.ravel(), np.tile(uses, _ORDERS), _NO_GRAM + 1)
     for lang, counts in totals.items():
         seen = np.flatnonzero(counts[:_NO_GRAM])
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "uses": counts[seen].astype(np.int64)})
+        uses = counts[seen].astype(np.int64)
+        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "uses": uses})
 
 
 @dataclass(frozen=True)
@@ -163,8 +164,7 @@ def with_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = spark.sparkContext.broadcast(model)
     slice_bytes = SLICE_BYTES * 4 // max(len(model.languages), 4)
     found = per_text(spark, lambda texts: shared.value.identify_texts(texts), _RESULT, slice_bytes)
-    paired = documents.drop("lang_pred", "score", "languages").select(F.struct("*").alias("record"), found.alias("found"))
-    return paired.select("record.*", "found.*")
+    return with_fields(documents, found)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

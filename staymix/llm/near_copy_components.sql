@@ -4,9 +4,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id,
-           unnest(list_transform(range(greatest(len(words) - 3, 1)), lambda i: array_to_string(words[i + 1:i + 4], ' ')))
-               AS shingle
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(greatest(len(words) - 3, 1)), lambda i: array_to_string(words[i + 1:i + 4], ' '))) AS shingle
     FROM worded
     WHERE len(words) > 0
 ),

@@ -51,6 +51,12 @@ def per_text(
     return F.arrow_udf(over_slices, result_type)("text")
 
 
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns, in place of any that have their names."""
+    added = rows.select(struct.alias("added")).select("added.*").columns
+    return rows.drop(*added).select(F.struct("*").alias("kept"), struct.alias("added")).select("kept.*", "added.*")
+
+
 def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The numbers of a column of lists, one list after another."""
     return pc.list_flatten(lists).to_numpy()

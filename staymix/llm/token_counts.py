@@ -14,10 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staymix.llm.corpus import corpus_table, tokenizer_file
-from staymix.llm.tasks import per_text
+from staymix.llm.tasks import per_text, with_fields
 from staymix.llm.words import Words, as_objects
 
 # The mark of a piece that continues a word, the characters that are words by themselves, and white space beyond ASCII.
@@ -26,6 +25,7 @@ _PUNCTUATION = r"([\pP[:punct:]])"
 _SPACES = r"[\pZ\x85]+"
 
 _WORD_START, _PIECE_START, _NOWHERE = 0, 1, -1
+_COUNTS = "n_words long, n_tokens long, n_unknown long"
 
 
 def read_word_pieces(path: str) -> list[str]:
@@ -111,11 +111,10 @@ def with_token_counts(documents: DataFrame, pieces: Iterable[str]) -> DataFrame:
     Words lie between white space, and each punctuation mark is one. A word that the vocabulary cannot spell is one
     unknown token; no word is too long. Case is kept. A null or empty text has three zeros.
     """
-    spark, names = documents.sparkSession, ("n_words", "n_tokens", "n_unknown")
+    spark = documents.sparkSession
     counter = spark.sparkContext.broadcast(PieceCounter(pieces))
-    counts = per_text(spark, lambda texts: counter.value.count_texts(texts), ", ".join(f"{n} long" for n in names))
-    paired = documents.drop(*names).select(F.struct("*").alias("record"), counts.alias("counts"))
-    return paired.select("record.*", "counts.*")
+    counts = per_text(spark, lambda texts: counter.value.count_texts(texts), _COUNTS)
+    return with_fields(documents, counts)
 
 
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,8 +120,8 @@ def _routes(
     for group, cells in enumerate(_neighbourhoods(gaps, query_sizes, tile_queries)):
         floor = np.min([floors(cell) for cell in cells], axis=0)
         needed = np.flatnonzero(floor <= row_radii)
-        splits, lanes = math.ceil(query_sizes[cells].sum() / tile_queries), math.ceil(row_sizes[needed].sum() / tile_rows)
-        tiling = {"group": group, "splits": splits, "lanes": lanes}
+        splits = math.ceil(query_sizes[cells].sum() / tile_queries)
+        tiling = {"group": group, "splits": splits, "lanes": math.ceil(row_sizes[needed].sum() / tile_rows)}
         query_routes += [{"cell": cell, "floor": 0.0} | tiling for cell in cells]
         row_routes += [{"cell": cell, "floor": floor[cell]} | tiling for cell in needed]
     return pa.Table.from_pylist(query_routes), pa.Table.from_pylist(row_routes)
