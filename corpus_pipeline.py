@@ -2,8 +2,12 @@
 
 Each stage takes `(spark, docs, sf_dir)`: the documents that the stage before it kept, and the folder of the corpus's
 tables. All but the last return rows with the columns of `docs`.
+
+Run it as `spark-submit corpus_pipeline.py TABLES OUTPUT`.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staymix.llm.corpus import corpus_table
@@ -59,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in preparing:
         docs = store_and_release(stage(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir) if output is None else last(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token files")
+    given = parser.parse_args()
+    written = run(SparkSession.builder.getOrCreate(), given.tables, given.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
