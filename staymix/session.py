@@ -45,7 +45,7 @@ def prepare(spark: SparkSession) -> None:
     Only entry points call this: the command line, and a query when it opens its folder of tables.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    _set_where_unset(spark, _PLANNING)
+    set_where_unset(spark, _PLANNING)
 
 
 def on_one_machine(spark: SparkSession) -> bool:
@@ -59,7 +59,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def defaulting(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of `options` that the session has not set itself."""
-    applied = _set_where_unset(spark, options)
+    applied = set_where_unset(spark, options)
     try:
         yield
     finally:
@@ -67,7 +67,8 @@ def defaulting(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
-def _set_where_unset(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
+def set_where_unset(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
+    """Apply those of `options` that the session has not set itself, and return their names."""
     unset = [key for key in options if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, options[key])
