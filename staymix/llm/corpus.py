@@ -5,12 +5,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymix.session import shuffle_partitions
+from staymix.session import set_where_unset, shuffle_partitions
 from staymix.sources.scratch import store_and_release
 
+# By default Spark hands Python ten thousand texts at once, which both sides then hold outside the executor's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of `documents`, `labels`, `benchmark`, `conversations` and `embeddings`."""
+    """One of `documents`, `labels`, `benchmark`, `conversations` and `embeddings`. Every query starts here."""
+    set_where_unset(spark, SMALL_BATCHES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -102,7 +102,6 @@ def write_token_files(
         _in_order(documents, order),
         lambda batches: _drafts(batches, task_tokenizer(definition.value, by_word), end_id, block_ids),
         _DRAFT,
-        slice_bytes=10 << 20,
     )
     drafts = store_and_release(drafts, "token-drafts", _SHORT_ROW_GROUPS)
 

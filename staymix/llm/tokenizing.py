@@ -41,8 +41,9 @@ class BatchTokenizer:
             return self._encode_each(texts.fill_null(""))
         words = Words.between_spaces(texts)
         entries = self._entries_for(words.vocabulary.cast(pa.large_string()))
-        lengths = np.diff(self._known_bounds)[entries]
-        return words.expand(self._known_ids[ranges(self._known_bounds[entries], lengths)], bounds_of(lengths))
+        starts = self._known_bounds[entries]
+        lengths = self._known_bounds[entries + 1] - starts
+        return words.expand(self._known_ids[ranges(starts, lengths)], bounds_of(lengths))
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         calls = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // _CALL_BYTES
