@@ -144,7 +144,7 @@ class NgramJoin:
         documents: DataFrame,
         width: int = 5,
         threshold: float = 0.8,
-        fragment_bytes: int = 12 << 20,
+        fragment_bytes: int = 8 << 20,
         pair_fragments: int = 8,
     ) -> "NgramJoin":
         """Documents link if the Jaccard similarity of their sets of `width`-word n-grams is at least `threshold`.

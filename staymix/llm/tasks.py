@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 from staymix.sources.shipping import ship_library
 
 # A task's arrays take some tens of bytes per byte of text. One text is never cut, so a longer one is a slice by itself.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1600 << 10
+
+
+def _release_memory() -> None:
+    """Give freed memory back. A worker outlives its tasks, and its allocators would keep the most that any one used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
+    _release_memory()
     while start < len(texts):
         before = ends[start - 1] if start else 0
         stop = max(int(np.searchsorted(ends, before + slice_bytes, "right")), start + 1)

@@ -118,6 +118,7 @@ def write_token_files(
     tables = spark.sparkContext.broadcast((rank_of, part_starts))
 
     def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task_tokenizer.cache_clear()
         ranking, starts = tables.value
         for draft in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
             part = draft["part"][0].as_py()

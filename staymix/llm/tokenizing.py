@@ -7,45 +7,81 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from tokenizers import Tokenizer
 
-from staymix.llm.words import Words, as_objects, bounds_of, ranges
+from staymix.llm.words import Words, as_objects, bounds_of
 
-_REMEMBERED_WORDS = 2_000_000
-_REMEMBERED_IDS = 12_000_000
+_REMEMBERED_WORDS = 1_500_000
+_IDS_PER_WORD = 8
 # The library's records take about a hundred bytes per token, so only this much text is given to it at once.
-_CALL_BYTES = 1 << 16
+_CALL_BYTES = 1 << 15
+
+
+class _WordMemory:
+    """The ids of recent words, in a table of fixed size.
+
+    Half of a word's 128-bit hash picks its slot, and the other half tells whether the slot holds that word.
+    """
+
+    def __init__(self, greatest_id: int) -> None:
+        self._marks = np.zeros(_REMEMBERED_WORDS, np.uint64)
+        self._lengths = np.zeros(_REMEMBERED_WORDS, np.uint8)
+        self._ids = np.zeros((_REMEMBERED_WORDS, _IDS_PER_WORD), np.min_scalar_type(greatest_id))
+
+    def places(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The slot and the mark of each word."""
+        digests = b"".join(map(xxhash.xxh3_128_digest, as_objects(words.cast(pa.large_binary()))))
+        slots, marks = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+        return (slots % len(self._marks)).astype(np.intp), marks
+
+    def holds(self, slots: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        return self._marks[slots] == marks
+
+    def recall(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lengths = self._lengths[slots]
+        return self._ids.take(slots, axis=0)[np.arange(_IDS_PER_WORD) < lengths[:, None]], lengths
+
+    def remember(self, slots: np.ndarray, marks: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Keep the words that fit a slot, one for each slot, in place of what was there."""
+        fitting = np.flatnonzero(lengths <= _IDS_PER_WORD)
+        slots, first = np.unique(slots[fitting], return_index=True)
+        kept = fitting[first]
+        self._marks[slots], self._lengths[slots] = marks[kept], lengths[kept]
+        self._ids[slots] = np.pad(ids, (0, _IDS_PER_WORD))[bounds_of(lengths)[kept, None] + np.arange(_IDS_PER_WORD)]
 
 
 class BatchTokenizer:
     """Encodes without special tokens, padding or truncation.
 
-    `by_word` promises that the tokenizer drops white space and that no token spans it. Each distinct word is then
-    encoded only once and remembered, which gives the same ids several times faster.
+    `by_word` promises that the tokenizer drops white space and that no token spans it. The ids of words are then
+    remembered instead of being worked out again, which gives the same result several times faster.
     """
 
     def __init__(self, definition: str, by_word: bool) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word = by_word
-        self._known = pa.array([], pa.large_string())
-        self._known_ids, self._known_bounds = self._encode_each(self._known)
+        self._memory = _WordMemory(max(self._tokenizer.get_vocab().values())) if by_word else None
         probe = pa.array(["It's  a\tshort,\nplain 12 text. "])
         if by_word and not np.array_equal(self.encode(probe)[0], self._encode_each(probe)[0]):
             raise ValueError("this tokenizer heeds white space, so it cannot be applied word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds between the texts. A null text is an empty one."""
-        if not self._by_word:
-            return self._encode_each(texts.fill_null(""))
+        if self._memory is None:
+            ids, lengths = self._encode_each(texts.fill_null(""))
+            return ids, bounds_of(lengths)
         words = Words.between_spaces(texts)
-        entries = self._entries_for(words.vocabulary.cast(pa.large_string()))
-        starts = self._known_bounds[entries]
-        lengths = self._known_bounds[entries + 1] - starts
-        return words.expand(self._known_ids[ranges(starts, lengths)], bounds_of(lengths))
+        slots, marks = self._memory.places(words.vocabulary)
+        known = self._memory.holds(slots, marks)
+        recalled, fresh = self._memory.recall(slots[known]), self._encode_each(words.vocabulary.filter(~known))
+        self._memory.remember(slots[~known], marks[~known], *fresh)
+        ids, lengths = map(np.concatenate, zip(recalled, fresh))
+        return words.reordered(np.argsort(~known, kind="stable")).expand(ids, bounds_of(lengths))
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
         calls = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // _CALL_BYTES
         cuts = [0, *np.flatnonzero(np.diff(calls)) + 1, len(texts)]
         ids, lengths = [], []
@@ -54,28 +90,7 @@ class BatchTokenizer:
             lists = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             lengths.extend(map(len, lists))
-        return np.concatenate(ids), bounds_of(np.array(lengths, np.int64))
-
-    def _entries_for(self, vocabulary: pa.Array) -> np.ndarray:
-        """The place of each word among the remembered ones, to which those that are new are added."""
-        self._forget_surplus()
-        matches = pc.index_in(self._known, vocabulary).fill_null(-1).to_numpy()
-        entries = np.full(len(vocabulary), -1)
-        entries[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._known) + np.arange(len(new))
-        ids, bounds = self._encode_each(vocabulary.take(new))
-        self._known = pa.concat_arrays([self._known, vocabulary.take(new)])
-        self._known_bounds = np.concatenate([self._known_bounds, bounds[1:] + len(self._known_ids)])
-        self._known_ids = np.concatenate([self._known_ids, ids])
-        return entries
-
-    def _forget_surplus(self) -> None:
-        """When memory is full, keep the older half: frequent words are met early."""
-        if len(self._known) > _REMEMBERED_WORDS or len(self._known_ids) > _REMEMBERED_IDS:
-            kept = min(_REMEMBERED_WORDS // 2, np.searchsorted(self._known_bounds, _REMEMBERED_IDS // 2, "right") - 1)
-            self._known, self._known_bounds = self._known[:kept], self._known_bounds[: kept + 1]
-            self._known_ids = self._known_ids[: self._known_bounds[-1]]
+        return np.concatenate(ids), np.array(lengths, np.int64)
 
 
 @lru_cache(maxsize=1)

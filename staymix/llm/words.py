@@ -70,6 +70,12 @@ class Words:
         parts = self._from_lists(replacements)
         return Words(parts.vocabulary, *self.expand(parts.codes, parts.bounds))
 
+    def reordered(self, order: np.ndarray) -> "Words":
+        """The same texts with the vocabulary in another order."""
+        codes = np.empty(len(order), self.codes.dtype)
+        codes[order] = np.arange(len(order))
+        return Words(self.vocabulary.take(order), codes[self.codes], self.bounds)
+
     @classmethod
     def _from_lists(cls, lists: pa.Array) -> "Words":
         words = lists.flatten().dictionary_encode()
