@@ -1,8 +1,9 @@
 """Token ids for batches of texts, from a tokenizer of the `tokenizers` library."""
 
 import os
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,19 @@ from staymix.llm.words import Words, as_objects, bounds_of
 _REMEMBERED_WORDS = 1_500_000
 _IDS_PER_WORD = 8
 # The library's records take about a hundred bytes per token, so only this much text is given to it at once.
-_CALL_BYTES = 1 << 15
+_CALL_BYTES = 1 << 11
+_SEPARATOR = "^"
+
+
+def _calls(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in runs of about `_CALL_BYTES`. There is at least one run."""
+    numbers, strings = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // _CALL_BYTES, as_objects(texts)
+    return (strings[start:stop] for start, stop in pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(texts)]))
+
+
+def _joined(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = zip(*parts)
+    return np.concatenate(ids), np.concatenate(lengths)
 
 
 class _WordMemory:
@@ -63,34 +76,37 @@ class BatchTokenizer:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._memory = _WordMemory(max(self._tokenizer.get_vocab().values())) if by_word else None
-        probe = pa.array(["It's  a\tshort,\nplain 12 text. "])
-        if by_word and not np.array_equal(self.encode(probe)[0], self._encode_each(probe)[0]):
+        self._separator, _ = self._encode_each([_SEPARATOR])
+        probe = ["It's  a\tshort,\nplain 12 text. "]
+        if by_word and not np.array_equal(self.encode(pa.array(probe))[0], self._encode_each(probe)[0]):
             raise ValueError("this tokenizer heeds white space, so it cannot be applied word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds between the texts. A null text is an empty one."""
         if self._memory is None:
-            ids, lengths = self._encode_each(texts.fill_null(""))
+            ids, lengths = _joined(map(self._encode_each, _calls(texts.fill_null(""))))
             return ids, bounds_of(lengths)
         words = Words.between_spaces(texts)
         slots, marks = self._memory.places(words.vocabulary)
         known = self._memory.holds(slots, marks)
-        recalled, fresh = self._memory.recall(slots[known]), self._encode_each(words.vocabulary.filter(~known))
+        recalled = self._memory.recall(slots[known])
+        fresh = _joined(map(self._encode_words, _calls(words.vocabulary.filter(~known))))
         self._memory.remember(slots[~known], marks[~known], *fresh)
-        ids, lengths = map(np.concatenate, zip(recalled, fresh))
+        ids, lengths = _joined([recalled, fresh])
         return words.reordered(np.argsort(~known, kind="stable")).expand(ids, bounds_of(lengths))
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each has."""
-        calls = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // _CALL_BYTES
-        cuts = [0, *np.flatnonzero(np.diff(calls)) + 1, len(texts)]
-        ids, lengths = [], []
-        for start, stop in zip(cuts, cuts[1:]):
-            encodings = self._tokenizer.encode_batch_fast(as_objects(texts[start:stop]), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-            lengths.extend(map(len, lists))
-        return np.concatenate(ids), np.array(lengths, np.int64)
+        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_each`, but faster: as one text with separators, unless a word holds the separator's token."""
+        ids, _ = self._encode_each([f" {_SEPARATOR} ".join([*words, ""])])
+        ends = np.flatnonzero(ids == self._separator[0]) if len(self._separator) == 1 else None
+        if ends is None or len(ends) != len(words):
+            return self._encode_each(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
 
 @lru_cache(maxsize=1)
