@@ -102,6 +102,7 @@ def write_token_files(
         _in_order(documents, order),
         lambda batches: _drafts(batches, task_tokenizer(definition.value, by_word), end_id, block_ids),
         _DRAFT,
+        slice_bytes=3200 << 10,
     )
     drafts = store_and_release(drafts, "token-drafts", _SHORT_ROW_GROUPS)
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from staymix.llm.words import Words, as_objects, bounds_of
 
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_WORDS = 2_400_000
 _IDS_PER_WORD = 8
 # The library's records take about a hundred bytes per token, so only this much text is given to it at once.
 _CALL_BYTES = 1 << 11
@@ -26,6 +26,19 @@ def _calls(texts: pa.Array) -> Iterator[list[str]]:
     return (strings[start:stop] for start, stop in pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(texts)]))
 
 
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """The texts with a space before each full stop or comma after an ASCII letter, for fewer distinct words."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data, bounds = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    lower_case = data[stops - 1] | 32
+    stops = stops[(lower_case >= ord("a")) & (lower_case <= ord("z"))]
+    buffers = bounds + np.searchsorted(stops, bounds), np.insert(data, stops, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
+
+
 def _joined(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     ids, lengths = zip(*parts)
     return np.concatenate(ids), np.concatenate(lengths)
@@ -67,8 +80,8 @@ class _WordMemory:
 class BatchTokenizer:
     """Encodes without special tokens, padding or truncation.
 
-    `by_word` promises that the tokenizer drops white space and that no token spans it. The ids of words are then
-    remembered instead of being worked out again, which gives the same result several times faster.
+    `by_word` promises that the tokenizer drops white space, and that it splits there and between a letter and a full
+    stop or comma. The ids of words are then remembered, which gives the same result several times faster.
     """
 
     def __init__(self, definition: str, by_word: bool) -> None:
@@ -86,7 +99,7 @@ class BatchTokenizer:
         if self._memory is None:
             ids, lengths = _joined(map(self._encode_each, _calls(texts.fill_null(""))))
             return ids, bounds_of(lengths)
-        words = Words.between_spaces(texts)
+        words = Words.between_spaces(_with_stops_apart(texts))
         slots, marks = self._memory.places(words.vocabulary)
         known = self._memory.holds(slots, marks)
         recalled = self._memory.recall(slots[known])

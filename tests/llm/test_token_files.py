@@ -52,7 +52,7 @@ def test_any_values_survive_coding(values):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.none() | st.text() | st.text("aΣé'sl1.^ \n\t́ \x1c\x85"), max_size=4))
+@given(st.lists(st.none() | st.text() | st.text("aΣé'sl1.,^ \n\t́ \x1c\x85"), max_size=4))
 def test_encoding_word_by_word_changes_no_id(both_ways, texts):
     by_word, whole = (tokenizer.encode(pa.array(texts, pa.string())) for tokenizer in both_ways)
     assert [part.tolist() for part in by_word] == [part.tolist() for part in whole]
