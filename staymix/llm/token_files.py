@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from staymix.llm import stream_vbyte
 from staymix.llm.corpus import corpus_table, tokenizer_file
-from staymix.llm.tasks import map_slices
+from staymix.llm.tasks import SLICE_BYTES, map_slices
 from staymix.llm.tokenizing import BatchTokenizer, task_tokenizer
 from staymix.llm.words import as_lists, bounds_of
 from staymix.session import shuffle_partitions
@@ -88,13 +88,14 @@ def write_token_files(
     order: Sequence[Column | str] = ("doc_id",),
     by_word: bool = False,
     block_ids: int = 1 << 18,
+    slice_bytes: int = 2 * SLICE_BYTES,
 ) -> None:
     """Encode every text, follow it with `end_id`, and write all ids to a new token folder.
 
     Documents are sorted by `order`, with nulls first and ties by a hash of the text. An empty `order` takes them as
     they come, without a shuffle. Each text is tokenised once; for `by_word`, see `BatchTokenizer`. A null or empty text
     gives the end id alone, repeated rows are written again, and other columns are ignored. Spark's main process holds
-    one number per vocabulary entry and one per task.
+    one number per vocabulary entry and one per task. Larger slices of text are faster and take more memory.
     """
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
@@ -102,7 +103,7 @@ def write_token_files(
         _in_order(documents, order),
         lambda batches: _drafts(batches, task_tokenizer(definition.value, by_word), end_id, block_ids),
         _DRAFT,
-        slice_bytes=3200 << 10,
+        slice_bytes,
     )
     drafts = store_and_release(drafts, "token-drafts", _SHORT_ROW_GROUPS)
 
