@@ -14,6 +14,7 @@ from staymix.llm.corpus import corpus_table
 from staymix.llm.decontamination import without_leaks
 from staymix.llm.mixing import mix_sources
 from staymix.llm.ngram_join import without_near_copies
+from staymix.llm.tasks import SLICE_BYTES
 from staymix.llm.token_files import encoded_and_checked
 from staymix.llm.toxicity import corpus_toxicity_model, without_toxic
 from staymix.sources.scratch import scratch_path, store_and_release
@@ -43,8 +44,9 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None
     """Write token files, to working space unless `output` names a new folder, and return what they hold per row.
 
     Rows are taken as they come. Sorting them by id would undo the shuffle and put a document's copies side by side.
+    Slices stay small, since the earlier stages have grown the executors' heaps to their full size.
     """
-    return encoded_and_checked(docs, output or scratch_path(spark, "tokens"), order=())
+    return encoded_and_checked(docs, output or scratch_path(spark, "tokens"), order=(), slice_bytes=SLICE_BYTES)
 
 
 STAGES = [
