@@ -27,14 +27,17 @@ def _calls(texts: pa.Array) -> Iterator[list[str]]:
 
 
 def _with_stops_apart(texts: pa.Array) -> pa.Array:
-    """The texts with a space before each full stop or comma after an ASCII letter, for fewer distinct words."""
+    """The texts with a space before each full stop or comma after a Latin-1 letter, for fewer distinct words."""
     texts = texts.fill_null("").cast(pa.large_string())
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data, bounds = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
     stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
     lower_case = data[stops - 1] | 32
-    stops = stops[(lower_case >= ord("a")) & (lower_case <= ord("z"))]
+    # The characters from À to ÿ share their first byte, and all but × and ÷ are letters.
+    lead, sign = "÷".encode()
+    accented = (data[stops - 2] == lead) & (lower_case != sign)
+    stops = stops[(lower_case >= ord("a")) & (lower_case <= ord("z")) | accented]
     buffers = bounds + np.searchsorted(stops, bounds), np.insert(data, stops, ord(" "))
     return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
 
@@ -44,6 +47,14 @@ def _joined(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     return np.concatenate(ids), np.concatenate(lengths)
 
 
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """By id, whether the vocabulary marks a token as the last of its word."""
+    vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    marked = np.zeros(max(vocabulary.values()) + 1, bool)
+    marked[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    return marked
+
+
 class _WordMemory:
     """The ids of recent words, in a table of fixed size.
 
@@ -88,7 +99,8 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._memory = _WordMemory(max(self._tokenizer.get_vocab().values())) if by_word else None
+        self._ends_word = _word_ends(self._tokenizer)
+        self._memory = _WordMemory(len(self._ends_word) - 1) if by_word else None
         self._separator, _ = self._encode_each([_SEPARATOR])
         probe = ["It's  a\tshort,\nplain 12 text. "]
         if by_word and not np.array_equal(self.encode(pa.array(probe))[0], self._encode_each(probe)[0]):
@@ -102,11 +114,15 @@ class BatchTokenizer:
         words = Words.between_spaces(_with_stops_apart(texts))
         slots, marks = self._memory.places(words.vocabulary)
         known = self._memory.holds(slots, marks)
-        recalled = self._memory.recall(slots[known])
-        fresh = _joined(map(self._encode_words, _calls(words.vocabulary.filter(~known))))
-        self._memory.remember(slots[~known], marks[~known], *fresh)
-        ids, lengths = _joined([recalled, fresh])
-        return words.reordered(np.argsort(~known, kind="stable")).expand(ids, bounds_of(lengths))
+        order, parts = [np.flatnonzero(known)], [self._memory.recall(slots[known])]
+        new = np.flatnonzero(~known)
+        letters = pc.utf8_is_alpha(words.vocabulary.take(new)).to_numpy(zero_copy_only=False)
+        for codes, encode_run in (new[letters], self._encode_letters), (new[~letters], self._encode_words):
+            order.append(codes)
+            parts.append(_joined(map(encode_run, _calls(words.vocabulary.take(codes)))))
+            self._memory.remember(slots[codes], marks[codes], *parts[-1])
+        ids, lengths = _joined(parts)
+        return words.reordered(np.concatenate(order)).expand(ids, bounds_of(lengths))
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each has."""
@@ -121,6 +137,12 @@ class BatchTokenizer:
             return self._encode_each(words)
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_words`, for words of letters alone. Where each has one marked end, they need no separators."""
+        ids, _ = self._encode_each([" ".join(words)])
+        ends = np.flatnonzero(self._ends_word.take(ids))
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._encode_words(words)
+
 
 @lru_cache(maxsize=1)
 def task_tokenizer(definition: str, by_word: bool) -> BatchTokenizer:

@@ -58,6 +58,13 @@ def test_encoding_word_by_word_changes_no_id(both_ways, texts):
     assert [part.tolist() for part in by_word] == [part.tolist() for part in whole]
 
 
+def test_letters_that_split_and_signs_among_accented_letters_change_no_id(both_ways):
+    around_stops = " ".join(f"a{chr(point)}. {chr(point)},'s" for point in range(0xA0, 0x180))
+    texts = pa.array(["İzmir isn't ΟΔΟΣ <|endoftext|> <|ENDOFTEXT|> 한글", "é", ".", around_stops])
+    by_word, whole = (tokenizer.encode(texts) for tokenizer in both_ways)
+    assert [part.tolist() for part in by_word] == [part.tolist() for part in whole]
+
+
 def test_forgetting_words_changes_no_id(both_ways, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 50)
     random = Random(1)
