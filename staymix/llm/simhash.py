@@ -4,9 +4,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from staymix.llm.words import ranges
+from staymix.llm.words import bounds_of, ranges
 
-_BLOCKS, _BLOCK_VALUES = 4, 1 << 16
+_BLOCKS, _BLOCK_BITS = 4, 16
+_BLOCK_VALUES = 1 << _BLOCK_BITS
 # So many windows have bit counts that stay in a core's cache.
 _CACHED_WINDOWS = 2048
 
@@ -31,32 +32,50 @@ def window_fingerprints(features: np.ndarray, sizes: Iterable[int]) -> Iterator[
         yield fingerprints
 
 
+def _blocks(fingerprints: np.ndarray) -> np.ndarray:
+    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
+
+
+def _least_distances(block: np.ndarray) -> np.ndarray:
+    """For every value of a block, in how many bits it differs from the nearest of the given ones."""
+    distances = np.full(_BLOCK_VALUES, _BLOCK_BITS, np.uint8)
+    distances[block] = 0
+    for bit in range(_BLOCK_BITS):
+        halves = distances.reshape(-1, 2, 1 << bit)
+        np.minimum(halves, halves[:, ::-1] + 1, out=halves)
+    return distances
+
+
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet 2012), which misses nothing within the radius.
 
     Two fingerprints that differ in at most `radius` bits differ in at most a quarter of that in one of their four
     16-bit blocks. So each block of each fingerprint is filed under every value that near to it.
+
+    No fingerprint is nearer to a probe than the least distances of its blocks add up to. That spares most probes the
+    lookup, so that a wide radius costs little more than a narrow one.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self._fingerprints, self._radius = fingerprints, radius
+        self._least = [_least_distances(block) for block in _blocks(fingerprints)]
         values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
         flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
         self._tables = []
-        for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
+        for block in _blocks(fingerprints):
             keys = (block[:, None] ^ flips).ravel()
-            order = np.argsort(keys, kind="stable")
-            occupied = np.bincount(keys, minlength=_BLOCK_VALUES) > 0
-            self._tables.append((occupied, keys[order], (order // len(flips)).astype(np.int32)))
+            members = (np.argsort(keys, kind="stable") // len(flips)).astype(np.min_scalar_type(len(block)))
+            bounds = bounds_of(np.bincount(keys, minlength=_BLOCK_VALUES))
+            self._tables.append((bounds.astype(np.min_scalar_type(len(keys))), members))
 
     def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of a probe and of a fingerprint, for every such pair within the radius. Pairs may repeat."""
-        found = []
-        for block, (occupied, keys, members) in zip(probes.view(np.uint16).reshape(-1, _BLOCKS).T, self._tables):
-            asking = np.flatnonzero(occupied.take(block))
-            firsts = np.searchsorted(keys, block[asking])
-            sizes = np.searchsorted(keys, block[asking], "right") - firsts
-            asking, met = np.repeat(asking, sizes), members[ranges(firsts, sizes)]
-            near = np.bitwise_count(probes[asking] ^ self._fingerprints[met]) <= self._radius
+        at_least = sum(least.take(block) for least, block in zip(self._least, _blocks(probes)))
+        hopeful, found = np.flatnonzero(at_least <= self._radius), []
+        for block, (bounds, members) in zip(_blocks(probes.take(hopeful)), self._tables):
+            firsts = bounds.take(block).astype(np.intp)
+            sizes = bounds[1:].take(block) - firsts
+            asking, met = np.repeat(hopeful, sizes), members.take(ranges(firsts, sizes))
+            near = np.bitwise_count(probes.take(asking) ^ self._fingerprints.take(met)) <= self._radius
             found.append((asking[near], met[near]))
         return tuple(np.concatenate(side) for side in zip(*found))

@@ -70,6 +70,26 @@ def test_an_edit_is_weighed_and_shared_instructions_or_halves_are_no_leak(spark)
     assert bag(leaks) == {(0, 0, round(195 / 205, 12)): 1}
 
 
+def test_edited_copies_just_above_the_threshold_are_found(spark):
+    random = Random(4)
+    items = [prose(random, random.randrange(50, 90)).split() for _ in range(200)]
+
+    def with_a_typo(words):
+        at = random.randrange(len(words))
+        return [*words[:at], "typo", *words[at + 1 :]]
+
+    def with_another_end(words):
+        changed = (len(words) - 4) // 9
+        return [*words[:-changed], prose(random, changed)]
+
+    copies = [edit(words) for edit in (with_a_typo, with_another_end) for words in items]
+    texts = [" ".join([prose(random, 20), *words, prose(random, 20)]) for words in copies]
+    leaks = find_leaks(documents_of(spark, texts), frame(spark, ITEMS, enumerate(map(" ".join, items))))
+    found = bag(leaks, "doc_id", "item_id")
+    assert all(doc_id % len(items) == item_id for doc_id, item_id in found)
+    assert len(found) >= 0.99 * len(texts)
+
+
 def test_odd_and_repeated_rows_are_kept_whole_and_leaks_go(spark):
     item = prose(Random(3), 20)
     benchmark = with_clashes(frame(spark, ITEMS, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "one")]))
