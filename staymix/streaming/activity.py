@@ -2,27 +2,27 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staymix.functions.dates import interval_text, microseconds, period_start
+from staymix.functions.dates import interval_text, microseconds, period_start, slot_of
 from staymix.operators.bookings import having, is_family, typed
-from staymix.session import defaulting
+from staymix.operators.counts import sums
+from staymix.operators.joins import lookup_join
 from staymix.settings import DEFAULTS
-from staymix.sources.committed import KeyedTable
+from staymix.sources.committed import AppendLog, CarriedRows, KeyedTable
 from staymix.sources.replay import Replay, deliveries
 from staymix.sources.schemas import BOOKING_CORE
-from staymix.sources.scratch import scratch_path
+from staymix.sources.scratch import scratch_path, spooled
 from staymix.sources.tables import Tables, stream_table
-from staymix.streaming.runner import append_rows, appended_rows, for_each_result
-from staymix.streaming.windows import StreamClock
+from staymix.streaming.runner import for_each_arrival, for_each_result
 
 HOUR, QUARTER = 3600, 900
 
-_WATERMARK_STEP = timedelta(milliseconds=1)
-
-# Each task joins its own rows into sessions first, so a very busy account reaches its state as a few rows.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_SESSION_KEY = ["user_id", "session_start", "session_end"]
+_SESSION_FIELDS = "user_id int, session_start timestamp, session_end timestamp"
+_VISIT = f"{_SESSION_FIELDS}, hotel_id bigint, bookings bigint, with_children bigint"
+_CLOSED_SESSION = f"{_SESSION_FIELDS}, bookings bigint, hotels bigint, with_children bigint"
 
 
 def sliding_hours(bookings: DataFrame, lateness: timedelta | None = None) -> DataFrame:
@@ -88,44 +88,68 @@ class SurgeWatch:
         return self._table.read()
 
 
+def merge_sessions(visits: DataFrame, gap: timedelta) -> DataFrame:
+    """Join those of a user's sessions that touch or overlap. Before and after, rows are counts per session and hotel.
+
+    No session is shorter than `gap`, so all that start in one slot of that length belong together. Only a user's slots
+    are put in order, and the calendar bounds their number however busy the account is.
+    """
+    slotted = visits.withColumn("slot", slot_of("session_start", gap))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    continues = F.col("start") <= F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    sessions = (
+        slotted.groupBy("user_id", "slot")
+        .agg(F.min("session_start").alias("start"), F.max("session_end").alias("end"))
+        .withColumn("opening", F.when(continues, None).otherwise(F.col("start")))
+        .withColumn("session_start", F.max("opening").over(in_order))
+        .withColumn("session_end", F.max("end").over(Window.partitionBy("user_id", "session_start")))
+    )
+    placed = lookup_join(slotted.drop("session_start", "session_end"), sessions, ["user_id", "slot"])
+    return placed.groupBy(*_SESSION_KEY, "hotel_id").agg(*sums(["bookings", "with_children"]))
+
+
 def log_sessions(
     bookings: DataFrame, folder: str, gap: timedelta = timedelta(minutes=30), lateness: timedelta = DEFAULTS.lateness
 ) -> DataFrame:
-    """Append each user's sessions to a folder as the watermark closes them. Returns all sessions logged so far.
+    """Append each user's sessions to a folder, once, as they close. Returns all sessions logged so far.
 
-    A session ends once its user has been quiet for longer than `gap`. Until then it holds its counts and the ids of
-    its distinct hotels, not its bookings.
+    A session ends once its user has been quiet for longer than `gap`, and closes when a booking made `lateness` after
+    its end has been seen, to the microsecond. A booking is dropped if a session of its own would have closed already.
 
-    Spark cuts its watermark to whole milliseconds, which would withhold a session that closed within the last one. So
-    the watermark runs a millisecond ahead, and what is returned is held to the exact time of the latest booking.
+    Spark's session windows would hold all hotels of an always-active account in one state row. So open sessions are
+    carried from batch to batch as a table with a row per hotel, which spreads over tasks like any other.
     """
-    clock = StreamClock()
-    activity = having(typed(bookings), "user_id").select("user_id", "hotel_id", "srch_children_cnt", "event_time")
-    sessions = (
-        clock.watermarked(activity, max(lateness - _WATERMARK_STEP, timedelta(0)))
-        .groupBy("user_id", F.session_window("clock", interval_text(gap)))
-        .agg(
-            F.count("*").alias("bookings"),
-            F.size(F.collect_set("hotel_id")).cast("bigint").alias("hotels"),
-            F.count_if(is_family()).alias("with_children"),
-        )
-        .select(
-            "user_id",
-            clock.event_time("session_window.start").alias("session_start"),
-            clock.event_time("session_window.end").alias("session_end"),
-            "bookings",
-            "hotels",
-            "with_children",
-        )
+    if gap <= timedelta(0) or lateness < timedelta(0):
+        raise ValueError("the gap must be positive, and the lateness not negative")
+    spark = bookings.sparkSession
+    still_open = CarriedRows(spark, f"{folder}/open", _VISIT)
+    log = AppendLog(spark, f"{folder}/sessions", _CLOSED_SESSION)
+
+    def is_closed_by(visits: DataFrame) -> Column:
+        last_end = visits.agg(F.unix_micros(F.max("session_end"))).first()[0]
+        if last_end is None:
+            return F.lit(False)
+        return F.unix_micros("session_end") <= last_end - microseconds(gap + lateness)
+
+    def advance(batch_id: int, arrivals: DataFrame) -> None:
+        earlier = still_open.before(batch_id)
+        in_time = arrivals.filter(~is_closed_by(earlier))
+        with spooled(spark, merge_sessions(earlier.unionByName(in_time), gap)) as visits:
+            is_closed = is_closed_by(visits)
+            closed = visits.filter(is_closed).withColumn("hotels", F.col("hotel_id").isNotNull().cast("int"))
+            log.append(batch_id, closed.groupBy(_SESSION_KEY).agg(*sums(["bookings", "hotels", "with_children"])))
+            still_open.hand_on(batch_id, visits.filter(~is_closed))
+
+    sessions_of_one = having(typed(bookings), "user_id", "event_time").select(
+        "user_id",
+        F.col("event_time").alias("session_start"),
+        (F.col("event_time") + F.lit(gap)).alias("session_end"),
+        "hotel_id",
+        F.lit(1).alias("bookings"),
+        F.when(is_family(), 1).otherwise(0).alias("with_children"),
     )
-    with defaulting(bookings.sparkSession, _MERGE_BEFORE_SHUFFLE):
-        append_rows(sessions, folder)
-    logged = appended_rows(sessions, folder)
-    if logged.isEmpty():
-        return logged
-    still_open = bookings.sparkSession.read.load(f"{folder}/checkpoint", format="statestore")
-    last_end = still_open.select(F.unix_micros(F.max(clock.event_time("value.session_window.end")))).first()[0]
-    return logged.filter(F.unix_micros("session_end") <= last_end - microseconds(gap + lateness))
+    for_each_arrival(sessions_of_one, f"{folder}/checkpoint", advance)
+    return log.read()
 
 
 def stream_demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:

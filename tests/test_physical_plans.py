@@ -1,6 +1,7 @@
 """Properties of execution that results do not show but that decide whether a job scales."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from staymix.operators.stays import LiveWarmDays, history_windows
 from staymix.plans.history.facts import describe_stays
 from staymix.sources.scratch import store
 from staymix.sources.tables import Tables
+from staymix.streaming.activity import merge_sessions
 from tests.support import bookings_of, executed_plan, mild_weather
 
 
@@ -48,6 +50,24 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_lookup(cramped_spa
     assert "skew=true" in executed_plan(lookup_join(rows, rows.groupBy("k").count(), "k", "left"))
 
 
+def test_the_session_of_a_hot_account_is_split(cramped_spark):
+    cramped_spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    visits = cramped_spark.range(30_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS user_id",
+        "timestamp_millis(id) AS session_start",
+        "timestamp_millis(id + 60000) AS session_end",
+        "xxhash64(id) AS hotel_id",
+        "1 AS bookings",
+        "0 AS with_children",
+    )
+    merged = merge_sessions(store(visits, "visits"), timedelta(minutes=1))
+    assert "skew=true" in executed_plan(merged)
+    tasks = merged.withColumn("task", F.spark_partition_id()).filter("user_id = 0").groupBy("task").count()
+    hotels = [row["count"] for row in tasks.collect()]
+    assert sum(hotels) == 10_000
+    assert max(hotels) < 0.15 * sum(hotels)
+
+
 def test_the_pairs_of_one_key_are_spread_over_many_tasks(cramped_spark):
     left, right = (cramped_spark.range(1000).selectExpr("int(id < 0) AS k", f"id AS {name}") for name in "ab")
     tasks = tiled_join(left, right, "k", tile_rows=100).groupBy(F.spark_partition_id()).count()

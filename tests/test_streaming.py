@@ -229,6 +229,25 @@ def test_a_pause_of_exactly_the_gap_continues_a_session_whose_state_is_on_disk(s
     assert log_sessions(landing.receive(made_at(spark, "00:00:00", "01:00:01")), str(tmp_path)).isEmpty()
     sessions = log_sessions(landing.receive(made_at(spark, "00:30:00", "09:00:00")), str(tmp_path))
     assert bag(sessions, "date_format(session_end, 'HH:mm:ss')", "bookings") == {("01:00:00", 2): 1, ("01:30:01", 1): 1}
+
+
+def test_a_session_counts_each_hotel_once_over_deliveries_and_replays(spark, landing, tmp_path):
+    too_late = ("00:25", 4)
+    for delivery in (
+        [("00:00", 1), ("00:50", 2), ("00:55", None)],
+        [("00:25", 2), ("01:20", 1), ("01:20", 3), ("09:00", 1)],
+        [too_late, ("07:31", 1), ("12:00", 1)],
+    ):
+        rows = ({"user_id": 1, "date_time": f"2017-01-01 {at}:00", "hotel_id": hotel} for at, hotel in delivery)
+        sessions = log_sessions(landing.receive(bookings_of(spark, *rows)), str(tmp_path))
+        forget_last_commit(tmp_path / "checkpoint")
+    bounds = (f"date_format({bound}, 'HH:mm')" for bound in ("session_start", "session_end"))
+    expected = [("00:00", "01:50", 6, 3), ("07:31", "08:01", 1, 1), ("09:00", "09:30", 1, 1)]
+    assert bag(sessions, *bounds, "bookings", "hotels") == Counter(expected)
+
+
+def test_a_stateful_stream_keeps_its_state_off_the_heap(spark, landing, tmp_path):
+    SurgeWatch(spark, str(tmp_path), "day").run(landing.receive(made_at(spark, "00:00:00")))
     recorded = json.loads((tmp_path / "checkpoint" / "offsets" / "0").read_text().splitlines()[1])
     assert "RocksDB" in recorded["conf"]["spark.sql.streaming.stateStore.providerClass"]
 
