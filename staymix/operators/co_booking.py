@@ -92,6 +92,13 @@ def _in_blocks(hotels: DataFrame, name: str) -> DataFrame:
     return store(lookup_join(hotels, lanes, "broadest").select(block, "hotel_id", "guests", "broad", "broadest"), name)
 
 
+def _broad_profiles(broad: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each hotel of these visits with its `broad` guests, the `broadest` of them, and its number of all `guests`."""
+    broadest = F.max(F.struct("hotels", "user_id"))["user_id"].alias("broadest")
+    profiles = broad.groupBy("hotel_id").agg(F.sort_array(F.collect_list("user_id")).alias("broad"), broadest)
+    return store(profiles.join(sizes, "hotel_id"), "broad-guests")
+
+
 def _broad_only_contenders(profiles: DataFrame, floors: DataFrame, count: int) -> DataFrame:
     """The pairs that could make a hotel's list through broad guests alone. Three facts rule out most others.
 
@@ -149,9 +156,7 @@ def similar_hotels(visits: DataFrame, count: int, ordinary_limit: int = 500) ->
     pairs = _ordinary_pairs(visits.filter(F.col("hotels").between(2, ordinary_limit)))
     broad = visits.filter(F.col("hotels") > ordinary_limit)
     if not broad.isEmpty():
-        broadest = F.max(F.struct("hotels", "user_id"))["user_id"].alias("broadest")
-        profiles = broad.groupBy("hotel_id").agg(F.sort_array(F.collect_list("user_id")).alias("broad"), broadest)
-        pairs, profiles = store(pairs, "hotel-pairs"), store(profiles.join(sizes, "hotel_id"), "broad-guests")
+        pairs, profiles = store(pairs, "hotel-pairs"), _broad_profiles(broad, sizes)
         lasts = _nearest(pairs, sizes, count).filter(F.col("position") == count)
         floors = lasts.selectExpr("source AS hotel_id", "similarity AS floor")
         contenders = store(_broad_only_contenders(profiles, floors, count), "contenders")
@@ -162,16 +167,34 @@ def similar_hotels(visits: DataFrame, count: int, ordinary_limit: int = 500) ->
     )
 
 
-def hotel_markets(visits: DataFrame, party_hotels: int = 64) -> DataFrame:
+def hotel_links(visits: DataFrame, ordinary_limit: int = 500) -> DataFrame:
+    """Every two hotels of `distinct_visits` that share enough guests, however many other hotels those guests have.
+
+    Hotels with two broad guests in common also meet through one who is the broadest of neither. So one agency alone
+    makes no pairs, and those of overlapping agencies are made in tiles. `ordinary_limit` does not affect the result.
+
+    Returns:
+        `source`, the lesser id; `target`; `shared_guests` and `similarity`.
+    """
+    sizes = _guests_per_hotel(visits)
+    pairs = _ordinary_pairs(visits.filter(F.col("hotels").between(2, ordinary_limit)))
+    broad = visits.filter(F.col("hotels") > ordinary_limit)
+    if not broad.isEmpty():
+        profiles = _broad_profiles(broad, sizes)
+        narrower = profiles.select("hotel_id", F.explode(F.array_remove("broad", F.col("broadest"))))
+        met = tiled_join(*(narrower.toDF(end, "user_id") for end in PAIR), "user_id").filter("source < target")
+        pairs = pairs.unionByName(met.select(*PAIR, F.lit(0).alias("shared_guests")))
+        pairs = _with_broad_guests(pairs.groupBy(PAIR).agg(F.sum("shared_guests").alias("shared_guests")), profiles)
+    return _scored(pairs, sizes)
+
+
+def hotel_markets(visits: DataFrame) -> DataFrame:
     """Each hotel of `distinct_visits` with its `guests` and its `market`: a community of hotels that share guests.
 
-    Every visit counts, and a hotel keeps all its neighbours. An account with very many hotels books for many parties,
-    so it counts as several guests of about `party_hotels` each, which keeps the links in proportion to the visits.
+    Every shared guest counts, and a hotel keeps all its `hotel_links`.
     Links weigh by similarity, which is relative to size, so a hotel that everyone books does not pull markets together.
     """
     sizes = _guests_per_hotel(visits)
-    party = F.pmod(F.xxhash64("user_id", "hotel_id"), F.ceil(F.col("hotels") / party_hotels))
-    pairs = _ordinary_pairs(visits.withColumn("user_id", F.struct("user_id", party)))
-    edges = _scored(pairs, sizes).select(*PAIR, F.col("similarity").alias("weight"))
+    edges = hotel_links(visits).select(*PAIR, F.col("similarity").alias("weight"))
     labelled = sizes.join(find_communities(edges).toDF("hotel_id", "market"), "hotel_id", "left")
     return labelled.withColumn("market", F.coalesce("market", "hotel_id"))

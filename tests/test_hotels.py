@@ -105,6 +105,13 @@ def test_competitive_sets_find_separate_markets_despite_a_hotel_that_everyone_bo
     assert bag(found.filter("hotel_id != 99"), "hotel_id", "set_id") == Counter(expected)
 
 
+def test_an_account_of_very_many_hotels_is_a_shared_guest_of_every_two(spark):
+    hotels = range(1200)
+    visits = [(user, hotel) for hotel in hotels for user in (hotel // 2, 9000)]
+    found = competitive_sets(bookings_of(spark, *({"user_id": user, "hotel_id": hotel} for user, hotel in visits)))
+    assert bag(found, "hotel_id", "set_id") == Counter((hotel, hotel - hotel % 2) for hotel in hotels)
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_every_booked_hotel_is_in_exactly_one_set(results, folders, tables):
     hotels = results.rows("hotel_competitive_sets", tables)

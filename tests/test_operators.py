@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staymix.functions.geo import place
 from staymix.operators import co_booking
-from staymix.operators.co_booking import distinct_visits, similar_hotels
+from staymix.operators.co_booking import distinct_visits, hotel_links, similar_hotels
 from staymix.operators.graphs import connected_components, page_rank, propagate_labels
 from staymix.operators.joins import tiled_join
 from staymix.operators.nearest import nearest_within
@@ -80,6 +80,20 @@ def test_overlapping_agencies_make_few_candidates(spark, monkeypatch):
     assert stored["contenders"].count() < 4 * len(visits)
 
 
+@pytest.mark.parametrize("ordinary_limit", [1, 500, 1000])
+def test_hotel_links_count_every_shared_guest(spark, ordinary_limit):
+    random = Random(4)
+    visits = [(user, random.randrange(60)) for user in range(200) for _ in range(3)]
+    visits += [(1000 + size, hotel) for size in (70, 510, 520, 800) for hotel in random.sample(range(1200), size)]
+    guests = {}
+    for user, hotel in visits:
+        guests.setdefault(hotel, set()).add(user)
+    shared = ((a, b, len(guests[a] & guests[b])) for a in guests for b in guests if a < b)
+    expected = Counter((a, b, n, n / len(guests[a] | guests[b])) for a, b, n in shared if n >= 2)
+    found = hotel_links(distinct_visits(frame(spark, "user_id int, hotel_id bigint", visits)), ordinary_limit)
+    assert bag(found) == expected
+
+
 def test_labels_that_have_not_settled_are_an_error(spark):
     with pytest.raises(RuntimeError, match="still change"):
         propagate_labels(frame(spark, EDGES, [(n, n + 1, 1) for n in range(9)]), max_iterations=1)
