@@ -3,6 +3,9 @@
 Windows of the items' sizes slide over every document, word by word. A window whose SimHash is within a Hamming radius
 of an item's is a candidate, and the weighted Jaccard similarity of their word shingles decides. Documents are only
 scanned; nothing but the few candidate passages is shuffled.
+
+A document that is shorter than an item may have no room for its window. It is a candidate as a whole if it holds enough
+of the item's heaviest shingles, the *anchors*.
 """
 
 from collections.abc import Iterator
@@ -10,23 +13,25 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymix.llm.corpus import corpus_table, id_list, without_ids
 from staymix.llm.simhash import HammingIndex, window_fingerprints
 from staymix.llm.tasks import map_slices, per_text
-from staymix.llm.words import Words, as_lists, bounds_of, run_hashes
+from staymix.llm.words import Words, as_lists, bounds_of, ranges, run_hashes
 from staymix.operators.joins import lookup_join
 from staymix.sources.scratch import store
 
 _ENTRY = "item long, length long, size long, offset long, fingerprint long"
+_ANCHOR = "item long, length int, share double, shingle long"
 _WINDOWS_AT_ONCE = 1 << 15
+_ROUNDING = 1e-9
 
 
-def _features(words: Words) -> np.ndarray:
+def _features(hashes: np.ndarray) -> np.ndarray:
     """What a fingerprint is made of: pairs of words. Single words would make all texts of a language look alike."""
-    return run_hashes(words.hashes(), 2)
+    return run_hashes(hashes, 2)
 
 
 def _window_size(length: int, size_bits: int) -> int:
@@ -39,7 +44,7 @@ def _entries(batches: Iterator[pa.RecordBatch], size_bits: int) -> Iterator[pa.R
     """The fingerprints of the first and the last window of each item."""
     for batch in batches:
         words, entries = Words.folded(batch["text"]), []
-        features = _features(words)
+        features = _features(words.hashes())
         for item, start, length in zip(batch["item"].to_pylist(), words.bounds.tolist(), words.lengths.tolist()):
             size = _window_size(length, size_bits)
             prints = next(window_fingerprints(features[start : start + length - 1], [size])).view(np.int64)
@@ -47,10 +52,56 @@ def _entries(batches: Iterator[pa.RecordBatch], size_bits: int) -> Iterator[pa.R
         yield pa.record_batch(list(np.array(entries, np.int64).T), [field.split()[0] for field in _ENTRY.split(",")])
 
 
+def _anchors(weights: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The hashes of each item's heaviest shingles, with their `share` of its weight.
+
+    The other shingles together stay well below the threshold, so that one phrase in common makes no candidate.
+    """
+    of_item = Window.partitionBy("item")
+    shingles = weights.select("item", "length", F.explode("weights").alias("text", "weight"))
+    shingles = shingles.withColumn("share", F.col("weight") / F.sum("weight").over(of_item))
+    shingles = shingles.withColumn("with_lighter", F.sum("share").over(of_item.orderBy("weight", "text")))
+    heaviest = shingles.filter(F.col("with_lighter") >= 0.75 * threshold).select("item", "length", "share", "text")
+
+    def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words.folded(batch["text"])
+        hashes = run_hashes(words.hashes(), width)[words.bounds[:-1]]
+        return batch.drop_columns("text").append_column("shingle", pa.array(hashes.view(np.int64)))
+
+    return map_slices(heaviest, lambda batches: map(hashed, batches), _ANCHOR)
+
+
+class _AnchorIndex:
+    """Misses no text that is shorter than an item and similar to it: the anchors that it lacks must weigh little."""
+
+    def __init__(self, anchors: pa.Table, width: int, threshold: float) -> None:
+        columns = anchors.sort_by("shingle").columns
+        items, lengths, self._share, self._shingle = (column.to_numpy() for column in columns)
+        self._items, firsts, self._owner = np.unique(items, return_index=True, return_inverse=True)
+        self._lengths, self._width = lengths[firsts], width
+        self._needed = np.bincount(self._owner, self._share) - (1 - threshold) - _ROUNDING
+
+    def search(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The row of a text and a longer item, for every such pair that could reach the threshold."""
+        rows = np.flatnonzero((words.lengths >= self._width) & (words.lengths < self._lengths.max(initial=0)))
+        lengths = words.lengths[rows]
+        counts = lengths - self._width + 1
+        runs = run_hashes(hashes[ranges(words.bounds[rows], lengths)], self._width).view(np.int64)
+        shingles = runs[ranges(bounds_of(lengths)[:-1], counts)]
+        firsts = np.searchsorted(self._shingle, shingles)
+        sizes = np.searchsorted(self._shingle, shingles, "right") - firsts
+        asking, met = np.repeat(np.repeat(rows, counts), sizes), ranges(firsts, sizes)
+        pairs, pair_of = np.unique(asking << 32 | self._owner[met], return_inverse=True)
+        rows, owners, held = pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(pair_of, self._share[met])
+        hopeful = (held >= self._needed[owners]) & (words.lengths[rows] < self._lengths[owners])
+        return zip(rows[hopeful].tolist(), self._items[owners[hopeful]].tolist())
+
+
 class _Watchlist:
-    """Item fingerprints, with one Hamming index for each window size."""
+    """Item fingerprints, with one Hamming index for each window size, and the anchors of the same items."""
 
-    def __init__(self, entries: pa.Table, radius: int) -> None:
+    def __init__(self, entries: pa.Table, radius: int, anchors: _AnchorIndex) -> None:
+        self._anchors = anchors
         self._item, self._length, self._size, self._offset, prints = (column.to_numpy() for column in entries.columns)
         self._of_size = {size: np.flatnonzero(self._size == size) for size in np.unique(self._size).tolist()}
         self._indexes = [HammingIndex(prints[rows].view(np.uint64), radius) for rows in self._of_size.values()]
@@ -68,7 +119,11 @@ class _Watchlist:
     def candidates(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The distinct passages of each document that lie where an item would, were a hit a copy of it."""
         words, passages = Words.folded(batch["text"]), {}
-        for places, entries in self._hits(_features(words)):
+        hashes = words.hashes()
+        for row, item in self._anchors.search(words, hashes):
+            codes = words.codes[words.bounds[row] : words.bounds[row + 1]]
+            passages[row, item, codes.tobytes()] = codes
+        for places, entries in self._hits(_features(hashes)):
             rows = np.searchsorted(words.bounds, places, "right") - 1
             inside = places + self._size[entries] < words.bounds[rows + 1]
             for row, place, entry in set(zip(rows[inside].tolist(), places[inside].tolist(), entries[inside].tolist())):
@@ -95,11 +150,12 @@ def _shingles(width: int) -> Column:
 
 
 def _shingle_weights(items: DataFrame, width: int) -> DataFrame:
-    """Per item, the `weights` of its shingles: one over the number of items that have the shingle."""
-    held = items.select("item", F.explode(_shingles(width)).alias("shingle"))
+    """Per item, its `length` and the `weights` of its shingles: one over the number of items that have the shingle."""
+    held = items.select("item", F.size("words").alias("length"), "words")
+    held = held.select("item", "length", F.explode(_shingles(width)).alias("shingle"))
     weighted = lookup_join(held, held.groupBy("shingle").agg((1 / F.count("*")).alias("weight")), "shingle")
     weights = F.map_from_entries(F.collect_list(F.struct("shingle", "weight")))
-    return weighted.groupBy("item").agg(weights.alias("weights"))
+    return weighted.groupBy("item", "length").agg(weights.alias("weights"))
 
 
 def _similarity(width: int) -> Column:
@@ -128,7 +184,8 @@ def find_leaks(
     Words are runs of letters and digits in any case, and shingles are `width` words. A shingle weighs less the more
     items have it, so that a shared instruction is no leak. A copy of an item's words is always found; an edited copy
     is found if one of its windows stays within `radius` bits. Edits that leave a similarity of 0.8 move a fingerprint
-    by six to ten bits on average, so the default finds more than 99 in 100 of such copies.
+    by six to ten bits on average, so the default finds more than 99 in 100 of such copies. A document that is shorter
+    than an item is compared with it as a whole, and is always found if that reaches the threshold.
 
     Items whose sizes agree in their first `size_bits` bits share a window size, which by default is within an eighth of
     theirs; candidates are always verified at the item's own size. Tasks hold the fingerprints of about `index_items`
@@ -145,12 +202,15 @@ def find_leaks(
     distinct = items.drop("item_id").dropDuplicates(["item"])
     spelled = distinct.select("item", F.array_join("words", " ").alias("text"))
     entries = store(map_slices(spelled, lambda batches: _entries(batches, size_bits), _ENTRY), "item-fingerprints")
+    weights = store(_shingle_weights(distinct, width), "item-weights")
+    anchors = store(_anchors(weights, width, threshold), "item-anchors")
     scans = entries.filter("offset = 0").count() // index_items + 1
     texts = documents.select(F.col("doc_id").cast("long"), "text")
 
     def scan(number: int) -> DataFrame:
-        share = entries.filter(F.pmod("item", F.lit(scans)) == number).toArrow()
-        watchlist = spark.sparkContext.broadcast(_Watchlist(share, radius))
+        due = F.pmod("item", F.lit(scans)) == number
+        index = _AnchorIndex(anchors.filter(due).toArrow(), width, threshold)
+        watchlist = spark.sparkContext.broadcast(_Watchlist(entries.filter(due).toArrow(), radius, index))
         layout = "doc_id long, item long, words array<string>"
         passages = map_slices(texts, lambda batches: map(watchlist.value.candidates, batches), layout)
         passages = store(passages, "passages")
@@ -158,7 +218,7 @@ def find_leaks(
         return passages
 
     passages = reduce(DataFrame.unionByName, map(scan, range(scans)))
-    scored = lookup_join(passages, _shingle_weights(distinct, width), "item").withColumn("score", _similarity(width))
+    scored = lookup_join(passages, weights, "item").withColumn("score", _similarity(width))
     best = scored.groupBy("doc_id", "item").agg(F.max("score").alias("score")).filter(F.col("score") >= threshold)
     named = lookup_join(best, items.select("item", "item_id").distinct(), "item")
     return named.groupBy("doc_id", "item_id").agg(F.max("score").alias("similarity"))

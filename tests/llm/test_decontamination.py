@@ -90,6 +90,27 @@ def test_edited_copies_just_above_the_threshold_are_found(spark):
     assert len(found) >= 0.99 * len(texts)
 
 
+@pytest.mark.parametrize(("threshold", "index_items"), [(0.8, 20_000), (0.5, 3)])
+def test_trimmed_items_that_stand_alone_are_found_down_to_the_threshold(spark, threshold, index_items):
+    random = Random(5)
+    items = [prose(random, size).split() for size in (9, 14, 33, 57, 64)]
+    cuts = [(n, size, len(words) - size) for n, words in enumerate(items) for size in range(1, len(words))]
+    parts = [(n, items[n][start : start + size]) for n, size, spare in cuts for start in (0, spare // 2, spare)]
+    documents = documents_of(spark, [" ".join(words) for _, words in parts])
+    benchmark = frame(spark, ITEMS, enumerate(map(" ".join, items)))
+    scores = [(row, n, round((len(words) - 4) / (len(items[n]) - 4), 12)) for row, (n, words) in enumerate(parts)]
+    leaks = find_leaks(documents, benchmark, threshold=threshold, index_items=index_items)
+    assert bag(leaks) == Counter(score for score in scores if score[2] >= threshold)
+
+
+def test_a_question_without_its_long_shared_instruction_is_a_leak(spark):
+    random = Random(6)
+    instruction, questions = prose(random, 104), [prose(random, 44) for _ in range(50)]
+    benchmark = frame(spark, ITEMS, enumerate(f"{instruction} {question}" for question in questions))
+    leaks = find_leaks(documents_of(spark, [instruction, questions[7]]), benchmark)
+    assert bag(leaks, "doc_id", "item_id") == {(1, 7): 1}
+
+
 def test_odd_and_repeated_rows_are_kept_whole_and_leaks_go(spark):
     item = prose(Random(3), 20)
     benchmark = with_clashes(frame(spark, ITEMS, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "one")]))
