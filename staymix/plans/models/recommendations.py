@@ -7,6 +7,7 @@ from staymix.operators.bookings import is_history
 from staymix.operators.co_booking import distinct_visits, hotel_markets
 from staymix.operators.joins import lookup_join
 from staymix.operators.ordering import running_totals, top_rows
+from staymix.session import sized_for
 from staymix.sources.scratch import store
 from staymix.sources.tables import Tables
 
@@ -26,15 +27,7 @@ def _charts(visits: DataFrame) -> DataFrame:
     return store(ranked.selectExpr("chart", "hotel_id", "running_total AS rank", "guests / visits AS share"), "charts")
 
 
-def recommend(bookings: DataFrame, count: int = 5) -> DataFrame:
-    """For each user of `bookings`, the `count` best hotels among those that others booked and they did not.
-
-    A guest is taken to return to each of the `hotel_markets` as often as they have been there, to go anywhere in the
-    world once, and either way to choose a hotel by its share of the visits. The best hotels that they have not booked
-    lie within `count` ranks after the top of a chart or after one that they did book, so only those are scored.
-    """
-    visits = distinct_visits(bookings)
-    charts = _charts(visits)
+def _best_offers(visits: DataFrame, charts: DataFrame, count: int) -> DataFrame:
     been = lookup_join(visits, charts, "hotel_id")
     pull = F.when(F.size("chart") == 0, 1).otherwise(F.count("*")).alias("pull")
     near_top = F.when(F.col("rank") < F.col("hotels") + count, F.col("rank")).otherwise(0)
@@ -49,6 +42,21 @@ def recommend(bookings: DataFrame, count: int = 5) -> DataFrame:
     return best.select("user_id", "position", "hotel_id")
 
 
+def recommend(bookings: DataFrame, count: int = 5) -> DataFrame:
+    """For each user of `bookings`, the `count` best hotels among those that others booked and they did not.
+
+    A guest is taken to return to each of the `hotel_markets` as often as they have been there, to go anywhere in the
+    world once, and either way to choose a hotel by its share of the visits. The best hotels that they have not booked
+    lie within `count` ranks after the top of a chart or after one that they did book, so only those are scored.
+    """
+    spark = bookings.sparkSession
+    with sized_for(spark, bookings.count()):
+        visits = distinct_visits(bookings)
+        charts = _charts(visits)
+    with sized_for(spark, visits.count() * count):
+        return store(_best_offers(visits, charts, count), "recommendations")
+
+
 def hotel_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new hotels for each guest, learned from everyone's 2016 bookings of listed hotels."""
     tables = Tables(spark, data_dir)

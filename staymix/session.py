@@ -23,6 +23,14 @@ _QUICK_START = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+ROWS_PER_TASK = 250_000
+
+# Adaptive execution merges and splits by compressed bytes, and a task's worth of narrow rows takes only this many.
+_SMALL_SHUFFLE_READS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+}
+
 
 def local_session(cores: int, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one machine. On a cluster, configure the session through spark-submit instead."""
@@ -67,6 +75,31 @@ def defaulting(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
+@contextmanager
+def sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Cut the scans and shuffles that run within the block into a task for every `ROWS_PER_TASK` of so many `rows`.
+
+    A sort or a hash table takes tens of times the compressed bytes by which Spark sizes tasks. This way more rows make
+    more tasks and not larger ones. Nothing changes where a task for each core is enough.
+    """
+    tasks, options = -(-rows // ROWS_PER_TASK), {}
+    if tasks > spark.sparkContext.defaultParallelism:
+        options = _SMALL_SHUFFLE_READS | {"spark.sql.files.minPartitionNum": str(tasks)}
+    if tasks > shuffle_partitions(spark):
+        options["spark.sql.shuffle.partitions"] = str(tasks)
+    earlier = {key: spark.conf.get(key, None) for key in options}
+    try:
+        for key, value in options.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def set_where_unset(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
     """Apply those of `options` that the session has not set itself, and return their names."""
     unset = [key for key in options if spark.conf.get(key, None) is None]
