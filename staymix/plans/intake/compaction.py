@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymix.operators.ordering import running_totals
+from staymix.session import defaulting, sized_for
 from staymix.sources.avro import read_avro
 from staymix.sources.replay import land, period_of
 from staymix.sources.schemas import STAMPED_BOOKING
@@ -12,6 +13,9 @@ from staymix.sources.tables import Tables, replace_table
 
 DEFAULT_FILE_BYTES = 128 << 20
 
+# A row group is what a writing task holds in memory, and the least that a reading task can be given.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20)}
+
 
 def _source_file() -> Column:
     return F.col("_metadata.file_path").alias("file")
@@ -48,6 +52,17 @@ def _lay_out(inventory: DataFrame, rows_per_file: float) -> DataFrame:
     )
 
 
+def _accounts(archived: DataFrame, inventory: DataFrame) -> DataFrame:
+    content = archived.groupBy("month").agg(
+        F.count("*").alias("bookings"),
+        F.count_distinct("id").alias("booking_ids"),
+        F.count_distinct("hotel_id").alias("hotels"),
+    )
+    before = inventory.groupBy("month").agg(F.count("*").alias("files_before"))
+    after = archived.groupBy("month").agg(F.count_distinct("_metadata.file_path").alias("files_after"))
+    return content.join(before, "month").join(after, "month")
+
+
 def compact(spark: SparkSession, landing: str, archive: str, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
     """Replace `archive` with the rows of `landing`, in files of about `file_bytes`, and account for each month.
 
@@ -63,16 +78,9 @@ def compact(spark: SparkSession, landing: str, archive: str, file_bytes: int = D
     along_stretch = F.hash(*records.columns) / 2**32 + 0.5
     number = F.least((F.col("start") + along_stretch * F.col("length")).cast("int"), "last")
     packed = landed.join(layout, ["month", "file"]).repartitionById(tasks, number)
-    archived = replace_table(packed.select(*records.columns, "month"), archive, "month")
-
-    content = archived.groupBy("month").agg(
-        F.count("*").alias("bookings"),
-        F.count_distinct("id").alias("booking_ids"),
-        F.count_distinct("hotel_id").alias("hotels"),
-    )
-    before = inventory.groupBy("month").agg(F.count("*").alias("files_before"))
-    after = archived.groupBy("month").agg(F.count_distinct("_metadata.file_path").alias("files_after"))
-    return content.join(before, "month").join(after, "month")
+    with sized_for(spark, landed.count()), defaulting(spark, _SMALL_ROW_GROUPS):
+        archived = replace_table(packed.select(*records.columns, "month"), archive, "month")
+        return store(_accounts(archived, inventory), "archive-accounts")
 
 
 def booking_folder_compaction(spark: SparkSession, data_dir: str, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:

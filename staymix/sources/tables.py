@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from staymix.session import prepare
+from staymix.session import defaulting, prepare
 from staymix.sources.filesystem import FileSystem
 
+# A task that writes to fewer divisions than this keeps a file open for each. It would otherwise sort all its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A stream reader for which no file is too old.
@@ -35,7 +38,8 @@ def stream_table(spark: SparkSession, path: str) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Make `rows` the whole content of a Parquet folder, and return the folder's rows."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    with defaulting(rows.sparkSession, UNSORTED_WRITES):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

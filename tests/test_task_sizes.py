@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymix.plans.intake.compaction import compact
 from staymix.plans.models.recommendations import recommend
 from staymix.session import sized_for
+from staymix.sources.replay import land
 from staymix.sources.scratch import store
+from staymix.sources.tables import replace_table
 from tests.support import bookings_of
 
 TASK_ROWS = 200
@@ -65,3 +68,15 @@ def test_offers_are_scored_in_tasks_that_multiply_with_them(session, bookings, t
     offered = []
     assert most_tasks(session, lambda: offered.extend(recommend(bookings, 2).collect())) >= 2 * tasks
     assert len(offered) == 2 * tasks * TASK_ROWS
+
+
+def test_a_divided_table_is_written_as_its_rows_come_without_sorting_them(session, tmp_path):
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "1")
+    replace_table(session.range(20, numPartitions=1).withColumn("month", F.col("id") % 2), str(tmp_path), "month")
+    even, odd = ([file.stat().st_mtime_ns for file in tmp_path.glob(f"month={n}/*.parquet")] for n in (0, 1))
+    assert min(odd) < max(even)
+
+
+def test_an_archive_is_counted_in_tasks_that_multiply_with_its_rows(session, bookings, tasks, tmp_path):
+    landing = land(bookings)
+    assert most_tasks(session, lambda: compact(session, landing, str(tmp_path)).collect()) >= tasks
