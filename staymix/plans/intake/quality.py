@@ -12,6 +12,7 @@ from staymix.operators.bookings import having, is_history, is_live, typed
 from staymix.operators.joins import lookup_join
 from staymix.operators.ordering import running_totals
 from staymix.operators.stays import READING_KEY, is_warm, keyed_like, readings
+from staymix.session import sized_for
 from staymix.settings import DEFAULTS, Settings
 from staymix.sources.avro import read_avro
 from staymix.sources.schemas import BOOKING
@@ -89,7 +90,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             zero_if_null(F.max(filled)).alias("top_count"),
         )
     )
-    return profile.withColumn("month", month_label("month")).withColumnRenamed("month", "delivery")
+    labelled = profile.withColumn("month", month_label("month")).withColumnRenamed("month", "delivery")
+    with sized_for(rows.sparkSession, rows.count()):
+        return store(labelled, "column-profile")
 
 
 def arrival_delays(bookings: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.plans.intake.compaction import compact
+from staymix.plans.intake.quality import profile_columns
 from staymix.plans.models.recommendations import recommend
 from staymix.session import sized_for
 from staymix.sources.replay import land
@@ -80,3 +81,9 @@ def test_a_divided_table_is_written_as_its_rows_come_without_sorting_them(sessio
 def test_an_archive_is_counted_in_tasks_that_multiply_with_its_rows(session, bookings, tasks, tmp_path):
     landing = land(bookings)
     assert most_tasks(session, lambda: compact(session, landing, str(tmp_path)).collect()) >= tasks
+
+
+def test_values_are_counted_in_tasks_that_multiply_with_the_rows(session, bookings, tasks):
+    profile = []
+    assert most_tasks(session, lambda: profile.extend(profile_columns(bookings["id", "arrived_at"]).collect())) >= tasks
+    assert [row.distinct_count for row in profile] == [tasks * TASK_ROWS]
