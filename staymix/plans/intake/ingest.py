@@ -15,6 +15,9 @@ from staymix.sources.tables import Tables, replace_table
 ACCEPTED = "accepted"
 TYPED_FIELDS = ["event_time", "check_in", "check_out"]
 
+# So many ids take about 100 MB as a hash table.
+_MOST_BROADCAST_IDS = 3_000_000
+
 
 def _status() -> Column:
     """The first rule that a row breaks."""
@@ -30,11 +33,19 @@ def _status() -> Column:
     return F.coalesce(*(F.when(broken, status) for status, broken in rules.items()), F.lit(ACCEPTED))
 
 
+def _directory(hotels: DataFrame) -> DataFrame:
+    """The `listed` hotel ids, sent to every task while they are few enough.
+
+    Spark would judge them by the whole hotel table's size, and shuffle every field of every booking to meet them.
+    """
+    directory = hotels.select(F.col("id").alias("hotel_id"), F.lit(True).alias("listed"))
+    return F.broadcast(directory) if directory.count() <= _MOST_BROADCAST_IDS else directory
+
+
 def ingest(raw: DataFrame, hotels: DataFrame, table: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
     """Replace the typed table, divided by check-in month, and the quarantine folder. Returns the rows of each."""
     require_fields(raw.schema, BOOKING)
-    directory = hotels.select(F.col("id").alias("hotel_id"), F.lit(True).alias("listed"))
-    judged = typed(raw).join(directory, "hotel_id", "left").withColumn("status", _status())
+    judged = typed(raw).join(_directory(hotels), "hotel_id", "left").withColumn("status", _status())
     accepted = judged.filter(F.col("status") == ACCEPTED).select(*raw.columns, *TYPED_FIELDS)
     by_month = accepted.withColumn("check_in_month", month_label("check_in")).hint("rebalance", "check_in_month")
     rejected = judged.filter(F.col("status") != ACCEPTED).select(*raw.columns, "status").hint("rebalance")

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.plans.intake.compaction import compact
+from staymix.plans.intake.ingest import ingest
 from staymix.plans.intake.quality import profile_columns
 from staymix.plans.models.recommendations import recommend
 from staymix.session import sized_for
 from staymix.sources.replay import land
 from staymix.sources.scratch import store
 from staymix.sources.tables import replace_table
-from tests.support import bookings_of
+from tests.support import bag, bookings_of, executed_plan, frame
 
 TASK_ROWS = 200
 
@@ -87,3 +88,11 @@ def test_values_are_counted_in_tasks_that_multiply_with_the_rows(session, bookin
     profile = []
     assert most_tasks(session, lambda: profile.extend(profile_columns(bookings["id", "arrived_at"]).collect())) >= tasks
     assert [row.distinct_count for row in profile] == [tasks * TASK_ROWS]
+
+
+def test_bookings_are_not_shuffled_to_meet_the_hotel_directory(cramped_spark, monkeypatch):
+    monkeypatch.setattr("staymix.plans.intake.ingest.replace_table", lambda rows, *_: rows)
+    raw, hotels = bookings_of(cramped_spark, {}, {"hotel_id": 5}), frame(cramped_spark, "id bigint", [(1,)])
+    accepted, rejected = ingest(raw, hotels, "table", "quarantine")
+    assert "hashpartitioning(hotel_id" not in executed_plan(accepted) + executed_plan(rejected)
+    assert bag(rejected, "hotel_id", "status") == {(5, "unknown_hotel"): 1}
