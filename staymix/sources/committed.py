@@ -162,22 +162,23 @@ class KeyedTable(_CommittedFolder):
         written = (layer for batch_id in batches for layer in self._written_by(batch_id))
         return [self._place(layer) for layer in written if layer not in current]
 
-    def start_from(self, rows: DataFrame) -> None:
+    def start_from(self, rows: DataFrame, unique: bool = False) -> None:
         """Store the rows that precede every batch, unless an earlier run already did."""
-        self.merge(STARTING_BATCH, rows)
+        self.merge(STARTING_BATCH, rows, unique)
 
-    def merge(self, batch_id: int, updates: DataFrame) -> None:
-        """Fold `updates` into the table. They may repeat keys and lack columns."""
+    def merge(self, batch_id: int, updates: DataFrame, unique: bool = False) -> None:
+        """Fold `updates` into the table. They may lack columns, and repeat keys unless declared `unique`."""
         if self._is_new(batch_id):
             layers = self._layers(batch_id)
             due = self._touched(updates, self._outgrown(layers))
-            added = self._write(batch_id, self._rows(due).unionByName(updates, allowMissingColumns=True))
+            rows = self._rows(due).unionByName(updates, allowMissingColumns=True).select(self._schema.names)
+            added = self._write(batch_id, rows if unique and not due else self.folded(rows))
             self._switch(batch_id, layers, due, added)
 
     def replace_partitions(self, batch_id: int, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions in which they fall."""
         if self._is_new(batch_id):
-            layers, added = self._layers(batch_id), self._write(batch_id, rows)
+            layers, added = self._layers(batch_id), self._write(batch_id, self.folded(rows))
             replaced = {layer.part for layer in added}
             self._switch(batch_id, layers, [layer for layer in layers if layer.part in replaced], added)
 
@@ -213,7 +214,7 @@ class KeyedTable(_CommittedFolder):
         return [_Layer(folder.rpartition("=")[2], batch_id, self._files.size(folder)) for folder in folders]
 
     def _write(self, batch_id: int, rows: DataFrame) -> list[_Layer]:
-        parted = self.folded(rows).withColumn("part", self._partition).hint("rebalance", "part")
+        parted = rows.withColumn("part", self._partition).hint("rebalance", "part")
         self._save(batch_id, parted.write.format(self._format).partitionBy("part"), marked=False)
         return self._written_by(batch_id)
 

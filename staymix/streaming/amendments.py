@@ -78,7 +78,7 @@ class BookingJournal:
         """Take in a micro-batch, and give its `net_effect`. Only the id ranges that the batch names are read."""
         with spooled(self._spark, latest_versions(versions)) as news:
             yield net_effect(self._table.read_matching(news, batch_id), news, *keys)
-            self._table.merge(batch_id, news)
+            self._table.merge(batch_id, news, unique=True)
 
 
 class NetCounts:

@@ -27,14 +27,15 @@ _COUNTERS = STAY_CLASSES.class_counters
 DOCUMENT = f"hotel_id bigint, check_in date, {counter_fields(_COUNTERS)}, {MOST_POPULAR} string"
 
 
-def index_changes(before: DataFrame, after: DataFrame, floor_c: float) -> DataFrame:
-    """The `action` and new content of each document that differs between two states of the same hotel-days."""
-
-    def documents(days: DataFrame, name: str) -> DataFrame:
-        warm = days.filter((revised_temperature() > floor_c) & (STAY_CLASSES.stays() > 0))
-        return warm.select(*HOTEL_DAY, F.struct(*(zero_if_null(c).alias(c) for c in _COUNTERS)).alias(name))
-
-    changed = documents(before, "old").join(documents(after, "new"), HOTEL_DAY, "full").filter("NOT old <=> new")
+def index_changes(before: DataFrame, updates: DataFrame, floor_c: float) -> DataFrame:
+    """The `action` and new content of each document that `updates` change. Both inputs have one row per hotel-day."""
+    exists = (revised_temperature() > floor_c) & (STAY_CLASSES.stays() > 0)
+    document = F.when(exists, F.struct(*(zero_if_null(c).alias(c) for c in _COUNTERS)))
+    added = updates.select(*HOTEL_DAY, *(F.col(name).alias(f"added_{name}") for name in [*_COUNTERS, "revision"]))
+    after = {c: zero_if_null(c) + zero_if_null(f"added_{c}") for c in _COUNTERS}
+    after["revision"] = F.greatest("revision", "added_revision")
+    stood = added.join(before, HOTEL_DAY, "left").withColumn("old", document)
+    changed = stood.withColumns(after).withColumn("new", document).filter("NOT old <=> new")
     action = F.when(F.isnull("old"), "create").when(F.isnull("new"), "delete").otherwise("update")
     named = changed.select(F.concat_ws(":", *HOTEL_DAY).alias("doc_id"), action.alias("action"), *HOTEL_DAY, "new.*")
     return named.withColumnRenamed("day", "check_in").select("*", STAY_CLASSES.most_popular())
@@ -55,7 +56,7 @@ class IndexSync:
         schema = f"hotel_id bigint, day date, {counter_fields(_COUNTERS)}, avg_tmpr_c double, revision {REVISION_TYPE}"
         greatest = {"avg_tmpr_c": F.max, "revision": F.max}
         self._days = KeyedTable(self._spark, f"{folder}/days", schema, HOTEL_DAY, F.trunc("day", "month"), greatest)
-        self._days.start_from(daily_temperatures(weather))
+        self._days.start_from(daily_temperatures(weather), unique=True)
 
     def run(self, bookings: DataFrame, changes: DataFrame, revisions: DataFrame, run_name: str) -> None:
         """Take up three streams, the first stamped with `arrived_at`. Actions are marked with `run_name`."""
@@ -65,13 +66,12 @@ class IndexSync:
     def _sync(self, batch_id: int, news: DataFrame, run_name: str) -> None:
         versions, revised = having(news, "id").select("id", "record", "change"), having(news, "revision")
         with self._journal.absorbing(batch_id, versions, "hotel_id", "check_in") as effect:
-            counted = effect.withColumnRenamed("check_in", "day")
-            together = counted.unionByName(revised.select(*HOTEL_DAY, "revision"), allowMissingColumns=True)
-            with spooled(self._spark, self._days.folded(together)) as updates:
-                before = self._days.read_matching(updates, batch_id)
-                changes = index_changes(before, self._days.folded(before.unionByName(updates)), self._floor_c)
+            counted = effect.select("hotel_id", F.col("check_in").alias("day"), *_COUNTERS)
+            deciding = revised.groupBy(HOTEL_DAY).agg(F.max("revision").alias("revision"))
+            with spooled(self._spark, counted.join(deciding, HOTEL_DAY, "full")) as updates:
+                changes = index_changes(self._days.read_matching(updates, batch_id), updates, self._floor_c)
                 self._index.deliver(batch_id, changes, run_name)
-                self._days.merge(batch_id, updates)
+                self._days.merge(batch_id, updates, unique=True)
 
     def read(self) -> DataFrame:
         """Every action delivered so far. A deletion carries nothing but its id, so the key is read from that."""

@@ -13,10 +13,14 @@ from staymix.plans.intake.ingest import ingest
 from staymix.plans.intake.quality import profile_columns
 from staymix.plans.models.recommendations import recommend
 from staymix.session import sized_for
+from staymix.sources.committed import KeyedTable
 from staymix.sources.replay import land
+from staymix.sources.schemas import BOOKING_CHANGE, WEATHER_REVISION
 from staymix.sources.scratch import store
+from staymix.sources.search import BulkChanges
 from staymix.sources.tables import replace_table
-from tests.support import bag, bookings_of, executed_plan, frame
+from staymix.streaming.index_sync import DOCUMENT, IndexSync
+from tests.support import Landing, bag, bookings_of, executed_plan, frame, mild_weather
 
 TASK_ROWS = 200
 
@@ -96,3 +100,17 @@ def test_bookings_are_not_shuffled_to_meet_the_hotel_directory(cramped_spark, mo
     accepted, rejected = ingest(raw, hotels, "table", "quarantine")
     assert "hashpartitioning(hotel_id" not in executed_plan(accepted) + executed_plan(rejected)
     assert bag(rejected, "hotel_id", "status") == {(5, "unknown_hotel"): 1}
+
+
+def test_the_index_sync_folds_only_the_stored_rows_that_it_looks_up(spark, tmp_path, monkeypatch):
+    folds, fold = [], KeyedTable.folded
+    monkeypatch.setattr(KeyedTable, "folded", lambda table, rows: folds.append(table.path) or fold(table, rows))
+    job = IndexSync(mild_weather(spark), str(tmp_path), BulkChanges(spark, str(tmp_path / "out"), "stays", DOCUMENT))
+    job.run(
+        Landing(spark, tmp_path / "bookings").receive(bookings_of(spark, {}, {}, {"id": 2})),
+        Landing(spark, tmp_path / "changes", BOOKING_CHANGE).stream(),
+        Landing(spark, tmp_path / "revisions", WEATHER_REVISION).stream(),
+        "first",
+    )
+    assert folds == [f"{tmp_path}/journal", f"{tmp_path}/days"]
+    assert bag(job.read(), "action", "cnt_short_stay") == {("create", 2): 1}
