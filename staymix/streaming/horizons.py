@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from staymix.functions.dates import microseconds, readable_time, slot_of
 from staymix.operators.bookings import having
 from staymix.operators.versions import cancellations
+from staymix.session import defaulting, sized_for
 from staymix.sources.committed import AppendLog, CarriedRows
 from staymix.sources.replay import Replay, deliveries
 from staymix.sources.schemas import BOOKING_CHANGE, BOOKING_CORE, STAMPED_BOOKING
@@ -21,6 +22,9 @@ from staymix.streaming.runner import for_each_arrival
 
 _HOUR = timedelta(hours=1)
 
+# Thinning copies holds every record of a scan task in memory, and a stream's scans are cut before a handler sees them.
+_SMALL_SCANS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 class RecentCopyFilter:
     """Passes on each booking record unless a copy of it, passed or not, arrived at most `horizon` earlier.
@@ -37,7 +41,8 @@ class RecentCopyFilter:
 
     def run(self, bookings: DataFrame) -> None:
         """`bookings` is a stream of records stamped with `arrived_at`."""
-        for_each_arrival(bookings.select(STAMPED_BOOKING.names), self._checkpoint, self._filter)
+        with defaulting(bookings.sparkSession, _SMALL_SCANS):
+            for_each_arrival(bookings.select(STAMPED_BOOKING.names), self._checkpoint, self._filter)
 
     def _filter(self, batch_id: int, arrivals: DataFrame) -> None:
         fields, arrived_at = arrivals.drop("arrived_at").columns, F.col("arrived_at")
@@ -46,9 +51,11 @@ class RecentCopyFilter:
         distinct = both.groupBy(*fields, arrived_at).agg(F.bool_and("is_new").alias("is_new"))
         previous = F.lag(arrived_at).over(Window.partitionBy(*fields).orderBy(arrived_at))
         judged = distinct.withColumn("is_copy", F.coalesce(previous >= arrived_at - F.lit(self._horizon), F.lit(False)))
-        self._passed.append(batch_id, judged.filter("is_new AND NOT is_copy").select(arrivals.columns))
+        records, latest = both.select(F.count("*"), F.max(F.unix_micros(arrived_at))).first()
+        with sized_for(both.sparkSession, records):
+            self._passed.append(batch_id, judged.filter("is_new AND NOT is_copy").select(arrivals.columns))
 
-        within_reach = both.filter(arrived_at >= both.select(F.max(arrived_at) - F.lit(self._horizon)).scalar())
+        within_reach = both.filter(F.unix_micros(arrived_at) >= (latest or 0) - microseconds(self._horizon))
         self._recent.hand_on(batch_id, within_reach.groupBy(fields).agg(F.max(arrived_at).alias("arrived_at")))
 
     def read(self) -> DataFrame:

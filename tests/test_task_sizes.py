@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from staymix.sources.schemas import BOOKING_CHANGE, WEATHER_REVISION
 from staymix.sources.scratch import store
 from staymix.sources.search import BulkChanges
 from staymix.sources.tables import replace_table
+from staymix.streaming.horizons import RecentCopyFilter
 from staymix.streaming.index_sync import DOCUMENT, IndexSync
 from tests.support import Landing, bag, bookings_of, executed_plan, frame, mild_weather
 
@@ -114,3 +116,11 @@ def test_the_index_sync_folds_only_the_stored_rows_that_it_looks_up(spark, tmp_p
     )
     assert folds == [f"{tmp_path}/journal", f"{tmp_path}/days"]
     assert bag(job.read(), "action", "cnt_short_stay") == {("create", 2): 1}
+
+
+def test_copies_are_found_in_tasks_that_multiply_with_the_batch(session, bookings, tasks, tmp_path):
+    job = RecentCopyFilter(session, str(tmp_path))
+    job.run(Landing(session, tmp_path / "in").receive(bookings))
+    passed = [pq.read_metadata(file).num_rows for file in tmp_path.glob("records/*/*.parquet")]
+    assert sum(passed) == tasks * TASK_ROWS
+    assert max(passed) < 1.5 * TASK_ROWS
