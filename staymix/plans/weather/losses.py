@@ -12,7 +12,9 @@ from staymix.operators.counts import sums
 from staymix.operators.stays import READING_KEY, is_warm, keyed_like, readings
 from staymix.operators.temperatures import HOTEL_DAY, daily_temperatures, deciding_revisions
 from staymix.plans.weather.timelines import fill_gaps
+from staymix.session import sized_for
 from staymix.settings import DEFAULTS, Settings
+from staymix.sources.scratch import store
 from staymix.sources.tables import Tables
 
 
@@ -81,11 +83,13 @@ def recovery_options(
     )
     remedy, warm = F.coalesce(F.get(F.lit(list(remedies)), "offer.rank"), F.lit("none")), F.col("offer.warm")
     by_remedy = having(days, "bookings").groupBy("hotel_id", remedy.alias("remedy"))
-    return by_remedy.agg(
+    options = by_remedy.agg(
         F.sum("bookings").alias("bookings"),
         F.sum(F.when(warm, F.col("timed")).otherwise(0)).alias("won_back"),
         F.sum(F.when(~warm, F.col("bookings")).otherwise(0)).alias("too_cold"),
     )
+    with sized_for(bookings.sparkSession, bookings.count() + weather.count() + revisions.count()):
+        return store(options, "recovery-options")
 
 
 def repeated_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from staymix.plans.intake.compaction import compact
 from staymix.plans.intake.ingest import ingest
 from staymix.plans.intake.quality import profile_columns
 from staymix.plans.models.recommendations import recommend
+from staymix.plans.weather.losses import recovery_options
 from staymix.session import sized_for
 from staymix.sources.committed import KeyedTable
 from staymix.sources.replay import land
@@ -124,3 +125,10 @@ def test_copies_are_found_in_tasks_that_multiply_with_the_batch(session, booking
     passed = [pq.read_metadata(file).num_rows for file in tmp_path.glob("records/*/*.parquet")]
     assert sum(passed) == tasks * TASK_ROWS
     assert max(passed) < 1.5 * TASK_ROWS
+
+
+def test_lost_bookings_are_traced_in_tasks_that_multiply_with_them(session, bookings, tasks):
+    found, weather, revisions = [], mild_weather(session), frame(session, WEATHER_REVISION, [])
+    widest = most_tasks(session, lambda: found.extend(recovery_options(bookings, weather, revisions).collect()))
+    assert widest >= 3 * tasks
+    assert {row.hotel_id for row in found} == {0, *range(4, 10)}
