@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staymix.session import defaulting, sized_for
 from staymix.sources.avro import AVRO
 from staymix.sources.filesystem import FileSystem
 from staymix.sources.scratch import scratch_path
-from staymix.sources.tables import file_stream
+from staymix.sources.tables import UNSORTED_WRITES, file_stream
 
 # How a delivery of each length is named. Names sort in order of time.
 PERIOD_FORMATS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "quarter": "yyyy-QQQ"}
@@ -23,11 +24,19 @@ def period_of(moment: Column | str, period: str) -> Column:
     return F.coalesce(F.date_format(moment, PERIOD_FORMATS[period]), F.lit("undated"))
 
 
+def _write_deliveries(named: DataFrame, folder: str, file_format: str) -> None:
+    """Write a subfolder per `delivery`. A task whose rows fall in many must sort them, so tasks are kept small."""
+    with sized_for(named.sparkSession, named.count()), defaulting(named.sparkSession, UNSORTED_WRITES):
+        named.write.save(folder, format=file_format, partitionBy="delivery")
+
+
 def land(rows: DataFrame, delivery: Column | None = None) -> str:
     """Write all of `rows` to a new Avro folder, with a `delivery=<name>` subfolder per delivery if those are given."""
     folder = scratch_path(rows.sparkSession, "landing")
-    writer = rows.write if delivery is None else rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-    writer.save(folder, format=AVRO)
+    if delivery is None:
+        rows.write.save(folder, format=AVRO)
+    else:
+        _write_deliveries(rows.withColumn("delivery", delivery), folder, AVRO)
     return folder
 
 
@@ -48,8 +57,7 @@ class Replay:
         self._files.make_folder(self.folder)
 
         depot = scratch_path(self._spark, "deliveries")
-        named = rows.select(*schema.fieldNames(), delivery.alias("delivery"))
-        named.write.save(depot, format=file_format, partitionBy="delivery")
+        _write_deliveries(rows.select(*schema.fieldNames(), delivery.alias("delivery")), depot, file_format)
         self.pending = {path.rpartition("=")[2]: path for path in self._files.find(depot, "delivery=*")}
 
     @classmethod

@@ -15,8 +15,9 @@ from staymix.plans.intake.quality import profile_columns
 from staymix.plans.models.recommendations import recommend
 from staymix.plans.weather.losses import recovery_options
 from staymix.session import sized_for
+from staymix.sources.avro import read_avro
 from staymix.sources.committed import KeyedTable
-from staymix.sources.replay import land
+from staymix.sources.replay import land, period_of
 from staymix.sources.schemas import BOOKING_CHANGE, WEATHER_REVISION
 from staymix.sources.scratch import store
 from staymix.sources.search import BulkChanges
@@ -132,3 +133,11 @@ def test_lost_bookings_are_traced_in_tasks_that_multiply_with_them(session, book
     widest = most_tasks(session, lambda: found.extend(recovery_options(bookings, weather, revisions).collect()))
     assert widest >= 3 * tasks
     assert {row.hotel_id for row in found} == {0, *range(4, 10)}
+
+
+def test_daily_files_are_landed_in_tasks_that_multiply_with_the_rows(session, bookings, tasks):
+    archived = store(bookings.repartition(tasks), "bookings")
+    landed = read_avro(session, land(archived, period_of("arrived_at", "day")))
+    rows = [file["count"] for file in landed.groupBy("_metadata.file_path").count().collect()]
+    assert sum(rows) == tasks * TASK_ROWS
+    assert max(rows) < 1.5 * TASK_ROWS
