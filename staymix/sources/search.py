@@ -5,11 +5,14 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+from staymix.functions.json_lines import is_flat, parse_records
 from staymix.sources.committed import AppendLog
 
 # Each file is one gzip-encoded request, well below the 100 MB that a server accepts by default.
 _REQUEST_FILES = {"maxRecordsPerFile": 100_000, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+_INDEX_ACTION = '{"index":'
 
 
 class SearchIndex(Protocol):
@@ -35,7 +38,9 @@ class BulkFiles:
     """Bulk-API request files for a named index, for places from which the index itself cannot be reached."""
 
     def __init__(self, spark: SparkSession, folder: str, index: str, schema: str) -> None:
-        self.requests = AppendLog(spark, folder, schema, file_format="json")
+        self._schema = StructType.fromDDL(schema)
+        layout = ("value string", "text") if is_flat(self._schema) else (schema, "json")
+        self.requests = AppendLog(spark, folder, *layout)
         self._index = index
 
     def deliver(self, batch_id: int, documents: DataFrame) -> None:
@@ -44,7 +49,10 @@ class BulkFiles:
 
     def documents(self, batch_ids: list[int] | None = None) -> DataFrame:
         """The documents of some batches, by default of all. The action lines between them have no `doc_id`."""
-        return self.requests.read(batch_ids).filter(F.isnotnull("doc_id"))
+        lines = self.requests.read(batch_ids)
+        if is_flat(self._schema):
+            lines = parse_records(lines.filter(~F.col("value").startswith(_INDEX_ACTION)), self._schema)
+        return lines.filter(F.isnotnull("doc_id"))
 
 
 class BulkChanges:
