@@ -6,11 +6,16 @@ Every other record goes through Spark's JSON functions, so the result is the sam
 """
 
 import json
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
+# Java looks characters that are listed one by one up in a table, which is several times as fast as a range.
+_ESCAPED = "[" + "".join(rf"\x{code:02x}" for code in [*range(32), *b'"\\']) + "]"
+
 # How far the end of a value is looked for. A record with a longer one is left to Spark's parser.
 _TEXT_BYTES, _NUMBER_BYTES = 256, 21
 
@@ -28,6 +33,20 @@ def _surroundings(schema: StructType) -> list[str]:
     return [*(f"{end}{key}:{quote}" for end, key, quote in zip(ends, keys, quotes)), f"{quotes[-1]}}}"]
 
 
+def is_plain_record(schema: StructType) -> Column:
+    """Whether a row of a flat schema has neither a null nor anything to escape."""
+    unchecked = (field.name for field in schema if field.dataType == StringType())
+    plain = (F.is_valid_utf8(name) & ~F.col(name).rlike(_ESCAPED) for name in unchecked)
+    return reduce(and_, [*map(F.isnotnull, schema.names), *plain])
+
+
+def record_pieces(schema: StructType) -> list[Column]:
+    """The texts that, joined, are the JSON object of a row of which `is_plain_record` holds."""
+    *openings, closing = map(F.lit, _surroundings(schema))
+    values = (F.col(name).cast("string") for name in schema.names)
+    return [*(piece for pair in zip(openings, values) for piece in pair), closing]
+
+
 def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """One row of a flat schema for the JSON object in each `value`. A line that is no whole object fails the job."""
     fixed, end, fits, values = _surroundings(schema), F.col("end"), F.col("fits"), []

@@ -1,5 +1,6 @@
 """Search indexes as destinations for documents. Each document is indexed under its `doc_id` column."""
 
+import json
 from collections.abc import Mapping
 from typing import Protocol
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from staymix.functions.json_lines import is_flat, parse_records
+from staymix.functions.json_lines import is_flat, is_plain_record, parse_records, record_pieces
 from staymix.sources.committed import AppendLog
 
 # Each file is one gzip-encoded request, well below the 100 MB that a server accepts by default.
@@ -30,8 +31,14 @@ def _action_line(operation: str, index: str) -> Column:
 
 def _index_entry(documents: DataFrame, index: str) -> Column:
     """Both lines that index a document, as one text, so that no file ends between them."""
-    source = F.to_json(F.struct("doc_id", *documents.drop("doc_id").columns), {"ignoreNullFields": "false"})
-    return F.concat_ws("\n", _action_line("index", index), source)
+    schema = StructType([documents.schema["doc_id"], *documents.drop("doc_id").schema])
+    source = F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"})
+    entry = F.concat_ws("\n", _action_line("index", index), source)
+    if not is_flat(schema) or schema["doc_id"].dataType != StringType():
+        return entry
+    before_id = _INDEX_ACTION + '{"_index":' + json.dumps(index, ensure_ascii=False) + ',"_id":"'
+    joined = F.concat(F.lit(before_id), "doc_id", F.lit('"}}\n'), *record_pieces(schema))
+    return F.when(is_plain_record(schema), joined).otherwise(entry)
 
 
 class BulkFiles:

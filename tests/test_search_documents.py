@@ -1,8 +1,10 @@
 """Search documents are written and read by string functions, with the results that Spark's JSON functions give."""
 
+import gzip
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from staymix.sources.search import BulkFiles
 from tests.support import bag, executed_plan, frame
@@ -57,3 +59,23 @@ def test_documents_may_hold_more_than_texts_and_whole_numbers(spark, tmp_path):
     index = BulkFiles(spark, str(tmp_path), "stays", schema)
     index.deliver(0, frame(spark, schema, [("a", 4.5, True)]))
     assert bag(index.documents()) == {("a", 4.5, True): 1}
+
+
+def request_lines(folder):
+    return Counter(line for file in folder.glob("*/*.gz") for line in gzip.decompress(file.read_bytes()).splitlines())
+
+
+def test_requests_hold_the_bytes_that_to_json_writes(spark, tmp_path):
+    # Bytes that are not UTF-8, made up for the test.
+    documents = frame(spark, SCHEMA, DOCUMENTS).union(spark.sql("SELECT 'a', string(X'61FF62'), 1, 'Oslo', 2L"))
+    BulkFiles(spark, str(tmp_path), 'the "stays"', SCHEMA).deliver(0, documents)
+    action = """to_json(struct(struct('the "stays"' AS _index, doc_id AS _id) AS index))"""
+    lines = documents.selectExpr(f"binary({action})", "binary(to_json(struct(*), map('ignoreNullFields', 'false')))")
+    assert request_lines(tmp_path) == Counter(bytes(line) for row in lines.collect() for line in row)
+
+
+def test_plain_documents_are_written_without_to_json(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(F, "to_json", lambda *_: F.lit("{}"))
+    index = BulkFiles(spark, str(tmp_path), "stays", SCHEMA)
+    index.deliver(0, frame(spark, SCHEMA, [("a", "Café, Bar", 1, "Oslo", 2)]))
+    assert bag(index.documents()) == {("a", "Café, Bar", 1, "Oslo", 2): 1}
