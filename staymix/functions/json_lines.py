@@ -6,6 +6,7 @@ Every other record goes through Spark's JSON functions, so the result is the sam
 """
 
 import json
+import re
 from functools import reduce
 from operator import and_
 
@@ -15,11 +16,22 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 
 # Java looks characters that are listed one by one up in a table, which is several times as fast as a range.
 _ESCAPED = "[" + "".join(rf"\x{code:02x}" for code in [*range(32), *b'"\\']) + "]"
+_PLAIN = "plain_text"
 
 # How far the end of a value is looked for. A record with a longer one is left to Spark's parser.
 _TEXT_BYTES, _NUMBER_BYTES = 256, 21
 
 
+def is_plain(text: str) -> bool:
+    """Whether JSON writes a text as it is."""
+    return not re.search(_ESCAPED, text)
+
+
+def marked_plain(rows: DataFrame, *columns: str) -> DataFrame:
+    """Vouch that some columns only hold texts of which `is_plain` holds. They are then not checked row by row."""
+    return rows.select(*(F.col(c).alias(c, metadata={_PLAIN: True}) if c in columns else c for c in rows.columns))
+
+
 def is_flat(schema: StructType) -> bool:
     """Whether every field is a text or a whole number."""
     return all(field.dataType == StringType() or isinstance(field.dataType, IntegralType) for field in schema)
@@ -35,7 +47,7 @@ def _surroundings(schema: StructType) -> list[str]:
 
 def is_plain_record(schema: StructType) -> Column:
     """Whether a row of a flat schema has neither a null nor anything to escape."""
-    unchecked = (field.name for field in schema if field.dataType == StringType())
+    unchecked = (field.name for field in schema if field.dataType == StringType() and _PLAIN not in field.metadata)
     plain = (F.is_valid_utf8(name) & ~F.col(name).rlike(_ESCAPED) for name in unchecked)
     return reduce(and_, [*map(F.isnotnull, schema.names), *plain])
 

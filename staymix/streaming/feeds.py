@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.functions.dates import instant_label
+from staymix.functions.json_lines import is_plain, marked_plain
 from staymix.functions.stay_classes import MOST_POPULAR
 from staymix.operators.bookings import window_end
 from staymix.operators.counts import stay_mix
@@ -98,15 +99,17 @@ class LiveFeeds:
         labelled = live.select(
             "hotel_id",
             "name",
-            _window_tag(),
+            F.concat_ws(":", "hotel_id", _window_tag()).alias("live_id"),
             instant_label("window_start").alias("start"),
             instant_label(window_end(self._settings)).alias("end"),
             *self._settings.scheme.counters,
         )
-        doc_id = F.concat_ws(":", "hotel_id", "tag", "history_tag").alias("doc_id")
+        doc_id = F.concat_ws(":", "live_id", "history_tag").alias("doc_id")
         concerned = self._history.join(live.select("hotel_id").distinct(), "hotel_id", "semi")
         merged = merge_by_window(labelled, concerned, self._history_strips)
-        return merged.select(doc_id, "name", *stay_mix(self._settings.scheme, "int"), "start", "end")
+        documents = merged.select(doc_id, "name", *stay_mix(self._settings.scheme, "int"), "start", "end")
+        labels = [MOST_POPULAR] if all(map(is_plain, self._settings.scheme.labels)) else []
+        return marked_plain(documents, "doc_id", "start", "end", *labels)
 
 
 def _replayed_at_once(spark: SparkSession, data_dir: str) -> tuple[LiveFeeds, DataFrame]:

@@ -1,13 +1,17 @@
 """Search documents are written and read by string functions, with the results that Spark's JSON functions give."""
 
 import gzip
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from staymix import Settings
+from staymix.functions.stay_classes import Band, StayScheme
 from staymix.sources.search import BulkFiles
-from tests.support import bag, executed_plan, frame
+from staymix.streaming.feeds import LiveFeeds, document_schema
+from tests.support import IN_HISTORY, Landing, bag, bookings_of, executed_plan, frame, mild_weather
 
 SCHEMA = "doc_id string, name string, nights int, city string, guests bigint"
 # Made up for the test: texts that need escaping, look like JSON, or end near the reach of the search for their end.
@@ -79,3 +83,18 @@ def test_plain_documents_are_written_without_to_json(spark, tmp_path, monkeypatc
     index = BulkFiles(spark, str(tmp_path), "stays", SCHEMA)
     index.deliver(0, frame(spark, SCHEMA, [("a", "Café, Bar", 1, "Oslo", 2)]))
     assert bag(index.documents()) == {("a", "Café, Bar", 1, "Oslo", 2): 1}
+
+
+@pytest.mark.parametrize(("label", "checked"), [("Short", {"name"}), ('A "short"', {"name", "most_popular_stay_type"})])
+def test_the_feed_looks_for_escapes_only_in_texts_that_can_need_them(spark, tmp_path, monkeypatch, label, checked):
+    seen, is_valid_utf8 = set(), F.is_valid_utf8
+    monkeypatch.setattr(F, "is_valid_utf8", lambda name: seen.add(name) or is_valid_utf8(name))
+    settings = Settings(scheme=StayScheme((Band(label, 1, 7),), "Other"))
+    feeds = LiveFeeds.from_bookings(bookings_of(spark, IN_HISTORY), mild_weather(spark), settings)
+    live = bookings_of(spark, {"date_time": "2017-01-01"}, {"date_time": "2017-01-02"})
+    index = BulkFiles(spark, str(tmp_path / "index"), "stays", document_schema(settings))
+    documents = feeds.run_search(Landing(spark, tmp_path / "in").receive(live), str(tmp_path / "checkpoint"), index)
+    (document,) = documents.collect()
+    assert document.most_popular_stay_type == label
+    assert re.fullmatch(r"1(:[0-9A-F]+-[0-9A-F]+){2}", document.doc_id)
+    assert seen == checked
